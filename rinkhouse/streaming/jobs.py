@@ -1,0 +1,76 @@
+"""Running a stream into the warehouse."""
+
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from rinkhouse.session import concurrently, configure, overriding
+from rinkhouse.sources.files import SharedFolder
+from rinkhouse.sources.landing import Landing
+from rinkhouse.sources.scratch import cached, new_location
+from rinkhouse.warehouse import Warehouse
+
+# State that no watermark trims must live on disk, and only its changes can be uploaded with each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, and what to do with each batch of it. Its progress is saved in the warehouse under its name.
+
+    `apply` gets the batch's rows and a name that is the same if the batch is repeated after a failure, and
+    that no other batch has, not even after starting over with a new checkpoint.
+    """
+
+    warehouse: Warehouse
+    name: str
+    rows: DataFrame
+    apply: Callable[[DataFrame, str], object]
+    output_mode: str = "append"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.warehouse.location}/_streams/{self.name}"
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start or resume the job; `trigger` is that of Spark's stream writer, such as `processingTime="1 minute"`."""
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
+        with overriding(self.warehouse.spark, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.checkpoint)
+
+    def catch_up(self) -> None:
+        """Work off everything that has arrived, then stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def _apply_batch(self, rows: DataFrame, number: int) -> None:
+        query_id = json.loads(SharedFolder(self.warehouse.spark, self.checkpoint).read_text("metadata"))["id"]
+        configure(rows.sparkSession)
+        # Several actions read the batch, and each would otherwise update the stream's state anew.
+        with cached(rows):
+            self.apply(rows, f"{self.name}-{query_id}-{number}")
+
+
+def replay(warehouse: Warehouse, define_job: Callable[..., StreamJob], *feeds: DataFrame) -> StreamJob:
+    """Send recorded feeds through a job as files, in two deliveries with a stop and a restart between them.
+
+    Rows are dealt to the deliveries by the hash of their first column, so that half of them arrive late.
+    """
+    spark = warehouse.spark
+    landings = [Landing(spark, new_location(spark, "landing"), feed.schema) for feed in feeds]
+    job = None
+    for share in (">= 0", "< 0"):
+        deliveries = (feed.where(f"xxhash64({feed.columns[0]}) {share}") for feed in feeds)
+        concurrently(spark, *(partial(landing.deliver, rows) for landing, rows in zip(landings, deliveries)))
+        job = job or define_job(warehouse, *(landing.stream() for landing in landings))
+        job.catch_up()
+    return job
