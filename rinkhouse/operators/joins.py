@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkhouse.session import shuffle_partitions
+
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -45,11 +47,13 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str,
     shards = left.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {block}) AS _shards")).where("_shards > 1")
 
     def sharded(rows: DataFrame, shard: str) -> DataFrame:
-        return join_summary(rows, shards, keys).fillna(1, "_shards").withColumn("_shard", F.expr(shard)).drop("_shards")
+        rows = join_summary(rows, shards, keys).fillna(1, "_shards").withColumn("_shard", F.expr(shard))
+        # A fixed number of partitions keeps the small inputs from being coalesced into one task again.
+        return rows.drop("_shards").repartition(shuffle_partitions(rows.sparkSession), *keys, "_shard")
 
     salted = sharded(left, f"pmod(xxhash64({by}), _shards)")
     copied = sharded(right, "explode(sequence(0, _shards - 1))")
-    return salted.join(copied.hint("merge"), [*keys, "_shard"]).drop("_shard")
+    return salted.join(copied, [*keys, "_shard"]).drop("_shard")
 
 
 def restrict(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

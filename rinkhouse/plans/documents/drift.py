@@ -8,66 +8,57 @@ from rinkhouse.plans.definitions import named
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import over_all_cores, read_table
 
-_LEVELS_PER_PASS = 6
-_DOCUMENT_PATH = ("id", "fetched_at", "json_path", "json_type")
+_LEVELS_PER_PASS = 5
+_JSON_TYPE = """CASE
+    WHEN value IS NULL THEN json_type
+    WHEN members IS NOT NULL THEN 'object'
+    WHEN elements IS NOT NULL THEN 'array'
+    ELSE coalesce(map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')[schema_of_variant(value)], 'number')
+END"""
 
 
 def path_profile(payloads: DataFrame) -> DataFrame:
     """How often each path occurs with each JSON type, in how many documents, and since when.
 
     One pass unfolds several levels of nesting without a shuffle. Values that lie deeper still, which is rare,
-    are written down as text and unfolded by the next pass, so there is no limit on depth.
+    are written down and unfolded by the next pass, so there is no limit on depth.
     """
-    pending = payloads.selectExpr("id", "fetched_at", "'$' AS json_path", "payload AS deeper", "1L AS occurrences")
+    values = with_document(payloads, "payload").selectExpr(
+        "id", "fetched_at", "'$' AS json_path", "string(NULL) AS json_type", "document AS value"
+    )
     passes = []
-    while not passes or not pending.isEmpty():
-        values = with_document(pending, "deeper").where("document IS NOT NULL")
-        values = values.selectExpr("id", "fetched_at", "occurrences", "json_path", "string(NULL) AS json_type", "document AS value")
+    while True:
+        values = values.where("value IS NOT NULL")
+        values = materialize(values) if passes else values
         for _ in range(_LEVELS_PER_PASS):
             values = _unfold(values)
-        counted = values.groupBy(*_DOCUMENT_PATH, *named(deeper="to_json(value)")).agg(*named(occurrences="sum(occurrences)"))
-        passes.append(materialize(counted))
-        pending = passes[-1].where("deeper IS NOT NULL")
-    return (
-        union_all(passes)
-        .where("json_type IS NOT NULL")
-        .groupBy("json_path", "json_type")
-        .agg(
-            *named(
-                occurrences="sum(occurrences)",
-                documents="count(DISTINCT id)",
-                first_seen="min(fetched_at)",
-                last_seen="max(fetched_at)",
-            )
-        )
+        passes.append(materialize(values.groupBy("id", "fetched_at", "json_path", "json_type").count()))
+        if passes[-1].where("json_type IS NULL").isEmpty():
+            break
+    figures = named(
+        occurrences="sum(count)",
+        documents="count(DISTINCT id)",
+        first_seen="min(fetched_at)",
+        last_seen="max(fetched_at)",
     )
+    return union_all(passes).where("json_type IS NOT NULL").groupBy("json_path", "json_type").agg(*figures)
 
 
 def _unfold(values: DataFrame) -> DataFrame:
     """Replace each row that has a `value` by one with its `json_type`, and one with the `value` of each child."""
-    json_type = """coalesce(json_type, CASE
-        WHEN members IS NOT NULL THEN 'object'
-        WHEN elements IS NOT NULL THEN 'array'
-        ELSE decode(schema_of_variant(value), 'BIGINT', 'number', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END)"""
-    carried = ("id", "fetched_at", "occurrences")
+    containers = named(members="try_cast(value AS map<string, variant>)", elements="try_cast(value AS array<variant>)")
+    opened = named(
+        json_type=_JSON_TYPE, names="map_keys(members)", children="coalesce(map_values(members), elements, array())"
+    )
+    unfolded = named(
+        json_path="IF(value IS NULL, json_path, json_path || coalesce('.' || names[index], '[]'))",
+        json_type="IF(value IS NULL, json_type, NULL)",
+    )
     return (
-        values.selectExpr(
-            "*", "try_cast(value AS map<string, variant>) AS members", "try_cast(value AS array<variant>) AS elements"
-        )
-        .selectExpr(
-            *carried,
-            "json_path",
-            f"{json_type} AS json_type",
-            "map_keys(members) AS names",
-            "coalesce(map_values(members), elements, array()) AS children",
-        )
-        .selectExpr(*carried, "json_path", "json_type", "names", "posexplode(array_append(children, NULL)) AS (index, value)")
-        .selectExpr(
-            *carried,
-            "IF(value IS NULL, json_path, json_path || coalesce('.' || names[index], '[]')) AS json_path",
-            "IF(value IS NULL, json_type, NULL) AS json_type",
-            "value",
-        )
+        values.select("*", *containers)
+        .select("id", "fetched_at", "json_path", *opened)
+        .selectExpr("*", "posexplode(array_append(children, NULL)) AS (index, value)")
+        .select("id", "fetched_at", *unfolded, "value")
     )
 
 

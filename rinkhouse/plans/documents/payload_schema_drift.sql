@@ -1,6 +1,11 @@
 -- Every path of the documents with every JSON type found there.
-WITH RECURSIVE nodes AS (
-    SELECT id, fetched_at, '$' AS json_path, payload::JSON AS value FROM raw_api_payloads WHERE json_valid(payload)
+WITH RECURSIVE documents AS (
+    SELECT *,
+           regexp_matches(regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]') AS lax,
+           CASE WHEN json_valid(payload) AND NOT lax THEN payload END AS document
+    FROM raw_api_payloads
+), nodes AS (
+    SELECT id, fetched_at, '$' AS json_path, document::JSON AS value FROM documents WHERE document IS NOT NULL
     UNION ALL
     SELECT id, fetched_at, json_path || coalesce('.' || unnest(json_keys(value)), '[]'),
            unnest(list_concat(json_extract(value, '$.*'), json_extract(value, '$[*]')))

@@ -1,6 +1,9 @@
 -- The ledger with its running runs closed.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN payload END AS document FROM raw_api_payloads
+    SELECT *,
+           regexp_matches(regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]') AS lax,
+           CASE WHEN json_valid(payload) AND NOT lax THEN payload END AS document
+    FROM raw_api_payloads
 ), members AS (
     SELECT *,
            list_reverse(json_extract(document, '$.*'))[

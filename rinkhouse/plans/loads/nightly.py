@@ -82,7 +82,7 @@ def nightly_warehouse_refresh(spark: SparkSession, data_dir: str, night: date =
     warehouse = Warehouse.branch(spark, data_dir, *SOURCE_TABLES)
 
     def counts(read: Callable[[str], DataFrame], figure: str) -> list[DataFrame]:
-        return [read(name).selectExpr(f"'{name}' AS table_name", f"1 AS {figure}") for name in TABLES]
+        return [read(name).selectExpr(f"'{name}' AS table_name", f"count(*) AS {figure}") for name in TABLES]
 
     before = counts(warehouse.read, "rows_before")
     NightlyRefresh(warehouse, data_dir, night).run()

@@ -1,6 +1,9 @@
 -- Each game's furthest and then newest valid entry in the schedule documents.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN payload END AS document FROM raw_api_payloads
+    SELECT *,
+           regexp_matches(regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]') AS lax,
+           CASE WHEN json_valid(payload) AND NOT lax THEN payload END AS document
+    FROM raw_api_payloads
 ), arrays AS (
     SELECT id, fetched_at, json_extract(document, '$.games[*]') AS elements FROM documents
 ), entries AS (

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.constraints import check_rows, with_defaults
+from rinkhouse.operators.constraints import refuse_where, with_defaults, with_unknown_parents
 from rinkhouse.operators.records import array_records
 from rinkhouse.plans.loads.facts import append_checked
 from rinkhouse.schema import RECORD_MEASURES, STANDINGS_SNAPSHOT
@@ -34,9 +34,10 @@ def load_snapshots(
     Snapshots have no natural key, so nothing is de-duplicated. Returns all entries with their `outcome`.
     """
     snapshot_date = F.coalesce(F.to_date("fetched_at"), F.lit(load_day))
-    entries = with_defaults(standings_entries(payloads, paths).withColumn("snapshot_date", snapshot_date), STANDINGS_SNAPSHOT)
+    entries = standings_entries(payloads, paths).withColumn("snapshot_date", snapshot_date)
+    entries = with_unknown_parents(with_defaults(entries, STANDINGS_SNAPSHOT), STANDINGS_SNAPSHOT, warehouse.read)
     position = ["payload_id", "entry_no"]
-    with cached(check_rows(entries.drop("id"), STANDINGS_SNAPSHOT, warehouse.read)) as checked:
+    with cached(refuse_where(entries, "size(unknown) > 0", "unknown_team").drop("unknown")) as checked:
         outcomes = append_checked(warehouse, STANDINGS_SNAPSHOT, checked, position, batch or str(load_day))
     return outcomes.select(*position, *STANDINGS_SNAPSHOT.columns, "outcome")
 

@@ -1,6 +1,9 @@
 -- The teams with the newest valid entry of each in place of the stored row.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN payload END AS document FROM raw_api_payloads
+    SELECT *,
+           regexp_matches(regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]') AS lax,
+           CASE WHEN json_valid(payload) AND NOT lax THEN payload END AS document
+    FROM raw_api_payloads
 ), arrays AS (
     SELECT id, fetched_at, json_extract(document, '$.teams[*]') AS elements FROM documents
 ), entries AS (

@@ -40,7 +40,7 @@ def comparables(profiles: DataFrame, count: int = 5) -> DataFrame:
 
 def roles(profiles: DataFrame, count: int = 6, starts: int = 3) -> DataFrame:
     """Each player's `role_id`: the k-means cluster of their profile, from the best of several starts."""
-    if profiles.isEmpty():
+    if profiles.where("exists(vector, score -> score <> 0)").isEmpty():
         return profiles.selectExpr("player_id", "appearances", "0 AS role_id")
     points = profiles.withColumn("features", array_to_vector(F.col("vector")))
     fits = (partial(KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="role_id").fit, points) for seed in range(starts))

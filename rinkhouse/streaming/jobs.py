@@ -55,8 +55,9 @@ class StreamJob:
     def _apply_batch(self, rows: DataFrame, number: int) -> None:
         query_id = json.loads(SharedFolder(self.warehouse.spark, self.checkpoint).read_text("metadata"))["id"]
         configure(rows.sparkSession)
-        # Several actions read the batch, and each would otherwise update the stream's state anew.
+        # Computing the batch advances the stream's state, so it must happen exactly once, whatever `apply` reads.
         with cached(rows):
+            rows.count()
             self.apply(rows, f"{self.name}-{query_id}-{number}")
 
 

@@ -1,19 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rinkhouse.schema import FEEDS, TABLES
 
 SPECS = {name: spec for name, spec in (TABLES | FEEDS).items() if name != "seasons"}
+INVALID = object()
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -51,6 +56,13 @@ def frame(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SPECS[name].ddl)
 
 
+def rows_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame, handed over through Arrow so that reading it needs no Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a data folder with the given rows; the tables not named are empty."""
     folder.mkdir(exist_ok=True)
@@ -63,6 +75,24 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def exact_json(text: str | None):
+    """A JSON text's value in a form that compares exactly, or `INVALID`."""
+
+    def number(literal: str) -> tuple:
+        return ("number", Decimal(literal))
+
+    try:
+        return json.loads(text, parse_int=number, parse_float=number, parse_constant=int)
+    except (TypeError, ValueError):
+        return INVALID
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def sql_result(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
