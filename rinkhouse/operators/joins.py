@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rinkhouse.session import shuffle_partitions
 
-MAX_BROADCAST_KEYS = 2_000_000
+# The most rows of a few numeric columns that are ever broadcast on request: some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,6 +39,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(keyed, F.expr(f"{packed} = _key"), how).drop("_key")
 
 
+def join_links(state: DataFrame, links: DataFrame, key: str, link_count: int) -> DataFrame:
+    """Give each link of a graph the state of the node that it leaves: one step of an iterative job.
+
+    Up to `MAX_BROADCAST_ROWS` the links are broadcast, and a chain of steps needs no shuffle for its joins.
+    Beyond that both sides are shuffled, and the links of a hub are split over tasks.
+    """
+    if link_count <= MAX_BROADCAST_ROWS:
+        return state.join(F.broadcast(links), key)
+    return join_summary(links, state, [key], "inner")
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str, block: int = 1000) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
@@ -59,10 +71,10 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str,
 def restrict(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose numeric `key` occurs in a batch.
 
-    The batch's keys are counted first. Up to `MAX_BROADCAST_KEYS` they are broadcast and the large table
+    The batch's keys are counted first. Up to `MAX_BROADCAST_ROWS` they are broadcast and the large table
     is only scanned; beyond that both sides are shuffled.
     """
     keys = batch.select(key).distinct()
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    if keys.count() <= MAX_BROADCAST_ROWS:
         return stored.join(F.broadcast(keys), key, "semi")
     return join_summary(stored, keys, [key], "semi")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.joins import join_summary
+from rinkhouse.operators.joins import join_links
 from rinkhouse.sources.scratch import materialize
 
 
@@ -22,13 +22,19 @@ def solve_fixed_point(
     sends the residual along the links `steps` times in one query, keeping each result as a column, and then
     takes the mix of those columns that leaves the least residual. Only their inner products are collected.
     """
-    own_links = nodes.selectExpr("node", "node AS target", "0D AS weight", "double(constant) AS own")
-    links = materialize(own_links.unionByName(links.selectExpr("source AS node", "target", "weight"), True))
-    state = links.where("own IS NOT NULL").selectExpr("node", "0D AS value", "own AS power_0")
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    links = materialize(
+        links.join(nodes.selectExpr("node AS source", "id"), "source")
+        .join(nodes.selectExpr("node AS target", "id AS target_id"), "target")
+        .selectExpr("id", "target_id", "weight", "false AS is_own")
+        .union(nodes.selectExpr("id", "id", "0D", "true"))
+    )
+    link_count = links.count()
+    state = nodes.selectExpr("id", "0D AS value", "double(constant) AS power_0")
     good_enough = None
     for _ in range(max_cycles):
         for step in range(steps):
-            state = _send_along(state, links, step)
+            state = _with_next_power(join_links(state, links, "id", link_count), step)
         state = materialize(state)
         products = _inner_products(state, steps + 1)
         gain, left = _best_mix(products)
@@ -37,15 +43,15 @@ def solve_fixed_point(
             good_enough = tolerance**2 * products[0, 0]
         # The second term is what the floating-point error of the inner products could hide.
         if left @ products @ left + 1e-15 * (abs(left) @ abs(products) @ abs(left)) <= good_enough:
-            return state.select("node", "value")
+            return nodes.join(state, "id").select("node", "value")
     raise ArithmeticError(f"no convergence within {max_cycles} cycles")
 
 
-def _send_along(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the next power. The other columns ride on each node's link to itself, so `state` is read only once."""
-    kept = [F.expr(f"sum(IF(own IS NULL, 0, {column})) AS {column}") for column in state.columns[1:]]
-    sent = F.expr(f"sum(weight * power_{step}) AS power_{step + 1}")
-    return join_summary(links, state, ["node"], "inner").groupBy(F.expr("target AS node")).agg(*kept, sent)
+def _with_next_power(sent: DataFrame, step: int) -> DataFrame:
+    """Add up what the links carry. A node's other columns ride on its link to itself, which spares a second join."""
+    columns = ["value", *(f"power_{index}" for index in range(step + 1))]
+    kept = (F.expr(f"sum({column}) FILTER (WHERE is_own) AS {column}") for column in columns)
+    return sent.groupBy(F.expr("target_id AS id")).agg(*kept, F.expr(f"sum(weight * power_{step}) AS power_{step + 1}"))
 
 
 def _inner_products(state: DataFrame, size: int) -> np.ndarray:

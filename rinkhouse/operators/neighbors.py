@@ -27,14 +27,13 @@ def nearest_neighbors(points: DataFrame, dimensions: int, k: int, curves: int =
         ids, vectors = members["id"].to_numpy(), np.stack(members["vector"])
         squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in vectors.T)
         np.fill_diagonal(squared, np.inf)
-        nearest = np.argsort(squared, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
-        return pd.DataFrame(
-            {
-                "id": ids.repeat(nearest.shape[1]),
-                "neighbor_id": ids[nearest].ravel(),
-                "distance": np.sqrt(np.take_along_axis(squared, nearest, axis=1)).ravel(),
-            }
-        )
+        found, everyone = [], np.arange(len(ids))
+        for _ in range(k):
+            nearest = squared.argmin(axis=1)
+            found.append(pd.DataFrame({"id": ids, "neighbor_id": ids[nearest], "distance": np.sqrt(squared[everyone, nearest])}))
+            squared[everyone, nearest] = np.inf
+        neighbors = pd.concat(found)
+        return neighbors[np.isfinite(neighbors["distance"])]
 
     return (
         lined_up.withColumn("block", F.expr(f"least((position - curve * {total}L) DIV {block}, {blocks - 1}L)"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conversions import from_json_value
@@ -10,49 +10,54 @@ from rinkhouse.functions.documents import decode, is_object, member
 from rinkhouse.schema import TableSpec
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`, the decoded text (null if invalid).
+def computed_once(value: Column) -> Column:
+    """A costly value as the output of a one-element generator.
 
-    It comes out of a one-element generator, since the optimizer would copy a plain expression into every
-    filter that mentions it and so parse each text several times.
+    The optimizer would copy a plain expression into every filter that mentions it, but it leaves a generator alone.
     """
-    return rows.withColumn("document", F.explode(F.array(decode(text))))
+    return F.explode(F.array(value))
 
 
-def array_records(payloads: DataFrame, array: str, spec: TableSpec, paths: Mapping[str, str]) -> DataFrame:
-    """One row per element of a top-level array of the raw documents, typed as the columns of `spec`.
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add `document`: the decoded text, or null if it is invalid."""
+    return rows.withColumn("document", computed_once(decode(text)))
 
-    `paths` gives the dotted path of each column within an element. An absent member takes the column's default,
-    whereas JSON null stays null. Besides those columns a row has `payload_id`, `fetched_at`, `entry_no` (from 0),
-    `reason` (`not_object`, `bad_type` or null) and, if there is a reason, `entry`: the element as JSON text.
-    """
-    entries = with_document(payloads, "payload").selectExpr(
+
+def array_entries(payloads: DataFrame, array: str) -> DataFrame:
+    """Each `entry` of a top-level array of the raw documents, with `payload_id`, `fetched_at` and `entry_no`."""
+    # A document that has the array spells its name out, or else uses an escape. The rest needn't be parsed.
+    candidates = payloads.where(rf"""contains(payload, '"{array}"') OR contains(payload, r'\u')""")
+    return with_document(candidates, "payload").selectExpr(
         "id AS payload_id",
         "fetched_at",
         f"posexplode(try_variant_get(document, '$.{array}', 'array<variant>')) AS (entry_no, entry)",
     )
+
+
+def array_records(payloads: DataFrame, array: str, spec: TableSpec, paths: Mapping[str, str]) -> DataFrame:
+    """The `array_entries`, typed as those columns of `spec` for which `paths` gives a dotted path in an entry.
+
+    An absent member takes its column's default, whereas JSON null stays null. `reason` is `not_object`, or
+    `bad_type` if some value doesn't fit and so shows as null. Only rows with a reason keep their `entry`, as text.
+    """
     containers = sorted({path.rpartition(".")[0] for path in paths.values()} - {""})
-    given = {f"_given_{index}": path for index, path in enumerate([*paths.values(), *containers])}
-    holders = dict(zip(paths, given))
-    typed = {column: from_json_value(holder, spec.field(column).type) for column, holder in holders.items()}
-    nested = {f"_object{holder}": F.when(is_object(holder), True) for holder in list(given)[len(paths) :]}
-    unfit = " OR ".join(
-        f"({converted} IS NULL AND {holder} IS NOT NULL AND NOT is_variant_null({holder}))"
-        for converted, holder in zip([*typed, *nested], given)
-    )
+    containers = {f"container_{index}": path for index, path in enumerate(containers)}
+    given = {f"given_{name}": member("entry", path) for name, path in {**paths, **containers}.items()}
+    fitted = {name: from_json_value(f"given_{name}", spec.field(name).type) for name in paths}
+    fitted |= {name: F.when(is_object(f"given_{name}"), True) for name in containers}
+
+    unfit = " OR ".join(f"{name} IS NULL AND given_{name} IS NOT NULL AND NOT is_variant_null(given_{name})" for name in fitted)
+    fields = [
+        f"IF(is_object AND given_{name} IS NULL, {spec.field(name).default or 'NULL'}, {name}) AS {name}"
+        for name in paths
+    ]
+    record = f"struct({', '.join(fields)}, CASE WHEN NOT is_object THEN 'not_object' WHEN {unfit} THEN 'bad_type' END AS reason)"
     return (
-        entries.withColumns({holder: member("entry", path) for holder, path in given.items()})
-        .withColumns({**typed, **nested, "_is_object": is_object("entry")})
+        array_entries(payloads, array)
+        .withColumns(given)
+        .withColumns(fitted | {"is_object": is_object("entry")})
+        .withColumn("record", computed_once(F.expr(record)))
         .selectExpr(
-            "payload_id",
-            "fetched_at",
-            "entry_no",
-            *(
-                f"IF(_is_object AND {holder} IS NULL, {spec.field(column).default or 'NULL'}, {column}) AS {column}"
-                for column, holder in holders.items()
-            ),
-            f"CASE WHEN NOT _is_object THEN 'not_object' WHEN {unfit} THEN 'bad_type' END AS reason",
-            "entry",
+            "payload_id", "fetched_at", "entry_no", "record.*", "nvl2(record.reason, to_json(entry), NULL) AS entry"
         )
-        .withColumn("entry", F.expr("IF(reason IS NULL, NULL, to_json(entry))"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.joins import best_per_key
+from rinkhouse.operators.joins import restrict
 from rinkhouse.plans.definitions import named
 from rinkhouse.sources.tables import read_table, read_tables
 
@@ -14,9 +14,10 @@ def last_document(payloads: DataFrame) -> DataFrame:
 
 
 def last_document_by_endpoint(payloads: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each endpoint's document with the highest id, and the state of its run."""
+    """Each endpoint's document with the highest id, and the state of its run. Only ids are aggregated."""
+    last_ids = payloads.groupBy("endpoint").agg(*named(id="max(id)"))
     return (
-        best_per_key(payloads, ["endpoint"], ["id"])
+        restrict(payloads, last_ids, "id")
         .join(runs.select("run_id", "records_fetched", *named(run_status="status")), "run_id", "left")
         .select("endpoint", "id", "run_id", "fetched_at", "payload", "run_status", "records_fetched")
     )

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkhouse.functions.documents import record_count
+from rinkhouse.functions.http import call_succeeded
+from rinkhouse.operators.records import with_document
 from rinkhouse.plans.definitions import named
 from rinkhouse.plans.ingest.ledger import (
     BatchLoad,
     RunLabels,
     is_usable,
     not_yet_loaded,
+    outcome_columns,
     runs_with_payload_counts,
     with_next_keys,
     with_request_keys,
@@ -40,6 +44,20 @@ def load_by_day(warehouse: Warehouse, responses: DataFrame, labels: RunLabels =
     return BatchLoad(warehouse, with_request_keys(responses), F.to_date("requested_at"), labels)
 
 
+def triage(responses: DataFrame) -> DataFrame:
+    """What a load would make of each request, without writing anything."""
+    answered = responses.dropDuplicates(["request_id"]).withColumn("body", F.when(call_succeeded(), F.col("body")))
+    attempts = with_document(answered, "body").select(
+        "request_id", "endpoint", "http_status", *named(stored="document IS NOT NULL"), record_count("document").alias("records")
+    )
+    return attempts.select("request_id", "endpoint", "stored", *outcome_columns())
+
+
+def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the ingest: whether each response would be stored, and how its run would end."""
+    return triage(read_table(spark, data_dir, "api_responses"))
+
+
 def response_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as JSON lines and ingest them: one ledger row per request, each failure with its reason."""
     landing = Landing(spark, new_location(spark, "landing"), API_RESPONSES.ddl, "json")

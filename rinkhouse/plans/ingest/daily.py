@@ -7,20 +7,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.joins import best_per_key
-from rinkhouse.plans.ingest.ledger import (
-    BatchLoad,
-    RunLabels,
-    is_usable,
-    runs_with_payload_counts,
-    success_only,
-    with_next_keys,
-)
+from rinkhouse.plans.ingest.fetch import as_responses, fetch
+from rinkhouse.plans.ingest.ledger import BatchLoad, RunLabels, is_usable, runs_with_payload_counts, with_next_keys
+from rinkhouse.sources.api import Transport
 from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import Warehouse
 
 STANDINGS_ENDPOINT = "/standings/now"
 SCHEDULE_START = date(2024, 1, 1)
 DAILY_LABELS = RunLabels(dag_id="daily_standings")
+_BATCH_PREFIX = "daily-"
+
+
+def first_usable_per_day(responses: DataFrame, start: date, retries: int) -> DataFrame:
+    """Of each `run_date`'s first standings request and its retries, the earliest that brought a document."""
+    in_order = Window.partitionBy("run_date").orderBy("requested_at", "request_id")
+    attempts = (
+        responses.where(f"endpoint = '{STANDINGS_ENDPOINT}' AND requested_at >= TIMESTAMP_NTZ '{start}'")
+        .distinct()
+        .withColumn("run_date", F.to_date("requested_at"))
+        # With the filter right after the numbering, each task passes on only its first few requests of a day.
+        .withColumn("attempt", F.row_number().over(in_order))
+        .where(f"attempt <= {1 + retries}")
+    )
+    return best_per_key(attempts.where(is_usable()), ["run_date"], ["-attempt"])
 
 
 def load_daily_standings(
@@ -37,24 +47,27 @@ def load_daily_standings(
     whose records can't be counted is stored, but its run stays `running`. Returns the job's runs as stored.
     """
     warehouse = Warehouse(responses.sparkSession, location)
+    loaded_days = _stored_runs(warehouse).where("payloads > 0")
+    chosen = first_usable_per_day(responses, start, retries).join(loaded_days, "run_date", "anti")
+    batch = _BATCH_PREFIX + uuid4().hex
+    keyed = with_next_keys(warehouse, chosen, batch, order="run_date")
+    BatchLoad(warehouse, keyed, batch, labels).run(now, close_failures=False)
+    return _stored_runs(warehouse)
 
-    def stored_runs() -> DataFrame:
-        runs = runs_with_payload_counts(warehouse).where(F.col("dag_id") == labels.dag_id)
-        return runs.withColumn("run_date", F.to_date("started_at"))
 
-    attempts = (
-        responses.where(f"endpoint = '{STANDINGS_ENDPOINT}' AND requested_at >= TIMESTAMP_NTZ '{start}'")
-        .dropDuplicates(["request_id"])
-        .withColumn("run_date", F.to_date("requested_at"))
-        .withColumn("attempt", F.row_number().over(Window.partitionBy("run_date").orderBy("requested_at", "request_id")))
-        .where(f"attempt <= {1 + retries}")
+def run_daily_job(spark: SparkSession, location: str, base_url: str, transport: Transport) -> DataFrame:
+    """Fetch the current standings now, with one retry, and load them; this is what a scheduler calls every day."""
+    answers = fetch(spark.sql("SELECT :endpoint AS endpoint", {"endpoint": STANDINGS_ENDPOINT}), base_url, transport)
+    if failure := answers.where("NOT ok").select("url", "http_status").first():
+        raise ConnectionError(f"no usable document from {failure.url} (status {failure.http_status})")
+    return load_daily_standings(as_responses(answers), location)
+
+
+def _stored_runs(warehouse: Warehouse) -> DataFrame:
+    batches = [name for name in warehouse.table("ingestion_runs").version().folders if name.startswith(_BATCH_PREFIX)]
+    return runs_with_payload_counts(warehouse, batches).selectExpr(
+        "to_date(started_at) AS run_date", "run_id", "request_id", "endpoint", "status", "records_fetched", "payloads"
     )
-    chosen = best_per_key(attempts.where(is_usable()), ["run_date"], ["-attempt"])
-    if warehouse.table("ingestion_runs").exists():
-        chosen = chosen.join(stored_runs().where("payloads > 0"), "run_date", "anti")
-    batch = f"daily-{uuid4().hex}"
-    BatchLoad(warehouse, with_next_keys(warehouse, chosen, batch, "run_date"), batch, labels).run(success_only, now)
-    return stored_runs().select("run_date", "run_id", "request_id", "endpoint", "status", "records_fetched", "payloads")
 
 
 def daily_standings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Fetching a manifest of endpoints."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkhouse.functions.clock import timestamp
 from rinkhouse.functions.http import request_url
 from rinkhouse.operators.joins import union_all
+from rinkhouse.operators.keys import number_rows
 from rinkhouse.plans.ingest.ledger import is_usable
+from rinkhouse.schema import API_RESPONSES
 from rinkhouse.sources.api import Transport, replay_transport
 from rinkhouse.sources.landing import Landing
 from rinkhouse.sources.scratch import materialize, new_location
@@ -31,6 +36,16 @@ def fetch(manifest: DataFrame, base_url: str, transport: Transport, retries: int
     return union_all(settled)
 
 
+def as_responses(answers: DataFrame) -> DataFrame:
+    """Answers just fetched, as rows of the response feed.
+
+    Request ids count up from the clock's microseconds, so those of a later fetch are higher without any lookup.
+    """
+    now = datetime.now(timezone.utc)
+    numbered = number_rows(answers, "request_id", ["url"], after=int(now.timestamp() * 1e6))
+    return numbered.withColumn("requested_at", timestamp(now)).select(*API_RESPONSES.columns)
+
+
 def endpoint_fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every known endpoint from the recorded responses, with one retry, and return the answers as landed."""
     recorded = read_table(spark, data_dir, "api_responses")

@@ -1,7 +1,7 @@
 """Loading a batch of responses: open its runs, store its documents, close its runs."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -68,19 +68,16 @@ def close_runs(runs: DataFrame, outcomes: DataFrame, now: datetime | None = None
     return runs.join(closing, "run_id", "left").withColumns(updates).select(*runs.columns)
 
 
-def success_or_failure(attempts: DataFrame) -> DataFrame:
-    """The outcome of every run: success with its record count, or failure with the first thing that went wrong."""
-    document_error = F.expr("CASE WHEN id IS NULL THEN 'invalid_json' WHEN records IS NULL THEN 'uncountable' END")
-    return attempts.select(
-        "run_id",
+def outcome_columns() -> list[Column]:
+    """How a run ends, given its `http_status`, whether its document was `stored`, and that document's `records`.
+
+    It is a success with the record count, or a failure with the first thing that went wrong.
+    """
+    document_error = F.expr("CASE WHEN NOT stored THEN 'invalid_json' WHEN records IS NULL THEN 'uncountable' END")
+    return [
         *named(status="IF(records IS NULL, 'failed', 'success')", records_fetched="coalesce(records, 0)"),
         F.coalesce(call_error(), document_error).alias("error_message"),
-    )
-
-
-def success_only(attempts: DataFrame) -> DataFrame:
-    """The outcomes of the runs that succeeded; the others stay open for someone to look into."""
-    return success_or_failure(attempts.where("records IS NOT NULL"))
+    ]
 
 
 class BatchLoad:
@@ -90,7 +87,9 @@ class BatchLoad:
     is mended by running it again. Bodies are parsed once, and runs are closed from what was really stored.
     """
 
-    def __init__(self, warehouse: Warehouse, responses: DataFrame, batch: str | Column, labels: RunLabels = RunLabels()):
+    def __init__(
+        self, warehouse: Warehouse, responses: DataFrame, batch: str | Column, labels: RunLabels = RunLabels()
+    ):
         self._runs = warehouse.table("ingestion_runs")
         self._payloads = warehouse.table("raw_api_payloads")
         self._name = batch if isinstance(batch, str) else None
@@ -98,37 +97,41 @@ class BatchLoad:
         self._labels = labels
         self._opened: list[str] = []
 
-    def run(self, outcomes: Callable[[DataFrame], DataFrame] = success_or_failure, now: datetime | None = None) -> None:
+    def run(self, now: datetime | None = None, close_failures: bool = True) -> None:
+        """Take the three steps in order."""
         self.open_runs()
         self.store_documents()
-        self.close_runs(outcomes, now)
+        self.close_runs(now, close_failures)
 
     def open_runs(self) -> None:
         """Write one `running` row per response, creating the two tables if they are absent."""
         self._runs.create()
         self._payloads.create()
-        runs = self._responses.selectExpr(PART, "run_id", "endpoint", "requested_at AS started_at", "request_id", "http_status")
-        runs = runs.withColumns({name: F.lit(value) for name, value in {**vars(self._labels), "status": "running"}.items()})
+        constants = {name: F.lit(value) for name, value in {**asdict(self._labels), "status": "running"}.items()}
+        runs = self._responses.drop("body").withColumnRenamed("requested_at", "started_at").withColumns(constants)
         self._opened = self._write(self._runs, with_defaults(self._clustered(runs), INGESTION_RUNS))
 
     def store_documents(self) -> None:
         """Append the document of every usable response, in canonical form."""
         answered = self._clustered(self._responses.where(call_succeeded()))
         documents = with_document(answered, "body").where("document IS NOT NULL")
-        envelope = documents.select(
+        envelopes = documents.select(
             PART,
             *named(id="payload_id", run_id="run_id", endpoint="endpoint", fetched_at="requested_at"),
             normalize("body", "document").alias("payload"),
             record_count("document").alias("records"),
         )
-        self._write(self._payloads, envelope)
+        self._write(self._payloads, envelopes)
 
-    def close_runs(self, outcomes: Callable[[DataFrame], DataFrame] = success_or_failure, now: datetime | None = None) -> None:
-        """Update the opened runs with their status, finish time and record count."""
+    def close_runs(self, now: datetime | None = None, close_failures: bool = True) -> None:
+        """Update the opened runs with their status, finish time and record count; failures may be left open."""
         runs = self._runs.read(only=self._opened)
-        stored = self._payloads.read(only=self._opened).select("run_id", "id", "records")
-        attempts = runs.select("run_id", "http_status").join(stored, "run_id", "left")
-        self._write(self._runs, self._clustered(close_runs(runs, outcomes(attempts), now)))
+        stored = self._payloads.read(only=self._opened).selectExpr("run_id", "records", "true AS stored")
+        attempts = runs.select("run_id", "http_status").join(stored, "run_id", "left").fillna(False, "stored")
+        outcomes = attempts.select("run_id", *outcome_columns())
+        if not close_failures:
+            outcomes = outcomes.where("status = 'success'")
+        self._write(self._runs, self._clustered(close_runs(runs, outcomes, now)))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """With many batches, give each task a range of them, so that it writes few files; a large batch spans tasks."""
@@ -140,7 +143,8 @@ class BatchLoad:
         return table.write(rows, self._name or F.col(PART))
 
 
-def runs_with_payload_counts(warehouse: Warehouse) -> DataFrame:
-    """The stored ledger, with each run's `request_id` and the number of its stored `payloads`."""
-    counts = warehouse.read("raw_api_payloads").groupBy("run_id").agg(*named(payloads="count(*)"))
-    return warehouse.read("ingestion_runs", "request_id").join(counts, "run_id", "left").fillna(0, "payloads")
+def runs_with_payload_counts(warehouse: Warehouse, batches: Collection[str] | None = None) -> DataFrame:
+    """The stored runs, of all batches or some, each with its `request_id` and the number of its stored `payloads`."""
+    runs = warehouse.table("ingestion_runs").read(only=batches).select(*INGESTION_RUNS.columns, "request_id")
+    counts = warehouse.table("raw_api_payloads").read(only=batches).groupBy("run_id").agg(*named(payloads="count(*)"))
+    return runs.join(counts, "run_id", "left").fillna(0, "payloads")

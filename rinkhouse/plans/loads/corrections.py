@@ -32,11 +32,14 @@ def merge_box_scores(warehouse: Warehouse, lines: DataFrame, batch: str) -> Data
         lambda: warehouse.refuse(table.spec.name, checked.where("reason IS NOT NULL").distinct(), batch),
     )
     sent_games = materialize(sent.select("game_id").distinct())
-    matched = sent.join(restrict(table.read(), sent_games, "game_id").select("id", *_PAIR), _PAIR, "left")
-    numbered = number_rows(matched, "new_id", _PAIR, after=last_id, where="id IS NULL")
-    incoming = numbered.selectExpr("coalesce(id, new_id) AS id", *sent.columns)
-    table.merge(sent_games, lambda stored: union_all([stored.join(sent_games, "game_id", "anti"), incoming]))
 
+    def replace_sent_games(stored: DataFrame) -> DataFrame:
+        earlier = materialize(restrict(stored, sent_games, "game_id").select("id", *_PAIR))
+        new = sent.join(earlier.select(*_PAIR).distinct(), _PAIR, "anti")
+        kept = stored.join(sent_games, "game_id", "anti")
+        return union_all([kept, earlier.join(sent, _PAIR), number_rows(new, "id", _PAIR, after=last_id)])
+
+    table.merge(sent_games, replace_sent_games)
     merged = warehouse.read(PLAYER_GAME_STATS).join(sent_games.selectExpr("game_id", "true AS sent"), "game_id", "left")
     return merged.selectExpr(
         f"IF(id > {last_id}, NULL, id) AS stored_id",

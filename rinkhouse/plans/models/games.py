@@ -8,7 +8,7 @@ from rinkhouse.plans.models.training import fit_classifier, fit_regression, with
 from rinkhouse.plans.teams.form import days_before, with_history
 from rinkhouse.plans.teams.records import with_shots
 from rinkhouse.sources.scratch import materialize, new_location
-from rinkhouse.sources.tables import read_tables
+from rinkhouse.sources.tables import read_table, read_tables
 
 # What a side has in a typical game. Values are clipped at four times as much, so that a typo can't sway a model.
 TYPICAL = {"goals_for": 3, "goals_against": 3, "shots_for": 30, "shots_against": 30}
@@ -78,6 +78,28 @@ def predict_goals(games: DataFrame, team_facts: DataFrame, model_location: str)
     return scored.groupBy("game_id", "home_score", "away_score").agg(*named(**expected))
 
 
+def project_wins(games: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each team's wins so far, and the mean and deviation of its final wins if the scheduled games are independent."""
+    return (
+        sides(games.join(predictions, "game_id"))
+        .selectExpr(
+            "season",
+            "team_id",
+            "home_won = (side = 'home') AS won",
+            "IF(side = 'home', home_win_probability, 1 - home_win_probability) AS chance",
+        )
+        .groupBy("season", "team_id")
+        .agg(
+            *named(
+                wins="count_if(won)",
+                games_left="count_if(won IS NULL)",
+                projected_wins="sum(coalesce(double(won), chance))",
+                deviation="sqrt(sum(IF(won IS NULL, chance * (1 - chance), 0)))",
+            )
+        )
+    )
+
+
 def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home side's chance of winning each decided or scheduled game of the latest season."""
     return predict_winners(*read_tables(spark, data_dir, "games", "team_game_stats"), new_location(spark, "model"))
@@ -86,3 +108,8 @@ def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's expected goals in each played or scheduled game of the latest season."""
     return predict_goals(*read_tables(spark, data_dir, "games", "team_game_stats"), new_location(spark, "model"))
+
+
+def season_win_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many wins each team is likely to end the latest season with."""
+    return project_wins(read_table(spark, data_dir, "games"), game_winner_model(spark, data_dir))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions.clock import seconds_between
 from rinkhouse.functions.documents import record_count
-from rinkhouse.operators.joins import union_all
+from rinkhouse.operators.joins import join_summary, restrict, union_all
 from rinkhouse.operators.records import with_document
 from rinkhouse.plans.definitions import named
+from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import over_all_cores, read_table, read_tables
 
 
@@ -30,6 +31,36 @@ def daily_health(runs: DataFrame) -> DataFrame:
     )
 
 
+def look_up_runs(runs: DataFrame, wanted: int | DataFrame) -> DataFrame:
+    """The run with a given id, or those whose id is in the `run_id` column of a DataFrame."""
+    return runs.where(F.col("run_id") == wanted) if isinstance(wanted, int) else restrict(runs, wanted, "run_id")
+
+
+def freshness(runs: DataFrame) -> DataFrame:
+    """Each endpoint's last run, its last successful one, and how many runs there have been since that."""
+    last_successes = runs.where("status = 'success'").groupBy("endpoint").agg(*named(success_id="max(run_id)"))
+    endpoints = materialize(
+        join_summary(runs, last_successes, ["endpoint"])
+        .groupBy("endpoint")
+        .agg(
+            *named(
+                run_id="max(run_id)",
+                last_success_at="max(IF(run_id = success_id, started_at, NULL))",
+                runs_since_success="count_if(success_id IS NULL OR run_id > success_id)",
+            )
+        )
+    )
+    last_runs = look_up_runs(runs, endpoints).select("run_id", "status", "error_message")
+    return endpoints.join(last_runs, "run_id").selectExpr(
+        "endpoint",
+        "run_id AS last_run_id",
+        "status AS last_status",
+        "error_message AS last_error",
+        "last_success_at",
+        "runs_since_success",
+    )
+
+
 def lineage_findings(runs: DataFrame, payloads: DataFrame) -> DataFrame:
     """One row per way in which a run or a document fails to match the other table."""
     run_findings = runs.join(payloads.groupBy("run_id").count(), "run_id", "left").selectExpr(
@@ -64,3 +95,8 @@ def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfinished runs, missing, doubled and orphaned documents, and wrong record counts."""
     return lineage_findings(*read_tables(spark, data_dir, "ingestion_runs", "raw_api_payloads"))
+
+
+def endpoint_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ago each endpoint last loaded successfully, and how its last run ended."""
+    return freshness(read_table(spark, data_dir, "ingestion_runs"))

@@ -1,7 +1,5 @@
 """Players compared by their per-game statistics: nearest comparables, and playing roles."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rinkhouse.operators.neighbors import nearest_neighbors
 from rinkhouse.plans.definitions import named
-from rinkhouse.session import concurrently
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_table
 
@@ -38,14 +35,13 @@ def comparables(profiles: DataFrame, count: int = 5) -> DataFrame:
     return neighbors.withColumnRenamed("id", "player_id")
 
 
-def roles(profiles: DataFrame, count: int = 6, starts: int = 3) -> DataFrame:
-    """Each player's `role_id`: the k-means cluster of their profile, from the best of several starts."""
+def roles(profiles: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
+    """Each player's `role_id`: the k-means cluster of their profile. If all profiles are equal there is one role."""
     if profiles.where("exists(vector, score -> score <> 0)").isEmpty():
         return profiles.selectExpr("player_id", "appearances", "0 AS role_id")
     points = profiles.withColumn("features", array_to_vector(F.col("vector")))
-    fits = (partial(KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="role_id").fit, points) for seed in range(starts))
-    best = min(concurrently(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("player_id", "appearances", "role_id")
+    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="role_id").fit(points)
+    return model.transform(points).select("player_id", "appearances", "role_id")
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:

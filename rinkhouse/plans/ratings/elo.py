@@ -1,10 +1,11 @@
 """Elo ratings in monthly rating periods."""
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkhouse.operators.joins import union_all
+from rinkhouse.operators.joins import join_links, union_all
 from rinkhouse.plans.definitions import OUTCOME, named, result_sides
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_table
@@ -14,7 +15,7 @@ RATING_SCALE = 400
 GAME_WEIGHT = 20
 MAX_MONTH_WEIGHT = 700
 
-_MONTHS_PER_QUERY = 8
+_MONTHS_PER_QUERY = 6
 _NO_HISTORY = "CAST(array() AS array<struct<month_start: date, games_played: bigint, rating: double>>) AS history"
 
 
@@ -29,31 +30,34 @@ def elo_history(games: DataFrame) -> DataFrame:
         .agg(*named(games="count(*)", outcome=f"sum({OUTCOME})"))
         .sortWithinPartitions("month_start")
     )
-    months = sorted(month for (month,) in meetings.select("month_start").distinct().collect())
-    ratings = [meetings.select("team_id").distinct().selectExpr("*", f"{START_RATING}D AS rating", _NO_HISTORY)]
-    for first in range(0, len(months), _MONTHS_PER_QUERY):
-        current = ratings[-1].selectExpr("team_id", "rating", _NO_HISTORY)
-        for month in months[first : first + _MONTHS_PER_QUERY]:
-            current = _rate_month(current, meetings, month)
-        ratings.append(materialize(current))
-    return union_all(ratings).selectExpr("team_id", "inline(history)")
+    teams = materialize(meetings.select("team_id").distinct())
+    team_count, months = teams.count(), sorted(meetings.groupBy("month_start").count().collect())
+    editions = [teams.selectExpr("team_id", f"{START_RATING}D AS rating", _NO_HISTORY)]
+    for stretch in batched(months, _MONTHS_PER_QUERY):
+        ratings = editions[-1].selectExpr("team_id", "rating", _NO_HISTORY)
+        for month, meeting_count in stretch:
+            # Every team also has a row without an opponent, on which its rating carries over an idle month.
+            rows = union_all([meetings.where(f"month_start = DATE '{month}'"), teams])
+            ratings = _rate_month(join_links(ratings, rows, "team_id", meeting_count + team_count), month)
+        editions.append(materialize(ratings))
+    return union_all(editions).selectExpr("team_id", "inline(history)")
 
 
-def _rate_month(ratings: DataFrame, meetings: DataFrame, month: date) -> DataFrame:
-    """The ratings after a month, which is added to the `history` of the teams that played in it.
+def _rate_month(meetings: DataFrame, month: date) -> DataFrame:
+    """From a month's meetings, each with its own team's rating, to the teams' new `rating` and longer `history`.
 
     Two teams that met have one row each, and learn their difference from a window over those two rows. Joining
     the ratings a second time instead would double the plan with every month.
     """
     pair = "PARTITION BY least(team_id, opponent_id), greatest(team_id, opponent_id)"
-    side = "IF(team_id < opponent_id, 1, -1)"
-    advantage = f"{side} * sum({side} * rating) OVER ({pair})"
+    sign = "IF(team_id < opponent_id, 1, -1)"
+    advantage = f"{sign} * sum({sign} * rating) OVER ({pair})"
+    weight = f"least({GAME_WEIGHT}, {MAX_MONTH_WEIGHT} / sum(games))"
     entry = f"struct(DATE '{month}' AS month_start, games_played, rating)"
     return (
-        ratings.join(meetings.where(f"month_start = DATE '{month}'"), "team_id", "left")
-        .selectExpr("*", f"outcome - games / (1 + pow(10, -{advantage} / {RATING_SCALE})) AS surprise")
+        meetings.selectExpr("*", f"outcome - games / (1 + pow(10, -{advantage} / {RATING_SCALE})) AS surprise")
         .groupBy("team_id", "rating", "history")
-        .agg(*named(games_played="sum(games)", gain=f"least({GAME_WEIGHT}, {MAX_MONTH_WEIGHT} / sum(games)) * sum(surprise)"))
+        .agg(*named(games_played="sum(games)", gain=f"{weight} * sum(surprise)"))
         .selectExpr("team_id", "rating + coalesce(gain, 0) AS rating", "history", "games_played")
         .selectExpr("team_id", "rating", f"IF(games_played IS NULL, history, history || array({entry})) AS history")
     )

@@ -22,6 +22,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a running session. Reading any table does this by itself."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # A table may have thousands of folders; one task per core lists them much faster than one per folder.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return spark
 
 

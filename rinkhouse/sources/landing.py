@@ -32,7 +32,7 @@ class Landing:
         """Everything that has landed so far."""
         return configure(self.spark).read.load(self.location, self.format, self.schema, **self._options)
 
-    def stream(self, max_bytes_per_batch: int = 2**36) -> DataFrame:
+    def stream(self, max_bytes_per_batch: int = 8 * 2**30) -> DataFrame:
         """The files as they land; a backlog is worked off in batches of bounded size."""
         reader = configure(self.spark).readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.load(self.location, self.format, self.schema, **self._options)

@@ -31,8 +31,6 @@ def table_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFram
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of only a few files over the cluster before costly per-row work; leave others as they are."""
+    """Spread a scan that is too small to occupy the cluster before costly per-row work; leave a larger one alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or not 0 < len(scan.inputFiles()) < cores // 2:
-        return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -8,7 +8,7 @@ from rinkhouse.operators.joins import union_all
 from rinkhouse.plans.definitions import named, totals, with_known
 from rinkhouse.schema import TableSpec, id_range
 from rinkhouse.sources.tables import read_table, read_tables
-from rinkhouse.streaming.jobs import StreamJob, replay
+from rinkhouse.streaming.runner import StreamJob, replay
 from rinkhouse.warehouse import Warehouse
 
 _TOTALLED = ("goals", "assists", "shots", "time_on_ice_seconds")
@@ -61,9 +61,17 @@ def match_goals(warehouse: Warehouse, lines: DataFrame, updates: DataFrame, with
         return F.floor(seconds_between("TIMESTAMP_NTZ '1970-01-01'", moment) / within_seconds).cast("bigint")
 
     goals = lines.where("goals > 0").select("line_id", "recorded_at", "game_id", "team_id", "goals")
-    scores = updates.selectExpr(
-        "update_id", "updated_at", "game_id", "stack(2, home_team_id, home_score, away_team_id, away_score) AS (team_id, score)"
-    ).where("score > 0")
+    goals = goals.dropDuplicates(["line_id"])
+    # A team that is on both sides gets one row, with the higher score.
+    each_team = """stack(2,
+        home_team_id, IF(home_team_id = away_team_id, greatest(home_score, away_score), home_score),
+        nullif(away_team_id, home_team_id), away_score) AS (team_id, score)"""
+    scores = (
+        updates.where("home_score > 0 OR away_score > 0")
+        .dropDuplicates(["update_id"])
+        .selectExpr("update_id", "updated_at", "game_id", each_team)
+        .where("score > 0")
+    )
     matches = (
         goals.withColumn("slot", F.explode(F.array(slot("recorded_at"), slot("recorded_at") - 1)))
         .join(scores.withColumn("slot", slot("updated_at")), ["game_id", "team_id", "slot"])
@@ -72,14 +80,14 @@ def match_goals(warehouse: Warehouse, lines: DataFrame, updates: DataFrame, with
     )
     table = warehouse.table(GOAL_EVIDENCE)
     evidence = union_all([goals, matches]).select(*table.spec.columns)
-    return StreamJob(warehouse, table.spec.name, evidence, lambda rows, batch: table.write(rows.distinct(), batch))
+    return StreamJob(warehouse, table.spec.name, evidence, table.write)
 
 
 def goal_confirmations(warehouse: Warehouse) -> DataFrame:
     """As things stand: each goal line with each update that confirms it, or once without any if none does."""
     evidence = warehouse.read(GOAL_EVIDENCE)
     confirmed = with_known(evidence, "update_id")
-    return union_all([confirmed, evidence.join(confirmed.select("line_id").distinct(), "line_id", "anti")]).distinct()
+    return union_all([confirmed, evidence.join(confirmed.select("line_id").distinct(), "line_id", "anti")])
 
 
 def stream_live_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from rinkhouse.plans.loads.dimensions import GAME_PRECEDENCE, winners
 from rinkhouse.schema import GAMES, TableSpec, id_range
 from rinkhouse.session import concurrently
 from rinkhouse.sources.tables import read_table
-from rinkhouse.streaming.jobs import StreamJob, replay
+from rinkhouse.streaming.runner import StreamJob, replay
 from rinkhouse.warehouse import Warehouse
 
 FEED_SESSIONS = TableSpec.derived(

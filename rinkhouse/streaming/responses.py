@@ -11,7 +11,7 @@ from rinkhouse.plans.loads.dimensions import NEWEST_ENTRY
 from rinkhouse.plans.loads.snapshots import standings_entries
 from rinkhouse.schema import TableSpec, id_range
 from rinkhouse.sources.tables import read_table
-from rinkhouse.streaming.jobs import StreamJob, replay
+from rinkhouse.streaming.runner import StreamJob, replay
 from rinkhouse.warehouse import Warehouse
 
 ERROR_WINDOWS = TableSpec.derived(

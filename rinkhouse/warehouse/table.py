@@ -9,6 +9,7 @@ a job that dies halfway has changed nothing. Nothing is ever deleted. One job wr
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -47,8 +48,10 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
-        name = self._versions.last_name("*.json") if number is None else number and _version_file(number)
-        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+        name = self._versions.last_name("*.json") if number is None else _version_file(number)
+        if name is None or number == 0:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(name)))
 
     def create(self, folders: dict[str, str] | None = None) -> None:
         """Create the table if it is absent: empty, or on top of existing Parquet data, which isn't copied."""
@@ -90,13 +93,18 @@ class Table:
         before = self.version()
         if change_id is not None and change_id == before.change_id:
             return
-        touched = self._parts_touched_by(changes, before)
-        if not touched:
+        # Parts appended since the last merge may hold any key, so they are folded into the partitions now.
+        loose = {name for name in before.folders if self.spec.partition_by and not name.startswith(_PARTITION_PREFIX)}
+        homes = self._homes(changes, self.read(only=loose)) if loose else self._homes(changes)
+        if not homes:
             return
-        merged = combine(self.read(only=touched))
-        merged = merged.withColumn(PART, self._home(merged)).hint("rebalance", PART)
-        untouched = {name: folder for name, folder in before.folders.items() if name not in touched}
-        self._commit(before, untouched | self._write_parts(merged, F.col(PART)), change_id)
+        merged = combine(self.read(only=homes | loose))
+        if len(homes) == 1:
+            written = self._write_part(merged, *homes)
+        else:
+            written = self._write_parts(merged.withColumn(PART, self._home(merged)).hint("rebalance", PART), F.col(PART))
+        untouched = {name: before.folders[name] for name in before.folders.keys() - homes - loose}
+        self._commit(before, untouched | written, change_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, in place of all stored rows with the same key."""
@@ -108,15 +116,9 @@ class Table:
             return F.expr(f"concat('{_PARTITION_PREFIX}', {self.spec.partition_by})")
         return F.coalesce(PART, F.lit(BASE)) if PART in rows.columns else F.lit(BASE)
 
-    def _parts_touched_by(self, changes: DataFrame, version: Version) -> set[str]:
-        homes = changes.select(self._home(changes))
-        loose = set()
-        if self.spec.partition_by:
-            # Parts added since the last merge may hold any key, so they are folded into the partitions now.
-            loose = {name for name in version.folders if not name.startswith(_PARTITION_PREFIX)}
-            stored = self.read(only=loose)
-            homes = homes.union(stored.select(self._home(stored)))
-        return loose | {name for (name,) in homes.distinct().collect()}
+    def _homes(self, *frames: DataFrame) -> set[str]:
+        names = reduce(DataFrame.union, (rows.select(self._home(rows)) for rows in frames))
+        return {name for (name,) in names.distinct().collect()}
 
     def _conform(self, rows: DataFrame, part: Column) -> DataFrame:
         given = set(rows.columns)

@@ -1,11 +1,13 @@
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
 from rinkhouse.operators import constraints
 from rinkhouse.operators.records import array_records
+from rinkhouse.plans.checks.integrity import audit_table, warehouse_integrity_audit
 from rinkhouse.schema import GAMES, INGESTION_RUNS, STANDINGS_SNAPSHOT, TABLES, TEAM_GAME_STATS, TEAMS
-from tests.support import frame, rows_of, tuples
+from tests.support import INVALID, exact_json, frame, rows_of, stored_rows, tuples
 
 
 def test_parents_are_listed_before_their_children():
@@ -72,3 +74,29 @@ def test_records_follow_the_given_paths(spark, payload, expected):
     payloads = frame(spark, "raw_api_payloads", {"payload": payload})
     records = array_records(payloads, "standings", STANDINGS_SNAPSHOT, {"team_id": "club.id", "wins": "won"})
     assert tuples(records, "team_id", "wins", "reason") == expected
+
+
+def test_the_integrity_audit_counts_the_rows_that_break_each_rule(spark, data_dir):
+    tables = {name: stored_rows(data_dir, name) for name in TABLES if name != "seasons"}
+    invalid = sum(exact_json(row["payload"]) is INVALID for row in tables["raw_api_payloads"])
+    expected = [("raw_api_payloads", "valid_json", "payload", invalid)]
+    for name, rows in tables.items():
+        spec = TABLES[name]
+        expected += [(name, "primary_key", spec.key, 0), *((name, "not_null", column, 0) for column in spec.required)]
+        for column, parent in spec.parents.items():
+            allowed = {None, *(row[TABLES[parent].key] for row in tables[parent])}
+            expected.append((name, "foreign_key", column, sum(row[column] not in allowed for row in rows)))
+        if spec.unique:
+            keys = Counter(tuple(map(row.get, spec.unique)) for row in rows)
+            repeated = sum(count for key, count in keys.items() if count > 1 and None not in key)
+            expected.append((name, "unique", ", ".join(spec.unique), repeated))
+    assert tuples(warehouse_integrity_audit(spark, data_dir)) == sorted(expected)
+
+
+def test_the_integrity_audit_finds_broken_keys_and_missing_values(spark):
+    teams = frame(spark, "teams", {"team_id": 1}, {"team_id": 1, "name": None}, {"team_id": None})
+    assert tuples(audit_table(TEAMS, {"teams": teams}.get).drop("table_name")) == [
+        ("not_null", "name", 1),
+        ("not_null", "team_id", 1),
+        ("primary_key", "team_id", 2),
+    ]

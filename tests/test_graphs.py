@@ -3,6 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from rinkhouse.operators import joins
 from rinkhouse.operators.components import connected_components
 from rinkhouse.operators.linear import solve_fixed_point
 from tests.support import rows_of, tuples
@@ -50,3 +51,8 @@ def test_zero_constants_give_zero_values(spark):
 def test_an_unfinished_solution_is_not_returned(spark):
     with pytest.raises(ArithmeticError):
         solve(spark, np.ones(40), funnel(40), max_cycles=1)
+
+
+def test_links_too_many_to_broadcast_give_the_same_values(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert solve(spark, [1.0, 2.0], np.array([[0.5, 0.25], [0, 0]])) == pytest.approx([3, 2])

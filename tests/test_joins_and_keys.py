@@ -53,7 +53,7 @@ def test_a_key_that_is_large_on_both_sides_is_joined_by_several_tasks(spark):
 
 @pytest.mark.parametrize(("limit", "strategy"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_a_batchs_keys_are_broadcast_only_up_to_a_limit(spark, monkeypatch, as_if_large, limit, strategy):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     restricted = joins.restrict(spark.range(10), rows_of(spark, "id bigint", [(3,), (3,), (77,)]), "id")
     assert tuples(restricted) == [(3,)]
     assert strategy in final_plan(restricted)

@@ -7,10 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkhouse.plans.models.forecast import forecast_points, player_points_forecast
-from rinkhouse.plans.models.games import game_goals_model, game_winner_model, predict_goals, predict_winners
+from rinkhouse.plans.models.games import (
+    game_goals_model,
+    game_winner_model,
+    predict_goals,
+    predict_winners,
+    project_wins,
+    season_win_projection,
+)
 from rinkhouse.plans.models.live import live_win_probability, predict_live
 from rinkhouse.sources.tables import read_table, read_tables
-from tests.support import sql_result, tuples, write_tables
+from tests.support import frame, rows_of, sql_result, tuples, write_tables
 
 FIXTURES = """
     WITH fixtures AS (
@@ -133,3 +140,16 @@ def test_a_forecast_ignores_the_season_that_it_is_for(spark, small, tmp_path):
     assert_same_last_column(
         forecast_points(facts, games, players, str(tmp_path / "a")), forecast_points(other, games, players, str(tmp_path / "b"))
     )
+
+
+def test_projected_wins_add_the_chances_of_the_games_left(spark):
+    games = frame(spark, "games", *({"season": 1, "home_team_id": home, "away_team_id": 3 - home} for home in (1, 2)))
+    chances = rows_of(spark, "game_id bigint, home_won boolean, home_win_probability double", [(1, True, 0.1), (2, None, 0.2)])
+    first, second = tuples(project_wins(games, chances))
+    assert first == pytest.approx((1, 1, 1, 1, 1.8, 0.4))
+    assert second == pytest.approx((1, 2, 0, 1, 0.2, 0.4))
+
+
+def test_the_projected_wins_of_a_season_add_up_to_its_games(spark, small):
+    games = f"{FIXTURES} SELECT count(*) FROM fixtures WHERE is_latest AND (status = 'scheduled' OR played AND home_score <> away_score)"
+    assert tuples(season_win_projection(spark, small), "sum(projected_wins)")[0] == pytest.approx(tuples(sql_result(games, small))[0])

@@ -1,28 +1,20 @@
 """Every job that has a `.sql` file beside it must return what DuckDB makes of that file."""
 
-import pkgutil
-from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import rinkhouse
+from rinkhouse.jobs import find_jobs
 from rinkhouse.plans.ingest.bulk import response_batch_ingest
 from tests.support import assert_same_rows, sql_result
 
-LIBRARY = Path(rinkhouse.__file__).parent
-SQL_FILES = {file.stem: file for file in sorted(LIBRARY.rglob("*.sql"))}
-
-
-def job_beside(file: Path):
-    package = ".".join(file.parent.relative_to(LIBRARY.parent).parts)
-    modules = (import_module(f"{package}.{module.name}") for module in pkgutil.iter_modules([str(file.parent)]))
-    return next(getattr(module, file.stem) for module in modules if hasattr(module, file.stem))
+JOBS = find_jobs()
+SQL_FILES = {file.stem: file for file in sorted(Path(rinkhouse.__file__).parent.rglob("*.sql"))}
 
 
 def check(spark, name, data_dir):
-    file = SQL_FILES[name]
-    assert_same_rows(job_beside(file)(spark, data_dir).toArrow(), sql_result(file.read_text(), data_dir))
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), sql_result(SQL_FILES[name].read_text(), data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in SQL_FILES if name != "response_outcomes"])
