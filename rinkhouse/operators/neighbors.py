@@ -30,7 +30,8 @@ def nearest_neighbors(points: DataFrame, dimensions: int, k: int, curves: int =
         found, everyone = [], np.arange(len(ids))
         for _ in range(k):
             nearest = squared.argmin(axis=1)
-            found.append(pd.DataFrame({"id": ids, "neighbor_id": ids[nearest], "distance": np.sqrt(squared[everyone, nearest])}))
+            distance = np.sqrt(squared[everyone, nearest])
+            found.append(pd.DataFrame({"id": ids, "neighbor_id": ids[nearest], "distance": distance}))
             squared[everyone, nearest] = np.inf
         neighbors = pd.concat(found)
         return neighbors[np.isfinite(neighbors["distance"])]
@@ -62,9 +63,9 @@ def _on_curves(points: DataFrame, dimensions: int, curves: int) -> DataFrame:
     # The arc tangent squeezes an unbounded axis into the grid without piling outliers into one cell.
     on_grid = f"transform(view, x -> bigint((atan(x / 2) / pi() + 0.5) * {2**bits - 1}))"
     next_bits = " + ".join(f"{2**axis} * bit_get(grid[{axis}], bit)" for axis in range(dimensions))
+    interleaved = f"aggregate(sequence({bits - 1}, 0), 0L, (cell, bit) -> cell * {2**dimensions} + {next_bits})"
     return (
         points.selectExpr("id", "vector", f"posexplode(array({', '.join(views)})) AS (curve, view)")
         .selectExpr("id", "vector", "curve", f"{on_grid} AS grid")
-        .withColumn("cell", F.expr(f"aggregate(sequence({bits - 1}, 0), 0L, (z, bit) -> z * {2**dimensions} + {next_bits})"))
-        .drop("grid")
+        .selectExpr("id", "vector", "curve", f"{interleaved} AS cell")
     )

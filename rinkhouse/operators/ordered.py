@@ -117,13 +117,14 @@ class Ordered:
         back = length - 1
         backwards = ", ".join(f"{column} DESC" for column in self.order)
         marked = self.derive(_from_end=f"row_number() OVER (PARTITION BY {self._partition} ORDER BY {backwards})")
-        last_rows = f"collect_list(struct(_from_end, coalesce({{value}}, 0) AS value)) FILTER (WHERE _from_end <= {back})"
+        last_rows = f"collect_list(IF(_from_end <= {back}, struct(_from_end, coalesce({{value}}, 0) AS value), NULL))"
+        earlier_slices = f"{{slices}} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
         still_needed = f"greatest({length} - row_number() OVER ({{rows}}), 0)"
         return marked._window(
             values,
             local=f"coalesce(sum({{value}}) OVER ({{rows}} ROWS BETWEEN {back} PRECEDING AND CURRENT ROW), 0)",
             summary=f"sort_array({last_rows}).value",
-            carry=f"flatten(reverse(collect_list({{summary}}) OVER ({{slices}} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING)))",
+            carry=f"flatten(reverse(collect_list({{summary}}) OVER ({earlier_slices})))",
             combined=f"{{local}} + coalesce(aggregate(slice({{carry}}, 1, {still_needed}), 0L, (a, b) -> a + b), 0)",
         )._drop("_from_end")
 
@@ -136,7 +137,8 @@ class Ordered:
         """Rank by the order without its last column, the tie-breaker. Ties share a rank and leave a gap."""
         ties = self.order[:-1]
         if not self.sliced:
-            return self.derive(**{name: f"bigint(rank() OVER (PARTITION BY {self._partition} ORDER BY {', '.join(ties)}))"})
+            window = f"PARTITION BY {self._partition} ORDER BY {', '.join(ties)}"
+            return self.derive(**{name: f"bigint(rank() OVER ({window}))"})
         among_ties = replace(self.running_sum(_in_key="1"), keys=self.keys + ties).running_sum(_in_tie="1")
         return replace(among_ties, keys=self.keys).derive(**{name: "_in_key - _in_tie + 1"})._drop("_in_key", "_in_tie")
 

@@ -77,7 +77,9 @@ def _count_directly(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return (
         members.repartitionByRange(shuffle_partitions(members.sparkSession), *group)
         .groupBy(*group)
-        .agg(F.expr("sort_array(collect_set(member)) AS ids"), F.expr("collect_set(IF(marked, member, NULL)) AS marked"))
+        .agg(
+            F.expr("sort_array(collect_set(member)) AS ids"), F.expr("collect_set(IF(marked, member, NULL)) AS marked")
+        )
         .selectExpr("ids", "marked", "posexplode(ids) AS (index, a)")
         .selectExpr("a", "marked", "explode(slice(ids, index + 2, size(ids))) AS b")
         .groupBy("a", "b")

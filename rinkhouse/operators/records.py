@@ -46,17 +46,19 @@ def array_records(payloads: DataFrame, array: str, spec: TableSpec, paths: Mappi
     fitted = {name: from_json_value(f"given_{name}", spec.field(name).type) for name in paths}
     fitted |= {name: F.when(is_object(f"given_{name}"), True) for name in containers}
 
-    unfit = " OR ".join(f"{name} IS NULL AND given_{name} IS NOT NULL AND NOT is_variant_null(given_{name})" for name in fitted)
+    unfit = " OR ".join(
+        f"{name} IS NULL AND given_{name} IS NOT NULL AND NOT is_variant_null(given_{name})" for name in fitted
+    )
     fields = [
         f"IF(is_object AND given_{name} IS NULL, {spec.field(name).default or 'NULL'}, {name}) AS {name}"
         for name in paths
     ]
-    record = f"struct({', '.join(fields)}, CASE WHEN NOT is_object THEN 'not_object' WHEN {unfit} THEN 'bad_type' END AS reason)"
+    fields.append(f"CASE WHEN NOT is_object THEN 'not_object' WHEN {unfit} THEN 'bad_type' END AS reason")
     return (
         array_entries(payloads, array)
         .withColumns(given)
         .withColumns(fitted | {"is_object": is_object("entry")})
-        .withColumn("record", computed_once(F.expr(record)))
+        .withColumn("record", computed_once(F.struct(*map(F.expr, fields))))
         .selectExpr(
             "payload_id", "fetched_at", "entry_no", "record.*", "nvl2(record.reason, to_json(entry), NULL) AS entry"
         )

@@ -20,7 +20,8 @@ DIMENSION_FEEDS = {"player_updates": PLAYERS, "game_updates": GAMES}
 def type_conformance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player update's text fields in their declared types, and the values that don't fit."""
     updates = read_table(spark, data_dir, "player_updates").select("update_id", "birth_date", "active").distinct()
-    return with_declared_types(updates, PLAYERS).selectExpr("*", "bad_birth_date IS NULL AND bad_active IS NULL AS conforms")
+    typed = with_declared_types(updates, PLAYERS)
+    return typed.selectExpr("*", "bad_birth_date IS NULL AND bad_active IS NULL AS conforms")
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,9 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id in a feed that names a team, player or game that isn't stored."""
     read = table_reader(spark, data_dir)
     return union_all(
-        with_unknown_parents(read(name), feed, read).selectExpr(f"'{name}' AS feed", f"{feed.key} AS row_id", "inline(unknown)")
+        with_unknown_parents(read(name), feed, read).selectExpr(
+            f"'{name}' AS feed", f"{feed.key} AS row_id", "inline(unknown)"
+        )
         for name, feed in FEEDS.items()
         if feed.parents
     ).distinct()

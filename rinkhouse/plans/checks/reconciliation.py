@@ -10,11 +10,8 @@ from rinkhouse.sources.tables import read_tables
 def score_disagreements(games: DataFrame, team_facts: DataFrame, player_facts: DataFrame) -> DataFrame:
     """The sides of final games whose score, team facts and player facts don't all give the same goals."""
     side = ["game_id", "team_id"]
-    goals = (
-        union_all([team_facts.selectExpr(*side, "goals AS by_team"), player_facts.selectExpr(*side, "goals AS by_player")])
-        .groupBy(*side)
-        .agg(*named(team_goals="sum(by_team)", player_goals="sum(by_player)"))
-    )
+    facts = [team_facts.selectExpr(*side, "goals AS by_team"), player_facts.selectExpr(*side, "goals AS by_player")]
+    goals = union_all(facts).groupBy(*side).agg(*named(team_goals="sum(by_team)", player_goals="sum(by_player)"))
     return (
         sides(games.where(IS_FINAL))
         .join(goals, side, "left")
@@ -31,7 +28,8 @@ def record_gaps(snapshots: DataFrame, games: DataFrame) -> DataFrame:
         "season", "team_id", "game_date AS snapshot_date", "goals_for", "goals_against"
     )
     # With one row per day, the window is as short for the busiest team as for any other.
-    earlier_days = "PARTITION BY season, team_id ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_days = """
+        PARTITION BY season, team_id ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     records = (
         union_all([results, snapshots.select(*morning)])
         .groupBy(*morning)

@@ -47,9 +47,8 @@ def load_by_day(warehouse: Warehouse, responses: DataFrame, labels: RunLabels =
 def triage(responses: DataFrame) -> DataFrame:
     """What a load would make of each request, without writing anything."""
     answered = responses.dropDuplicates(["request_id"]).withColumn("body", F.when(call_succeeded(), F.col("body")))
-    attempts = with_document(answered, "body").select(
-        "request_id", "endpoint", "http_status", *named(stored="document IS NOT NULL"), record_count("document").alias("records")
-    )
+    findings = {"stored": F.isnotnull("document"), "records": record_count("document")}
+    attempts = with_document(answered, "body").withColumns(findings)
     return attempts.select("request_id", "endpoint", "stored", *outcome_columns())
 
 

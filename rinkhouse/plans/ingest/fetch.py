@@ -29,8 +29,8 @@ def fetch(manifest: DataFrame, base_url: str, transport: Transport, retries: int
     pending = manifest.withColumn("url", request_url(base_url))
     call_columns, settled = pending.columns, []
     for attempt in range(1, retries + 2):
-        answers = transport(pending, attempt).select(*call_columns, F.lit(attempt).alias("attempts"), "http_status", "body")
-        answers = materialize(answers.withColumn("ok", is_usable()))
+        answers = transport(pending, attempt).withColumns({"attempts": F.lit(attempt), "ok": is_usable()})
+        answers = materialize(answers.select(*call_columns, "attempts", "http_status", "body", "ok"))
         settled.append(answers if attempt > retries else answers.where("ok"))
         pending = answers.where("NOT ok").select(*call_columns)
     return union_all(settled)

@@ -1,6 +1,6 @@
 """Loading a batch of responses: open its runs, store its documents, close its runs."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -49,7 +49,8 @@ def with_next_keys(warehouse: Warehouse, responses: DataFrame, batch: str, order
         lambda: highest_key(runs.read(without=batch), "run_id"),
         lambda: highest_key(payloads.read(without=batch), "id"),
     )
-    return numbered.select(*responses.columns, *named(run_id=f"number + {last_run}", payload_id=f"number + {last_payload}"))
+    keys = named(run_id=f"number + {last_run}", payload_id=f"number + {last_payload}")
+    return numbered.select(*responses.columns, *keys)
 
 
 def not_yet_loaded(warehouse: Warehouse, responses: DataFrame, batch: str) -> DataFrame:

@@ -25,11 +25,12 @@ def merge_box_scores(warehouse: Warehouse, lines: DataFrame, batch: str) -> Data
     table = warehouse.table(PLAYER_GAME_STATS)
     checked = _check_lines(warehouse, lines)
     usable = checked.where("reason IS NULL").dropDuplicates(["line_id"])
+    facts = usable.groupBy(*_PAIR).agg(*named(team_id="max_by(team_id, line_id)"), *sums(PLAYER_MEASURES))
     sent, last_id, _ = concurrently(
         warehouse.spark,
-        lambda: materialize(usable.groupBy(*_PAIR).agg(*named(team_id="max_by(team_id, line_id)"), *sums(PLAYER_MEASURES))),
+        lambda: materialize(facts),
         lambda: highest_key(table.read(), "id"),
-        lambda: warehouse.refuse(table.spec.name, checked.where("reason IS NOT NULL").distinct(), batch),
+        lambda: warehouse.refuse(table.spec.name, checked, batch),
     )
     sent_games = materialize(sent.select("game_id").distinct())
 

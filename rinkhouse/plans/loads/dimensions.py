@@ -46,7 +46,7 @@ def upsert(warehouse: Warehouse, spec: TableSpec, updates: DataFrame, precedence
     with cached(check_rows(updates, spec, warehouse.read)) as checked:
         concurrently(
             warehouse.spark,
-            lambda: warehouse.refuse(spec.name, checked.where("reason IS NOT NULL").distinct(), batch),
+            lambda: warehouse.refuse(spec.name, checked, batch),
             lambda: table.replace(winners(table.read(), checked, spec.key, precedence)),
         )
 

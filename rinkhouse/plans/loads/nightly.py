@@ -88,4 +88,5 @@ def nightly_warehouse_refresh(spark: SparkSession, data_dir: str, night: date =
     NightlyRefresh(warehouse, data_dir, night).run()
     after = counts(warehouse.read, "rows_after")
     refused = counts(lambda name: warehouse.quarantine(name).read(), "rows_quarantined")
-    return union_all(before + after + refused).groupBy("table_name").agg(*totals("rows_before", "rows_after", "rows_quarantined"))
+    figures = totals("rows_before", "rows_after", "rows_quarantined")
+    return union_all(before + after + refused).groupBy("table_name").agg(*figures)

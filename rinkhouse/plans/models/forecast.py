@@ -12,7 +12,13 @@ from rinkhouse.sources.tables import read_tables
 # A player's record is blended with this many games at the rate of their position.
 _PRIOR_GAMES = 8
 _PEAK_AGE = 27
-_FEATURES = ["baseline", "baseline - position_rate", "extra_shots", "baseline * past_peak", "baseline * past_peak * past_peak"]
+_FEATURES = [
+    "baseline",
+    "baseline - position_rate",
+    "extra_shots",
+    "baseline * past_peak",
+    "baseline * past_peak * past_peak",
+]
 
 
 def forecast_points(
@@ -34,10 +40,15 @@ def forecast_points(
     latest = [season for (season,) in seasons.select("season").distinct().orderBy(F.desc("season")).take(2)]
     target, rehearsal = (*latest, *latest, 0, 0)[:2]
     examples = _outlook(seasons, rehearsal).where("target_games > 0")
-    fit_regression(examples, _FEATURES, "actual_points_per_game - baseline", model_location, prior=0, weight="target_games")
+    fit_regression(
+        examples, _FEATURES, "actual_points_per_game - baseline", model_location, prior=0, weight="target_games"
+    )
     established = _outlook(seasons, target).where(f"games >= {min_games}")
     return with_estimate(established, _FEATURES, model_location, "correction").selectExpr(
-        "player_id", "target_games", "actual_points_per_game", "greatest(baseline + correction, 0) AS forecast_points_per_game"
+        "player_id",
+        "target_games",
+        "actual_points_per_game",
+        "greatest(baseline + correction, 0) AS forecast_points_per_game",
     )
 
 

@@ -22,7 +22,10 @@ _WINNER_FEATURES = [
     f"own.{measure}_for - own.{measure}_against - other.{measure}_for + other.{measure}_against"
     for measure in ("goals", "shots")
 ]
-_GOAL_FEATURES = ["IF(side = 'home', 1, -1)", *(f"{team}.{measure}" for team in ("own", "other") for measure in TYPICAL)]
+_GOAL_FEATURES = [
+    "IF(side = 'home', 1, -1)",
+    *(f"{team}.{measure}" for team in ("own", "other") for measure in TYPICAL),
+]
 
 
 def matchups(games: DataFrame, team_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +45,9 @@ def matchups(games: DataFrame, team_facts: DataFrame) -> tuple[DataFrame, DataFr
         counts = f"status = 'final' AND {measure} IS NOT NULL"
         per_day[f"{measure}_games"] = f"count_if({counts})"
         per_day[f"{measure}_excess"] = f"sum(IF({counts}, least(greatest({measure}, 0), {4 * typical}) - {typical}, 0))"
-    averages = (f"sum({name}_excess) {recently} / ({_PRIOR_GAMES} + sum({name}_games) {recently}) AS {name}" for name in TYPICAL)
+    averages = (
+        f"sum({name}_excess) {recently} / ({_PRIOR_GAMES} + sum({name}_games) {recently}) AS {name}" for name in TYPICAL
+    )
     both_sides = materialize(
         with_history(game_sides, per_day, {"form": f"struct({', '.join(averages)})"})
         .groupBy("game_id", "season", "status", "home_score", "away_score")
@@ -53,7 +58,7 @@ def matchups(games: DataFrame, team_facts: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def predict_winners(games: DataFrame, team_facts: DataFrame, model_location: str) -> DataFrame:
-    """Learn who wins from the earlier seasons, save the model, and score the latest season with it; ties are left out."""
+    """Learn who wins from the earlier seasons, save the model, and score the latest season, except its ties."""
     past, latest = (
         rows.where("status = 'scheduled' OR home_score <> away_score").selectExpr(
             "game_id", "home AS own", "away AS other", "IF(status = 'final', home_score > away_score, NULL) AS home_won"

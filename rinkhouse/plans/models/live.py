@@ -37,6 +37,8 @@ def predict_live(updates: DataFrame, train_before: datetime, model_location: str
     return scored.select("update_id", "game_id", "home_won", "home_win_probability")
 
 
-def live_win_probability(spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 2, 1)) -> DataFrame:
+def live_win_probability(
+    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 2, 1)
+) -> DataFrame:
     """The home side's chance of winning at each live score update of the games not trained on."""
     return predict_live(read_table(spark, data_dir, "game_updates"), train_before, new_location(spark, "model"))

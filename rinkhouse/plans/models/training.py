@@ -44,7 +44,9 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-def _training_set(examples: DataFrame, features: Sequence[str], label: str, weight: str, prior: Sequence[float]) -> DataFrame:
+def _training_set(
+    examples: DataFrame, features: Sequence[str], label: str, weight: str, prior: Sequence[float]
+) -> DataFrame:
     """The examples, and one average case for each `prior` label: what the model believes if it has no history."""
     labels = ", ".join(f"{value}D" for value in prior)
     beliefs = examples.sparkSession.sql(f"SELECT explode(array({labels})) AS label, 1D AS weight")

@@ -96,8 +96,11 @@ def age_curve(facts: DataFrame, games: DataFrame, players: DataFrame) -> DataFra
             *named(appearances="count(*)", points="sum(points)")
         )
     )
-    scoring = with_known(counts, "player_id").groupBy(*named(cohort="struct(position, age)")).agg(
-        *named(appearances="sum(appearances)", distinct_players="count(*)", points_per_game="sum(points) / sum(appearances)")
+    scoring = (
+        with_known(counts, "player_id")
+        .groupBy(*named(cohort="struct(position, age)"))
+        .agg(*totals("appearances", "points"), *named(distinct_players="count(*)"))
+        .selectExpr("cohort", "appearances", "distinct_players", "points / appearances AS points_per_game")
     )
     medians = (
         with_known(counts, "ice")

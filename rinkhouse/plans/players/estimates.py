@@ -28,11 +28,12 @@ def distinct_players(facts: DataFrame, games: DataFrame, teams: DataFrame, preci
 def ice_time_quantiles(facts: DataFrame, games: DataFrame, players: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quantiles of ice time per season and position, each off by at most 1 / `accuracy` in rank."""
     levels = ", ".join(map(str, ICE_TIME_QUANTILES.values()))
+    quantiles = f"percentile_approx(time_on_ice_seconds, array({levels}), {accuracy})"
     return (
         in_final_games(with_known(facts, "time_on_ice_seconds"), games, "season")
         .join(players, "player_id", "left")
         .groupBy("season", "position")
-        .agg(*named(appearances="count(*)", found=f"percentile_approx(time_on_ice_seconds, array({levels}), {accuracy})"))
+        .agg(*named(appearances="count(*)", found=quantiles))
         .selectExpr("*", *(f"found[{index}] AS {name}" for index, name in enumerate(ICE_TIME_QUANTILES)))
         .drop("found")
     )

@@ -17,7 +17,8 @@ def likely_duplicates(players: DataFrame) -> DataFrame:
     names = with_known(players, "birth_date").select(
         *named(id="player_id", block="birth_date"), normalize_name("full_name").alias("text")
     )
-    return within_one_edit(names.where("text <> ''")).toDF("player_id", "other_player_id", "birth_date", "name_distance")
+    pairs = within_one_edit(names.where("text <> ''"))
+    return pairs.toDF("player_id", "other_player_id", "birth_date", "name_distance")
 
 
 def regular_teammates(facts: DataFrame, games: DataFrame, min_games: int = 10) -> DataFrame:

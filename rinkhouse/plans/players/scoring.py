@@ -20,6 +20,7 @@ def season_totals(facts: DataFrame, games: DataFrame) -> DataFrame:
 
 def leaders(facts: DataFrame, games: DataFrame, teams: DataFrame, players: DataFrame, top: int = 10) -> DataFrame:
     """The top scorers of each conference and season, by points and then goals; ties share a rank and all stay."""
+    best_first = "PARTITION BY season, conference ORDER BY points DESC, goals DESC"
     return (
         in_final_games(with_known(facts, "player_id"), games, "season")
         .join(with_known(teams, "conference"), "team_id")
@@ -27,7 +28,7 @@ def leaders(facts: DataFrame, games: DataFrame, teams: DataFrame, players: DataF
         .agg(*totals("goals", "assists"))
         .selectExpr("*", "goals + assists AS points")
         # With the filter right after the rank, each task passes on only its own leaders of a conference.
-        .selectExpr("*", "rank() OVER (PARTITION BY season, conference ORDER BY points DESC, goals DESC) AS leader_rank")
+        .selectExpr("*", f"rank() OVER ({best_first}) AS leader_rank")
         .where(f"leader_rank <= {top}")
         .join(players, "player_id", "left")
         .select("season", "conference", "player_id", "full_name", "goals", "assists", "points", "leader_rank")
@@ -70,7 +71,8 @@ def rate_percentiles(facts: DataFrame, games: DataFrame, players: DataFrame, min
         .agg(*named(ice_seconds="sum(time_on_ice_seconds)", points=f"sum({POINTS})"))
         .where(f"ice_seconds >= {min_ice_seconds}")
         .join(players, "player_id")
-        .selectExpr("season", "player_id", "position", "ice_seconds", "points", "3600D * points / ice_seconds AS points_per_60")
+        .select("season", "player_id", "position", "ice_seconds", "points")
+        .selectExpr("*", "3600D * points / ice_seconds AS points_per_60")
     )
     return (
         in_order(rates, ["season", "position"], ["points_per_60", "player_id"], has_hot_key(players, ["position"]))

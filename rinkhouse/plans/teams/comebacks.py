@@ -28,7 +28,8 @@ def score_history(updates: DataFrame) -> DataFrame:
         )
     )
     decided = endings.where("deciding.home_score <> deciding.away_score")
-    return join_summary(scores.distinct(), decided, ["game_id"], "inner").selectExpr("*", "bigint(home_score) - away_score AS lead")
+    history = join_summary(scores.distinct(), decided, ["game_id"], "inner")
+    return history.selectExpr("*", "bigint(home_score) - away_score AS lead")
 
 
 def comebacks(updates: DataFrame) -> DataFrame:
@@ -37,12 +38,14 @@ def comebacks(updates: DataFrame) -> DataFrame:
         score_history(updates)
         .where(f"lead <> 0 AND ({_MOMENT} < first_final OR update_id = deciding.update_id)")
         .select("game_id", "updated_at", "update_id", "lead", "deciding.home_score", "deciding.away_score")
+        .selectExpr("*", "IF(home_score > away_score, 'home', 'away') AS winner")
     )
+    figures = named(max_deficit="max(IF(winner = 'home', -lead, lead))", lead_changes="count_if(led <> sign(lead))")
     return (
         in_order(course, ["game_id"], ["updated_at", "update_id"], has_hot_key(updates, ["game_id"]))
-        .previous(home_led="lead > 0")
-        .rows.groupBy("game_id", *named(winner="IF(home_score > away_score, 'home', 'away')"), "home_score", "away_score")
-        .agg(*named(max_deficit="max(IF(home_score > away_score, -lead, lead))", lead_changes="count_if(home_led <> (lead > 0))"))
+        .previous(led="sign(lead)")
+        .rows.groupBy("game_id", "winner", "home_score", "away_score")
+        .agg(*figures)
         .where("max_deficit >= 1")
     )
 

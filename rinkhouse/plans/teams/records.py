@@ -56,7 +56,9 @@ def home_and_away(games: DataFrame, facts: DataFrame) -> DataFrame:
     """Each team's season record on each side, and its share of the shots in the games where both teams' are known."""
     return (
         result_sides(with_shots(games, facts), "season")
-        .selectExpr("*", "home_shots + away_shots AS all_shots", "IF(side = 'home', home_shots, away_shots) AS own_shots")
+        .selectExpr(
+            "*", "home_shots + away_shots AS all_shots", "IF(side = 'home', home_shots, away_shots) AS own_shots"
+        )
         .groupBy("season", "team_id", "side")
         .agg(
             *named(games_played="count(*)", wins=_WON, losses=_LOST, tied=_TIED),

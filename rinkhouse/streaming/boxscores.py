@@ -8,7 +8,7 @@ from rinkhouse.operators.joins import union_all
 from rinkhouse.plans.definitions import named, totals, with_known
 from rinkhouse.schema import TableSpec, id_range
 from rinkhouse.sources.tables import read_table, read_tables
-from rinkhouse.streaming.runner import StreamJob, replay
+from rinkhouse.streaming.runner import StreamJob, replay, upserting
 from rinkhouse.warehouse import Warehouse
 
 _TOTALLED = ("goals", "assists", "shots", "time_on_ice_seconds")
@@ -46,8 +46,7 @@ def track_player_totals(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
             *totals(*_TOTALLED),
         )
     )
-    table = warehouse.table(PLAYER_TOTALS)
-    return StreamJob(warehouse, table.spec.name, running, lambda rows, _: table.upsert(rows, ["player_id"]), "update")
+    return upserting(warehouse, PLAYER_TOTALS, running, ["player_id"])
 
 
 def match_goals(warehouse: Warehouse, lines: DataFrame, updates: DataFrame, within_seconds: int = 3600) -> StreamJob:

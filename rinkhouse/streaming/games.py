@@ -33,13 +33,14 @@ _JOINED_SESSIONS = {
 
 def apply_game_updates(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     """Merge score updates into the games as they arrive. Late and repeated ones lose, so no state is needed."""
+    table = warehouse.table(GAMES)
 
     def merge(rows: DataFrame, batch: str) -> None:
         checked = check_rows(rows, GAMES, warehouse.read)
         concurrently(
             warehouse.spark,
-            lambda: warehouse.refuse(GAMES.name, checked.where("reason IS NOT NULL").distinct(), batch),
-            lambda: warehouse.table(GAMES).merge(rows, lambda stored: winners(stored, checked, GAMES.key, GAME_PRECEDENCE)),
+            lambda: warehouse.refuse(GAMES.name, checked, batch),
+            lambda: table.merge(rows, lambda stored: winners(stored, checked, GAMES.key, GAME_PRECEDENCE)),
         )
 
     return StreamJob(warehouse, "game_updates", updates, merge)
@@ -51,6 +52,7 @@ def track_sessions(warehouse: Warehouse, updates: DataFrame, gap_minutes: int =
     Spark's session windows hold a session back until a watermark closes it. These are in the table while still
     open, and a late update can extend one or join two at any time.
     """
+    table = warehouse.table(FEED_SESSIONS)
 
     def merge(rows: DataFrame, batch: str) -> None:
         # Updates within one slot as long as the gap share a session, so a game has at most one row per slot.
@@ -65,10 +67,10 @@ def track_sessions(warehouse: Warehouse, updates: DataFrame, gap_minutes: int =
             .groupBy("game_id", F.window("session_start", f"{gap_minutes} minutes"))
             .agg(*named(**_JOINED_SESSIONS))
         )
-        warehouse.table(FEED_SESSIONS).merge(rows, lambda stored: _join_close(union_all([stored, slots]), gap_minutes), batch)
+        table.merge(rows, lambda stored: _join_close(union_all([stored, slots]), gap_minutes), change_id=batch)
 
-    fresh = with_known(updates, "game_id").select("update_id", "updated_at", "game_id", "status").dropDuplicates(["update_id"])
-    return StreamJob(warehouse, FEED_SESSIONS.name, fresh, merge)
+    signals = with_known(updates, "game_id").select("update_id", "updated_at", "game_id", "status")
+    return StreamJob(warehouse, FEED_SESSIONS.name, signals.dropDuplicates(["update_id"]), merge)
 
 
 def _join_close(sessions: DataFrame, gap_minutes: int) -> DataFrame:

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from rinkhouse.operators.joins import best_per_key
 from rinkhouse.plans.definitions import named, with_known
 from rinkhouse.plans.ingest.bulk import LEDGER_FIGURES
-from rinkhouse.plans.ingest.ledger import BatchLoad, RunLabels, not_yet_loaded, runs_with_payload_counts, with_request_keys
+from rinkhouse.plans.ingest.ledger import (
+    BatchLoad,
+    RunLabels,
+    not_yet_loaded,
+    runs_with_payload_counts,
+    with_request_keys,
+)
 from rinkhouse.plans.loads.dimensions import NEWEST_ENTRY
 from rinkhouse.plans.loads.snapshots import standings_entries
 from rinkhouse.schema import TableSpec, id_range
-from rinkhouse.sources.tables import read_table
-from rinkhouse.streaming.runner import StreamJob, replay
+from rinkhouse.sources.tables import over_all_cores, read_table
+from rinkhouse.streaming.runner import StreamJob, replay, upserting
 from rinkhouse.warehouse import Warehouse
 
 ERROR_WINDOWS = TableSpec.derived(
@@ -46,7 +52,9 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame, labels: RunLabe
     return StreamJob(warehouse, "response_ingest", responses, load)
 
 
-def monitor_errors(warehouse: Warehouse, responses: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> StreamJob:
+def monitor_errors(
+    warehouse: Warehouse, responses: DataFrame, length: str = "24 hours", slide: str = "6 hours"
+) -> StreamJob:
     """Keep the API's failures per sliding window up to date."""
     windows = (
         responses.select("request_id", "requested_at", "http_status")
@@ -60,18 +68,18 @@ def monitor_errors(warehouse: Warehouse, responses: DataFrame, length: str = "24
                 server_errors="count_if(http_status BETWEEN 500 AND 599)",
             )
         )
-        .selectExpr("*", "window.start AS window_start", "(transport_errors + client_errors + server_errors) / requests AS error_rate")
+        .withColumn("window_start", F.col("window.start"))
+        .selectExpr("*", "(transport_errors + client_errors + server_errors) / requests AS error_rate")
     )
-    table = warehouse.table(ERROR_WINDOWS)
-    return StreamJob(warehouse, table.spec.name, windows, lambda rows, _: table.upsert(rows, ["window_start"]), "update")
+    return upserting(warehouse, ERROR_WINDOWS, windows, ["window_start"])
 
 
 def track_standings(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     """Keep each team's standing at the valid entry of the newest document that has one."""
-    table, team = warehouse.table(CURRENT_STANDINGS), ["season", "team_id"]
+    team = ["season", "team_id"]
     entries = with_known(standings_entries(payloads).where("reason IS NULL"), *team)
-    newest = best_per_key(entries.select(*table.spec.columns, "entry_no"), team, NEWEST_ENTRY)
-    return StreamJob(warehouse, table.spec.name, newest, lambda rows, _: table.upsert(rows, team), "update")
+    newest = best_per_key(entries.select(*CURRENT_STANDINGS.columns, "entry_no"), team, NEWEST_ENTRY)
+    return upserting(warehouse, CURRENT_STANDINGS, newest, team)
 
 
 def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +101,5 @@ def stream_fetch_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's current standing, from the stream of raw documents."""
     warehouse = Warehouse.empty(spark)
-    replay(warehouse, track_standings, read_table(spark, data_dir, "raw_api_payloads"))
+    replay(warehouse, track_standings, over_all_cores(read_table(spark, data_dir, "raw_api_payloads")))
     return warehouse.read(CURRENT_STANDINGS)

@@ -1,13 +1,14 @@
 """Running a stream into the warehouse."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rinkhouse.schema import TableSpec
 from rinkhouse.session import concurrently, configure, overriding
 from rinkhouse.sources.files import SharedFolder
 from rinkhouse.sources.landing import Landing
@@ -61,6 +62,12 @@ class StreamJob:
             self.apply(rows, f"{self.name}-{query_id}-{number}")
 
 
+def upserting(warehouse: Warehouse, spec: TableSpec, aggregate: DataFrame, key: Sequence[str]) -> StreamJob:
+    """The job that keeps a table equal to a streaming aggregate, by writing the groups that each batch changed."""
+    table = warehouse.table(spec)
+    return StreamJob(warehouse, spec.name, aggregate, lambda rows, _: table.upsert(rows, key), "update")
+
+
 def replay(warehouse: Warehouse, define_job: Callable[..., StreamJob], *feeds: DataFrame) -> StreamJob:
     """Send recorded feeds through a job as files, in two deliveries with a stop and a restart between them.
 

@@ -43,7 +43,8 @@ def _publish_table(table: Table, name: str) -> None:
     if added:
         changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
     # The tables are external, so dropping a partition leaves its files in place.
-    changes += [f"DROP IF EXISTS PARTITION ({PART} = {_text(part)})" for part in published.folders - current.folders.keys()]
+    for part in published.folders.keys() - current.folders.keys():
+        changes.append(f"DROP IF EXISTS PARTITION ({PART} = {_text(part)})")
     changes.append(f"SET TBLPROPERTIES ('rinkhouse.version' = '{current.number}')")
     for change in changes:
         table.spark.sql(f"ALTER TABLE {name} {change}")

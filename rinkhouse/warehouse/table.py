@@ -102,7 +102,8 @@ class Table:
         if len(homes) == 1:
             written = self._write_part(merged, *homes)
         else:
-            written = self._write_parts(merged.withColumn(PART, self._home(merged)).hint("rebalance", PART), F.col(PART))
+            gathered = merged.withColumn(PART, self._home(merged)).hint("rebalance", PART)
+            written = self._write_parts(gathered, F.col(PART))
         untouched = {name: before.folders[name] for name in before.folders.keys() - homes - loose}
         self._commit(before, untouched | written, change_id)
 

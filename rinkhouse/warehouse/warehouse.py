@@ -50,10 +50,10 @@ class Warehouse:
         return Table(self.spark, QUARANTINE, f"{self.location}/quarantine/{name}")
 
     def refuse(self, name: str, rows: DataFrame, batch: str) -> None:
-        """Quarantine those of a batch's rows whose `reason` isn't null."""
+        """Quarantine those of a batch's rows whose `reason` isn't null; a repeated row is kept once."""
         record = F.struct(*(column for column in rows.columns if column != "reason"))
         refused = rows.where("reason IS NOT NULL").select("reason", encode(record).alias("record"))
-        self.quarantine(name).write(refused, batch)
+        self.quarantine(name).write(refused.distinct(), batch)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived dataset in place of its last edition, and return it as stored."""

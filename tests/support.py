@@ -44,7 +44,9 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     columns = {}
     for field in spec.fields:
         filler = _FILLERS.get(field.type) if field.required else None
-        values = [row.get(field.name, number if field.name == spec.key else filler) for number, row in enumerate(rows, 1)]
+        values = [
+            row.get(field.name, number if field.name == spec.key else filler) for number, row in enumerate(rows, 1)
+        ]
         if field.type in _FROM_TEXT:
             values = [_FROM_TEXT[field.type](value) if isinstance(value, str) else value for value in values]
         columns[field.name] = pa.array(values, _ARROW_TYPES[field.type])

@@ -53,9 +53,12 @@ def test_frequent_endpoints_are_found(spark, data_dir):
 
 
 def test_frequent_endpoints_are_found_among_far_more_than_the_sketch_can_hold(spark):
-    endpoint = "CASE WHEN id % 1000 < 5 THEN 'just' WHEN id % 1000 < 8 THEN 'not' WHEN id % 1000 < 341 THEN 'hot' ELSE string(id) END"
+    endpoint = """CASE WHEN id % 1000 < 5 THEN 'just' WHEN id % 1000 < 8 THEN 'not' WHEN id % 1000 < 341 THEN 'hot'
+                       ELSE string(id) END"""
     calls = spark.range(0, 600_000, numPartitions=12).selectExpr(f"{endpoint} AS endpoint")
-    assert_frequent(dict(tuples(frequent_endpoints(calls))), Counter({"just": 3000, "not": 1800, "hot": 199_800}), 600_000)
+    assert_frequent(
+        dict(tuples(frequent_endpoints(calls))), Counter({"just": 3000, "not": 1800, "hot": 199_800}), 600_000
+    )
 
 
 def profiles(data_dir):
@@ -94,7 +97,9 @@ def test_roles_are_tight_and_players_are_nearest_to_their_own(spark, medium):
 
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_players_with_one_and_the_same_profile(spark, tmp_path, count):
-    facts = [{"player_id": n, "time_on_ice_seconds": 900, "goals": game // 9} for n in range(count) for game in range(10)]
+    facts = [
+        {"player_id": n, "time_on_ice_seconds": 900, "goals": game // 9} for n in range(count) for game in range(10)
+    ]
     data_dir = write_tables(tmp_path, player_game_stats=facts)
     assert tuples(player_role_clusters(spark, data_dir)) == [(n, 10, 0) for n in range(count)]
     assert tuples(similar_players(spark, data_dir), "distance") == [(0,)] * count * min(count - 1, 5)

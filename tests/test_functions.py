@@ -143,7 +143,14 @@ def test_dates_and_flags_from_text(spark):
 
 
 def test_only_400_to_599_are_error_statuses(spark):
-    expected = {None: "transport_error", "304": None, "399": None, "400": "http_error", "599": "http_error", "600": None}
+    expected = {
+        None: "transport_error",
+        "304": None,
+        "399": None,
+        "400": "http_error",
+        "599": "http_error",
+        "600": None,
+    }
     check(spark, call_error("int(text)"), expected)
 
 
@@ -157,7 +164,10 @@ def test_names_keep_their_accents(spark):
 
 def test_times_are_utc_whatever_the_session_zone(spark):
     in_skipped_hour = datetime(2025, 3, 9, 4, 30, tzinfo=timezone(timedelta(hours=2)))
-    times = spark.range(1).select(timestamp(in_skipped_hour).alias("a"), timestamp(datetime(2025, 3, 9, 3, 0, 0, 5)).alias("b"))
-    assert tuple(times.select("a", seconds_between("a", "b")).first()) == (datetime(2025, 3, 9, 2, 30), Decimal("1800.000005"))
+    times = spark.range(1).select(
+        timestamp(in_skipped_hour).alias("a"), timestamp(datetime(2025, 3, 9, 3, 0, 0, 5)).alias("b")
+    )
+    assert times.first().a == datetime(2025, 3, 9, 2, 30)
+    assert times.select(seconds_between("a", "b")).first()[0] == Decimal("1800.000005")
     now = spark.range(1).select(timestamp()).first()[0].replace(tzinfo=timezone.utc)
     assert abs(now - datetime.now(timezone.utc)) < timedelta(minutes=5)

@@ -35,7 +35,12 @@ def funnel(size):
 
 @pytest.mark.parametrize(
     "weights",
-    [np.zeros((3, 3)), np.array([[0, 0.999], [0.999, 0]]), np.random.default_rng(0).dirichlet([0.1] * 30, 30) * 0.95, funnel(400)],
+    [
+        np.zeros((3, 3)),
+        np.array([[0, 0.999], [0.999, 0]]),
+        np.random.default_rng(0).dirichlet([0.1] * 30, 30) * 0.95,
+        funnel(400),
+    ],
     ids=["unlinked", "nearly singular", "random", "funnel"],
 )
 def test_the_fixed_point_is_that_of_a_dense_solver(spark, weights):

@@ -40,7 +40,8 @@ def test_runs_are_opened_before_documents_are_stored_and_closed_after(spark, war
     assert tuples(warehouse.read("raw_api_payloads"), "run_id", "payload") == [(1, '{"standings":[1,2]}'), (3, "[]")]
 
     load.close_runs(now=NOW)
-    assert tuples(warehouse.read("ingestion_runs"), "run_id", "status", "records_fetched", "error_message", "finished_at") == [
+    closed = warehouse.read("ingestion_runs")
+    assert tuples(closed, "run_id", "status", "records_fetched", "error_message", "finished_at") == [
         (1, "success", 2, None, NOW),
         (2, "failed", 0, "http_error", NOW),
         (3, "failed", 0, "uncountable", NOW),
@@ -70,7 +71,9 @@ def test_replaying_a_day_keeps_its_keys_and_the_other_days_files(spark, warehous
 def test_appending_continues_the_keys_and_skips_known_requests(spark, warehouse):
     append_responses(warehouse, responses(spark, {"request_id": 50}, {"request_id": 40}), "first")
     for _ in range(2):
-        append_responses(warehouse, responses(spark, {"request_id": 50}, {"request_id": 7}, {"request_id": 7}), "second")
+        append_responses(
+            warehouse, responses(spark, {"request_id": 50}, {"request_id": 7}, {"request_id": 7}), "second"
+        )
     assert tuples(warehouse.read("ingestion_runs", "request_id"), "run_id", "request_id") == [(1, 40), (2, 50), (3, 7)]
     assert tuples(warehouse.read("raw_api_payloads"), "id", "run_id") == [(1, 1), (2, 2), (3, 3)]
 
@@ -150,7 +153,8 @@ def test_http_calls_are_retried_once_and_never_repeated_by_later_actions(spark,
             ("/flaky", 2, 203, '"é"', True),
             ("/gone", 2, 404, "{}", False),
         ]
-    assert {log.name: len(log.read_text()) for log in tmp_path.iterdir()} == {"a%20b": 1, "down": 2, "flaky": 2, "gone": 2}
+    calls = {log.name: len(log.read_text()) for log in tmp_path.iterdir()}
+    assert calls == {"a%20b": 1, "down": 2, "flaky": 2, "gone": 2}
 
 
 def test_responses_survive_landing_as_json_lines(spark, awkward, tmp_path):

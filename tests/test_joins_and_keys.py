@@ -24,7 +24,8 @@ def test_an_empty_table_has_no_numbers_and_starts_its_sequence_at_zero(spark):
 
 
 def test_the_best_row_is_taken_whole_and_null_is_least(spark):
-    rows = rows_of(spark, "key int, a int, b int, note string", [(1, None, 9, "x"), (1, 0, 1, "y"), (1, 0, 2, None), (None, None, None, "z")])
+    candidates = [(1, None, 9, "x"), (1, 0, 1, "y"), (1, 0, 2, None), (None, None, None, "z")]
+    rows = rows_of(spark, "key int, a int, b int, note string", candidates)
     assert tuples(joins.best_per_key(rows, ["key"], ["a", "b"])) == [(None, None, None, "z"), (1, 0, 2, None)]
 
 
@@ -34,7 +35,9 @@ def test_null_keys_match_no_summary(spark):
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, as_if_large):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, -1, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "IF(id % 2 = 0, -1, id) AS key", "md5(string(id)) AS text"
+    )
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",

@@ -39,10 +39,16 @@ def refusals(warehouse, name, *members):
 
 def test_invalid_player_updates_are_quarantined_once_with_what_was_wrong(spark, league):
     good = {"player_id": 1, "full_name": "", "active": " Yes"}
-    updates = frame(spark, "player_updates", good, good | {"birth_date": "2023-02-29"}, good | {"team_id": 9}, {"player_id": 2})
+    updates = frame(
+        spark, "player_updates", good, good | {"birth_date": "2023-02-29"}, good | {"team_id": 9}, {"player_id": 2}
+    )
     for _ in range(2):
         load_players(league, updates.union(updates))
-        assert tuples(league.read("players"), "player_id", "full_name", "active") == [(1, "", True), (2, "x", None), (3, "x", None)]
+        assert tuples(league.read("players"), "player_id", "full_name", "active") == [
+            (1, "", True),
+            (2, "x", None),
+            (3, "x", None),
+        ]
         assert refusals(league, "players", "update_id", "bad_birth_date") == [
             ("bad_type", 2, "2023-02-29"),
             ("missing_value", 4, None),
@@ -62,7 +68,11 @@ def test_a_later_load_moves_no_game_back(spark, league):
 def test_invalid_team_entries_are_quarantined(spark, league):
     payload = '{"teams": [{"team_id": "3", "name": "New"}, {"team_id": 1}, {"team_id": 2, "name": 5}, 4]}'
     load_teams(league, frame(spark, "raw_api_payloads", {"payload": payload}))
-    assert tuples(league.read("teams"), "team_id", "name", "active") == [(1, "x", None), (2, "x", None), (3, "New", True)]
+    assert tuples(league.read("teams"), "team_id", "name", "active") == [
+        (1, "x", None),
+        (2, "x", None),
+        (3, "New", True),
+    ]
     assert refusals(league, "teams", "entry_no", "entry") == [
         ("bad_type", 2, '{"name":5,"team_id":2}'),
         ("missing_value", 1, None),
@@ -78,7 +88,17 @@ def test_snapshots_follow_a_mapping_and_default_what_it_leaves_out(spark, league
 
 
 def test_facts_are_appended_once_however_often_their_batch_is_loaded(spark, league):
-    lines = frame(spark, "boxscore_lines", line(2, 1), line(2, 1), line(2, None), line(1, 1), line(2, 9), line(3, 1), line(3, 1, 2))
+    lines = frame(
+        spark,
+        "boxscore_lines",
+        line(2, 1),
+        line(2, 1),
+        line(2, None),
+        line(1, 1),
+        line(2, 9),
+        line(3, 1),
+        line(3, 1, 2),
+    )
     for _ in range(2):
         load_player_facts(league, lines, "tonight")
         stored = tuples(league.read("player_game_stats"), "id", "game_id", "player_id", "goals")

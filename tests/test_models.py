@@ -46,12 +46,14 @@ def test_every_game_of_the_latest_season_gets_a_probability(spark, data_dir):
         SELECT game_id, IF(played, home_score > away_score, NULL), true
         FROM fixtures WHERE is_latest AND (status = 'scheduled' OR played AND home_score <> away_score)"""
     in_range = "home_win_probability > 0 AND home_win_probability < 1"
-    assert tuples(game_winner_model(spark, data_dir), "game_id", "home_won", in_range) == tuples(sql_result(expected, data_dir))
+    found = tuples(game_winner_model(spark, data_dir), "game_id", "home_won", in_range)
+    assert found == tuples(sql_result(expected, data_dir))
 
 
 def test_every_game_of_the_latest_season_gets_expected_goals(spark, data_dir):
     expected = f"""{FIXTURES}
-        SELECT game_id, home_score, away_score, true FROM fixtures WHERE is_latest AND (status = 'scheduled' OR played)"""
+        SELECT game_id, home_score, away_score, true
+        FROM fixtures WHERE is_latest AND (status = 'scheduled' OR played)"""
     in_range = "least(expected_home_goals, expected_away_goals) > 0 AND expected_home_goals + expected_away_goals < 99"
     found = tuples(game_goals_model(spark, data_dir), "game_id", "home_score", "away_score", in_range)
     assert found == tuples(sql_result(expected, data_dir))
@@ -77,13 +79,15 @@ def test_every_established_player_gets_a_forecast(spark, data_dir):
 
 
 def test_winners_are_predicted_better_than_by_the_home_advantage(spark, medium):
-    share = f"{FIXTURES} SELECT avg((nullif(home_score, away_score) > away_score)::INT) FROM fixtures WHERE played AND NOT is_latest"
+    share = f"""{FIXTURES}
+        SELECT avg((nullif(home_score, away_score) > away_score)::INT) FROM fixtures WHERE played AND NOT is_latest"""
     [(base_rate,)] = tuples(sql_result(share, medium))
     assert log_loss_ratio(game_winner_model(spark, medium), base_rate) <= 0.97
 
 
 def test_goals_are_predicted_better_than_by_the_mean(spark, medium):
-    means = tuples(sql_result(f"{FIXTURES} SELECT avg(home_score), avg(away_score) FROM fixtures WHERE played AND NOT is_latest", medium))
+    training = f"{FIXTURES} SELECT avg(home_score), avg(away_score) FROM fixtures WHERE played AND NOT is_latest"
+    means = tuples(sql_result(training, medium))
     finals = read_table(spark, medium, "games").where("status = 'final'")
     scored = np.array(tuples(game_goals_model(spark, medium).join(finals, "game_id", "semi").drop("game_id").dropna()))
     assert ((scored[:, :2] - scored[:, 2:]) ** 2).mean() <= 0.96 * ((scored[:, :2] - means) ** 2).mean()
@@ -117,7 +121,9 @@ def test_a_games_prediction_ignores_its_own_day_and_later_ones(spark, small, tmp
     games, facts = read_tables(spark, small, "games", "team_game_stats")
     day = games.where("season = 2024 AND status = 'final'").agg(F.percentile_approx("game_date", 0.5)).first()[0]
     later = f"game_date >= DATE '{day}'"
-    other_games = games.withColumn("home_score", F.expr(f"home_score + IF({later} AND home_score <> away_score, 20, 0)"))
+    other_games = games.withColumn(
+        "home_score", F.expr(f"home_score + IF({later} AND home_score <> away_score, 20, 0)")
+    )
     other_facts = facts.join(games, "game_id").withColumn("shots", F.expr(f"IF({later}, team_id % 50, shots)"))
     up_to_that_day = games.where(f"game_date <= DATE '{day}'")
     assert_same_last_column(
@@ -131,25 +137,33 @@ def test_a_live_probability_ignores_how_the_game_went_on(spark, small, tmp_path)
     changed = "status = 'final' AND updated_at >= TIMESTAMP_NTZ '2025-02-01' AND home_score <> away_score"
     other = updates.withColumn("home_score", F.expr(f"IF({changed}, 99, home_score)"))
     other = other.withColumn("updated_at", F.expr(f"IF({changed}, updated_at + INTERVAL 1 DAY, updated_at)"))
-    assert_same_last_column(predict_live(updates, split, str(tmp_path / "a")), predict_live(other, split, str(tmp_path / "b")))
+    assert_same_last_column(
+        predict_live(updates, split, str(tmp_path / "a")), predict_live(other, split, str(tmp_path / "b"))
+    )
 
 
 def test_a_forecast_ignores_the_season_that_it_is_for(spark, small, tmp_path):
     facts, games, players = read_tables(spark, small, "player_game_stats", "games", "players")
-    other = facts.join(games, "game_id").withColumn("goals", F.expr("IF(season = 2024, 9, goals)")).select(*facts.columns)
+    other = facts.join(games, "game_id").withColumn("goals", F.expr("IF(season = 2024, 9, goals)"))
+    other = other.select(*facts.columns)
     assert_same_last_column(
-        forecast_points(facts, games, players, str(tmp_path / "a")), forecast_points(other, games, players, str(tmp_path / "b"))
+        forecast_points(facts, games, players, str(tmp_path / "a")), forecast_points(
+            other, games, players, str(tmp_path / "b")
+        )
     )
 
 
 def test_projected_wins_add_the_chances_of_the_games_left(spark):
     games = frame(spark, "games", *({"season": 1, "home_team_id": home, "away_team_id": 3 - home} for home in (1, 2)))
-    chances = rows_of(spark, "game_id bigint, home_won boolean, home_win_probability double", [(1, True, 0.1), (2, None, 0.2)])
+    chances = rows_of(
+        spark, "game_id bigint, home_won boolean, home_win_probability double", [(1, True, 0.1), (2, None, 0.2)]
+    )
     first, second = tuples(project_wins(games, chances))
     assert first == pytest.approx((1, 1, 1, 1, 1.8, 0.4))
     assert second == pytest.approx((1, 2, 0, 1, 0.2, 0.4))
 
 
 def test_the_projected_wins_of_a_season_add_up_to_its_games(spark, small):
-    games = f"{FIXTURES} SELECT count(*) FROM fixtures WHERE is_latest AND (status = 'scheduled' OR played AND home_score <> away_score)"
-    assert tuples(season_win_projection(spark, small), "sum(projected_wins)")[0] == pytest.approx(tuples(sql_result(games, small))[0])
+    open_or_decided = "status = 'scheduled' OR played AND home_score <> away_score"
+    games = sql_result(f"{FIXTURES} SELECT * FROM fixtures WHERE is_latest AND ({open_or_decided})", small)
+    assert tuples(season_win_projection(spark, small), "sum(projected_wins)") == [(pytest.approx(len(games)),)]

@@ -12,7 +12,9 @@ def results_by(data_dir, period):
     """Per period, the results as (team, opponent, margin), from both sides."""
     periods = defaultdict(list)
     for game in stored_rows(data_dir, "games"):
-        home, away, scored, conceded = (game[name] for name in ("home_team_id", "away_team_id", "home_score", "away_score"))
+        home, away, scored, conceded = (
+            game[name] for name in ("home_team_id", "away_team_id", "home_score", "away_score")
+        )
         if game["status"] == "final" and None not in (home, away, scored, conceded, period(game)) and home != away:
             periods[period(game)] += [(home, away, scored - conceded), (away, home, conceded - scored)]
     return sorted(periods.items())

@@ -10,7 +10,8 @@ from tests.support import INVALID, exact_json, frame, stored_rows, tuples, write
 
 
 def test_equal_bodies_are_recognised(spark, data_dir):
-    values = dict(sorted({row["request_id"]: exact_json(row["body"]) for row in stored_rows(data_dir, "api_responses")}.items()))
+    responses = sorted(stored_rows(data_dir, "api_responses"), key=lambda row: row["request_id"])
+    values = {row["request_id"]: exact_json(row["body"]) for row in responses}
     expected = [
         (request, False, INVALID, None)
         if value is INVALID

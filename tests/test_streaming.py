@@ -51,7 +51,11 @@ def test_each_request_makes_one_run_across_crashes_and_an_idle_restart_writes_no
     rig.resume(api_responses=calls(5, 5, 6))
     rig.crash_after_first_commit(monkeypatch, api_responses=calls(5, 1))
     rig.resume()
-    assert tuples(rig.warehouse.read("ingestion_runs"), "run_id", "status") == [(1, "success"), (5, "success"), (6, "success")]
+    assert tuples(rig.warehouse.read("ingestion_runs"), "run_id", "status") == [
+        (1, "success"),
+        (5, "success"),
+        (6, "success"),
+    ]
     assert tuples(rig.warehouse.read("raw_api_payloads"), "run_id") == [(1,), (5,), (6,)]
     files = set(tmp_path.rglob("*"))
     rig.resume()

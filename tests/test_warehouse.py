@@ -49,7 +49,9 @@ def test_a_reader_keeps_the_version_it_opened(table, notes):
 def test_a_failed_write_changes_nothing(spark, table, notes):
     table.replace(notes((1, "old")))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(0, 8, numPartitions=8).selectExpr("id", "IF(id = 7, raise_error('lost'), '') AS note"))
+        table.replace(
+            spark.range(0, 8, numPartitions=8).selectExpr("id", "IF(id = 7, raise_error('lost'), '') AS note")
+        )
     assert content(table) == [(1, "old")]
 
 
@@ -87,7 +89,8 @@ def test_a_branch_leaves_its_origin_alone(spark, tmp_path):
     second = Warehouse.branch(spark, first.location, "teams")
     assert tuples(second.read("teams"), "name") == [("new",), ("old",)]
     second.table("teams").replace(frame(spark, "teams"))
-    assert [read_table(spark, folder, "teams").count() for folder in (data_dir, first.location, second.location)] == [1, 2, 0]
+    folders = (data_dir, first.location, second.location)
+    assert [read_table(spark, folder, "teams").count() for folder in folders] == [1, 2, 0]
 
 
 def test_bootstrap_describes_every_column_as_stored(spark, data_dir):
