@@ -38,7 +38,7 @@ def solve_fixed_point(
         state = materialize(state)
         products = _inner_products(state, steps + 1)
         gain, left = _best_mix(products)
-        state = state.selectExpr("node", f"value + {_mixed(gain)} AS value", f"{_mixed(left)} AS power_0")
+        state = state.selectExpr("id", f"value + {_mixed(gain)} AS value", f"{_mixed(left)} AS power_0")
         if good_enough is None:
             good_enough = tolerance**2 * products[0, 0]
         # The second term is what the floating-point error of the inner products could hide.

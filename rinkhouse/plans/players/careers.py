@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.operators.joins import best_per_key
 from rinkhouse.operators.ordered import has_hot_key, in_order
-from rinkhouse.plans.definitions import POINTS, in_final_games, named, with_known
+from rinkhouse.plans.definitions import POINTS, in_final_games, named, totals, with_known
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_table, read_tables
 from rinkhouse.warehouse import save_dataset
