@@ -44,8 +44,9 @@ def frequent_endpoints(responses: DataFrame, share: float = 0.0045) -> DataFrame
     return (
         responses.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
         .agg(*named(sketch=f"approx_top_k_accumulate(endpoint, {_SKETCH_COUNTERS})", total="count(*)"))
+        # Without a grouping key, a task that has no sketch would emit an empty one, which Spark can't serialise.
+        .groupBy(F.lit("all"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {_SKETCH_COUNTERS})", total="sum(total)"))
-        .where("total > 0")
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {min(int(2 / share), _SKETCH_COUNTERS)}))")
         .where(f"count >= {share} * total")
         .selectExpr("item AS endpoint", "count AS estimated_rows")

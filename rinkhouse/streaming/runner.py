@@ -22,6 +22,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -30,7 +31,8 @@ class StreamJob:
     """A stream, and what to do with each batch of it. Its progress is saved in the warehouse under its name.
 
     `apply` gets the batch's rows and a name that is the same if the batch is repeated after a failure, and
-    that no other batch has, not even after starting over with a new checkpoint.
+    that no other batch has, not even after starting over with a new checkpoint. Every batch commits every one
+    of the `state_partitions`, so by default there is one per core; their number is fixed at the first start.
     """
 
     warehouse: Warehouse
@@ -38,6 +40,7 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[DataFrame, str], object]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -45,8 +48,10 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job; `trigger` is that of Spark's stream writer, such as `processingTime="1 minute"`."""
+        spark = self.warehouse.spark
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
-        with overriding(self.warehouse.spark, STATE_SETTINGS):
+        with overriding(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
             return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:

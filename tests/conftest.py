@@ -12,7 +12,12 @@ def spark(tmp_path_factory):
     session = start_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            # The tests run thousands of tiny queries, which gain nothing from a large heap or from slow compilation.
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

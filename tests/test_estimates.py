@@ -8,6 +8,7 @@ import pytest
 from rinkhouse.plans.monitoring.traffic import approx_frequent_endpoints, frequent_endpoints
 from rinkhouse.plans.players.estimates import ICE_TIME_QUANTILES, approx_distinct_players, approx_ice_time_quantiles
 from rinkhouse.plans.players.profiles import PROFILE_MEASURES, player_role_clusters, similar_players
+from rinkhouse.session import overriding
 from tests.support import sql_result, stored_rows, tuples, write_tables
 
 
@@ -56,9 +57,9 @@ def test_frequent_endpoints_are_found_among_far_more_than_the_sketch_can_hold(sp
     endpoint = """CASE WHEN id % 1000 < 5 THEN 'just' WHEN id % 1000 < 8 THEN 'not' WHEN id % 1000 < 341 THEN 'hot'
                        ELSE string(id) END"""
     calls = spark.range(0, 600_000, numPartitions=12).selectExpr(f"{endpoint} AS endpoint")
-    assert_frequent(
-        dict(tuples(frequent_endpoints(calls))), Counter({"just": 3000, "not": 1800, "hot": 199_800}), 600_000
-    )
+    with overriding(spark, {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.enabled": "false"}):
+        found = dict(tuples(frequent_endpoints(calls)))
+    assert_frequent(found, Counter({"just": 3000, "not": 1800, "hot": 199_800}), 600_000)
 
 
 def profiles(data_dir):

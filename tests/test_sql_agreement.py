@@ -1,5 +1,6 @@
 """Every job that has a `.sql` file beside it must return what DuckDB makes of that file."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,13 +14,27 @@ JOBS = find_jobs()
 SQL_FILES = {file.stem: file for file in sorted(Path(rinkhouse.__file__).parent.rglob("*.sql"))}
 
 
-def check(spark, name, data_dir):
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), sql_result(SQL_FILES[name].read_text(), data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs' results. Tiny jobs mostly wait, so several run ahead at once, each in a session of its own."""
 
+    def run(name, data_dir):
+        return JOBS[name](spark.newSession(), data_dir).toArrow()
 
-@pytest.mark.parametrize("name", [name for name in SQL_FILES if name != "response_outcomes"])
-def test_job_agrees_with_its_sql(spark, name, data_dir):
-    check(spark, name, data_dir)
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [(params["name"], request.getfixturevalue(params["data_dir"])) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def expected(name, data_dir):
+    return sql_result(SQL_FILES[name].read_text(), data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(SQL_FILES.keys() - {"response_outcomes"}))
+def test_job_agrees_with_its_sql(results, name, data_dir):
+    assert_same_rows(results[name, data_dir].result(), expected(name, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -27,6 +42,7 @@ def test_job_agrees_with_its_sql(spark, name, data_dir):
     [
         "comeback_wins",
         "endpoint_outage_episodes",
+        "feed_lateness",
         "line_roster_as_of",
         "payload_version_history",
         "player_dimension_history",
@@ -38,11 +54,10 @@ def test_job_agrees_with_its_sql(spark, name, data_dir):
     ],
 )
 def test_job_agrees_with_its_sql_when_hot_keys_are_sliced(spark, name, awkward, as_if_large):
-    check(spark, name, awkward)
+    assert_same_rows(JOBS[name](spark, awkward).toArrow(), expected(name, awkward))
 
 
 def test_bulk_ingest_agrees_with_its_sql(spark, data_dir):
     ledger = response_batch_ingest(spark, data_dir).toArrow()
     assert ledger["finished_at"].null_count == 0
-    expected = sql_result(SQL_FILES["response_outcomes"].read_text(), data_dir)
-    assert_same_rows(ledger.drop_columns("finished_at"), expected)
+    assert_same_rows(ledger.drop_columns("finished_at"), expected("response_outcomes", data_dir))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rinkhouse.sources.landing import Landing
+from rinkhouse.sources.tables import read_table
 from rinkhouse.streaming import boxscores, games, responses
 from rinkhouse.warehouse import Table, Warehouse
 from tests.support import SPECS, frame, tuples
@@ -111,3 +112,16 @@ def test_a_goal_stays_unconfirmed_only_until_its_update_arrives(spark, tmp_path)
     times = ["02:29:59.999999", "02:30", "03:29:58.5", "03:30", "03:30:00.000001"]
     rig.resume(boxscore_lines=[goal], game_updates=[update | {"updated_at": at(time)} for time in times])
     assert tuples(boxscores.goal_confirmations(rig.warehouse)) == [(1, 2, 1, 3600), (1, 3, 1, 1), (1, 4, 1, 0)]
+
+
+def test_a_backlog_in_many_batches_gives_what_one_batch_gives(spark, awkward, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"), SPECS["api_responses"].ddl)
+    landing.deliver(read_table(spark, awkward, "api_responses").repartition(3))
+    results, batches = [], []
+    for stream in (landing.stream(), landing.stream(max_bytes_per_batch=1)):
+        warehouse = Warehouse.empty(spark)
+        responses.monitor_errors(warehouse, stream).catch_up()
+        results.append(tuples(warehouse.read(responses.ERROR_WINDOWS)))
+        batches.append(warehouse.table(responses.ERROR_WINDOWS).version().number)
+    assert batches == [1, 3]
+    assert results[0] == results[1]
