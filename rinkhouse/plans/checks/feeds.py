@@ -18,14 +18,21 @@ DIMENSION_FEEDS = {"player_updates": PLAYERS, "game_updates": GAMES}
 
 
 def type_conformance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player update's text fields in their declared types, and the values that don't fit."""
+    """Each player update's text fields in their declared types, and the values that don't fit.
+
+    One row per update. Outer spaces are ignored and null always fits; text that doesn't fit is returned as it came,
+    so that it can be reported to the sender.
+    """
     updates = read_table(spark, data_dir, "player_updates").select("update_id", "birth_date", "active").distinct()
     typed = with_declared_types(updates, PLAYERS)
     return typed.selectExpr("*", "bad_birth_date IS NULL AND bad_active IS NULL AS conforms")
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each required value that is missing from a row of the player or game feed."""
+    """Each required value that is missing from a row of the player or game feed.
+
+    One row per update and column. Empty text is a value and passes.
+    """
     return union_all(
         missing_values(read_table(spark, data_dir, feed), target.required).selectExpr(
             f"'{feed}' AS feed", "update_id", "column_name"
@@ -35,7 +42,11 @@ def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the player and game feeds that are null, repeated or already stored."""
+    """The keys of the player and game feeds that are null, repeated or already stored.
+
+    Every feed row counts, repeats included, as it would in a plain insert. One row per table and key, all null keys
+    together.
+    """
     read = table_reader(spark, data_dir)
     return union_all(
         primary_key_violations(read(feed), read(target.name), target.key).selectExpr(
@@ -49,7 +60,11 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def composite_unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts in the box-score feed that would give a player or a team two rows for one game."""
+    """The facts in the box-score feed that would give a player or a team two rows for one game.
+
+    One row per table, game and player or team, with its rows in the batch and in storage. A player who is listed
+    for both sides collides within the batch.
+    """
     read = table_reader(spark, data_dir)
     lines = read("boxscore_lines")
     return union_all(
@@ -67,7 +82,10 @@ def composite_unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id in a feed that names a team, player or game that isn't stored."""
+    """Each id in a feed that names a team, player or game that isn't stored.
+
+    One row per feed row and column. A null id passes, and so does one of an inactive parent.
+    """
     read = table_reader(spark, data_dir)
     return union_all(
         with_unknown_parents(read(name), feed, read).selectExpr(

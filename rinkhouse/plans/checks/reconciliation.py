@@ -51,10 +51,17 @@ def record_gaps(snapshots: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sides of final games whose score disagrees with the team facts or the player facts."""
+    """The sides of final games whose score disagrees with the team facts or the player facts.
+
+    One row per such side, with all three figures. A figure that is missing counts as a disagreement.
+    """
     return score_disagreements(*read_tables(spark, data_dir, "games", "team_game_stats", "player_game_stats"))
 
 
 def standings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every standings snapshot compared with the record that the results give for that morning."""
+    """Every standings snapshot compared with the record that the results give for that morning.
+
+    Only results of the same season and of earlier days count. Games don't say whether they went to overtime, so
+    both kinds of loss are compared together, and points aren't compared at all.
+    """
     return record_gaps(*read_tables(spark, data_dir, "standings_snapshot", "games"))

@@ -38,5 +38,9 @@ def lines_with_roster(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def line_roster_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each box-score line names the team that its player was registered with at that moment."""
+    """Whether each box-score line names the team that its player was registered with at that moment.
+
+    One row per line, with the update in force and its team. `on_roster` is null if either team is unknown. Updates
+    count whether or not they would pass the load's checks.
+    """
     return lines_with_roster(*read_tables(spark, data_dir, "boxscore_lines", "player_updates"))

@@ -36,7 +36,10 @@ def archive_payloads(warehouse: Warehouse, before: datetime) -> None:
 
 
 def raw_payload_archive(spark: SparkSession, data_dir: str, before: datetime = datetime(2024, 12, 1)) -> DataFrame:
-    """Archive the old documents, and return every document with the month it is filed under, null if it stayed."""
+    """Archive the old documents, and return every document with the month it is filed under, null if it stayed.
+
+    Each endpoint's last document stays at hand however old it is, and so does any without a fetch time.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "raw_api_payloads")
     archive_payloads(warehouse, before)
     archived = warehouse.read(ARCHIVE).withColumn("archive_month", F.expr(_MONTH))

@@ -43,10 +43,18 @@ def content_versions(payloads: DataFrame) -> DataFrame:
 
 
 def payload_json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every response body in one canonical form, so that equal documents can be recognised."""
+    """Every response body in one canonical form, so that equal documents can be recognised.
+
+    One row per request, whatever its status. Layout, member order, escapes and the spelling of numbers make no
+    difference. `first_equal_id` is the first request with the same value; it is null for an invalid body.
+    """
     return canonical_bodies(read_table(spark, data_dir, "api_responses"))
 
 
 def payload_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each endpoint's document really changed."""
+    """When each endpoint's document really changed.
+
+    One row per stretch of documents with identical text, in the order of storing, with the number of copies and
+    when they were fetched.
+    """
     return content_versions(read_table(spark, data_dir, "raw_api_payloads"))

@@ -63,5 +63,9 @@ def _unfold(values: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which paths occur in the raw documents with which JSON types, how often and since when."""
+    """Which paths occur in the raw documents with which JSON types, how often and since when.
+
+    A path reads like `$.games[].home.score`, and objects and arrays count as values too. A new path, or a second
+    type for a known one, is the first sign that the API has changed.
+    """
     return path_profile(over_all_cores(read_table(spark, data_dir, "raw_api_payloads")))

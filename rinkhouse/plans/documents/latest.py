@@ -24,7 +24,11 @@ def last_document_by_endpoint(payloads: DataFrame, runs: DataFrame) -> DataFrame
 
 
 def latest_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recently stored raw document."""
+    """The most recently stored raw document.
+
+    It is the quickest look at what the API last sent, whatever the endpoint or the state of its run. An empty table
+    gives no row.
+    """
     return last_document(read_table(spark, data_dir, "raw_api_payloads"))
 
 

@@ -12,7 +12,7 @@ from rinkhouse.plans.ingest.ledger import (
     RunLabels,
     is_usable,
     not_yet_loaded,
-    outcome_columns,
+    run_outcome,
     runs_with_payload_counts,
     with_next_keys,
     with_request_keys,
@@ -20,7 +20,7 @@ from rinkhouse.plans.ingest.ledger import (
 from rinkhouse.schema import API_RESPONSES
 from rinkhouse.sources.landing import Landing
 from rinkhouse.sources.scratch import new_location
-from rinkhouse.sources.tables import over_all_cores, read_table
+from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import Warehouse
 
 LEDGER_FIGURES = {
@@ -33,10 +33,17 @@ LEDGER_FIGURES = {
 }
 
 
-def append_responses(warehouse: Warehouse, responses: DataFrame, batch: str, labels: RunLabels = RunLabels()) -> None:
-    """Add a run for each request that the ledger doesn't know, and its document, continuing both key sequences."""
-    fresh = not_yet_loaded(warehouse, responses, batch)
-    BatchLoad(warehouse, with_next_keys(warehouse, fresh, batch), batch, labels).run()
+def append_responses(
+    warehouse: Warehouse, responses: DataFrame, batch: str, labels: RunLabels = RunLabels(), usable_only: bool = False
+) -> None:
+    """Add a run for each request that the ledger doesn't know, and its document, continuing both key sequences.
+
+    With `usable_only`, a request that brought no document leaves no run either.
+    """
+    fresh = not_yet_loaded(warehouse, responses.where(is_usable()) if usable_only else responses, batch)
+    # Only the ids are sorted and numbered; the bodies join them afterwards.
+    keys = with_next_keys(warehouse, fresh.select("request_id"), batch)
+    BatchLoad(warehouse, responses.dropDuplicates(["request_id"]).join(keys, "request_id"), batch, labels).run()
 
 
 def load_by_day(warehouse: Warehouse, responses: DataFrame, labels: RunLabels = RunLabels()) -> BatchLoad:
@@ -49,16 +56,24 @@ def triage(responses: DataFrame) -> DataFrame:
     answered = responses.dropDuplicates(["request_id"]).withColumn("body", F.when(call_succeeded(), F.col("body")))
     findings = {"stored": F.isnotnull("document"), "records": record_count("document")}
     attempts = with_document(answered, "body").withColumns(findings)
-    return attempts.select("request_id", "endpoint", "stored", *outcome_columns())
+    outcome = run_outcome()
+    return attempts.withColumns(outcome).select("request_id", "endpoint", "stored", *outcome)
 
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the ingest: whether each response would be stored, and how its run would end."""
+    """A dry run of the ingest: whether each response would be stored, and how its run would end.
+
+    One row per request. It shows the effect of a suspicious delivery before that reaches the ledger.
+    """
     return triage(read_table(spark, data_dir, "api_responses"))
 
 
 def response_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON lines and ingest them: one ledger row per request, each failure with its reason."""
+    """Land the responses as JSON lines and ingest them: one ledger row per request, each failure with its reason.
+
+    A run's id is that of its request. It fails with `transport_error`, `http_error`, `invalid_json` or
+    `uncountable`, whichever applies first, and the batch goes on. An uncountable document is stored all the same.
+    """
     landing = Landing(spark, new_location(spark, "landing"), API_RESPONSES.ddl, "json")
     landing.deliver(read_table(spark, data_dir, "api_responses"))
     warehouse = Warehouse.empty(spark)
@@ -67,10 +82,13 @@ def response_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_payload_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the usable responses to the stored ledger and raw table, and return the raw table."""
+    """Append the usable responses to the stored ledger and raw table, and return the raw table.
+
+    New runs and documents are numbered in request order, from the highest stored key of their table. The old rows
+    aren't rewritten, and equal documents from different requests are all kept, since each records a fetch.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "ingestion_runs", "raw_api_payloads")
-    usable = over_all_cores(read_table(spark, data_dir, "api_responses")).where(is_usable())
-    BatchLoad(warehouse, with_next_keys(warehouse, usable, "appended"), "appended").run()
+    append_responses(warehouse, read_table(spark, data_dir, "api_responses"), "appended", usable_only=True)
     return warehouse.read("raw_api_payloads")
 
 

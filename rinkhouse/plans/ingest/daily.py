@@ -71,5 +71,9 @@ def _stored_runs(warehouse: Warehouse) -> DataFrame:
 
 
 def daily_standings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job over the recorded responses: one ledger row per day that it loaded."""
+    """Run the daily job over the recorded responses: one ledger row per day that it loaded.
+
+    A day's first two requests for the current standings are its fetch and its retry. The run succeeds with the size
+    of the document's `standings` member, and run ids rise with the date.
+    """
     return load_daily_standings(read_table(spark, data_dir, "api_responses"), Warehouse.empty(spark).location)

@@ -47,7 +47,11 @@ def as_responses(answers: DataFrame) -> DataFrame:
 
 
 def endpoint_fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every known endpoint from the recorded responses, with one retry, and return the answers as landed."""
+    """Fetch every known endpoint from the recorded responses, with one retry, and return the answers as landed.
+
+    One row per endpoint, with the status and body of its last call. A call fails if it has no answer, an error
+    status or a body that isn't JSON.
+    """
     recorded = read_table(spark, data_dir, "api_responses")
     answers = fetch(recorded.select("endpoint").distinct(), REPLAY_BASE_URL, replay_transport(recorded))
     landing = Landing(spark, new_location(spark, "landing"), answers.schema)

@@ -1,6 +1,6 @@
 """Loading a batch of responses: open its runs, store its documents, close its runs."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -61,24 +61,23 @@ def not_yet_loaded(warehouse: Warehouse, responses: DataFrame, batch: str) -> Da
     return responses.join(loaded, "request_id", "anti")
 
 
-def close_runs(runs: DataFrame, outcomes: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Give the runs named in `outcomes` their finish time and the other columns found there; leave the rest."""
-    changed = [column for column in outcomes.columns if column != "run_id"]
-    closing = outcomes.select("run_id", F.struct(*changed, timestamp(now).alias("finished_at")).alias("closing"))
-    updates = {name: F.expr(f"IF(closing IS NULL, {name}, closing.{name})") for name in [*changed, "finished_at"]}
-    return runs.join(closing, "run_id", "left").withColumns(updates).select(*runs.columns)
-
-
-def outcome_columns() -> list[Column]:
+def run_outcome() -> dict[str, Column]:
     """How a run ends, given its `http_status`, whether its document was `stored`, and that document's `records`.
 
     It is a success with the record count, or a failure with the first thing that went wrong.
     """
     document_error = F.expr("CASE WHEN NOT stored THEN 'invalid_json' WHEN records IS NULL THEN 'uncountable' END")
-    return [
-        *named(status="IF(records IS NULL, 'failed', 'success')", records_fetched="coalesce(records, 0)"),
-        F.coalesce(call_error(), document_error).alias("error_message"),
-    ]
+    return {
+        "status": F.expr("IF(records IS NULL, 'failed', 'success')"),
+        "records_fetched": F.expr("coalesce(records, 0)"),
+        "error_message": F.coalesce(call_error(), document_error),
+    }
+
+
+def close_where(runs: DataFrame, condition: str, outcome: Mapping[str, Column], now: datetime | None) -> DataFrame:
+    """Give the runs that satisfy a condition their finish time and the columns of `outcome`; leave the others."""
+    is_closing, changes = F.expr(condition), {**outcome, "finished_at": timestamp(now)}
+    return runs.withColumns({name: F.when(is_closing, value).otherwise(F.col(name)) for name, value in changes.items()})
 
 
 class BatchLoad:
@@ -128,11 +127,9 @@ class BatchLoad:
         """Update the opened runs with their status, finish time and record count; failures may be left open."""
         runs = self._runs.read(only=self._opened)
         stored = self._payloads.read(only=self._opened).selectExpr("run_id", "records", "true AS stored")
-        attempts = runs.select("run_id", "http_status").join(stored, "run_id", "left").fillna(False, "stored")
-        outcomes = attempts.select("run_id", *outcome_columns())
-        if not close_failures:
-            outcomes = outcomes.where("status = 'success'")
-        self._write(self._runs, self._clustered(close_runs(runs, outcomes, now)))
+        attempts = runs.join(stored, "run_id", "left").fillna(False, "stored")
+        closed = close_where(attempts, "true" if close_failures else "records IS NOT NULL", run_outcome(), now)
+        self._write(self._runs, self._clustered(closed))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """With many batches, give each task a range of them, so that it writes few files; a large batch spans tasks."""

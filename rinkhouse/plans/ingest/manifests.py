@@ -47,13 +47,21 @@ def latest_interval_manifest(
     start: datetime = datetime.combine(SCHEDULE_START, datetime.min.time()),
     as_of: datetime = datetime(2025, 3, 15),
 ) -> DataFrame:
-    """Each endpoint's newest due request; the missed ones aren't caught up."""
+    """Each endpoint's newest due request; the missed ones aren't caught up.
+
+    A request is due from `start` until just before `as_of`. The API serves only the present, so an older request
+    would fetch the same again; `skipped` counts those.
+    """
     return newest_due_requests(read_table(spark, data_dir, "api_responses"), start, as_of)
 
 
 def historical_backfill_manifest(
     spark: SparkSession, data_dir: str, first_day: date = SCHEDULE_START, last_day: date = date(2025, 3, 15)
 ) -> DataFrame:
-    """Write the manifest of a backfill: every endpoint and day that has no successful load yet."""
+    """Write the manifest of a backfill: every endpoint and day that has no successful load yet.
+
+    A run belongs to the day on which it started. `earlier_attempts` tells days that kept failing from days that
+    were never tried.
+    """
     runs = read_table(spark, data_dir, "ingestion_runs")
     return save_dataset("backfill_manifest", missing_loads(runs, first_day, last_day))

@@ -3,14 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkhouse.functions.documents import record_count
 from rinkhouse.operators.joins import best_per_key, restrict
 from rinkhouse.operators.records import with_document
-from rinkhouse.plans.definitions import named
-from rinkhouse.plans.ingest.ledger import close_runs
+from rinkhouse.plans.ingest.ledger import close_where
 from rinkhouse.warehouse import Warehouse
 
+_IS_STUCK = "status = 'running'"
+
 
 def recover_runs(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Close every `running` run by its last stored document. Run it while no load is in progress.
@@ -19,24 +21,26 @@ def recover_runs(warehouse: Warehouse, now: datetime | None = None) -> None:
     Only the ledger batches that hold such runs are rewritten.
     """
     ledger = warehouse.table("ingestion_runs")
-    stuck = ledger.read().where("status = 'running'")
+    stuck = ledger.read().where(_IS_STUCK)
     documents = restrict(warehouse.read("raw_api_payloads"), stuck, "run_id").select("run_id", "id", "payload")
     last_documents = with_document(best_per_key(documents, ["run_id"], ["id"]), "payload")
     counted = last_documents.select("run_id", "id", record_count("document").alias("records"))
-    outcomes = stuck.join(counted, "run_id", "left").select(
-        "run_id",
-        *named(
-            status="IF(records IS NULL, 'failed', 'success')",
-            records_fetched="coalesce(records, records_fetched)",
-            error_message="""CASE
-                WHEN id IS NULL THEN 'no_payload' WHEN records IS NULL THEN 'uncountable' ELSE error_message END""",
+    outcome = {
+        "status": F.expr("IF(records IS NULL, 'failed', 'success')"),
+        "records_fetched": F.coalesce("records", "records_fetched"),
+        "error_message": F.expr(
+            "CASE WHEN id IS NULL THEN 'no_payload' WHEN records IS NULL THEN 'uncountable' ELSE error_message END"
         ),
-    )
-    ledger.merge(stuck, lambda runs: close_runs(runs, outcomes, now))
+    }
+    ledger.merge(stuck, lambda runs: close_where(runs.join(counted, "run_id", "left"), _IS_STUCK, outcome, now))
 
 
 def stuck_run_recovery(spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 3, 16)) -> DataFrame:
-    """Close the ledger's open runs from the documents that they did store, and return the whole ledger."""
+    """Close the ledger's open runs from the documents that they did store, and return the whole ledger.
+
+    A run that died after storing its document did its work and should count as a success. Runs in any other status
+    are unchanged, so a second recovery does nothing.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "ingestion_runs", "raw_api_payloads")
     recover_runs(warehouse, now)
     return warehouse.read("ingestion_runs")

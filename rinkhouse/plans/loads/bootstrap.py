@@ -31,7 +31,11 @@ def set_up_warehouse(spark: SparkSession, namespace: str, location: str, data_di
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse from the stored tables, twice to show that this is harmless, and describe its columns."""
+    """Set up a warehouse from the stored tables, twice to show that this is harmless, and describe its columns.
+
+    One row per column of the nine tables: whether it is required, which table it refers to, and the rows and nulls
+    that a SQL reader of the catalog finds there.
+    """
     namespace, location = f"rinkhouse_{uuid4().hex}", Warehouse.empty(spark).location
     set_up_warehouse(spark, namespace, location, data_dir)
     set_up_warehouse(spark, namespace, location, data_dir)

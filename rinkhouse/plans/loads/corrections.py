@@ -56,6 +56,11 @@ def _check_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def boxscore_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player facts after merging the box-score feed, each with what the merge did to it."""
+    """The player facts after merging the box-score feed, each with what the merge did to it.
+
+    A game with any usable line counts as sent whole: its players are `updated` or `inserted`, and those no longer
+    listed are deleted. Facts of other games are `kept`. Lines that lack a known game, player or team are
+    quarantined.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "players", "games", "player_game_stats")
     return merge_box_scores(warehouse, read_table(spark, data_dir, "boxscore_lines"), "feed")

@@ -41,6 +41,10 @@ def delete_unless_referred_to(warehouse: Warehouse, conditions: Mapping[str, str
 
 
 def restricted_parent_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to delete every inactive team and player, and say which were still referred to."""
+    """Try to delete every inactive team and player, and say which were still referred to.
+
+    One row per attempt, with the number of stored values that refer to it. It is deleted only if there are none, so
+    that no fact loses its parent. An unknown `active` flag doesn't count as inactive.
+    """
     warehouse = Warehouse.branch(spark, data_dir, *SOURCE_TABLES)
     return delete_unless_referred_to(warehouse, {"teams": "NOT active", "players": "NOT active"})

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkhouse.operators.constraints import check_rows
+from rinkhouse.operators.constraints import check_rows, with_defaults
 from rinkhouse.operators.joins import best_per_key, union_all
 from rinkhouse.operators.records import array_records
 from rinkhouse.plans.definitions import named, with_known
@@ -43,7 +43,7 @@ def winners(stored: DataFrame, checked: DataFrame, key: str, precedence: Sequenc
 def upsert(warehouse: Warehouse, spec: TableSpec, updates: DataFrame, precedence: Sequence[str], batch: str) -> None:
     """Check the updates, quarantine the invalid ones, and replace the table whole with the merged one."""
     table = warehouse.table(spec)
-    with cached(check_rows(updates, spec, warehouse.read)) as checked:
+    with cached(check_rows(with_defaults(updates, spec), spec, warehouse.read)) as checked:
         concurrently(
             warehouse.spark,
             lambda: warehouse.refuse(spec.name, checked, batch),
@@ -62,13 +62,13 @@ def load_players(warehouse: Warehouse, updates: DataFrame, batch: str = "feed")
 
 
 def load_games(warehouse: Warehouse, updates: DataFrame, batch: str = "feed") -> None:
-    """Merge the game feed into the games."""
+    """Merge rows of the game feed, `scheduled_games`, or both into the games."""
     upsert(warehouse, GAMES, updates, GAME_PRECEDENCE, batch)
 
 
-def load_schedules(warehouse: Warehouse, payloads: DataFrame, batch: str = "documents") -> None:
-    """Merge the nested `games` arrays of raw documents into the games."""
-    upsert(warehouse, GAMES, array_records(payloads, "games", GAMES, SCHEDULE_PATHS), GAME_PRECEDENCE, batch)
+def scheduled_games(payloads: DataFrame) -> DataFrame:
+    """The nested `games` arrays of raw documents, as flat game rows."""
+    return array_records(payloads, "games", GAMES, SCHEDULE_PATHS)
 
 
 def load_seasons(warehouse: Warehouse) -> None:
@@ -79,35 +79,56 @@ def load_seasons(warehouse: Warehouse) -> None:
 
 
 def teams_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams after merging the stored documents, each with the document that it last came from."""
+    """The teams after merging the stored documents, each with the document that it last came from.
+
+    An entry is valid if it has an id and a name and all its members fit their columns. The last valid entry of the
+    newest document replaces the whole stored row; teams that no document mentions stay.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams")
     load_teams(warehouse, over_all_cores(read_table(spark, data_dir, "raw_api_payloads")))
     return warehouse.read("teams", "payload_id")
 
 
 def players_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players after merging their feed, each with the update that won."""
+    """The players after merging their feed, each with the update that won.
+
+    An update is valid if its birth date and flag can be read, it has an id and a name, and its team, if any, is
+    stored. The latest valid update replaces the whole row, nulls included.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "players")
     load_players(warehouse, read_table(spark, data_dir, "player_updates"))
     return warehouse.read("players", "update_id")
 
 
 def games_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games after merging their feed, each with the update that won."""
+    """The games after merging their feed, each with the update that won.
+
+    An update is valid if it names a game and no unknown team. The furthest status wins (final, live, scheduled, any
+    other) and then the latest update, so a live score that arrives late can't reopen a finished game.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "games")
     load_games(warehouse, read_table(spark, data_dir, "game_updates"))
     return warehouse.read("games", "update_id")
 
 
 def schedule_payload_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A games table rebuilt from the stored schedule documents alone, each game with its document."""
+    """A games table rebuilt from the stored schedule documents alone, each game with its document.
+
+    An entry is refused if a member doesn't fit its column, it has no game id, or it names an unknown team. Of a
+    game's other entries the furthest status wins, and then the newest document.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams")
-    load_schedules(warehouse, over_all_cores(read_table(spark, data_dir, "raw_api_payloads")))
+    payloads = over_all_cores(read_table(spark, data_dir, "raw_api_payloads"))
+    load_games(warehouse, scheduled_games(payloads), "documents")
     return warehouse.read("games", "payload_id")
 
 
 def seasons_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasons dimension, filled from the games."""
+    """The seasons dimension, filled from the games.
+
+    A season's years come from the dates of its games, whatever their status, because leagues number their seasons
+    in different ways.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "games")
     load_seasons(warehouse)
     return warehouse.read("seasons")

@@ -106,23 +106,40 @@ def assign_fact_keys(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def player_game_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the box-score feed into the player facts, and say what became of each fact."""
+    """Load the box-score feed into the player facts, and say what became of each fact.
+
+    One row per game, player and team, with the sums of its distinct lines. Its outcome is the first of `bad_type`
+    (a sum beyond 32 bits), `unknown_reference`, `duplicate_in_batch` (the player is listed for two teams) and
+    `already_stored` that applies, or else `loaded`; only loaded rows get an id.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "players", "games", "player_game_stats")
     return load_player_facts(warehouse, read_table(spark, data_dir, "boxscore_lines"), "feed")
 
 
 def team_game_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the box-score feed into the team facts, and say what became of each fact."""
+    """Load the box-score feed into the team facts, and say what became of each fact.
+
+    One row per game and team, with the sums of its distinct lines. Its outcome is the first of `bad_type`,
+    `unknown_reference` and `already_stored` that applies, or else `loaded`; only loaded rows get an id.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "games", "team_game_stats")
     return load_team_facts(warehouse, read_table(spark, data_dir, "boxscore_lines"), "feed")
 
 
 def atomic_boxscore_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the box-score feed into the player facts game by game, each all or nothing."""
+    """Load the box-score feed into the player facts game by game, each all or nothing.
+
+    Half a box score would make a game's totals look complete and be wrong. One row per game, with its candidate
+    facts, those that break a rule, and the rows written.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "players", "games", "player_game_stats")
     return load_whole_games(warehouse, read_table(spark, data_dir, "boxscore_lines"), "feed")
 
 
 def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact key of every game and player in the box-score feed, without gaps among the new ones."""
+    """The fact key of every game and player in the box-score feed, without gaps among the new ones.
+
+    A pair that is stored keeps its lowest id. The others are numbered by their first line, so the same feed always
+    gives the same keys.
+    """
     return assign_fact_keys(*read_tables(spark, data_dir, "boxscore_lines", "player_game_stats"))

@@ -12,7 +12,7 @@ from rinkhouse.plans.definitions import totals
 from rinkhouse.plans.ingest.bulk import append_responses
 from rinkhouse.plans.ingest.ledger import RunLabels
 from rinkhouse.plans.loads.bootstrap import SOURCE_TABLES
-from rinkhouse.plans.loads.dimensions import load_games, load_players, load_schedules, load_seasons, load_teams
+from rinkhouse.plans.loads.dimensions import load_games, load_players, load_seasons, load_teams, scheduled_games
 from rinkhouse.plans.loads.facts import load_player_facts, load_team_facts
 from rinkhouse.plans.loads.snapshots import load_snapshots
 from rinkhouse.schema import TABLES
@@ -45,10 +45,9 @@ class NightlyRefresh:
             {"teams": lambda: load_teams(warehouse, self._new_documents(), batch)},
             {
                 "players": lambda: load_players(warehouse, feed("player_updates"), batch),
-                "schedules": lambda: load_schedules(warehouse, self._new_documents(), f"{batch}-schedules"),
+                "games": lambda: load_games(warehouse, self._game_news(), batch),
                 "snapshots": lambda: load_snapshots(warehouse, self._new_documents(), self.night, batch=batch),
             },
-            {"games": lambda: load_games(warehouse, feed("game_updates"), batch)},
             {
                 "seasons": lambda: load_seasons(warehouse),
                 "player_facts": lambda: load_player_facts(warehouse, feed("boxscore_lines"), batch),
@@ -69,6 +68,9 @@ class NightlyRefresh:
             step()
             self._marks.create_text(mark, "")
 
+    def _game_news(self) -> DataFrame:
+        return union_all([self._feed("game_updates"), scheduled_games(self._new_documents())])
+
     def _new_documents(self) -> DataFrame:
         """The raw documents stored since the last finished refresh, by this job or any other."""
         documents = self.warehouse.read("raw_api_payloads")
@@ -78,7 +80,11 @@ class NightlyRefresh:
 
 
 def nightly_warehouse_refresh(spark: SparkSession, data_dir: str, night: date = date(2025, 3, 16)) -> DataFrame:
-    """Refresh the stored tables from all four feeds; per table, its rows before and after and those quarantined."""
+    """Refresh the stored tables from all four feeds; per table, its rows before and after and those quarantined.
+
+    Responses come first, then teams, then players, games and snapshots, and last the seasons and facts. So a row
+    may refer to another that arrived the same night.
+    """
     warehouse = Warehouse.branch(spark, data_dir, *SOURCE_TABLES)
 
     def counts(read: Callable[[str], DataFrame], figure: str) -> list[DataFrame]:

@@ -43,6 +43,10 @@ def load_snapshots(
 
 
 def standings_snapshot_load(spark: SparkSession, data_dir: str, load_day: date = date(2025, 3, 16)) -> DataFrame:
-    """Load the stored standings documents into the snapshots, and say what became of each entry."""
+    """Load the stored standings documents into the snapshots, and say what became of each entry.
+
+    One row per element of a `standings` array. Its outcome is `not_object`, `bad_type`, `unknown_team` or `loaded`;
+    only loaded rows get an id, which continues the stored ones in document order.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "standings_snapshot")
     return load_snapshots(warehouse, over_all_cores(read_table(spark, data_dir, "raw_api_payloads")), load_day)

@@ -79,6 +79,9 @@ def _outlook(seasons: DataFrame, season: int) -> DataFrame:
 
 
 def player_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each established player's forecast points per game in the latest season, beside the actual figure."""
+    """Each established player's forecast points per game in the latest season, beside the actual figure.
+
+    The actual figure is null for a player without a game in that season, and nothing from it affects the forecast.
+    """
     tables = read_tables(spark, data_dir, "player_game_stats", "games", "players")
     return forecast_points(*tables, new_location(spark, "model"))

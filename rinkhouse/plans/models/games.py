@@ -106,15 +106,26 @@ def project_wins(games: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The home side's chance of winning each decided or scheduled game of the latest season."""
+    """The home side's chance of winning each decided or scheduled game of the latest season.
+
+    A logistic regression on how both sides have outscored and outshot their opponents on earlier days. `home_won`
+    is the true outcome, null for a scheduled game.
+    """
     return predict_winners(*read_tables(spark, data_dir, "games", "team_game_stats"), new_location(spark, "model"))
 
 
 def game_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side's expected goals in each played or scheduled game of the latest season."""
+    """Each side's expected goals in each played or scheduled game of the latest season.
+
+    A ridge regression on the side, and on both teams' goals and shots, for and against, on earlier days. A team
+    without history counts as typical.
+    """
     return predict_goals(*read_tables(spark, data_dir, "games", "team_game_stats"), new_location(spark, "model"))
 
 
 def season_win_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many wins each team is likely to end the latest season with."""
+    """How many wins each team is likely to end the latest season with.
+
+    Its wins so far plus the winner model's chances in its scheduled games, with the standard deviation of that sum.
+    """
     return project_wins(read_table(spark, data_dir, "games"), game_winner_model(spark, data_dir))

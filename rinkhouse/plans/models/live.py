@@ -40,5 +40,9 @@ def predict_live(updates: DataFrame, train_before: datetime, model_location: str
 def live_win_probability(
     spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 2, 1)
 ) -> DataFrame:
-    """The home side's chance of winning at each live score update of the games not trained on."""
+    """The home side's chance of winning at each live score update of the games not trained on.
+
+    A logistic regression on the lead and on how far the game has progressed. `home_won` is the true outcome; games
+    that are unfinished or tied are left out.
+    """
     return predict_live(read_table(spark, data_dir, "game_updates"), train_before, new_location(spark, "model"))

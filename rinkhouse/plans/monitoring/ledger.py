@@ -88,12 +88,20 @@ def lineage_findings(runs: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily health of the loads of each source and endpoint."""
+    """The daily health of the loads of each source and endpoint.
+
+    Runs are counted by status under the day on which they started. The mean duration leaves out runs that lack a
+    time or finish before they start.
+    """
     return daily_health(read_table(spark, data_dir, "ingestion_runs"))
 
 
 def payload_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfinished runs, missing, doubled and orphaned documents, and wrong record counts."""
+    """Unfinished runs, missing, doubled and orphaned documents, and wrong record counts.
+
+    One row per finding. Runs can be an `unfinished_run`, a `success_without_payload` or have `several_payloads`;
+    documents can be a `payload_without_run`, or a `count_mismatch` with their successful run.
+    """
     return lineage_findings(*read_tables(spark, data_dir, "ingestion_runs", "raw_api_payloads"))
 
 

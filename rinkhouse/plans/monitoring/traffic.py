@@ -54,7 +54,11 @@ def frequent_endpoints(responses: DataFrame, share: float = 0.0045) -> DataFrame
 
 
 def endpoint_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each endpoint kept failing, and when it recovered."""
+    """When each endpoint kept failing, and when it recovered.
+
+    An episode is two or more failed calls in a row, however far apart; the body plays no role. `recovered_at` is
+    null while the episode lasts.
+    """
     return outages(read_table(spark, data_dir, "api_responses"))
 
 

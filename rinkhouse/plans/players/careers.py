@@ -118,20 +118,35 @@ def age_curve(facts: DataFrame, games: DataFrame, players: DataFrame) -> DataFra
 
 
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's last-ten form, scoring streak and running career points after every game."""
+    """Each player's last-ten form, scoring streak and running career points after every game.
+
+    One row per fact of a dated final game. The sequence runs across seasons and teams, and the mean ice time skips
+    games without one.
+    """
     return rolling_form(*read_tables(spark, data_dir, "player_game_stats", "games"))
 
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's spells with teams, and so their trades."""
+    """Each player's spells with teams, and so their trades.
+
+    One row per spell, with the team before it, its dates, appearances and points. Returning to a team starts a new
+    spell.
+    """
     return stints(*read_tables(spark, data_dir, "player_game_stats", "games"))
 
 
 def player_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each player's team and position history from the player feed, and return it."""
+    """Write each player's team and position history from the player feed, and return it.
+
+    One row per version, valid from its first update until the next version begins; `valid_to` is null for the
+    current one. Of updates at the same moment the one with the highest id counts.
+    """
     return save_dataset("player_history", registration_history(read_table(spark, data_dir, "player_updates")))
 
 
 def player_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How scoring and ice time vary with age at each position."""
+    """How scoring and ice time vary with age at each position.
+
+    Age is taken on the day of each final game; someone born on 29 February turns a year older on 1 March.
+    """
     return age_curve(*read_tables(spark, data_dir, "player_game_stats", "games", "players"))

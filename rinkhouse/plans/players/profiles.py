@@ -45,10 +45,18 @@ def roles(profiles: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's five closest comparables by per-game statistics."""
+    """Each player's five closest comparables by per-game statistics.
+
+    A profile is a player's mean goals, assists, shots, penalty minutes and ice time, each standardised. Distances
+    are exact, but among many players a true neighbour is occasionally missed.
+    """
     return comparables(player_profiles(read_table(spark, data_dir, "player_game_stats")))
 
 
 def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six playing roles discovered from per-game statistics, and each player's."""
+    """Six playing roles discovered from per-game statistics, and each player's.
+
+    Roles come from the same profiles as `similar_players` and ignore the listed position. Their numbers carry no
+    meaning.
+    """
     return roles(player_profiles(read_table(spark, data_dir, "player_game_stats")))

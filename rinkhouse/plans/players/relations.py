@@ -14,10 +14,9 @@ from rinkhouse.sources.tables import read_table, read_tables
 
 def likely_duplicates(players: DataFrame) -> DataFrame:
     """The pairs of players who were born on the same day and whose normalised names are at most one edit apart."""
-    names = with_known(players, "birth_date").select(
-        *named(id="player_id", block="birth_date"), normalize_name("full_name").alias("text")
-    )
-    pairs = within_one_edit(names.where("text <> ''"))
+    comparable = players.where("birth_date IS NOT NULL AND trim(full_name) <> ''")
+    names = comparable.select(*named(id="player_id", block="birth_date"), normalize_name("full_name").alias("text"))
+    pairs = within_one_edit(names)
     return pairs.toDF("player_id", "other_player_id", "birth_date", "name_distance")
 
 
@@ -50,15 +49,27 @@ def team_pools(facts: DataFrame, min_games: int = 3) -> DataFrame:
 
 
 def duplicate_player_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People who seem to be registered under more than one player id."""
+    """People who seem to be registered under more than one player id.
+
+    One row per pair, the lower id first. Names are compared without regard to case, spacing or Unicode form, and
+    may differ by one inserted, deleted or replaced character. No such pair is missed.
+    """
     return likely_duplicates(read_table(spark, data_dir, "players"))
 
 
 def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which players regularly play together, and how often both get on the score sheet."""
+    """Which players regularly play together, and how often both get on the score sheet.
+
+    One row per pair with at least ten final games for the same side, over all seasons and teams. A goal or an
+    assist puts a player on the sheet.
+    """
     return regular_teammates(*read_tables(spark, data_dir, "player_game_stats", "games"))
 
 
 def player_movement_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's pool: the teams that shared players connect it to, among which statistics are comparable."""
+    """Each team's pool: the teams that shared players connect it to, among which statistics are comparable.
+
+    A pool is named after its lowest team id. A player links teams only after three games for each, so that a stray
+    row joins nothing.
+    """
     return team_pools(read_table(spark, data_dir, "player_game_stats"))

@@ -83,20 +83,35 @@ def rate_percentiles(facts: DataFrame, games: DataFrame, players: DataFrame, min
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season totals and shooting rate of every player."""
+    """The season totals and shooting rate of every player.
+
+    Only final games count. Points are goals plus assists, a missing measure counts as 0, and the shooting rate is
+    null without shots.
+    """
     return season_totals(*read_tables(spark, data_dir, "player_game_stats", "games"))
 
 
 def scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten scorers of every conference and season."""
+    """The top ten scorers of every conference and season.
+
+    A fact counts for the conference of the team it was played for, so a traded player can appear in several. Ties
+    can make a list longer than ten.
+    """
     return leaders(*read_tables(spark, data_dir, "player_game_stats", "games", "teams", "players"))
 
 
 def scoring_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring and player counts at every level from a team up to the whole warehouse."""
+    """Scoring and player counts at every level from a team up to the whole warehouse.
+
+    A null conference, division or team is a group of its own; `depth` tells it from a total over that level.
+    """
     return roll_up(*read_tables(spark, data_dir, "player_game_stats", "games", "teams"))
 
 
 def player_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every regular player's scoring rate, placed among those of the same position and season."""
+    """Every regular player's scoring rate, placed among those of the same position and season.
+
+    A regular has at least an hour of ice time in the season's final games. The percentile runs from 0 for the
+    lowest rate to 1 for the highest, and equal rates share it.
+    """
     return rate_percentiles(*read_tables(spark, data_dir, "player_game_stats", "games", "players"))

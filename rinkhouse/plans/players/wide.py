@@ -27,6 +27,10 @@ def widen_facts(facts: DataFrame, games: DataFrame, players: DataFrame, teams: D
 
 
 def player_game_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide player table and return it."""
+    """Write the wide player table and return it.
+
+    One row per fact, whatever the game's status. `is_home` and the opponent are null if the fact's team is neither
+    side of its game.
+    """
     tables = read_tables(spark, data_dir, "player_game_stats", "games", "players", "teams")
     return save_dataset("player_game_wide", widen_facts(*tables))

@@ -64,5 +64,9 @@ def _rate_month(meetings: DataFrame, month: date) -> DataFrame:
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Elo rating history of every team."""
+    """The Elo rating history of every team.
+
+    Teams start at 1500. A month's games are all judged by the ratings at its start, and each moves a rating by up
+    to 20 points, or less for a team with more than 35 games in the month.
+    """
     return elo_history(read_table(spark, data_dir, "games"))

@@ -98,15 +98,26 @@ def win_network_scores(games: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strong each team's opponents were, and their opponents in turn."""
+    """How strong each team's opponents were, and their opponents in turn.
+
+    A tie is half a win, and an opponent met twice weighs twice. An opponent's games against the team itself are
+    left out, so that beating someone doesn't make them look weak.
+    """
     return schedule_strength(read_table(spark, data_dir, "games"))
 
 
 def team_margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams rated by goal margin, adjusted for the strength of their opponents."""
+    """Teams rated by goal margin, adjusted for the strength of their opponents.
+
+    One row per season and team. An average team has 100, and the difference of two ratings is the margin to expect
+    between those teams.
+    """
     return margin_ratings(read_table(spark, data_dir, "games"))
 
 
 def team_win_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams ranked across leagues by whom they beat, a win over a winning team counting for more."""
+    """Teams ranked across leagues by whom they beat, a win over a winning team counting for more.
+
+    One row per season and team with a decided game; ties play no role.
+    """
     return win_network_scores(read_table(spark, data_dir, "games"))

@@ -51,5 +51,9 @@ def comebacks(updates: DataFrame) -> DataFrame:
 
 
 def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games won from behind, with the deficit overcome and the number of lead changes."""
+    """The games won from behind, with the deficit overcome and the number of lead changes.
+
+    A game's course is its live scores up to the first final update, and then its last final update, which decides
+    the winner. Level scores don't interrupt a lead, and tied games are left out.
+    """
     return comebacks(read_table(spark, data_dir, "game_updates"))

@@ -47,5 +47,9 @@ def recent_form(games: DataFrame, days: int = 60) -> DataFrame:
 
 
 def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each side's recent form as known before every game, played or coming, and return it."""
+    """Write each side's recent form as known before every game, played or coming, and return it.
+
+    One row per game and side: the results, win rate and mean goals of the 60 days before, and the days since the
+    last result. It can be trained on without leaking the outcome.
+    """
     return save_dataset("pregame_features", recent_form(read_table(spark, data_dir, "games")))

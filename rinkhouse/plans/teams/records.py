@@ -91,20 +91,32 @@ def streaks(games: DataFrame) -> DataFrame:
 
 
 def team_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season totals and penalty-kill rate of every team."""
+    """The season totals and penalty-kill rate of every team.
+
+    Only final games count, and a missing measure counts as 0.
+    """
     return season_totals(*read_tables(spark, data_dir, "team_game_stats", "games"))
 
 
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time record between every two teams that have met."""
+    """The all-time record between every two teams that have met.
+
+    One row per pair, whoever was at home, with wins, ties, goals and the date of the last meeting.
+    """
     return head_to_head(read_table(spark, data_dir, "games"))
 
 
 def team_home_away_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's season record, goals and share of shots, at home and away."""
+    """Each team's season record, goals and share of shots, at home and away.
+
+    One row per season, team and side. Overtime isn't known, so results are split by the score alone.
+    """
     return home_and_away(*read_tables(spark, data_dir, "games", "team_game_stats"))
 
 
 def team_result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's longest and current streaks in a season."""
+    """Each team's longest and current streaks in a season.
+
+    Results are `W`, `L` or `T` in order of date, and a tie ends a streak of either other kind.
+    """
     return streaks(read_table(spark, data_dir, "games"))

@@ -61,10 +61,18 @@ def movements(snapshots: DataFrame) -> DataFrame:
 def standings_as_of(
     spark: SparkSession, data_dir: str, first_month: date = date(2022, 11, 1), last_month: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """The division standings as they stood on the first day of each month."""
+    """The division standings as they stood on the first day of each month.
+
+    One row per date, season and team that had a snapshot by then, finished seasons included. Teams rank by points
+    and then wins, with unknown values last; ties share a rank.
+    """
     return monthly_standings(*read_tables(spark, data_dir, "standings_snapshot", "teams"), first_month, last_month)
 
 
 def standings_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot history as a clean time series of each team's gains, flagging records that run backwards."""
+    """The snapshot history as a clean time series of each team's gains, flagging records that run backwards.
+
+    One row per season, team and date, with the days, points and games since the previous one. A fall in points or
+    games marks a stale or corrected snapshot.
+    """
     return movements(read_table(spark, data_dir, "standings_snapshot"))

@@ -90,7 +90,11 @@ def goal_confirmations(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_live_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running player totals from box-score lines that arrive late and more than once."""
+    """Running player totals from box-score lines that arrive late and more than once.
+
+    One row per player in the feed, with their distinct lines and games; the name is null for a player who isn't
+    stored.
+    """
     warehouse = Warehouse.empty(spark)
     replay(warehouse, track_player_totals, read_table(spark, data_dir, "boxscore_lines"))
     with_names = warehouse.read(PLAYER_TOTALS).join(read_table(spark, data_dir, "players"), "player_id", "left")
@@ -98,7 +102,11 @@ def stream_live_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_goal_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goal lines matched with the score updates that preceded them, exposing those that none confirmed."""
+    """Goal lines matched with the score updates that preceded them, exposing those that none confirmed.
+
+    An update confirms a line if it came within the hour before and shows the line's team with at least the line's
+    goals. One row per line and such update, or one without an update.
+    """
     warehouse = Warehouse.empty(spark)
     replay(warehouse, match_goals, *read_tables(spark, data_dir, "boxscore_lines", "game_updates"))
     return goal_confirmations(warehouse)

@@ -85,14 +85,21 @@ def _join_close(sessions: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def live_game_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games after streaming their feed into them, each with the time of the update that won."""
+    """The games after streaming their feed into them, each with the time of the update that won.
+
+    The rules are those of `games_upsert`, and so is the result, whatever the order of arrival.
+    """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "games")
     replay(warehouse, apply_game_updates, read_table(spark, data_dir, "game_updates"))
     return warehouse.read(GAMES, "updated_at")
 
 
 def stream_game_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's live feed split into stretches of continuous coverage, which exposes the silences between."""
+    """Each game's live feed split into stretches of continuous coverage, which exposes the silences between.
+
+    One row per session, with its number of updates and whether one of them was final. A silence of more than 30
+    minutes starts a new session.
+    """
     warehouse = Warehouse.empty(spark)
     replay(warehouse, track_sessions, read_table(spark, data_dir, "game_updates"))
     return warehouse.read(FEED_SESSIONS)

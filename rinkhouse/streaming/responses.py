@@ -83,7 +83,11 @@ def track_standings(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
 
 
 def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the responses as a stream of files, and sum up the resulting ledger per endpoint."""
+    """Ingest the responses as a stream of files, and sum up the resulting ledger per endpoint.
+
+    Each request makes one run however late or often it arrives. The stream is restarted once more at the end, which
+    writes nothing as no file is new.
+    """
     warehouse = Warehouse.empty(spark)
     job = replay(warehouse, ingest_responses, read_table(spark, data_dir, "api_responses"))
     job.catch_up()
@@ -92,14 +96,20 @@ def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fetch_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The API's failure rate in windows of a day that start every six hours."""
+    """The API's failure rate in windows of a day that start every six hours.
+
+    One row per window that holds a request, with failures split into no answer, client errors and server errors.
+    """
     warehouse = Warehouse.empty(spark)
     replay(warehouse, monitor_errors, read_table(spark, data_dir, "api_responses").drop("body"))
     return warehouse.read(ERROR_WINDOWS)
 
 
 def stream_current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's current standing, from the stream of raw documents."""
+    """Every team's current standing, from the stream of raw documents.
+
+    One row per season and team. Entries with a value that doesn't fit are skipped; teams aren't checked.
+    """
     warehouse = Warehouse.empty(spark)
     replay(warehouse, track_standings, over_all_cores(read_table(spark, data_dir, "raw_api_payloads")))
     return warehouse.read(CURRENT_STANDINGS)

@@ -26,7 +26,7 @@ _PARTITION_PREFIX = "partition-"
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: the folder of each part, and the name of the change that led to it."""
+    """A state of a table: the folder of each part, and the id of the last named change."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
@@ -88,12 +88,12 @@ class Table:
     ) -> None:
         """Rewrite only the parts that `changes` fall into, with `combine(their stored rows)`.
 
+        Rows that were appended or replaced since the last merge are sorted into their partitions on the way, once.
         A change that isn't safe to repeat needs a `change_id`; it is skipped if it was the last one applied.
         """
         before = self.version()
         if change_id is not None and change_id == before.change_id:
             return
-        # Parts appended since the last merge may hold any key, so they are folded into the partitions now.
         loose = {name for name in before.folders if self.spec.partition_by and not name.startswith(_PARTITION_PREFIX)}
         homes = self._homes(changes, self.read(only=loose)) if loose else self._homes(changes)
         if not homes:
@@ -118,10 +118,12 @@ class Table:
         return F.coalesce(PART, F.lit(BASE)) if PART in rows.columns else F.lit(BASE)
 
     def _homes(self, *frames: DataFrame) -> set[str]:
+        """The names of the parts that any of the rows belong in."""
         names = reduce(DataFrame.union, (rows.select(self._home(rows)) for rows in frames))
         return {name for (name,) in names.distinct().collect()}
 
     def _conform(self, rows: DataFrame, part: Column) -> DataFrame:
+        """The rows with exactly the stored columns and types; a column that they lack is null."""
         given = set(rows.columns)
         columns = [
             F.expr(f"CAST({name if name in given else 'NULL'} AS {type_}) AS {name}")
@@ -142,7 +144,7 @@ class Table:
 
     def _commit(self, before: Version, folders: dict[str, str], change_id: str | None = None) -> None:
         """Publish the next version; raises `FileExistsError` if another writer got there first."""
-        after = Version(before.number + 1, folders, change_id)
+        after = Version(before.number + 1, folders, change_id or before.change_id)
         self._versions.create_text(_version_file(after.number), json.dumps(asdict(after)))
 
 

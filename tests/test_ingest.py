@@ -6,12 +6,13 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
 from rinkhouse.plans.ingest.bulk import append_responses, load_by_day, raw_payload_append
 from rinkhouse.plans.ingest.daily import load_daily_standings
 from rinkhouse.plans.ingest.export import ledger_database_export
 from rinkhouse.plans.ingest.fetch import fetch
-from rinkhouse.plans.ingest.ledger import BatchLoad, RunLabels, close_runs, with_request_keys
+from rinkhouse.plans.ingest.ledger import BatchLoad, RunLabels, close_where, with_request_keys
 from rinkhouse.plans.ingest.recovery import recover_runs
 from rinkhouse.schema import API_RESPONSES
 from rinkhouse.sources.api import http_transport
@@ -49,9 +50,9 @@ def test_runs_are_opened_before_documents_are_stored_and_closed_after(spark, war
     ]
 
 
-def test_closing_touches_only_the_named_runs(spark):
+def test_closing_touches_only_the_chosen_runs(spark):
     runs = frame(spark, "ingestion_runs", *[{"status": "running", "error_message": "kept"}] * 2)
-    closed = close_runs(runs, rows_of(spark, "run_id bigint, status string", [(2, "success"), (9, "success")]), NOW)
+    closed = close_where(runs, "run_id IN (2, 9)", {"status": F.lit("success")}, NOW)
     assert tuples(closed, "run_id", "status", "finished_at", "error_message") == [
         (1, "running", None, "kept"),
         (2, "success", NOW, "kept"),

@@ -177,3 +177,11 @@ def test_the_nightly_summary_accounts_for_every_request_and_fact(spark, data_dir
         before, after, quarantined = summary[table]
         assert before == len(stored_rows(data_dir, table))
         assert after - before + quarantined == len({tuple(map(row.get, grain)) for row in stored_rows(data_dir, feed)})
+
+
+def test_updates_that_omit_a_column_take_its_default_or_are_refused(spark, league):
+    updates = frame(spark, "player_updates", {"player_id": 4, "full_name": "New"})
+    load_players(league, updates.drop("full_name"), "nameless")
+    load_players(league, updates.drop("active"), "flagless")
+    assert tuples(league.read("players").where("player_id = 4"), "active") == [(True,)]
+    assert refusals(league, "players", "player_id") == [("missing_value", 4)]
