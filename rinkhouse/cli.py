@@ -16,7 +16,7 @@ from rinkhouse.plans.ingest.recovery import recover_runs
 from rinkhouse.plans.loads.bootstrap import set_up_warehouse
 from rinkhouse.plans.loads.nightly import NightlyRefresh
 from rinkhouse.plans.monitoring.ledger import look_up_runs
-from rinkhouse.schema import FEEDS, TABLES
+from rinkhouse.schema import FEEDS
 from rinkhouse.session import start_session
 from rinkhouse.sources.api import http_transport
 from rinkhouse.sources.jdbc import Database
@@ -25,7 +25,7 @@ from rinkhouse.sources.tables import read_table, read_tables
 from rinkhouse.streaming import boxscores, games, responses
 from rinkhouse.warehouse import Warehouse
 
-# Each stream, and the folders that it reads.
+# Each stream, and the feeds or tables that it reads.
 STREAMS = {
     "ingest": (responses.ingest_responses, "api_responses"),
     "errors": (responses.monitor_errors, "api_responses"),
@@ -38,7 +38,7 @@ STREAMS = {
 
 
 def _landing(spark: SparkSession, feeds: str, name: str) -> Landing:
-    return Landing(spark, f"{feeds}/{name}.parquet", (FEEDS | TABLES)[name].ddl)
+    return Landing(spark, f"{feeds}/{name}.parquet", FEEDS[name].ddl)
 
 
 def bootstrap(spark: SparkSession, warehouse: str, namespace: str, data: str | None) -> None:
@@ -51,9 +51,10 @@ def daily(spark: SparkSession, warehouse: str, base_url: str) -> None:
     run_daily_job(spark, warehouse, base_url, http_transport(connections=1))
 
 
-def fetch_manifest(spark: SparkSession, manifest: str, base_url: str, feeds: str, connections: int) -> None:
-    """Call the endpoint of every row of a Parquet manifest, and add the answers to the response feed."""
-    answers = fetch(spark.read.parquet(manifest).select("endpoint"), base_url, http_transport(connections))
+def fetch_manifest(spark: SparkSession, manifest: str, base_url: str, feeds: str, path: str, connections: int) -> None:
+    """Call every endpoint of a Parquet manifest, and add the answers to the response feed."""
+    endpoints = spark.read.parquet(manifest).selectExpr(f"{path} AS endpoint").distinct()
+    answers = fetch(endpoints, base_url, http_transport(connections))
     _landing(spark, feeds, "api_responses").deliver(as_responses(answers))
 
 
@@ -64,8 +65,9 @@ def refresh(spark: SparkSession, warehouse: str, feeds: str, night: date) -> Non
 
 def stream(spark: SparkSession, warehouse: str, feeds: str, name: str, every: str | None) -> None:
     """Run a stream until it has caught up, or keep it running."""
-    define_job, *inputs = STREAMS[name]
-    job = define_job(Warehouse(spark, warehouse), *(_landing(spark, feeds, feed).stream() for feed in inputs))
+    target, (define_job, *inputs) = Warehouse(spark, warehouse), STREAMS[name]
+    sources = (_landing(spark, feeds, source) if source in FEEDS else target.table(source) for source in inputs)
+    job = define_job(target, *(source.stream() for source in sources))
     if every:
         job.start(processingTime=every).awaitTermination()
     else:
@@ -119,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--data", help="a folder of Parquet tables to fill empty tables from")
     command("daily", daily, "warehouse", "base_url")
     options = command("fetch", fetch_manifest, "manifest", "base_url", "feeds")
+    options.add_argument("--path", default="endpoint", help="SQL for a row's path, as in endpoint || '/' || fetch_date")
     options.add_argument("--connections", type=int, default=16, help="the most requests open at a time")
     options = command("refresh", refresh, "warehouse", "feeds")
     options.add_argument("--night", type=date.fromisoformat, default=datetime.now(timezone.utc).date())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.joins import spread_join
-from rinkhouse.session import shuffle_partitions
 from rinkhouse.sources.scratch import materialize
 
 
@@ -75,7 +74,7 @@ def frequent_pairs(members: DataFrame, group: Sequence[str], minimum: int, ordin
 def _count_directly(members: DataFrame, group: Sequence[str]) -> DataFrame:
     # Ranges keep the groups with one leading column in a task, which adds up their repeated pairs before shuffling.
     return (
-        members.repartitionByRange(shuffle_partitions(members.sparkSession), *group)
+        members.repartitionByRange(*group)
         .groupBy(*group)
         .agg(
             F.expr("sort_array(collect_set(member)) AS ids"), F.expr("collect_set(IF(marked, member, NULL)) AS marked")

@@ -21,6 +21,9 @@ Transport = Callable[[DataFrame, int], DataFrame]
 # The characters that RFC 3986 reserves, and the escape character itself.
 _URL_SYNTAX = ":/?#[]@!$&'()*+,;=%"
 
+# Bodies can be large, so a task passes them on after this many calls.
+_ANSWERS_HELD = 64
+
 
 def http_transport(connections: int = 16, timeout: float = 30.0, open_url: Callable = urlopen) -> Transport:
     """GET every URL from the executors, with at most `connections` requests open at a time."""
@@ -37,7 +40,8 @@ def http_transport(connections: int = 16, timeout: float = 30.0, open_url: Calla
             return None, None
 
     def get_all(batches):
-        for calls in batches:
+        slices = (batch.slice(at, _ANSWERS_HELD) for batch in batches for at in range(0, len(batch), _ANSWERS_HELD))
+        for calls in slices:
             answers = [get(url) for url in calls["url"].to_pylist()]
             statuses = pa.array([status for status, _ in answers], pa.int32())
             bodies = pa.array([body for _, body in answers], pa.string())

@@ -34,5 +34,7 @@ class Landing:
 
     def stream(self, max_bytes_per_batch: int = 8 * 2**30) -> DataFrame:
         """The files as they land; a backlog is worked off in batches of bounded size."""
-        reader = configure(self.spark).readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = configure(self.spark).readStream.options(
+            maxBytesPerTrigger=max_bytes_per_batch, recursiveFileLookup=True
+        )
         return reader.load(self.location, self.format, self.schema, **self._options)

@@ -47,9 +47,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep reproducible rows at hand for the several actions of a `with` block."""
-    rows.persist()
+    """Compute reproducible rows now, and keep them at hand for the several actions of a `with` block."""
     try:
+        rows.persist().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -63,7 +63,6 @@ class StreamJob:
         configure(rows.sparkSession)
         # Computing the batch advances the stream's state, so it must happen exactly once, whatever `apply` reads.
         with cached(rows):
-            rows.count()
             self.apply(rows, f"{self.name}-{query_id}-{number}")
 
 

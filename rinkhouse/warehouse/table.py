@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.schema import TableSpec
 from rinkhouse.sources.files import SharedFolder
+from rinkhouse.sources.landing import Landing
 
 PART = "part"
 BASE = "base"
@@ -68,6 +69,11 @@ class Table:
         schema = ", ".join(f"{name} {type_}" for name, type_ in {**self.types, PART: "string"}.items())
         return self.spark.read.schema(schema).parquet(*chosen).fillna(BASE, PART)
 
+    def stream(self) -> DataFrame:
+        """Every row as it is written to the table's own folder, and again whenever it is rewritten."""
+        schema = ", ".join(f"{name} {self.types[name]}" for name in self.spec.columns)
+        return Landing(self.spark, self.location, schema).stream()
+
     def write(self, rows: DataFrame, part: str | Column) -> list[str]:
         """Add the rows as one named part, or as the parts that a column names, and return the names.
 

@@ -4,6 +4,7 @@ import pytest
 
 from rinkhouse.cli import main
 from rinkhouse.jobs import find_jobs
+from rinkhouse.streaming.responses import CURRENT_STANDINGS
 from rinkhouse.warehouse import Warehouse
 from tests.support import rows_of, tuples, write_tables
 
@@ -42,13 +43,17 @@ def test_a_daily_fetch_that_fails_twice_fails_the_command_and_leaves_no_run(spar
     assert Warehouse(spark, str(tmp_path / "warehouse")).read("ingestion_runs").isEmpty()
 
 
-def test_fetched_responses_reach_the_ledger_through_the_stream(spark, run, api, tmp_path):
+def test_fetched_responses_stream_through_the_ledger_into_the_standings(spark, run, api, tmp_path):
     rows_of(spark, "endpoint string", [("/standings/now",), ("/missing",)]).write.parquet(str(tmp_path / "manifest"))
     run("fetch", tmp_path / "manifest", api, tmp_path / "feeds", "--connections", 2)
     run("stream", tmp_path / "warehouse", tmp_path / "feeds", "ingest")
     ledger = Warehouse(spark, str(tmp_path / "warehouse")).read("ingestion_runs")
     assert tuples(ledger, "endpoint", "error_message") == [("/missing", "transport_error"), ("/standings/now", None)]
 
+    run("stream", tmp_path / "warehouse", tmp_path / "feeds", "standings")
+    standings = Warehouse(spark, str(tmp_path / "warehouse")).read(CURRENT_STANDINGS)
+    assert tuples(standings, "team_id", "points") == [(1, 4)]
+
 
 def test_the_help_lists_every_job(run, capsys):
     with pytest.raises(SystemExit):

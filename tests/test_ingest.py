@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from rinkhouse.plans.ingest.bulk import append_responses, load_by_day, raw_payload_append
 from rinkhouse.plans.ingest.daily import load_daily_standings
-from rinkhouse.plans.ingest.export import ledger_database_export
+from rinkhouse.plans.ingest.export import export_ledger, ledger_database_export
 from rinkhouse.plans.ingest.fetch import fetch
 from rinkhouse.plans.ingest.ledger import BatchLoad, RunLabels, close_where, with_request_keys
 from rinkhouse.plans.ingest.recovery import recover_runs
 from rinkhouse.schema import API_RESPONSES
 from rinkhouse.sources.api import http_transport
+from rinkhouse.sources.jdbc import Database
 from rinkhouse.sources.landing import Landing
 from rinkhouse.sources.tables import read_table
 from tests.support import INVALID, exact_json, frame, rows_of, stored_rows, tuples
@@ -176,3 +177,11 @@ def test_the_ledger_survives_a_relational_database(spark, data_dir):
         (*run.values(), len(sizes.get(run["run_id"], [])), sum(sizes.get(run["run_id"], [])))
         for run in stored_rows(data_dir, "ingestion_runs")
     )
+
+
+def test_exporting_again_adds_only_what_is_missing(spark):
+    database = Database.embedded(spark)
+    runs, payloads = frame(spark, "ingestion_runs", {}, {}), frame(spark, "raw_api_payloads", {"run_id": 1}, {})
+    export_ledger(runs.where("run_id = 1"), payloads, database)
+    assert tuples(export_ledger(runs, payloads, database), "run_id", "payloads") == [(1, 1), (2, 0)]
+    assert database.read("raw_api_payloads", "id").count() == 2
