@@ -11,7 +11,7 @@ from rinkhouse.sources.scratch import materialize
 
 
 def solve_fixed_point(
-    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-11, steps: int = 10, max_cycles: int = 1000
+    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10, steps: int = 12, max_cycles: int = 1000
 ) -> DataFrame:
     """Find the values for which each node's is its `constant` plus the weighted values of its sources.
 
