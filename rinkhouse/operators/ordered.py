@@ -1,16 +1,15 @@
 """Window functions for keys of any size.
 
-A plain window sends all rows of a key to one task. Here the largest key is measured first. If it is more
-than one task's share, the rows are cut into even slices of (key, order), so that a hot key spans many. Each
-window then runs within a slice, and what it needs from the key's other slices is carried over in one summary
-row per slice. Only the keys that a cut runs through have such rows, which bounds them by twice the number of
-slices and makes them safe to broadcast.
+A plain window sends all rows of a key to one task. Here the keys are measured first, and the rows of those
+that are more than one task's share are cut into even slices in order. Each window then runs within a slice,
+and what it needs from the key's other slices is carried over in one summary row per slice. There are fewer
+such keys than shuffle partitions, and no more slices than that, so the summaries are safe to broadcast.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.session import shuffle_partitions
@@ -19,30 +18,40 @@ from rinkhouse.sources.scratch import materialize
 HOT_KEY_ROWS_SETTING = "spark.rinkhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# The slice of the keys that aren't cut.
+_WHOLE = -1
+
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task's share, and enough of them to be worth splitting."""
-    spark = rows.sparkSession
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    worth_splitting = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    return bool(total) and largest > max(worth_splitting, total / shuffle_partitions(spark))
-
-
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: bool | None = None) -> "Ordered":
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None
+) -> "Ordered":
     """Put each key's rows in ascending order of the `order` columns, which must tell them all apart.
 
-    Pass `hot` where `has_hot_key` is cheaper to ask of a source table than of the rows themselves.
+    `sized_like` is a cheaper table to look for hot keys in, such as the rows' source before a join. It needs only
+    some of the key columns.
     """
-    if hot is None:
-        hot = has_hot_key(rows, keys)
-    if hot:
-        sliced = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-        rows = materialize(sliced.withColumn("_slice", F.spark_partition_id()))
-    return Ordered(rows, tuple(keys), tuple(order), hot)
+    hot_keys = _hot_keys(rows if sized_like is None else sized_like, keys)
+    if hot_keys is None:
+        return Ordered(rows, tuple(keys), tuple(order), sliced=False)
+    same_key = [rows[key].eqNullSafe(hot_keys[key]) for key in hot_keys.columns]
+    hot, ordinary = (rows.join(F.broadcast(hot_keys), same_key, how) for how in ("semi", "anti"))
+    hot = hot.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    hot = materialize(hot.withColumn("_slice", F.spark_partition_id()))
+    return Ordered(hot.union(ordinary.withColumn("_slice", F.lit(_WHOLE))), tuple(keys), tuple(order), sliced=True)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than one task's share, and enough to be worth splitting; None if there is none."""
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*(key for key in keys if key in rows.columns)).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).fillna(0).first()
+    worth_splitting = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = max(worth_splitting, total // shuffle_partitions(spark))
+    return materialize(sizes.where(f"_size > {limit}").drop("_size")) if largest > limit else None
 
 
 @dataclass(frozen=True)
@@ -114,19 +123,17 @@ class Ordered:
 
     def trailing_sum(self, length: int, **values: str) -> "Ordered":
         """The sum of whole numbers over this row and up to `length - 1` before it, null counting as 0."""
-        back = length - 1
-        backwards = ", ".join(f"{column} DESC" for column in self.order)
-        marked = self.derive(_from_end=f"row_number() OVER (PARTITION BY {self._partition} ORDER BY {backwards})")
-        last_rows = f"collect_list(IF(_from_end <= {back}, struct(_from_end, coalesce({{value}}, 0) AS value), NULL))"
         earlier_slices = f"{{slices}} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
-        still_needed = f"greatest({length} - row_number() OVER ({{rows}}), 0)"
-        return marked._window(
+        missing = f"{length} - row_number() OVER ({{rows}})"
+        carried_sum = f"aggregate(slice({{carry}}, 1, {missing}), 0L, (total, value) -> total + value)"
+        return self._window(
             values,
-            local=f"coalesce(sum({{value}}) OVER ({{rows}} ROWS BETWEEN {back} PRECEDING AND CURRENT ROW), 0)",
-            summary=f"sort_array({last_rows}).value",
+            local=f"coalesce(sum({{value}}) OVER ({{rows}} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW), 0)",
+            summary="sort_array(collect_list(struct(_from_end, coalesce({value}, 0) AS value))).value",
             carry=f"flatten(reverse(collect_list({{summary}}) OVER ({earlier_slices})))",
-            combined=f"{{local}} + coalesce(aggregate(slice({{carry}}, 1, {still_needed}), 0L, (a, b) -> a + b), 0)",
-        )._drop("_from_end")
+            combined=f"{{local}} + IF({{carry}} IS NOT NULL AND {missing} > 0, {carried_sum}, 0)",
+            reach=length,
+        )
 
     def runs(self, name: str, *columns: str) -> "Ordered":
         """Number, from 1, the stretches of consecutive rows that agree in the columns; null equals null."""
@@ -146,14 +153,25 @@ class Ordered:
     def _partition(self) -> str:
         return ", ".join((*self.keys, "_slice") if self.sliced else self.keys)
 
+    def _slice_ends(self, reach: int | None) -> DataFrame:
+        """The rows of the slices: all, or the last `reach` of each, numbered backwards in `_from_end`."""
+        rows = self.frame.where(f"_slice <> {_WHOLE}")
+        if reach is None:
+            return rows
+        backwards = Window.partitionBy(*self.keys, "_slice").orderBy(*map(F.desc, self.order))
+        return rows.withColumn("_from_end", F.row_number().over(backwards)).where(f"_from_end <= {reach}")
+
     def _drop(self, *columns: str) -> "Ordered":
         return replace(self, frame=self.frame.drop(*columns))
 
-    def _window(self, values: dict[str, str], local: str, summary: str, carry: str, combined: str) -> "Ordered":
+    def _window(
+        self, values: dict[str, str], local: str, summary: str, carry: str, combined: str, reach: int | None = None
+    ) -> "Ordered":
         """Evaluate one window function, given as four SQL templates.
 
         `local` is the function within a slice, `summary` reduces a slice to one value, `carry` gathers what a
         slice needs from the summaries of the key's other slices, and `combined` puts the two together.
+        With `reach`, a summary sees only that many rows at the end of its slice.
         """
         keys, order = ", ".join(self.keys), ", ".join(self.order)
         rows, slices = f"PARTITION BY {self._partition} ORDER BY {order}", f"PARTITION BY {keys} ORDER BY _slice"
@@ -165,7 +183,8 @@ class Ordered:
         carries = [f"{carry.format(summary=f'_of_{name}', slices=slices)} AS _carry_{name}" for name in values]
         piece = f"struct({keys}, _slice) AS _piece"
         carried = (
-            self.frame.groupBy(*self.keys, "_slice")
+            self._slice_ends(reach)
+            .groupBy(*self.keys, "_slice")
             .agg(*map(F.expr, summaries))
             .selectExpr(piece, *carries, f"count(*) OVER ({slices} {_ALL}) AS _pieces")
             .where("_pieces > 1")

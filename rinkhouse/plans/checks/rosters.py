@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.operators.joins import union_all
-from rinkhouse.operators.ordered import has_hot_key, in_order
+from rinkhouse.operators.ordered import in_order
 from rinkhouse.plans.definitions import with_known
 from rinkhouse.sources.tables import read_tables
 
@@ -23,7 +23,7 @@ def lines_with_roster(lines: DataFrame, updates: DataFrame) -> DataFrame:
         ]
     )
     return (
-        in_order(timeline.distinct(), ["player_id"], ["moment", "is_line", "id"], has_hot_key(timeline, ["player_id"]))
+        in_order(timeline.distinct(), ["player_id"], ["moment", "is_line", "id"], sized_like=timeline)
         .running_max(roster="IF(is_line, NULL, struct(moment, id, team_id))")
         .rows.where("is_line")
         .selectExpr(

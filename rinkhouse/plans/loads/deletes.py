@@ -20,7 +20,7 @@ def delete_unless_referred_to(warehouse: Warehouse, conditions: Mapping[str, str
     All attempts are judged against the tables as they were before, and nothing cascades. Returns the attempts.
     """
 
-    def judge(name: str) -> DataFrame:
+    def attempts_on(name: str) -> DataFrame:
         return (
             warehouse.read(name)
             .where(conditions[name])
@@ -35,7 +35,7 @@ def delete_unless_referred_to(warehouse: Warehouse, conditions: Mapping[str, str
         gone = attempts.where(f"deleted AND parent_table = '{name}'").selectExpr(f"parent_id AS {table.spec.key}")
         table.replace(table.read().join(gone, table.spec.key, "anti"))
 
-    attempts = materialize(union_all(map(judge, conditions)))
+    attempts = materialize(union_all(map(attempts_on, conditions)))
     concurrently(warehouse.spark, *(partial(delete, name) for name in conditions))
     return attempts
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.functions.clock import seconds_between
 from rinkhouse.operators.joins import union_all
-from rinkhouse.operators.ordered import has_hot_key, in_order
+from rinkhouse.operators.ordered import in_order
 from rinkhouse.plans.definitions import named
 from rinkhouse.schema import FEEDS
 from rinkhouse.sources.tables import read_table
@@ -24,7 +24,7 @@ def lateness(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
     events = arrivals.groupBy("feed", "id", "moment").count()
     return (
-        in_order(events, ["feed"], ["id"], has_hot_key(arrivals, ["feed"]))
+        in_order(events, ["feed"], ["id"], sized_like=arrivals)
         .running_max(latest="moment")
         .rows.withColumn("seconds_late", seconds_between("moment", "latest"))
         .groupBy("feed", *named(days_late="seconds_late DIV 86400"))

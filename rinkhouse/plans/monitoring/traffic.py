@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.http import call_succeeded
-from rinkhouse.operators.ordered import has_hot_key, in_order
+from rinkhouse.operators.ordered import in_order
 from rinkhouse.plans.definitions import named
 from rinkhouse.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def outages(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     """Each endpoint's stretches of consecutive failed calls, with the time of the call that ended them."""
     calls = responses.select("endpoint", "requested_at", "request_id", call_succeeded().alias("ok")).distinct()
     return (
-        in_order(calls, ["endpoint"], ["requested_at", "request_id"], has_hot_key(responses, ["endpoint"]))
+        in_order(calls, ["endpoint"], ["requested_at", "request_id"], sized_like=responses)
         .following(next_at="requested_at")
         .running_sum(successes_so_far="int(ok)")
         .rows.where("NOT ok")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.operators.joins import best_per_key
-from rinkhouse.operators.ordered import has_hot_key, in_order
+from rinkhouse.operators.ordered import in_order
 from rinkhouse.plans.definitions import POINTS, in_final_games, named, totals, with_known
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_table, read_tables
@@ -20,7 +20,7 @@ def rolling_form(facts: DataFrame, games: DataFrame) -> DataFrame:
         "player_id", *_PLAYING_ORDER, f"{POINTS} AS points", "time_on_ice_seconds AS ice"
     )
     return (
-        in_order(played, _PLAYER, _PLAYING_ORDER, has_hot_key(facts, _PLAYER))
+        in_order(played, _PLAYER, _PLAYING_ORDER, sized_like=facts)
         .running_sum(career_points="points", games_with_points="int(points > 0)")
         .running_max(before_streak="IF(points > 0, 0, games_with_points)")
         .trailing_sum(10, last10_points="points", last10_ice="ice", last10_timed="int(ice IS NOT NULL)")
@@ -43,7 +43,7 @@ def stints(facts: DataFrame, games: DataFrame) -> DataFrame:
     played = facts.join(with_known(games, "game_date"), "game_id")
     played = played.selectExpr("player_id", *_PLAYING_ORDER, "team_id", f"{POINTS} AS points")
     return (
-        in_order(played, _PLAYER, _PLAYING_ORDER, has_hot_key(facts, _PLAYER))
+        in_order(played, _PLAYER, _PLAYING_ORDER, sized_like=facts)
         .previous(last_team_id="team_id")
         .running_sum(stint_no="int(NOT team_id <=> last_team_id)")
         .rows.groupBy("player_id", *named(stint_no="int(stint_no)"), "team_id")
@@ -64,7 +64,7 @@ def registration_history(updates: DataFrame) -> DataFrame:
     updates = with_known(updates, "player_id").select("player_id", "updated_at", "update_id", "team_id", "position")
     moments = best_per_key(updates, ["player_id", "updated_at"], ["update_id"])
     return (
-        in_order(moments, _PLAYER, ["updated_at"], has_hot_key(updates, _PLAYER))
+        in_order(moments, _PLAYER, ["updated_at"], sized_like=updates)
         .following(next_at="updated_at")
         .runs("version_no", "team_id", "position")
         .rows.groupBy("player_id", *named(version_no="int(version_no)"), "team_id", "position")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkhouse.operators.ordered import has_hot_key, in_order
+from rinkhouse.operators.ordered import in_order
 from rinkhouse.plans.definitions import IS_FINAL, POINTS, in_final_games, named, totals, with_known
 from rinkhouse.schema import PLAYER_MEASURES
 from rinkhouse.sources.tables import read_tables
@@ -75,7 +75,7 @@ def rate_percentiles(facts: DataFrame, games: DataFrame, players: DataFrame, min
         .selectExpr("*", "3600D * points / ice_seconds AS points_per_60")
     )
     return (
-        in_order(rates, ["season", "position"], ["points_per_60", "player_id"], has_hot_key(players, ["position"]))
+        in_order(rates, ["season", "position"], ["points_per_60", "player_id"], sized_like=players)
         .rank("place")
         .total(peers="1")
         .rows.selectExpr(*rates.columns, "(place - 1) / greatest(peers - 1, 1) AS rate_percentile")

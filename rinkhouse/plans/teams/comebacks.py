@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.operators.joins import join_summary
-from rinkhouse.operators.ordered import has_hot_key, in_order
+from rinkhouse.operators.ordered import in_order
 from rinkhouse.plans.definitions import named, with_known
 from rinkhouse.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def comebacks(updates: DataFrame) -> DataFrame:
     )
     figures = named(max_deficit="max(IF(winner = 'home', -lead, lead))", lead_changes="count_if(led <> sign(lead))")
     return (
-        in_order(course, ["game_id"], ["updated_at", "update_id"], has_hot_key(updates, ["game_id"]))
+        in_order(course, ["game_id"], ["updated_at", "update_id"], sized_like=updates)
         .previous(led="sign(lead)")
         .rows.groupBy("game_id", "winner", "home_score", "away_score")
         .agg(*figures)

@@ -4,13 +4,19 @@ from random import Random
 
 import pytest
 
-from rinkhouse.operators.ordered import HOT_KEY_ROWS_SETTING, has_hot_key, in_order
+from rinkhouse.operators.ordered import HOT_KEY_ROWS_SETTING, in_order
 from rinkhouse.session import overriding
 from tests.support import rows_of, tuples
 
 SCHEMA = "key string, n int, value int"
 
 
+@pytest.fixture(params=["whole", "sliced"])
+def sliced(request, spark):
+    with overriding(spark, {HOT_KEY_ROWS_SETTING: "0"} if request.param == "sliced" else {}):
+        yield request.param == "sliced"
+
+
 def skewed_rows(count):
     random = Random(count)
     keys = ["hot"] * 6 + [None, None, "a", "b", "z"]
@@ -28,11 +34,11 @@ def by_brute_force(rows):
             yield n, (None, *values)[i], (*values, None)[i + 1], running, greatest, len(values), trailing, runs[i]
 
 
-@pytest.mark.parametrize("hot", [False, True])
 @pytest.mark.parametrize("count", [0, 14, 300])
-def test_windows_agree_with_brute_force(spark, hot, count):
+def test_windows_agree_with_brute_force(spark, sliced, count):
     rows = skewed_rows(count)
-    ordered = in_order(rows_of(spark, SCHEMA, rows), ["key"], ["n"], hot)
+    ordered = in_order(rows_of(spark, SCHEMA, rows), ["key"], ["n"])
+    assert ordered.sliced == (sliced and count > 0)
     found = [
         ordered.previous(result="value"),
         ordered.following(result="value"),
@@ -48,19 +54,18 @@ def test_windows_agree_with_brute_force(spark, hot, count):
         assert tuples(window.rows, "n", "result") == [(row[0], row[index]) for row in expected]
 
 
-@pytest.mark.parametrize("hot", [False, True])
-def test_ties_share_a_rank_across_slices(spark, hot):
+def test_ties_share_a_rank_across_slices(spark, sliced):
     rows = [(key, n, value or 0) for key, n, value in skewed_rows(200)]
-    ranked = in_order(rows_of(spark, SCHEMA, rows), ["key"], ["value", "n"], hot).rank("place")
+    ranked = in_order(rows_of(spark, SCHEMA, rows), ["key"], ["value", "n"]).rank("place")
     expected = [(n, 1 + sum(k == key and v < value for k, _, v in rows)) for key, n, value in rows]
     assert tuples(ranked.rows, "n", "place") == expected
 
 
 def test_a_hot_key_is_noticed_and_spread_over_many_slices(spark):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id DIV 10) AS key", "id")
-    assert not has_hot_key(rows, ["key"])
+    assert not in_order(rows, ["key"], ["id"]).sliced
     with overriding(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
-        assert not has_hot_key(rows.where("key >= 0"), ["key"])
+        assert not in_order(rows.where("key >= 0"), ["key"], ["id"]).sliced
         slices = Counter(tuples(in_order(rows, ["key"], ["id"]).frame.where("key = -1"), "_slice"))
-    assert len(slices) >= 3
-    assert max(slices.values()) < 5000
+    assert len(slices) == 8
+    assert max(slices.values()) < 2500
