@@ -11,12 +11,12 @@ from rinkhouse.sources.scratch import materialize
 
 
 def solve_fixed_point(
-    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10, steps: int = 12, max_cycles: int = 1000
+    nodes: DataFrame, links: DataFrame, tolerance: float = 5e-9, steps: int = 12, max_cycles: int = 1000
 ) -> DataFrame:
     """Find the values for which each node's is its `constant` plus the weighted values of its sources.
 
     `nodes` has `node` and `constant`; `links` has `source`, `target` and `weight`, and must be such that plain
-    repetition converges. Returns `node` and `value`, with a residual of at most `tolerance` times the constants.
+    repetition converges. Returns `node` and `value`, such that no equation is off by more than `tolerance`.
 
     Plain repetition can take hundreds of passes, so this is restarted GMRES (Saad and Schultz, 1986). A cycle
     sends the residual along the links `steps` times in one query, keeping each result as a column, and then
@@ -31,7 +31,6 @@ def solve_fixed_point(
     )
     link_count = links.count()
     state = nodes.selectExpr("id", "0D AS value", "double(constant) AS power_0")
-    good_enough = None
     for _ in range(max_cycles):
         for step in range(steps):
             state = _with_next_power(join_links(state, links, "id", link_count), step)
@@ -39,10 +38,8 @@ def solve_fixed_point(
         products = _inner_products(state, steps + 1)
         gain, left = _best_mix(products)
         state = state.selectExpr("id", f"value + {_mixed(gain)} AS value", f"{_mixed(left)} AS power_0")
-        if good_enough is None:
-            good_enough = tolerance**2 * products[0, 0]
         # The second term is what the floating-point error of the inner products could hide.
-        if left @ products @ left + 1e-15 * (abs(left) @ abs(products) @ abs(left)) <= good_enough:
+        if left @ products @ left + 1e-15 * (abs(left) @ abs(products) @ abs(left)) <= tolerance**2:
             return nodes.join(state, "id").select("node", "value")
     raise ArithmeticError(f"no convergence within {max_cycles} cycles")
 

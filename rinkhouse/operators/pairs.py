@@ -20,8 +20,9 @@ def within_one_edit(texts: DataFrame) -> DataFrame:
     distinct = texts.drop("id").distinct()
     deletions = "transform(sequence(0, length(text)), i -> xxhash64(block, left(text, i) || substr(text, i + 2)))"
     filed = distinct.selectExpr("text_id", f"explode(array_distinct({deletions})) AS deletion")
+    # The optimizer doesn't know how many deletions a text has, and would take them for small enough to broadcast.
     close = materialize(
-        filed.join(filed.withColumnRenamed("text_id", "other_text_id"), "deletion")
+        filed.join(filed.withColumnRenamed("text_id", "other_text_id").hint("merge"), "deletion")
         .where("text_id < other_text_id")
         .select("text_id", "other_text_id")
         .union(texts.groupBy("text_id").count().where("count > 1").select("text_id", "text_id"))

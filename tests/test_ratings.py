@@ -5,7 +5,7 @@ import pytest
 
 from rinkhouse.plans.ratings.elo import team_elo_ratings
 from rinkhouse.plans.ratings.seasonal import team_margin_ratings, team_win_network_rank
-from tests.support import stored_rows, tuples
+from tests.support import stored_rows, tuples, write_tables
 
 
 def results_by(data_dir, period):
@@ -39,7 +39,7 @@ def test_elo_ratings_are_those_of_a_month_by_month_loop(spark, data_dir):
     assert_rated_as(team_elo_ratings(spark, data_dir), expected, rel=1e-12)
 
 
-def test_margin_ratings_solve_their_equations(spark, data_dir):
+def solved_margin_ratings(data_dir):
     expected = []
     for season, results in results_by(data_dir, lambda game: game["season"]):
         teams = sorted({team for team, _, _ in results})
@@ -49,7 +49,17 @@ def test_margin_ratings_solve_their_equations(spark, data_dir):
             margins[teams.index(team)] += margin
         ratings = np.linalg.solve(np.diag(met.sum(axis=1) + 2) - met, 200 + margins)
         expected += [(season, *row) for row in zip(teams, met.sum(axis=1), margins, ratings)]
-    assert_rated_as(team_margin_ratings(spark, data_dir), expected, rel=1e-9)
+    return expected
+
+
+def test_margin_ratings_solve_their_equations(spark, data_dir):
+    assert_rated_as(team_margin_ratings(spark, data_dir), solved_margin_ratings(data_dir), rel=1e-9)
+
+
+def test_an_absurd_score_in_one_season_costs_the_others_no_accuracy(spark, small, tmp_path):
+    absurd = {"season": 1, "home_team_id": 1, "away_team_id": 2, "home_score": 2**31 - 1, "away_score": 0}
+    data_dir = write_tables(tmp_path, games=[*stored_rows(small, "games"), absurd | {"status": "final"}])
+    assert_rated_as(team_margin_ratings(spark, data_dir), solved_margin_ratings(data_dir), rel=1e-9)
 
 
 def test_network_scores_are_the_pagerank_of_the_losses(spark, data_dir):
