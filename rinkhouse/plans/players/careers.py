@@ -102,15 +102,12 @@ def age_curve(facts: DataFrame, games: DataFrame, players: DataFrame) -> DataFra
         .agg(*totals("appearances", "points"), *named(distinct_players="count(*)"))
         .selectExpr("cohort", "appearances", "distinct_players", "points / appearances AS points_per_game")
     )
+    histogram = with_known(counts, "ice").selectExpr("struct(position, age) AS cohort", "ice", "appearances")
     medians = (
-        with_known(counts, "ice")
-        .selectExpr("struct(position, age) AS cohort", "ice", "appearances")
-        .selectExpr(
-            "*",
-            "sum(appearances) OVER (PARTITION BY cohort ORDER BY ice) AS up_to",
-            "sum(appearances) OVER (PARTITION BY cohort) / 2 AS half",
-        )
-        .where("half BETWEEN up_to - appearances AND up_to")
+        in_order(histogram, ["cohort"], ["ice"])
+        .running_sum(up_to="appearances")
+        .total(timed="appearances")
+        .rows.where("timed / 2 BETWEEN up_to - appearances AND up_to")
         .groupBy("cohort")
         .agg(*named(median_ice_seconds="avg(ice)"))
     )
