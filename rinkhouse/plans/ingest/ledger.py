@@ -54,11 +54,11 @@ def with_next_keys(warehouse: Warehouse, responses: DataFrame, batch: str, order
 
 
 def not_yet_loaded(warehouse: Warehouse, responses: DataFrame, batch: str) -> DataFrame:
-    """The responses that no other batch has made a run for."""
+    """Each request that no other batch has made a run for, once."""
     low, high = responses.agg(F.min("request_id"), F.max("request_id")).first()
     # The range lets the Parquet reader skip the ledger's older files.
     loaded = warehouse.table("ingestion_runs").read(without=batch).where(F.col("request_id").between(low, high))
-    return responses.join(loaded, "request_id", "anti")
+    return responses.dropDuplicates(["request_id"]).join(loaded, "request_id", "anti")
 
 
 def run_outcome() -> dict[str, Column]:

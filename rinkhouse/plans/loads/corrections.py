@@ -6,7 +6,7 @@ from rinkhouse.operators.constraints import refuse_where, with_unknown_parents
 from rinkhouse.operators.joins import restrict, union_all
 from rinkhouse.operators.keys import highest_key, number_rows
 from rinkhouse.plans.definitions import named
-from rinkhouse.plans.loads.facts import sums
+from rinkhouse.plans.loads.facts import PLAYER_GRAIN, distinct_lines, sums
 from rinkhouse.schema import BOXSCORE_LINES, PLAYER_GAME_STATS, PLAYER_MEASURES
 from rinkhouse.session import concurrently
 from rinkhouse.sources.scratch import materialize
@@ -24,7 +24,7 @@ def merge_box_scores(warehouse: Warehouse, lines: DataFrame, batch: str) -> Data
     """
     table = warehouse.table(PLAYER_GAME_STATS)
     checked = _check_lines(warehouse, lines)
-    usable = checked.where("reason IS NULL").dropDuplicates(["line_id"])
+    usable = distinct_lines(checked.where("reason IS NULL"), *PLAYER_GRAIN, *PLAYER_MEASURES)
     facts = usable.groupBy(*_PAIR).agg(*named(team_id="max_by(team_id, line_id)"), *sums(PLAYER_MEASURES))
     sent, last_id, _ = concurrently(
         warehouse.spark,

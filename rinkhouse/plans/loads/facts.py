@@ -24,15 +24,23 @@ def sums(measures: Sequence[str]) -> list[Column]:
     return named(**{measure: f"sum({measure})" for measure in measures})
 
 
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the lines, each line once however often it was delivered."""
+    return lines.select("line_id", *columns).distinct()
+
+
 def player_facts(lines: DataFrame) -> DataFrame:
     """The measures of each player, for each team they were listed under, in each game."""
-    return lines.dropDuplicates(["line_id"]).groupBy(*PLAYER_GRAIN).agg(*sums(PLAYER_MEASURES))
+    return distinct_lines(lines, *PLAYER_GRAIN, *PLAYER_MEASURES).groupBy(*PLAYER_GRAIN).agg(*sums(PLAYER_MEASURES))
 
 
 def team_facts(lines: DataFrame) -> DataFrame:
     """The measures of each team in each game; it killed its penalties if it killed every one."""
-    killed_all = named(penalty_kill_success="bool_and(penalty_killed)")
-    return lines.dropDuplicates(["line_id"]).groupBy(*TEAM_GRAIN).agg(*sums(TEAM_MEASURES), *killed_all)
+    return (
+        distinct_lines(lines, *TEAM_GRAIN, *TEAM_MEASURES, "penalty_killed")
+        .groupBy(*TEAM_GRAIN)
+        .agg(*sums(TEAM_MEASURES), *named(penalty_kill_success="bool_and(penalty_killed)"))
+    )
 
 
 def append_checked(

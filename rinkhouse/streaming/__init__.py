@@ -2,7 +2,6 @@
 
 The feeds deliver rows days late and more than once, and no row may be dropped, so there are no watermarks.
 Every job gives the same result whatever the order of arrival, the batch boundaries and the restarts.
-Batches have a bounded size, which also bounds what one task gets of a single repeated row.
 
 Each comes as a function that takes a warehouse and streams and returns a `StreamJob` to start, and as one
 named after the job that takes `(spark, data_dir)`, replays the recorded feed through it with a stop and a

@@ -8,6 +8,7 @@ from rinkhouse.operators.joins import union_all
 from rinkhouse.plans.definitions import named, totals, with_known
 from rinkhouse.schema import TableSpec, id_range
 from rinkhouse.sources.tables import read_table, read_tables
+from rinkhouse.streaming.repeats import first_arrivals
 from rinkhouse.streaming.runner import StreamJob, replay, upserting
 from rinkhouse.warehouse import Warehouse
 
@@ -37,9 +38,9 @@ def track_player_totals(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     """
     lines = with_known(lines, "player_id")
     claims = with_known(lines, "game_id").select("player_id", "game_id")
+    arrivals = union_all([lines.select("player_id", "line_id", "recorded_at", *_TOTALLED), claims])
     running = (
-        union_all([lines.select("player_id", "line_id", "recorded_at", *_TOTALLED), claims])
-        .dropDuplicates(["player_id", "line_id", "game_id"])
+        first_arrivals(arrivals, ["player_id", "line_id", "game_id"])
         .groupBy("player_id")
         .agg(
             *named(line_count="count(line_id)", games_played="count(game_id)", last_recorded_at="max(recorded_at)"),
@@ -60,17 +61,13 @@ def match_goals(warehouse: Warehouse, lines: DataFrame, updates: DataFrame, with
         return F.floor(seconds_between("TIMESTAMP_NTZ '1970-01-01'", moment) / within_seconds).cast("bigint")
 
     goals = lines.where("goals > 0").select("line_id", "recorded_at", "game_id", "team_id", "goals")
-    goals = goals.dropDuplicates(["line_id"])
+    goals = first_arrivals(goals, ["line_id"])
     # A team that is on both sides gets one row, with the higher score.
     each_team = """stack(2,
         home_team_id, IF(home_team_id = away_team_id, greatest(home_score, away_score), home_score),
         nullif(away_team_id, home_team_id), away_score) AS (team_id, score)"""
-    scores = (
-        updates.where("home_score > 0 OR away_score > 0")
-        .dropDuplicates(["update_id"])
-        .selectExpr("update_id", "updated_at", "game_id", each_team)
-        .where("score > 0")
-    )
+    scores = updates.selectExpr("update_id", "updated_at", "game_id", each_team).where("score > 0")
+    scores = first_arrivals(with_known(scores, "team_id"), ["update_id", "team_id"])
     matches = (
         goals.withColumn("slot", F.explode(F.array(slot("recorded_at"), slot("recorded_at") - 1)))
         .join(scores.withColumn("slot", slot("updated_at")), ["game_id", "team_id", "slot"])

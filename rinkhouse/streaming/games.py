@@ -10,6 +10,7 @@ from rinkhouse.plans.loads.dimensions import GAME_PRECEDENCE, winners
 from rinkhouse.schema import GAMES, TableSpec, id_range
 from rinkhouse.session import concurrently
 from rinkhouse.sources.tables import read_table
+from rinkhouse.streaming.repeats import first_arrivals
 from rinkhouse.streaming.runner import StreamJob, replay
 from rinkhouse.warehouse import Warehouse
 
@@ -70,7 +71,7 @@ def track_sessions(warehouse: Warehouse, updates: DataFrame, gap_minutes: int =
         table.merge(rows, lambda stored: _join_close(union_all([stored, slots]), gap_minutes), change_id=batch)
 
     signals = with_known(updates, "game_id").select("update_id", "updated_at", "game_id", "status")
-    return StreamJob(warehouse, FEED_SESSIONS.name, signals.dropDuplicates(["update_id"]), merge)
+    return StreamJob(warehouse, FEED_SESSIONS.name, first_arrivals(signals, ["update_id"]), merge)
 
 
 def _join_close(sessions: DataFrame, gap_minutes: int) -> DataFrame:

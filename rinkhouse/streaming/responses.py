@@ -17,6 +17,7 @@ from rinkhouse.plans.loads.dimensions import NEWEST_ENTRY
 from rinkhouse.plans.loads.snapshots import standings_entries
 from rinkhouse.schema import TableSpec, id_range
 from rinkhouse.sources.tables import over_all_cores, read_table
+from rinkhouse.streaming.repeats import first_arrivals
 from rinkhouse.streaming.runner import StreamJob, replay, upserting
 from rinkhouse.warehouse import Warehouse
 
@@ -57,8 +58,7 @@ def monitor_errors(
 ) -> StreamJob:
     """Keep the API's failures per sliding window up to date."""
     windows = (
-        responses.select("request_id", "requested_at", "http_status")
-        .dropDuplicates(["request_id"])
+        first_arrivals(responses.select("request_id", "requested_at", "http_status"), ["request_id"])
         .groupBy(F.window("requested_at", length, slide))
         .agg(
             *named(
