@@ -1,6 +1,6 @@
 """Small tables that keep only their keys and required columns in order.
 
-Everything else is as unhelpful as its type allows: nulls, extreme numbers, ties, orphans, repeated rows, and one
+Everything else is as unhelpful as its type allows: nulls, extreme values, ties, orphans, repeated rows, and one
 team, player, game and endpoint with a third of the rows. All of it, the broken JSON included, is made up.
 """
 
@@ -11,6 +11,11 @@ from random import Random
 from rinkhouse.schema import PLAYER_MEASURES, RECORD_MEASURES, TEAM_MEASURES
 
 INT_MAX = 2**31 - 1
+FAR_MOMENTS = [datetime(1, 1, 5), datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59), datetime(9999, 12, 20)]
+
+# The last few of each aren't stored.
+PLAYER_IDS = [1, 0, 2**63 - 1, -(2**63), *range(5, 34)]
+GAME_IDS = [2**33, 2**63 - 1, -(2**63), *range(0, 122 * 50_000, 50_000)]
 
 ODD_BODIES = [
     None,
@@ -49,18 +54,22 @@ class _Maker(Random):
         return self.maybe(self.skewed([1, -2, 3, 4, 5, 6, 7, 2**40, 99]), 0.05)
 
     def player(self):
-        return self.maybe(self.skewed(range(1, 34)), 0.05)
+        return self.maybe(self.skewed(PLAYER_IDS), 0.05)
 
     def game(self, among=125):
-        return self.maybe(self.skewed(range(2**33, 2**33 + among * 50_000, 50_000)), 0.05)
+        return self.maybe(self.skewed(GAME_IDS[:among]), 0.05)
 
     def measure(self, most=4):
         return self.maybe(self.choice([INT_MAX, -INT_MAX - 1, -1]) if self.random() < 0.02 else self.randint(0, most))
 
     def day(self):
+        if self.random() < 0.1:
+            return self.choice(FAR_MOMENTS).date()
         return self.maybe(date(2023, 12, 31) + timedelta(days=self.choice([0, 1, 59, 60, 61, 62, 200, 367, 424, 425])))
 
     def moment(self):
+        if self.random() < 0.1:
+            return self.choice(FAR_MOMENTS)
         # The clocks of the tests' time zone jump forward during the night of 9 March.
         start = self.choice([datetime(2023, 12, 31, 23), datetime(2025, 3, 9, 1), datetime(2025, 3, 14, 23)])
         return start + timedelta(minutes=30 * self.randint(0, 5), microseconds=self.choice([0, 0, 0, 1]))
@@ -142,9 +151,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "birth_date": make.maybe(make.skewed(["2000-02-29", "2024-03-01", "1990-01-01"])),
                 "active": make.choice([True, False, None]),
             }
-            for player_id in [*range(1, 32), *range(40, 50)]
+            for player_id in [*PLAYER_IDS[:-2], *range(40, 50)]
         ],
-        "games": [{"game_id": 2**33 + number * 50_000, **make.game_row()} for number in range(120)],
+        "games": [{"game_id": game_id, **make.game_row()} for game_id in GAME_IDS[:-5]],
         "player_game_stats": [
             make.fact(PLAYER_MEASURES) | {"player_id": make.player(), "time_on_ice_seconds": make.measure(1500)}
             for _ in range(3000)

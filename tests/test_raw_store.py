@@ -39,7 +39,7 @@ def test_archiving_loses_nothing_and_keeps_each_endpoints_last_document(spark, d
 
     def month(row):
         is_old = row["fetched_at"] and row["fetched_at"] < datetime(2024, 12, 1)
-        return f"{row['fetched_at']:%Y-%m}" if is_old and row["id"] != last_ids[row["endpoint"]] else None
+        return row["fetched_at"].isoformat()[:7] if is_old and row["id"] != last_ids[row["endpoint"]] else None
 
     assert tuples(raw_payload_archive(spark, data_dir)) == [(*row.values(), month(row)) for row in documents]
 
