@@ -1,6 +1,7 @@
 """The command line: `python -m rinkhouse COMMAND`, or the same through `spark-submit`."""
 
 import argparse
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -143,5 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run a command, in the given session or in a new one."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rinkhouse").setLevel(logging.INFO)
     arguments.pop("action")(spark or start_session(), **arguments)

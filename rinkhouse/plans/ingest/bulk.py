@@ -23,8 +23,6 @@ from rinkhouse.sources.scratch import new_location
 from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import Warehouse
 
-_BATCH_DAY = "string(to_date(requested_at))"
-
 LEDGER_FIGURES = {
     "runs": "count(*)",
     "succeeded": "count_if(status = 'success')",
@@ -50,7 +48,7 @@ def append_responses(
 
 def load_by_day(warehouse: Warehouse, responses: DataFrame, labels: RunLabels = RunLabels()) -> BatchLoad:
     """The load of whole days of responses, a batch each, keyed by request so that any day can be replayed later."""
-    return BatchLoad(warehouse, with_request_keys(responses), F.expr(_BATCH_DAY), labels)
+    return BatchLoad(warehouse, with_request_keys(responses), F.to_date("requested_at"), labels)
 
 
 def triage(responses: DataFrame) -> DataFrame:
@@ -100,8 +98,8 @@ def ingest_replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each day's figures from the stored tables, which must equal those of an undisturbed load.
     """
     responses = read_table(spark, data_dir, "api_responses")
-    day = F.expr(_BATCH_DAY)
-    earliest, latest = responses.agg(F.min(day), F.max(day)).first()
+    day = F.to_date("requested_at")
+    earliest, latest = responses.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
     warehouse = Warehouse.empty(spark)
     load_by_day(warehouse, responses.where(day < latest)).run()
 
@@ -109,6 +107,6 @@ def ingest_replay_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     interrupted.open_runs()
     interrupted.store_documents()
 
-    load_by_day(warehouse, responses.where(day.isin(earliest, latest))).run()
+    load_by_day(warehouse, responses.where((day == earliest) | (day == latest))).run()
     runs = runs_with_payload_counts(warehouse)
     return runs.groupBy(*named(batch_date="to_date(started_at)")).agg(*named(**LEDGER_FIGURES))

@@ -1,5 +1,7 @@
 """The nightly refresh: every load, in dependency order, behind one restartable entry point."""
 
+import json
+import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -21,13 +23,16 @@ from rinkhouse.sources.files import SharedFolder
 from rinkhouse.sources.tables import over_all_cores, table_reader
 from rinkhouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class NightlyRefresh:
     """One night's refresh of a warehouse from the feeds in `feed_dir`.
 
     Each finished step leaves a mark, and a restart for the same night goes on where the marks end. A step that
     died after writing is safe to repeat as well, since its writes are merges or supersede the night's own batch.
-    Finish a night before starting the next.
+    Finish a night before starting the next. Facts are only appended, so lines for a fact that an earlier night
+    stored are quarantined; `merge_box_scores` takes a box score that is sent again.
     """
 
     def __init__(self, warehouse: Warehouse, feed_dir: str, night: date):
@@ -42,6 +47,7 @@ class NightlyRefresh:
         labels = RunLabels(dag_id="nightly_refresh")
         return [
             {"responses": lambda: append_responses(warehouse, feed("api_responses"), batch, labels)},
+            {"cutoff": self._set_cutoff},
             {"teams": lambda: load_teams(warehouse, self._new_documents(), batch)},
             {
                 "players": lambda: load_players(warehouse, feed("player_updates"), batch),
@@ -56,27 +62,34 @@ class NightlyRefresh:
         ]
 
     def run(self) -> None:
+        """Take the steps that haven't finished yet."""
         for stage in self.stages():
             concurrently(self.warehouse.spark, *(partial(self._once, name, step) for name, step in stage.items()))
-        if not self._marks.has(f"{self.night}.finished"):
-            last_document = self.warehouse.read("raw_api_payloads").agg(F.max("id")).first()[0]
-            self._marks.create_text(f"{self.night}.finished", "" if last_document is None else str(last_document))
 
     def _once(self, name: str, step: Callable[[], object]) -> None:
         mark = f"{self.night}/{name}"
-        if not self._marks.has(mark):
-            step()
-            self._marks.create_text(mark, "")
+        if self._marks.has(mark):
+            log.info("skipping step %s, which has finished before", mark)
+            return
+        log.info("starting step %s", mark)
+        step()
+        self._marks.create_text(mark, "")
 
     def _game_news(self) -> DataFrame:
         return union_all([self._feed("game_updates"), scheduled_games(self._new_documents())])
 
+    def _set_cutoff(self) -> None:
+        """Fix the last document that this night loads; any stored later, even before a restart, is the next night's."""
+        if not self._marks.has(f"{self.night}.cutoff"):
+            last_id = self.warehouse.read("raw_api_payloads").agg(F.max("id")).first()[0]
+            self._marks.create_text(f"{self.night}.cutoff", json.dumps(last_id))
+
     def _new_documents(self) -> DataFrame:
-        """The raw documents stored since the last finished refresh, by this job or any other."""
-        documents = self.warehouse.read("raw_api_payloads")
-        last_refresh = self._marks.last_name("*.finished")
-        last_document = last_refresh and self._marks.read_text(last_refresh)
-        return over_all_cores(documents.where(F.col("id") > int(last_document)) if last_document else documents)
+        """The raw documents between the previous night's cutoff and this night's, whichever job stored them."""
+        names = [name for name in self._marks.names("*.cutoff") if name <= f"{self.night}.cutoff"]
+        *_, previous, current = [None, *(json.loads(self._marks.read_text(name)) for name in names[-2:])]
+        documents = self.warehouse.read("raw_api_payloads").where(F.col("id") <= current)
+        return over_all_cores(documents if previous is None else documents.where(F.col("id") > previous))
 
 
 def nightly_warehouse_refresh(spark: SparkSession, data_dir: str, night: date = date(2025, 3, 16)) -> DataFrame:

@@ -7,6 +7,7 @@ a job that dies halfway has changed nothing. Nothing is ever deleted. One job wr
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -20,6 +21,8 @@ from rinkhouse.schema import TableSpec
 from rinkhouse.sources.files import SharedFolder
 from rinkhouse.sources.landing import Landing
 
+log = logging.getLogger(__name__)
+
 PART = "part"
 BASE = "base"
 _PARTITION_PREFIX = "partition-"
@@ -152,6 +155,7 @@ class Table:
         """Publish the next version; raises `FileExistsError` if another writer got there first."""
         after = Version(before.number + 1, folders, change_id or before.change_id)
         self._versions.create_text(_version_file(after.number), json.dumps(asdict(after)))
+        log.info("%s is now at version %d, with %d parts", self.location, after.number, len(folders))
 
 
 def _version_file(number: int) -> str:

@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from rinkhouse.plans.ingest.bulk import append_responses
 from rinkhouse.plans.loads import nightly
 from rinkhouse.plans.loads.bootstrap import SOURCE_TABLES
 from rinkhouse.plans.loads.corrections import merge_box_scores
@@ -154,6 +155,8 @@ def test_the_nightly_refresh_resumes_after_a_failure_and_loads_each_document_onc
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(nightly, "load_player_facts", fail_after_writing)
         first.run()
+    in_between = {"request_id": 99, "http_status": 200, "body": '{"standings": [{"team_id": 1}]}'}
+    append_responses(league, frame(league.spark, "api_responses", in_between), "another job")
     teams_before_restart = league.table("teams").version()
     first.run()
     assert league.table("teams").version() == teams_before_restart
@@ -161,7 +164,7 @@ def test_the_nightly_refresh_resumes_after_a_failure_and_loads_each_document_onc
     nightly.NightlyRefresh(league, night_feeds(tmp_path, 8), date(2025, 10, 3)).run()
     assert tuples(league.read("player_game_stats"), "id", "player_id") == [(10, 1), (20, 2), (21, 7), (22, 8)]
     assert tuples(league.read("team_game_stats"), "id", "team_id") == [(1, 7), (2, 8)]
-    assert tuples(league.read("standings_snapshot"), "id", "team_id") == [(1, 7), (2, 8)]
+    assert tuples(league.read("standings_snapshot"), "id", "team_id") == [(1, 7), (2, 1), (3, 8)]
     assert tuples(league.read("seasons")) == [(2024, 2024, 2024), (2025, 2025, 2025)]
     assert all(league.quarantine(name).read().isEmpty() for name in TABLES)
 
