@@ -13,6 +13,10 @@ from rinkhouse.sources.tables import read_table
 
 # The feed has no game clock, so progress is the time since the first live update, as a share of a usual game.
 _GAME_SECONDS = 9000
+
+# A game that has been live for longer than this has a stuck or mixed-up feed, whose scores say nothing.
+_STUCK_SECONDS = 86_400
+
 _FEATURES = ["margin", "margin * progress", "margin / sqrt(1.1 - progress)"]
 
 
@@ -27,12 +31,13 @@ def predict_live(updates: DataFrame, train_before: datetime, model_location: str
             "game_id",
             "deciding.home_score > deciding.away_score AS home_won",
             "deciding.updated_at AS decided_at",
-            "greatest(least(lead, 6), -6) AS margin",
+            f"elapsed > {_STUCK_SECONDS} AS is_stuck",
+            f"IF(elapsed > {_STUCK_SECONDS}, 0, greatest(least(lead, 6), -6)) AS margin",
             f"least(double(elapsed) / {_GAME_SECONDS}, 1) AS progress",
         )
     )
     is_past = F.col("decided_at") < timestamp(train_before)
-    fit_classifier(moments.where(is_past), _FEATURES, "home_won", model_location)
+    fit_classifier(moments.where(is_past).where("NOT is_stuck"), _FEATURES, "home_won", model_location)
     scored = with_probability(moments.where(~is_past), _FEATURES, model_location, "home_win_probability")
     return scored.select("update_id", "game_id", "home_won", "home_win_probability")
 

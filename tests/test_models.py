@@ -111,6 +111,16 @@ def test_without_history_every_game_is_even(spark, tmp_path):
     assert tuples(game_goals_model(spark, data_dir)) == [(1, None, None, 3, 3)]
 
 
+def test_the_score_of_a_feed_that_is_stuck_in_live_is_not_trusted(spark, small, tmp_path):
+    rows = [("2025-03-01", "live"), ("2025-03-05", "live"), ("2025-03-06", "final")]
+    game = {"game_id": 1, "home_score": 5, "away_score": 0}
+    stuck = frame(spark, "game_updates", *(game | {"updated_at": day, "status": status} for day, status in rows))
+    updates = read_table(spark, small, "game_updates").union(stuck)
+    scored = predict_live(updates, datetime(2025, 2, 1), str(tmp_path / "model")).where("game_id = 1")
+    (_, at_first), (_, days_later) = tuples(scored, "update_id", "home_win_probability")
+    assert 0.3 < days_later < 0.7 < at_first
+
+
 def assert_same_last_column(first, second):
     values = [[row[-1] for row in tuples(rows)] for rows in (first, second)]
     assert values[0] and values[0] == pytest.approx(values[1], abs=1e-7)
