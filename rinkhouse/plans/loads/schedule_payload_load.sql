@@ -16,7 +16,8 @@ WITH documents AS (
                CASE WHEN NOT regexp_full_match(text, IF(kind = 'VARCHAR', '[0-9]+', '-?[0-9]+(\.0+)?')) THEN NULL
                     WHEN name LIKE '%id' THEN try_cast(text AS BIGINT)
                     ELSE try_cast(text AS INT) END AS number
-        FROM (SELECT *, unnest(['game_id', 'season', 'home.team_id', 'home.score', 'away.team_id', 'away.score']) AS name
+        FROM (SELECT *, unnest(['game_id', 'season', 'home.team_id', 'home.score',
+                                'away.team_id', 'away.score']) AS name
               FROM entries)
     )
 ), typed AS (
