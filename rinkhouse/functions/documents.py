@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rinkhouse.functions import literals
+from rinkhouse.functions.oversized import MAX_DEPTH, MAX_DIGITS, MAX_NAME, second_reading
 
 
 def _ends_after_one_value(text: str) -> str:
@@ -20,13 +21,26 @@ def _ends_after_one_value(text: str) -> str:
     return f"""json_object_keys('{{"value":' || {text} || ',"' || {last} || '":0}}') <=> array('value', {last})"""
 
 
+def _parses(text: str) -> str:
+    return f"({_ends_after_one_value(text)} AND try_parse_json({text}) IS NOT NULL)"
+
+
+def oversized(column: str, counted: str = "standings") -> Column:
+    """The `second_reading` of a valid text that Spark's parser refuses for its size; null for any other."""
+    large_enough = rf"""octet_length({column}) > {MAX_DIGITS} AND (
+        octet_length({column}) > {MAX_NAME}
+        OR octet_length({column}) - octet_length(replace(replace({column}, '[', ''), '{{', '')) > {MAX_DEPTH}
+        OR {column} RLIKE r'\d{{{MAX_DIGITS // 3}}}')"""
+    return second_reading(F.expr(f"IF({large_enough} AND NOT {_parses(column)}, {column}, NULL)"), counted)
+
+
 def is_valid(column: str) -> Column:
-    """Whether the text is exactly one JSON value as RFC 8259 defines it; false for null."""
-    return F.expr(f"{_ends_after_one_value(column)} AND try_parse_json({column}) IS NOT NULL")
+    """Whether the text is exactly one JSON value as RFC 8259 defines it, of whatever size; false for null."""
+    return F.expr(_parses(column)) | F.isnotnull(oversized(column))
 
 
 def decode(column: str) -> Column:
-    """The value of JSON text, or null if the text isn't exactly one valid value."""
+    """The value of JSON text, or null if the text isn't exactly one valid value or is `oversized`."""
     return F.expr(f"""CASE
         WHEN NOT {_ends_after_one_value(column)} THEN NULL
         WHEN {column} NOT RLIKE r'{literals.INEXACT_NUMBER}' THEN try_parse_json({column})
@@ -39,7 +53,7 @@ def normalize(column: str, decoded: str) -> Column:
     Members are sorted by name, white space is gone, and each string and number has one spelling, so two
     texts come out the same exactly when their values are equal.
     """
-    exact = literals.unshielded(f"to_json(try_parse_json({literals.shielded(column)}))")
+    exact = literals.exactly_normalized(column)
     return F.expr(f"""CASE
         WHEN {decoded} IS NULL THEN NULL
         WHEN {column} RLIKE r'{literals.INEXACT_NUMBER}' OR {column} RLIKE r'{literals.SURROGATE}' THEN {exact}

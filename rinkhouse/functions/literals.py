@@ -12,9 +12,6 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+|[^-"\d]++'
 _ESCAPE_OR_TEXT = r"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\u....|\\.|[^\\]++"
 _VARIANT_DIGITS = 38
 
-# Marks a literal that travels through the variant as a string.
-_SHIELD = "shielded-literal-5c1f0b7d9a6e4f38:"
-
 
 def with_plain_numbers(text: str, shield: bool = False) -> str:
     """Rewrite the numbers of valid JSON text without exponent; shield those that are too long, or leave them."""
@@ -28,7 +25,7 @@ def with_plain_numbers(text: str, shield: bool = False) -> str:
                 try_cast(coalesce(regexp_substr(token, '(?<=[eE]).+'), '0') AS decimal(38)),
                 length({mantissa}) - length(trim(TRAILING '0' FROM {mantissa}))
                     - length(regexp_extract(token, r'\.(\d+)')))))"""
-    too_long = f"""'"{_SHIELD}' || coalesce(n.sign || n.digits || 'e' || n.power, n.text) || '"'"""
+    too_long = """'"' || shield || coalesce(n.sign || n.digits || 'e' || n.power, n.text) || '"'"""
     return rf"""
         array_join(transform({tokens}, n -> CASE
             WHEN n.text NOT RLIKE r'^[-\d]' THEN n.text
@@ -42,14 +39,15 @@ def with_plain_numbers(text: str, shield: bool = False) -> str:
             ELSE {too_long if shield else "n.text"} END), '')"""
 
 
-def shielded(text: str) -> str:
-    """Valid JSON text with every literal that a variant can't hold turned into a marked string."""
-    return f"""
+def exactly_normalized(text: str) -> str:
+    """Valid JSON text in canonical form, the literals that a variant can't hold travelling as marked strings.
+
+    The mark, `shield`, is the digest of the text itself, which therefore can't contain it.
+    """
+    shielded = f"""
         array_join(transform(
             regexp_extract_all({with_plain_numbers(text, shield=True)}, r'{_ESCAPE_OR_TEXT}', 0),
-            piece -> IF(piece RLIKE r'^{SURROGATE}..$', '{_SHIELD}' || lower(substr(piece, 2)), piece)), '')"""
-
-
-def unshielded(text: str) -> str:
-    """The reverse of `shielded`."""
-    return rf"""regexp_replace(replace({text}, '{_SHIELD}u', r'\u'), '"{_SHIELD}([^"]+)"', '$1')"""
+            piece -> IF(piece RLIKE r'^{SURROGATE}..$', shield || lower(substr(piece, 2)), piece)), '')"""
+    with_escapes = rf"replace(to_json(try_parse_json({shielded})), shield || 'u', r'\u')"
+    with_numbers = f"""regexp_replace({with_escapes}, '"' || shield || '([^"]+)"', '$1')"""
+    return f"transform(array(sha2({text}, 256)), shield -> {with_numbers})[0]"

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.conversions import from_json_value
-from rinkhouse.functions.documents import decode, is_object, member
+from rinkhouse.functions.documents import decode, is_object, member, normalize, oversized, record_count
 from rinkhouse.schema import TableSpec
 
+HAS_DOCUMENT = "(document IS NOT NULL OR oversized IS NOT NULL)"
+
 
 def computed_once(value: Column) -> Column:
     """A costly value as the output of a one-element generator.
@@ -19,18 +21,38 @@ def computed_once(value: Column) -> Column:
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`: the decoded text, or null if it is invalid."""
-    return rows.withColumn("document", computed_once(decode(text)))
+    """Add `document`: the decoded text, or null if it is invalid. `HAS_DOCUMENT` says whether the text is valid.
+
+    For a text beyond the limits of Spark's parser, `oversized` holds its second reading and `document` its
+    abridged form; `parsed_text` is what was decoded.
+    """
+    return (
+        rows.withColumn("oversized", computed_once(oversized(text)))
+        .withColumn("parsed_text", F.coalesce("oversized.abridged", text))
+        .withColumn("document", computed_once(decode("parsed_text")))
+    )
+
+
+def canonical_text() -> Column:
+    """After `with_document`: the whole value in canonical form, or null if the text is invalid."""
+    is_whole = F.expr("oversized.canonical <=> oversized.abridged")
+    return F.coalesce(F.when(is_whole, normalize("parsed_text", "document")), "oversized.canonical")
+
+
+def standings_count() -> Column:
+    """After `with_document`: the `record_count` of the whole value's `standings`."""
+    return F.when(F.isnull("oversized"), record_count("document")).otherwise(F.col("oversized.records"))
 
 
 def array_entries(payloads: DataFrame, array: str) -> DataFrame:
     """Each `entry` of a top-level array of the raw documents, with `payload_id`, `fetched_at` and `entry_no`."""
     # A document that has the array spells its name out, or else uses an escape. The rest needn't be parsed.
     candidates = payloads.where(rf"""contains(payload, '"{array}"') OR contains(payload, r'\u')""")
+    # A valid document that is too large for a variant even when abridged gives one entry that is SQL null.
+    entries = f"""IF(document IS NULL AND {HAS_DOCUMENT}, array(NULL),
+        try_variant_get(document, '$.{array}', 'array<variant>'))"""
     return with_document(candidates, "payload").selectExpr(
-        "id AS payload_id",
-        "fetched_at",
-        f"posexplode(try_variant_get(document, '$.{array}', 'array<variant>')) AS (entry_no, entry)",
+        "id AS payload_id", "fetched_at", f"posexplode({entries}) AS (entry_no, entry)"
     )
 
 
@@ -38,7 +60,8 @@ def array_records(payloads: DataFrame, array: str, spec: TableSpec, paths: Mappi
     """The `array_entries`, typed as those columns of `spec` for which `paths` gives a dotted path in an entry.
 
     An absent member takes its column's default, whereas JSON null stays null. `reason` is `not_object`, or
-    `bad_type` if some value doesn't fit and so shows as null. Only rows with a reason keep their `entry`, as text.
+    `bad_type` if some value doesn't fit and so shows as null, or `too_large` for a document of which nothing can be
+    read. Only rows with a reason keep their `entry`, as text.
     """
     containers = sorted({path.rpartition(".")[0] for path in paths.values()} - {""})
     containers = {f"container_{index}": path for index, path in enumerate(containers)}
@@ -53,7 +76,9 @@ def array_records(payloads: DataFrame, array: str, spec: TableSpec, paths: Mappi
         f"IF(is_object AND given_{name} IS NULL, {spec.field(name).default or 'NULL'}, {name}) AS {name}"
         for name in paths
     ]
-    fields.append(f"CASE WHEN NOT is_object THEN 'not_object' WHEN {unfit} THEN 'bad_type' END AS reason")
+    fields.append(f"""CASE
+        WHEN entry IS NULL THEN 'too_large' WHEN NOT is_object THEN 'not_object' WHEN {unfit} THEN 'bad_type'
+        END AS reason""")
     return (
         array_entries(payloads, array)
         .withColumns(given)

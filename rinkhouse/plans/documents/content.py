@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.documents import normalize
 from rinkhouse.operators.joins import join_summary
 from rinkhouse.operators.ordered import in_order
-from rinkhouse.operators.records import with_document
+from rinkhouse.operators.records import canonical_text, with_document
 from rinkhouse.plans.definitions import named
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_table
@@ -15,7 +14,7 @@ from rinkhouse.sources.tables import read_table
 def canonical_bodies(responses: DataFrame) -> DataFrame:
     """Each request's body in canonical form, and the first request that brought an equal value."""
     bodies = with_document(responses.select("request_id", "body").dropDuplicates(["request_id"]), "body")
-    canonical = bodies.select("request_id", normalize("body", "document").alias("normalized"))
+    canonical = bodies.select("request_id", canonical_text().alias("normalized"))
     canonical = materialize(canonical.withColumn("digest", F.sha2("normalized", 256)))
     first_equal = canonical.groupBy("digest").agg(*named(first_equal_id="min(request_id)"))
     return join_summary(canonical, first_equal, ["digest"]).selectExpr(

@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.documents import record_count
 from rinkhouse.operators.joins import best_per_key, restrict
-from rinkhouse.operators.records import with_document
+from rinkhouse.operators.records import standings_count, with_document
 from rinkhouse.plans.ingest.ledger import close_where
 from rinkhouse.warehouse import Warehouse
 
@@ -24,7 +23,7 @@ def recover_runs(warehouse: Warehouse, now: datetime | None = None) -> None:
     stuck = ledger.read().where(_IS_STUCK)
     documents = restrict(warehouse.read("raw_api_payloads"), stuck, "run_id").select("run_id", "id", "payload")
     last_documents = with_document(best_per_key(documents, ["run_id"], ["id"]), "payload")
-    counted = last_documents.select("run_id", "id", record_count("document").alias("records"))
+    counted = last_documents.select("run_id", "id", standings_count().alias("records"))
     outcome = {
         "status": F.expr("IF(records IS NULL, 'failed', 'success')"),
         "records_fetched": F.coalesce("records", "records_fetched"),

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.clock import seconds_between
-from rinkhouse.functions.documents import record_count
 from rinkhouse.operators.joins import join_summary, restrict, union_all
-from rinkhouse.operators.records import with_document
+from rinkhouse.operators.records import standings_count, with_document
 from rinkhouse.plans.definitions import named
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import over_all_cores, read_table, read_tables
@@ -72,7 +71,7 @@ def lineage_findings(runs: DataFrame, payloads: DataFrame) -> DataFrame:
     )
     document_findings = (
         with_document(over_all_cores(payloads), "payload")
-        .select("id", "run_id", record_count("document").alias("records"))
+        .select("id", "run_id", standings_count().alias("records"))
         .join(runs.selectExpr("run_id", "status", "records_fetched", "true AS has_run"), "run_id", "left")
         .selectExpr(
             """CASE

@@ -1,6 +1,7 @@
 import json
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -12,8 +13,9 @@ from rinkhouse.functions.clock import seconds_between, timestamp
 from rinkhouse.functions.conversions import from_json_value, from_text
 from rinkhouse.functions.http import call_error, request_url
 from rinkhouse.functions.names import normalize_name
-from rinkhouse.operators.records import with_document
-from tests.support import exact_json, rows_of
+from rinkhouse.functions.oversized import second_reading
+from rinkhouse.operators.records import HAS_DOCUMENT, canonical_text, with_document
+from tests.support import INVALID, exact_json, rows_of
 
 
 def evaluate(spark, column, texts):
@@ -120,6 +122,37 @@ def test_normalizing_keeps_any_value_and_ignores_layout(spark, values):
     assert normalized[::2] == normalized[1::2]
 
 
+def test_no_string_is_mistaken_for_a_shielded_literal(spark):
+    texts = ['["shielded-literal-5c1f0b7d9a6e4f38:7",1e0]', f'["{"0" * 64}7","shieldud83c",1e400]']
+    normalized = evaluate(spark, documents.normalize("text", "document"), texts)
+    assert list(map(exact_json, normalized)) == list(map(exact_json, texts))
+
+
+def test_the_second_reading_is_as_strict_as_the_standard(spark):
+    random, tokens = Random(0), [*"[]{}:, ", '"a"', '"\\u0061"', '"\t"', "-0.50e+2", "01", "null", "NaN", "", "1"]
+    template = ["{", '"b"', ":", "[", "1", ",", "{", "}", ",", "[", "]", "]", ",", '"a"', ":", '"\\ud83c"', "}"]
+    texts = ["".join(random.choice(tokens) if random.random() < 0.06 else part for part in template) for _ in range(900)]
+    texts += ["".join(random.choices(tokens, k=random.randint(0, 3))) for _ in range(300)]
+    readings = evaluate(spark, second_reading(F.col("text"), "b").canonical, texts)
+    assert list(map(exact_json, readings)) == list(map(exact_json, texts))
+    assert [reading is None for reading in readings] == [exact_json(text) is INVALID for text in texts]
+
+
+def test_a_value_has_one_canonical_text_on_either_side_of_the_parsers_limits(spark):
+    groups = [
+        ["1" + "0" * 1500, "1e1500"],
+        ["1." + "0" * 1500, "1"],
+        [f'{{"a":{"7" * 1001},"a":"\\u001f"}}', '{"a":"\\u001F"}'],
+        [f'{{"b":{"7" * 1001},"a":1.0}}', f'{{ "a":1, "b":{"7" * 1001}0e-1 }}'],
+        *(["[" * depth + "]" * depth, "[ " * depth + "]" * depth] for depth in (998, 999, 1000, 1001)),
+        *([f'{{"{"n" * size}":1}}', f'{{"{"n" * size}":1e0}}'] for size in (50_000, 50_001)),
+    ]
+    texts = [text for group in groups for text in group]
+    canonical = evaluate(spark, canonical_text(), texts)
+    assert canonical[::2] == canonical[1::2] and len(set(canonical) - {None}) == len(groups)
+    assert all(evaluate(spark, documents.is_valid("text") & F.expr(HAS_DOCUMENT), texts))
+
+
 def test_whole_numbers_from_json(spark):
     fitting = {"7": 7, "-7": -7, "700.0": 700, "7e2": 700, '"007"': 7, "-0": 0, "2147483647": 2**31 - 1}
     unfit = ["7.5", '"-7"', '"7.0"', '" 7"', '"7\\n"', '"٧"', '""', "true", "[7]", "null", "2147483648", "1e400"]
