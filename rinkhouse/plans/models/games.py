@@ -105,6 +105,24 @@ def project_wins(games: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """The decided games by `band` of predicted chance: how often the home side was expected to win, and did."""
+    return (
+        with_known(predictions, "home_won")
+        .groupBy(*named(band=f"int(floor({bands} * home_win_probability))"))
+        .agg(
+            *named(
+                games_played="count(*)",
+                home_wins="count_if(home_won)",
+                predicted_share="avg(home_win_probability)",
+                observed_share="count_if(home_won) / count(*)",
+                gap="count_if(home_won) / count(*) - avg(home_win_probability)",
+                log_loss="-avg(ln(IF(home_won, home_win_probability, 1 - home_win_probability)))",
+            )
+        )
+    )
+
+
 def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home side's chance of winning each decided or scheduled game of the latest season.
 
@@ -114,6 +132,15 @@ def game_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_winners(*read_tables(spark, data_dir, "games", "team_game_stats"), new_location(spark, "model"))
 
 
+def game_winner_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed home wins per tenth of probability: can the winner model be taken at face value?
+
+    One row per band that has a decided game of the latest season. A positive `gap` means that the home side won
+    more often than predicted.
+    """
+    return calibration(game_winner_model(spark, data_dir))
+
+
 def game_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's expected goals in each played or scheduled game of the latest season.
 

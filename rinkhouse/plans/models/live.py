@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.clock import seconds_between, timestamp
+from rinkhouse.operators.joins import join_summary
+from rinkhouse.plans.definitions import named
 from rinkhouse.plans.models.training import fit_classifier, with_probability
 from rinkhouse.plans.teams.comebacks import score_history
 from rinkhouse.sources.scratch import materialize, new_location
 from rinkhouse.sources.tables import read_table
 
-# The feed has no game clock, so progress is the time since the first live update, as a share of a usual game.
+# The feed has no game clock, so progress is the time that play has been going on, as a share of a usual game.
 _GAME_SECONDS = 9000
 
-# A game that has been live for longer than this has a stuck or mixed-up feed, whose scores say nothing.
-_STUCK_SECONDS = 86_400
+# After a longer silence than this, play is taken to start anew: the game was resumed, or the earlier rows were strays.
+_BREAK = "3 HOURS"
 
 _FEATURES = ["margin", "margin * progress", "margin / sqrt(1.1 - progress)"]
 
@@ -23,25 +25,36 @@ _FEATURES = ["margin", "margin * progress", "margin / sqrt(1.1 - progress)"]
 def predict_live(updates: DataFrame, train_before: datetime, model_location: str) -> DataFrame:
     """Learn from the games decided before a time, save the model, and score the live updates of the later ones."""
     moments = materialize(
-        score_history(updates)
-        .where("status = 'live'")
-        .withColumn("elapsed", seconds_between("first_live_at", "updated_at"))
+        _with_start_of_play(score_history(updates).where("status = 'live'"))
+        .withColumn("elapsed", seconds_between("playing_since", "updated_at"))
         .selectExpr(
             "update_id",
             "game_id",
             "deciding.home_score > deciding.away_score AS home_won",
             "deciding.updated_at AS decided_at",
-            f"elapsed > {_STUCK_SECONDS} AS is_stuck",
-            f"IF(elapsed > {_STUCK_SECONDS}, 0, greatest(least(lead, 6), -6)) AS margin",
+            "greatest(least(lead, 6), -6) AS margin",
             f"least(double(elapsed) / {_GAME_SECONDS}, 1) AS progress",
         )
     )
     is_past = F.col("decided_at") < timestamp(train_before)
-    fit_classifier(moments.where(is_past).where("NOT is_stuck"), _FEATURES, "home_won", model_location)
+    fit_classifier(moments.where(is_past), _FEATURES, "home_won", model_location)
     scored = with_probability(moments.where(~is_past), _FEATURES, model_location, "home_win_probability")
     return scored.select("update_id", "game_id", "home_won", "home_win_probability")
 
 
+def _with_start_of_play(live: DataFrame) -> DataFrame:
+    """Add `playing_since`, the first update of each row's unbroken run. A game's window has one row per time slot."""
+    live = materialize(live.withColumn("slot", F.window("updated_at", _BREAK).start))
+    in_order = "OVER (PARTITION BY game_id ORDER BY slot)"
+    slots = (
+        live.groupBy("game_id", "slot")
+        .agg(*named(earliest="min(updated_at)", latest="max(updated_at)"))
+        .selectExpr("*", f"earliest - lag(latest) {in_order} <= INTERVAL {_BREAK} AS continues")
+        .selectExpr("game_id", "slot", f"max(IF(continues, NULL, earliest)) {in_order} AS playing_since")
+    )
+    return join_summary(live, slots, ["game_id", "slot"], "inner")
+
+
 def live_win_probability(
     spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 2, 1)
 ) -> DataFrame:

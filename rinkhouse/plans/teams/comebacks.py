@@ -13,7 +13,7 @@ _MOMENT = "struct(updated_at, update_id)"
 def score_history(updates: DataFrame) -> DataFrame:
     """The distinct scored updates, live or final, of the games whose last final update has a winner.
 
-    Each has the home side's `lead`, and its game's `first_live_at`, `first_final` and `deciding` update.
+    Each has the home side's `lead`, and its game's `first_final` and `deciding` update.
     """
     scores = (
         with_known(updates, "game_id", "home_score", "away_score")
@@ -22,7 +22,6 @@ def score_history(updates: DataFrame) -> DataFrame:
     )
     endings = scores.groupBy("game_id").agg(
         *named(
-            first_live_at="min(IF(status = 'live', updated_at, NULL))",
             first_final=f"min(IF(status = 'final', {_MOMENT}, NULL))",
             deciding="max(IF(status = 'final', struct(updated_at, update_id, home_score, away_score), NULL))",
         )

@@ -1,6 +1,8 @@
 """Every model must beat a constant on games it hasn't seen, and must not look into the future."""
 
+from collections import Counter
 from datetime import datetime
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.plans.models.forecast import forecast_points, player_points_forecast
 from rinkhouse.plans.models.games import (
+    calibration,
     game_goals_model,
     game_winner_model,
     predict_goals,
@@ -16,6 +19,7 @@ from rinkhouse.plans.models.games import (
     season_win_projection,
 )
 from rinkhouse.plans.models.live import live_win_probability, predict_live
+from rinkhouse.plans.models.playoffs import finishing_chances
 from rinkhouse.sources.tables import read_table, read_tables
 from tests.support import frame, rows_of, sql_result, tuples, write_tables
 
@@ -111,14 +115,44 @@ def test_without_history_every_game_is_even(spark, tmp_path):
     assert tuples(game_goals_model(spark, data_dir)) == [(1, None, None, 3, 3)]
 
 
-def test_the_score_of_a_feed_that_is_stuck_in_live_is_not_trusted(spark, small, tmp_path):
-    rows = [("2025-03-01", "live"), ("2025-03-05", "live"), ("2025-03-06", "final")]
+def test_a_large_lead_counts_after_a_stray_early_row(spark, small, tmp_path):
+    rows = [("2025-03-01", "live"), ("2025-03-05", "live"), ("2025-03-05T02:00", "live"), ("2025-03-06", "final")]
     game = {"game_id": 1, "home_score": 5, "away_score": 0}
-    stuck = frame(spark, "game_updates", *(game | {"updated_at": day, "status": status} for day, status in rows))
-    updates = read_table(spark, small, "game_updates").union(stuck)
+    resumed = frame(spark, "game_updates", *(game | {"updated_at": day, "status": status} for day, status in rows))
+    updates = read_table(spark, small, "game_updates").union(resumed)
     scored = predict_live(updates, datetime(2025, 2, 1), str(tmp_path / "model")).where("game_id = 1")
-    (_, at_first), (_, days_later) = tuples(scored, "update_id", "home_win_probability")
-    assert 0.3 < days_later < 0.7 < at_first
+    (_, stray), (_, days_later), (_, near_the_end) = tuples(scored, "update_id", "home_win_probability")
+    assert 0.7 < stray == days_later < near_the_end and near_the_end > 0.95
+
+
+def test_calibration_bands_hold_the_decided_games(spark):
+    games = [(True, 0.6), (False, 0.65), (True, 0.6999), (None, 0.6), (False, 0.0999)]
+    low, high = tuples(calibration(rows_of(spark, "home_won boolean, home_win_probability double", games)))
+    assert low == pytest.approx((0, 1, 0, 0.0999, 0, -0.0999, -np.log(0.9001)))
+    assert high == pytest.approx((6, 3, 2, 1.9499 / 3, 2 / 3, 0.0501 / 3, -np.log([0.6, 0.35, 0.6999]).mean()))
+
+
+def test_playoff_odds_are_close_to_those_of_every_way_the_season_can_end(spark, as_if_large):
+    played, coming = [(1, 2), (1, 3), (2, 3), (9, 1), (9, 2)], [(3, 1), (2, 1), (3, 2), (3, 9), (9, 1), (3, 2)]
+    result = {"season": 2, "status": "final", "home_score": 1, "away_score": 0}
+    games = [result | {"home_team_id": home, "away_team_id": away} for home, away in played]
+    games += [{"season": 2, "status": "scheduled", "home_team_id": home, "away_team_id": away} for home, away in coming]
+    games += [games[0] | change for change in ({"season": 1}, {"away_score": 1}, {"status": "FINAL"}, {"away_team_id": 1})]
+    wins, losses = (Counter(side) for side in zip(*played))
+    odds = {team: (wins[team] + 1) / (losses[team] + 1) for team in (1, 2, 3, 9)}
+    chances = {team: np.zeros(2) for team in (1, 2, 3)}
+    for outcomes in product(*([game, game[::-1]] for game in coming)):
+        chance = np.prod([odds[winner] / (odds[winner] + odds[loser]) for winner, loser in outcomes])
+        totals = wins + Counter(winner for winner, _ in outcomes)
+        for lots in permutations(chances):
+            for place, team in enumerate(sorted(lots, key=lambda team: -totals[team])):
+                chances[team] += chance / 6 * np.array([place < 1, place < 2])
+
+    teams = frame(spark, "teams", *[{"conference": "East"}] * 4, {"team_id": 9})
+    found = tuples(finishing_chances(frame(spark, "games", *games), teams, places=2))
+    assert [row[:5] for row in found] == [(1, "East", 2, 1, 3), (2, "East", 1, 2, 3), (3, "East", 0, 2, 4)]
+    assert np.array([row[5:] for row in found]) == pytest.approx(np.array(list(chances.values())), abs=0.02)
+    assert tuples(finishing_chances(frame(spark, "games"), teams)) == []
 
 
 def assert_same_last_column(first, second):
