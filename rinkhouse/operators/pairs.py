@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from rinkhouse.operators.joins import spread_join
 from rinkhouse.sources.scratch import materialize
 
+# Filing a text under each of its deletions costs the square of its length, so longer ones are filed by halves.
+_SHORT = 200
+
 
 def within_one_edit(texts: DataFrame) -> DataFrame:
     """All pairs of rows (`id`, `block`, `text`) of one block whose texts are at most one edit apart.
 
     Returns `id`, the greater `other_id`, `block` and `distance`. Two such texts become equal when at most one
     character is deleted from each, so each distinct text is filed under its deletions and meets only the texts
-    that share one. The work follows the number of near matches, not the size of a block.
+    that share one. The work follows the number of near matches, not the size of a block. Long texts meet those
+    with the same first or last half, one of which a single edit leaves alone.
     """
     texts = materialize(texts.withColumn("text_id", F.xxhash64("block", "text")))
     distinct = texts.drop("id").distinct()
     deletions = "transform(sequence(0, length(text)), i -> xxhash64(block, left(text, i) || substr(text, i + 2)))"
-    filed = distinct.selectExpr("text_id", f"explode(array_distinct({deletions})) AS deletion")
+    halves = """flatten(transform(array(length(text), length(text) - 1), shorter -> array(
+        xxhash64(block, shorter, left(text, shorter DIV 2)), xxhash64(block, right(text, shorter DIV 2), shorter))))"""
+    keys = f"IF(length(text) <= {_SHORT}, {deletions}, array()) || IF(length(text) >= {_SHORT}, {halves}, array())"
+    filed = distinct.selectExpr("text_id", f"explode(array_distinct({keys})) AS deletion")
     # The optimizer doesn't know how many deletions a text has, and would take them for small enough to broadcast.
     close = materialize(
         filed.join(filed.withColumnRenamed("text_id", "other_text_id").hint("merge"), "deletion")
@@ -32,16 +39,26 @@ def within_one_edit(texts: DataFrame) -> DataFrame:
     return (
         spread_join(texts.join(close, "text_id"), others, ["other_text_id"], by="id")
         .where("block = other_block AND (text_id <> other_text_id OR id < other_id)")
+        .where(_at_most_one_edit("text", "other_text"))
         .selectExpr(
             "least(id, other_id) AS id",
             "greatest(id, other_id) AS other_id",
             "block",
-            "levenshtein(text, other_text, 1) AS distance",
+            "int(text <> other_text) AS distance",
         )
-        .where("distance >= 0")
     )
 
 
+def _at_most_one_edit(a: str, b: str) -> str:
+    """SQL for that. Spark's own distance is quadratic, so long texts are compared from their first difference on."""
+    agreeing = f"""aggregate(sequence(29, 0), 0, (known, power) -> IF(
+        left({a}, known + shiftleft(1, power)) = left({b}, known + shiftleft(1, power)),
+        known + shiftleft(1, power), known))"""
+    rest = "substr({0}, {2} + 1 + int(length({0}) >= length({1})))"
+    same_rest = f"{rest.format(a, b, agreeing)} = {rest.format(b, a, agreeing)}"
+    return f"IF(length({a}) <= {_SHORT}, levenshtein({a}, {b}, 1) >= 0, {same_rest})"
+
+
 def frequent_pairs(members: DataFrame, group: Sequence[str], minimum: int, ordinary_size: int = 64) -> DataFrame:
     """All pairs of members that share at least `minimum` groups.
 
@@ -58,9 +75,9 @@ def frequent_pairs(members: DataFrame, group: Sequence[str], minimum: int, ordin
     ordinary = materialize(_count_directly(members.join(oversized, list(group), "anti"), group))
     crowd = members.join(oversized, list(group)).groupBy(*group, "count", "member")
     crowd = materialize(crowd.agg(F.expr("bool_or(marked) AS marked")))
-    candidates = ordinary.select("a", "b").union(_prefix_candidates(crowd, group, minimum)).distinct()
+    candidates = materialize(ordinary.select("a", "b").union(_prefix_candidates(crowd, group, minimum)).distinct())
     in_crowds = (
-        candidates.join(crowd.selectExpr(*group, "member AS a", "marked AS a_marked"), "a")
+        spread_join(candidates, crowd.selectExpr(*group, "member AS a", "marked AS a_marked"), ["a"], "b", ordinary_size)
         .join(crowd.selectExpr(*group, "member AS b", "marked AS b_marked"), [*group, "b"])
         .selectExpr("a", "b", "1 AS together", "IF(a_marked AND b_marked, 1, 0) AS both_marked")
     )

@@ -81,3 +81,20 @@ def test_nearly_all_neighbours_are_found_among_many_points_of_which_a_third_coin
     checked = range(1, len(vectors), 30)
     fifth_nearest = [np.partition(np.linalg.norm(vectors - vectors[point], axis=1), 5)[5] for point in checked]
     assert np.mean(found[checked, :, 3].T <= np.array(fifth_nearest) + 1e-12) > 0.97
+
+
+def test_long_texts_are_matched_exactly_up_to_a_million_characters(spark):
+    random, texts = Random(1), []
+    for length in (199, 200, 201, 202):
+        base = "".join(random.choices("ab🏒", k=length))
+        for at in (0, length // 2 - 1, length // 2, length - 1):
+            texts += [(length, base[:at] + middle + base[at + 1 :]) for middle in ("", base[at], "x", "xy")]
+    expected = [
+        (a, b, block, distance)
+        for (a, (block, text)), (b, (other_block, other)) in combinations(enumerate(texts), 2)
+        if block == other_block and (distance := edit_distance(text, other)) <= 1
+    ]
+    huge = "".join(random.choices("abc", k=1_000_000))
+    texts += [(0, huge), (0, huge[:700_000] + huge[700_001:]), (0, huge[:700_000] + "xy" + huge[700_001:])]
+    rows = rows_of(spark, "id bigint, block int, text string", [(number, *row) for number, row in enumerate(texts)])
+    assert tuples(within_one_edit(rows)) == [*expected, (64, 65, 0, 1)]
