@@ -4,18 +4,21 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from rinkhouse.jobs import find_jobs, summary
 from rinkhouse.plans.documents.archive import archive_payloads
+from rinkhouse.plans.ingest.backfill import DATED_PATH, run_backfill
 from rinkhouse.plans.ingest.daily import run_daily_job
 from rinkhouse.plans.ingest.export import export_ledger
 from rinkhouse.plans.ingest.fetch import as_responses, fetch
 from rinkhouse.plans.ingest.recovery import recover_runs
 from rinkhouse.plans.loads.bootstrap import set_up_warehouse
 from rinkhouse.plans.loads.nightly import NightlyRefresh
+from rinkhouse.plans.loads.readmission import readmit_facts
 from rinkhouse.plans.monitoring.ledger import look_up_runs
 from rinkhouse.schema import FEEDS
 from rinkhouse.session import start_session
@@ -26,11 +29,11 @@ from rinkhouse.sources.tables import read_table, read_tables
 from rinkhouse.streaming import boxscores, games, responses
 from rinkhouse.warehouse import Warehouse
 
-# Each stream, and the feeds or tables that it reads.
+# Each stream, and the feeds that it reads.
 STREAMS = {
     "ingest": (responses.ingest_responses, "api_responses"),
     "errors": (responses.monitor_errors, "api_responses"),
-    "standings": (responses.track_standings, "raw_api_payloads"),
+    "standings": (responses.follow_standings,),
     "games": (games.apply_game_updates, "game_updates"),
     "sessions": (games.track_sessions, "game_updates"),
     "totals": (boxscores.track_player_totals, "boxscore_lines"),
@@ -43,7 +46,7 @@ def _landing(spark: SparkSession, feeds: str, name: str) -> Landing:
 
 
 def bootstrap(spark: SparkSession, warehouse: str, namespace: str, data: str | None) -> None:
-    """Create the warehouse where absent, and publish its current tables to the catalog."""
+    """Create the warehouse where absent, and publish its tables to the catalog from now on."""
     set_up_warehouse(spark, namespace, warehouse, data)
 
 
@@ -59,16 +62,28 @@ def fetch_manifest(spark: SparkSession, manifest: str, base_url: str, feeds: str
     _landing(spark, feeds, "api_responses").deliver(as_responses(answers))
 
 
+def backfill(spark: SparkSession, warehouse: str, base_url: str, first_day: date, last_day: date, path: str) -> None:
+    """Fetch and load every endpoint and day of a range that has no successful run yet."""
+    run_backfill(spark, warehouse, first_day, last_day, base_url, http_transport(), path).groupBy("outcome").count().show()
+
+
+def readmit(spark: SparkSession, warehouse: str) -> None:
+    """Load the quarantined facts whose missing game, player or team has arrived."""
+    readmit_facts(Warehouse(spark, warehouse)).groupBy("fact_table", "outcome").count().show()
+
+
 def refresh(spark: SparkSession, warehouse: str, feeds: str, night: date) -> None:
     """Load one night's deliveries of all four feeds; after a failure, run it again for the same night."""
     NightlyRefresh(Warehouse(spark, warehouse), feeds, night).run()
 
 
-def stream(spark: SparkSession, warehouse: str, feeds: str, name: str, every: str | None) -> None:
+def stream(
+    spark: SparkSession, warehouse: str, feeds: str, name: str, every: str | None, state_partitions: int | None
+) -> None:
     """Run a stream until it has caught up, or keep it running."""
-    target, (define_job, *inputs) = Warehouse(spark, warehouse), STREAMS[name]
-    sources = (_landing(spark, feeds, source) if source in FEEDS else target.table(source) for source in inputs)
-    job = define_job(target, *(source.stream() for source in sources))
+    define_job, *inputs = STREAMS[name]
+    job = define_job(Warehouse(spark, warehouse), *(_landing(spark, feeds, feed).stream() for feed in inputs))
+    job = replace(job, state_partitions=state_partitions)
     if every:
         job.start(processingTime=every).awaitTermination()
     else:
@@ -124,11 +139,17 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("fetch", fetch_manifest, "manifest", "base_url", "feeds")
     options.add_argument("--path", default="endpoint", help="SQL for a row's path, as in endpoint || '/' || fetch_date")
     options.add_argument("--connections", type=int, default=16, help="the most requests open at a time")
+    options = command("backfill", backfill, "warehouse", "base_url")
+    options.add_argument("first_day", type=date.fromisoformat)
+    options.add_argument("last_day", type=date.fromisoformat)
+    options.add_argument("--path", default=DATED_PATH, help="SQL for the path of an endpoint and a fetch_date")
+    command("readmit", readmit, "warehouse")
     options = command("refresh", refresh, "warehouse", "feeds")
     options.add_argument("--night", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     options = command("stream", stream, "warehouse", "feeds")
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    options.add_argument("--state-partitions", type=int, help="fixed at the first start; by default as for shuffles")
     command("recover", recover, "warehouse")
     command("archive", archive, "warehouse").add_argument("before", type=datetime.fromisoformat)
     command("export", export, "warehouse", "jdbc_url")

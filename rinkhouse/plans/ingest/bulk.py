@@ -1,11 +1,12 @@
 """Ingesting the responses of all endpoints in bulk."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.functions.documents import record_count
 from rinkhouse.functions.http import call_succeeded
-from rinkhouse.operators.records import with_document
+from rinkhouse.operators.records import HAS_DOCUMENT, standings_count, with_document
 from rinkhouse.plans.definitions import named
 from rinkhouse.plans.ingest.ledger import (
     BatchLoad,
@@ -34,16 +35,23 @@ LEDGER_FIGURES = {
 
 
 def append_responses(
-    warehouse: Warehouse, responses: DataFrame, batch: str, labels: RunLabels = RunLabels(), usable_only: bool = False
+    warehouse: Warehouse,
+    responses: DataFrame,
+    batch: str,
+    labels: RunLabels = RunLabels(),
+    usable_only: bool = False,
+    stored_at: datetime | None = None,
 ) -> None:
     """Add a run for each request that the ledger doesn't know, and its document, continuing both key sequences.
 
-    With `usable_only`, a request that brought no document leaves no run either.
+    With `usable_only`, a request that brought no document leaves no run either. Documents are dated `stored_at`,
+    or else by their request, which suits a feed that spans many days.
     """
     fresh = not_yet_loaded(warehouse, responses.where(is_usable()) if usable_only else responses, batch)
     # Only the ids are sorted and numbered; the bodies join them afterwards.
-    keys = with_next_keys(warehouse, fresh.select("request_id"), batch)
-    BatchLoad(warehouse, responses.dropDuplicates(["request_id"]).join(keys, "request_id"), batch, labels).run()
+    keys = with_next_keys(warehouse, fresh, batch)
+    keyed = responses.dropDuplicates(["request_id"]).join(keys, "request_id")
+    BatchLoad(warehouse, keyed, batch, labels).run(stored_at)
 
 
 def load_by_day(warehouse: Warehouse, responses: DataFrame, labels: RunLabels = RunLabels()) -> BatchLoad:
@@ -54,7 +62,7 @@ def load_by_day(warehouse: Warehouse, responses: DataFrame, labels: RunLabels =
 def triage(responses: DataFrame) -> DataFrame:
     """What a load would make of each request, without writing anything."""
     answered = responses.dropDuplicates(["request_id"]).withColumn("body", F.when(call_succeeded(), F.col("body")))
-    findings = {"stored": F.isnotnull("document"), "records": record_count("document")}
+    findings = {"stored": F.expr(HAS_DOCUMENT), "records": standings_count()}
     attempts = with_document(answered, "body").withColumns(findings)
     outcome = run_outcome()
     return attempts.withColumns(outcome).select("request_id", "endpoint", "stored", *outcome)

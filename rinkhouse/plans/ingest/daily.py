@@ -1,6 +1,6 @@
 """The daily job: one document of current standings a day."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from rinkhouse.operators.joins import best_per_key
 from rinkhouse.plans.ingest.fetch import as_responses, fetch
 from rinkhouse.plans.ingest.ledger import BatchLoad, RunLabels, is_usable, runs_with_payload_counts, with_next_keys
 from rinkhouse.sources.api import Transport
+from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import Warehouse
 
@@ -22,14 +23,17 @@ _BATCH_PREFIX = "daily-"
 def first_usable_per_day(responses: DataFrame, start: date, retries: int) -> DataFrame:
     """Of each `run_date`'s first standings request and its retries, the earliest that brought a document."""
     in_order = Window.partitionBy("run_date").orderBy("requested_at", "request_id")
-    attempts = (
-        responses.where(f"endpoint = '{STANDINGS_ENDPOINT}' AND requested_at >= TIMESTAMP_NTZ '{start}'")
+    due = responses.where(f"endpoint = '{STANDINGS_ENDPOINT}' AND requested_at >= TIMESTAMP_NTZ '{start}'")
+    chosen = (
+        due.select("request_id", "requested_at")
         .distinct()
         .withColumn("run_date", F.to_date("requested_at"))
         # With the filter right after the numbering, each task passes on only its first few requests of a day.
         .withColumn("attempt", F.row_number().over(in_order))
         .where(f"attempt <= {1 + retries}")
     )
+    # A few ids a day, and so bounded by the calendar; no other request's body is shuffled or parsed.
+    attempts = materialize(due.join(F.broadcast(chosen.drop("requested_at")), "request_id"))
     return best_per_key(attempts.where(is_usable()), ["run_date"], ["-attempt"])
 
 
@@ -44,14 +48,15 @@ def load_daily_standings(
     """Load each day's first usable standings response, among its fetch and retries, into the warehouse at `location`.
 
     A day without one leaves no run, and a day whose document this job has stored before is skipped. A document
-    whose records can't be counted is stored, but its run stays `running`. Returns the job's runs as stored.
+    whose records can't be counted is stored, but its run stays `running`. Documents carry the time of storage,
+    `now`, by default the present. Returns the job's runs as stored.
     """
     warehouse = Warehouse(responses.sparkSession, location)
     loaded_days = _stored_runs(warehouse).where("payloads > 0")
     chosen = first_usable_per_day(responses, start, retries).join(loaded_days, "run_date", "anti")
     batch = _BATCH_PREFIX + uuid4().hex
-    keyed = with_next_keys(warehouse, chosen, batch, order="run_date")
-    BatchLoad(warehouse, keyed, batch, labels).run(now, close_failures=False)
+    keyed = with_next_keys(warehouse, chosen, batch, order=["run_date"])
+    BatchLoad(warehouse, keyed, batch, labels).run(now or datetime.now(timezone.utc), close_failures=False)
     return _stored_runs(warehouse)
 
 

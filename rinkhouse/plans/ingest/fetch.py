@@ -20,17 +20,19 @@ from rinkhouse.sources.tables import read_table
 REPLAY_BASE_URL = "https://api.example.invalid/v1"
 
 
-def fetch(manifest: DataFrame, base_url: str, transport: Transport, retries: int = 1) -> DataFrame:
-    """Call the `endpoint` of each manifest row, retrying those that give no usable document.
+def fetch(
+    manifest: DataFrame, base_url: str, transport: Transport, retries: int = 1, path: str = "endpoint"
+) -> DataFrame:
+    """Call the `path` of each manifest row, a SQL expression, retrying those that give no usable document.
 
     Adds `url`, `attempts`, and the last call's `http_status`, `body` and `ok`. Each attempt's answers are written
     down before anything looks at them, since a lazy plan would call the API again for every action.
     """
-    pending = manifest.withColumn("url", request_url(base_url))
+    pending = manifest.withColumn("url", request_url(base_url, F.expr(path)))
     call_columns, settled = pending.columns, []
     for attempt in range(1, retries + 2):
-        answers = transport(pending, attempt).withColumns({"attempts": F.lit(attempt), "ok": is_usable()})
-        answers = materialize(answers.select(*call_columns, "attempts", "http_status", "body", "ok"))
+        answers = transport(pending.withColumn("attempts", F.lit(attempt)), attempt)
+        answers = materialize(answers.withColumn("ok", is_usable()))
         settled.append(answers if attempt > retries else answers.where("ok"))
         pending = answers.where("NOT ok").select(*call_columns)
     return union_all(settled)

@@ -1,6 +1,6 @@
 """Loading a batch of responses: open its runs, store its documents, close its runs."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.clock import timestamp
-from rinkhouse.functions.documents import is_valid, normalize, record_count
+from rinkhouse.functions.documents import is_valid
 from rinkhouse.functions.http import call_error, call_succeeded
 from rinkhouse.operators.constraints import with_defaults
-from rinkhouse.operators.keys import highest_key, number_rows
-from rinkhouse.operators.records import with_document
+from rinkhouse.operators.keys import number_rows
+from rinkhouse.operators.records import HAS_DOCUMENT, canonical_text, standings_count, with_document
 from rinkhouse.plans.definitions import named
 from rinkhouse.schema import INGESTION_RUNS
-from rinkhouse.session import concurrently, shuffle_partitions
+from rinkhouse.session import shuffle_partitions
+from rinkhouse.sources.scratch import materialize
 from rinkhouse.warehouse import PART, Table, Warehouse
 
+LEDGER_TABLES = ("ingestion_runs", "raw_api_payloads")
+
 
 @dataclass(frozen=True)
 class RunLabels:
@@ -37,28 +40,25 @@ def with_request_keys(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["request_id"]).selectExpr("*", "request_id AS run_id", "request_id AS payload_id")
 
 
-def with_next_keys(warehouse: Warehouse, responses: DataFrame, batch: str, order: str = "request_id") -> DataFrame:
-    """Each request once, with a `run_id` and `payload_id` that continue the stored sequences in the given order.
+def with_next_keys(
+    warehouse: Warehouse, requests: DataFrame, batch: str, order: Sequence[str] = ("request_id",)
+) -> DataFrame:
+    """Distinct requests, with a `run_id` and `payload_id` that continue the tables' sequences in the given order.
 
-    An earlier try at the same batch is disregarded, so repeating the last load gives the same keys.
+    Repeating the last load gives the same keys. Otherwise no key is handed out twice, even if its row has gone.
     """
-    runs, payloads = warehouse.table("ingestion_runs"), warehouse.table("raw_api_payloads")
-    numbered, last_run, last_payload = concurrently(
-        warehouse.spark,
-        lambda: number_rows(responses.dropDuplicates(["request_id"]), "number", [order]),
-        lambda: highest_key(runs.read(without=batch), "run_id"),
-        lambda: highest_key(payloads.read(without=batch), "id"),
-    )
+    last_run, last_payload = (warehouse.table(name).last_key(batch) for name in LEDGER_TABLES)
     keys = named(run_id=f"number + {last_run}", payload_id=f"number + {last_payload}")
-    return numbered.select(*responses.columns, *keys)
+    return number_rows(requests, "number", order).select(*requests.columns, *keys)
 
 
 def not_yet_loaded(warehouse: Warehouse, responses: DataFrame, batch: str) -> DataFrame:
-    """Each request that no other batch has made a run for, once."""
-    low, high = responses.agg(F.min("request_id"), F.max("request_id")).first()
+    """The distinct `request_id` of those responses that no other batch has made a run for."""
+    requests = materialize(responses.select("request_id").distinct())
+    low, high = requests.agg(F.min("request_id"), F.max("request_id")).first()
     # The range lets the Parquet reader skip the ledger's older files.
     loaded = warehouse.table("ingestion_runs").read(without=batch).where(F.col("request_id").between(low, high))
-    return responses.dropDuplicates(["request_id"]).join(loaded, "request_id", "anti")
+    return requests.join(loaded, "request_id", "anti")
 
 
 def run_outcome() -> dict[str, Column]:
@@ -98,9 +98,9 @@ class BatchLoad:
         self._opened: list[str] = []
 
     def run(self, now: datetime | None = None, close_failures: bool = True) -> None:
-        """Take the three steps in order."""
+        """Take the three steps in order; a given clock stamps both the documents and the end of the runs."""
         self.open_runs()
-        self.store_documents()
+        self.store_documents(now)
         self.close_runs(now, close_failures)
 
     def open_runs(self) -> None:
@@ -111,15 +111,16 @@ class BatchLoad:
         runs = self._responses.drop("body").withColumnRenamed("requested_at", "started_at").withColumns(constants)
         self._opened = self._write(self._runs, with_defaults(self._clustered(runs), INGESTION_RUNS))
 
-    def store_documents(self) -> None:
-        """Append the document of every usable response, in canonical form."""
+    def store_documents(self, stored_at: datetime | None = None) -> None:
+        """Append every usable response's document in canonical form, dated `stored_at` or else by its request."""
         answered = self._clustered(self._responses.where(call_succeeded()))
-        documents = with_document(answered, "body").where("document IS NOT NULL")
+        documents = with_document(answered, "body").where(HAS_DOCUMENT)
         envelopes = documents.select(
             PART,
-            *named(id="payload_id", run_id="run_id", endpoint="endpoint", fetched_at="requested_at"),
-            normalize("body", "document").alias("payload"),
-            record_count("document").alias("records"),
+            *named(id="payload_id", run_id="run_id", endpoint="endpoint"),
+            (timestamp(stored_at) if stored_at else F.col("requested_at")).alias("fetched_at"),
+            canonical_text().alias("payload"),
+            standings_count().alias("records"),
         )
         self._write(self._payloads, envelopes)
 

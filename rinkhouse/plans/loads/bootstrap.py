@@ -9,6 +9,7 @@ from rinkhouse.schema import TABLES
 from rinkhouse.session import concurrently
 from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import Warehouse, catalog
+from rinkhouse.warehouse.table import Version
 
 # Seasons are derived from the games, so there are none to move in.
 SOURCE_TABLES = [name for name in TABLES if name != "seasons"]
@@ -17,16 +18,15 @@ SOURCE_TABLES = [name for name in TABLES if name != "seasons"]
 def set_up_warehouse(spark: SparkSession, namespace: str, location: str, data_dir: str | None = None) -> Warehouse:
     """Create the namespace and its tables where absent, and fill those never written to from `data_dir`."""
     warehouse = Warehouse(spark, location)
-    catalog.create_tables(warehouse, namespace)
 
-    def move_in(name: str) -> None:
+    def set_up(name: str) -> None:
         table = warehouse.table(name)
-        if not table.version().folders:
+        if data_dir and name in SOURCE_TABLES and table.version() in (Version(), Version(number=1)):
             table.replace(read_table(spark, data_dir, name))
+        table.create()
 
-    if data_dir:
-        concurrently(spark, *(partial(move_in, name) for name in SOURCE_TABLES))
-    catalog.publish(warehouse, namespace)
+    concurrently(spark, *(partial(set_up, name) for name in TABLES))
+    warehouse.publish(namespace)
     return warehouse
 
 

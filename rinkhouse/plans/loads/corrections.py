@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.operators.constraints import refuse_where, with_unknown_parents
 from rinkhouse.operators.joins import restrict, union_all
-from rinkhouse.operators.keys import highest_key, number_rows
+from rinkhouse.operators.keys import number_rows
 from rinkhouse.plans.definitions import named
 from rinkhouse.plans.loads.facts import PLAYER_GRAIN, distinct_lines, sums
 from rinkhouse.schema import BOXSCORE_LINES, PLAYER_GAME_STATS, PLAYER_MEASURES
@@ -19,32 +19,33 @@ _PAIR = list(PLAYER_GAME_STATS.unique)
 def merge_box_scores(warehouse: Warehouse, lines: DataFrame, batch: str) -> DataFrame:
     """Make the facts of every game in the lines equal to what was sent: update, insert and delete within it.
 
-    Updated facts keep their id. Only the partitions that hold those games are rewritten, and readers see
+    Updated facts keep their id. Only the key ranges that hold those games are rewritten, and readers see
     all of the change or none. Returns the resulting table with each row's `stored_id` and `merge_action`.
     """
     table = warehouse.table(PLAYER_GAME_STATS)
     checked = _check_lines(warehouse, lines)
     usable = distinct_lines(checked.where("reason IS NULL"), *PLAYER_GRAIN, *PLAYER_MEASURES)
     facts = usable.groupBy(*_PAIR).agg(*named(team_id="max_by(team_id, line_id)"), *sums(PLAYER_MEASURES))
-    sent, last_id, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(facts),
-        lambda: highest_key(table.read(), "id"),
-        lambda: warehouse.refuse(table.spec.name, checked, batch),
-    )
-    sent_games = materialize(sent.select("game_id").distinct())
+    unfit = " OR ".join(f"{measure} NOT BETWEEN {-(2**31)} AND {2**31 - 1}" for measure in PLAYER_MEASURES)
+    sent = materialize(refuse_where(facts, unfit, "bad_type"))
+    accepted, refused = sent.where("reason IS NULL").drop("reason"), sent.where("reason IS NOT NULL")
+    sent_games, last_id = materialize(sent.select("game_id").distinct()), table.last_key()
 
     def replace_sent_games(stored: DataFrame) -> DataFrame:
-        earlier = materialize(restrict(stored, sent_games, "game_id").select("id", *_PAIR))
-        new = sent.join(earlier.select(*_PAIR).distinct(), _PAIR, "anti")
-        kept = stored.join(sent_games, "game_id", "anti")
-        return union_all([kept, earlier.join(sent, _PAIR), number_rows(new, "id", _PAIR, after=last_id)])
+        earlier = materialize(restrict(stored, sent_games, "game_id"))
+        new = number_rows(accepted.join(earlier.select(*_PAIR).distinct(), _PAIR, "anti"), "id", _PAIR, after=last_id)
+        kept = [stored.join(sent_games, "game_id", "anti"), earlier.join(refused, _PAIR, "semi")]
+        return union_all([*kept, earlier.select("id", *_PAIR).join(accepted, _PAIR), new])
 
-    table.merge(sent_games, replace_sent_games)
-    merged = warehouse.read(PLAYER_GAME_STATS).join(sent_games.selectExpr("game_id", "true AS sent"), "game_id", "left")
+    concurrently(
+        warehouse.spark,
+        lambda: table.merge(sent, replace_sent_games),
+        lambda: warehouse.refuse(table.spec.name, union_all([checked, refused]), batch),
+    )
+    merged = warehouse.read(PLAYER_GAME_STATS).join(accepted.selectExpr(*_PAIR, "true AS sent"), _PAIR, "left")
     return merged.selectExpr(
         f"IF(id > {last_id}, NULL, id) AS stored_id",
-        *sent.columns,
+        *accepted.columns,
         f"CASE WHEN id > {last_id} THEN 'inserted' WHEN sent THEN 'updated' ELSE 'kept' END AS merge_action",
     )
 
@@ -60,7 +61,7 @@ def boxscore_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A game with any usable line counts as sent whole: its players are `updated` or `inserted`, and those no longer
     listed are deleted. Facts of other games are `kept`. Lines that lack a known game, player or team are
-    quarantined.
+    quarantined, and so is a player with a sum beyond 32 bits, whose stored fact is then `kept`.
     """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "players", "games", "player_game_stats")
     return merge_box_scores(warehouse, read_table(spark, data_dir, "boxscore_lines"), "feed")

@@ -41,14 +41,18 @@ def winners(stored: DataFrame, checked: DataFrame, key: str, precedence: Sequenc
 
 
 def upsert(warehouse: Warehouse, spec: TableSpec, updates: DataFrame, precedence: Sequence[str], batch: str) -> None:
-    """Check the updates, quarantine the invalid ones, and replace the table whole with the merged one."""
+    """Check the updates, quarantine the invalid ones, and merge the others, by key range if the table has those."""
     table = warehouse.table(spec)
+
+    def merge() -> None:
+        if spec.range_key:
+            changed = checked.where("reason IS NULL").select(spec.range_key).distinct()
+            table.merge(changed, lambda stored: winners(stored, checked, spec.key, precedence))
+        else:
+            table.replace(winners(table.read(), checked, spec.key, precedence))
+
     with cached(check_rows(with_defaults(updates, spec), spec, warehouse.read)) as checked:
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.refuse(spec.name, checked, batch),
-            lambda: table.replace(winners(table.read(), checked, spec.key, precedence)),
-        )
+        concurrently(warehouse.spark, merge, lambda: warehouse.refuse(spec.name, checked, batch))
 
 
 def load_teams(warehouse: Warehouse, payloads: DataFrame, batch: str = "documents") -> None:

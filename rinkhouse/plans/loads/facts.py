@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.constraints import check_rows, check_unique, refuse_where, with_unknown_parents
+from rinkhouse.operators.constraints import check_rows, check_unique, refuse_where
 from rinkhouse.operators.joins import restrict
 from rinkhouse.operators.keys import highest_key, number_rows
 from rinkhouse.plans.definitions import named, with_known
@@ -51,8 +51,7 @@ def append_checked(
     Returns all rows with `id` and `outcome`. Loading the same `batch` again supersedes the first try.
     """
     table = warehouse.table(spec)
-    last_id = highest_key(table.read(without=batch), spec.key)
-    numbered = number_rows(checked, spec.key, order, after=last_id, where="reason IS NULL")
+    numbered = number_rows(checked, spec.key, order, after=table.last_key(batch), where="reason IS NULL")
     concurrently(
         warehouse.spark,
         lambda: table.write(numbered.where("reason IS NULL"), batch),
@@ -84,14 +83,13 @@ def load_team_facts(warehouse: Warehouse, lines: DataFrame, batch: str) -> DataF
 
 
 def load_whole_games(warehouse: Warehouse, lines: DataFrame, batch: str) -> DataFrame:
-    """Append each game's player facts all or not at all: one broken reference or key refuses the whole game.
+    """Append each game's player facts all or not at all: one broken rule refuses the whole game.
 
     Returns per game its `candidates`, its `violations` and the `rows_written`, as counted in the table.
     """
     spec, table = PLAYER_GAME_STATS, warehouse.table(PLAYER_GAME_STATS)
-    facts = materialize(with_unknown_parents(player_facts(lines), spec, warehouse.read))
-    checked = check_unique(facts, table.read(without=batch), spec.unique)
-    with cached(refuse_where(checked, "size(unknown) > 0", "unknown_reference").drop("unknown")) as checked:
+    facts = check_unique(materialize(player_facts(lines)), table.read(without=batch), spec.unique)
+    with cached(check_rows(facts, spec, warehouse.read)) as checked:
         # Lines without a game form a game of their own, so games are matched by a struct, in which null equals null.
         checked = checked.withColumn("game", F.struct("game_id"))
         verdicts = materialize(checked.groupBy("game").agg(*named(candidates="count(*)", violations="count(reason)")))

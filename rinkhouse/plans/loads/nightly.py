@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from rinkhouse.operators.joins import union_all
 from rinkhouse.plans.definitions import totals
+from rinkhouse.plans.ingest.backfill import BACKFILL_PREFIX
 from rinkhouse.plans.ingest.bulk import append_responses
 from rinkhouse.plans.ingest.ledger import RunLabels
 from rinkhouse.plans.loads.bootstrap import SOURCE_TABLES
 from rinkhouse.plans.loads.dimensions import load_games, load_players, load_seasons, load_teams, scheduled_games
-from rinkhouse.plans.loads.facts import load_player_facts, load_team_facts
+from rinkhouse.plans.loads.lines import refresh_facts
 from rinkhouse.plans.loads.snapshots import load_snapshots
 from rinkhouse.schema import TABLES
 from rinkhouse.session import concurrently
 from rinkhouse.sources.files import SharedFolder
 from rinkhouse.sources.tables import over_all_cores, table_reader
-from rinkhouse.warehouse import Warehouse
+from rinkhouse.warehouse import PART, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,8 @@ class NightlyRefresh:
 
     Each finished step leaves a mark, and a restart for the same night goes on where the marks end. A step that
     died after writing is safe to repeat as well, since its writes are merges or supersede the night's own batch.
-    Finish a night before starting the next. Facts are only appended, so lines for a fact that an earlier night
-    stored are quarantined; `merge_box_scores` takes a box score that is sent again.
+    Finish a night before starting the next. The feeds may still hold earlier nights' rows, which change nothing,
+    and a box-score line that arrives late revises the facts that it belongs to.
     """
 
     def __init__(self, warehouse: Warehouse, feed_dir: str, night: date):
@@ -45,19 +46,22 @@ class NightlyRefresh:
         """The named steps. Those of one stage depend only on earlier stages, and run side by side."""
         warehouse, feed, batch = self.warehouse, self._feed, f"night-{self.night}"
         labels = RunLabels(dag_id="nightly_refresh")
+        # A backfill loads its own snapshots, and what its documents say about teams is out of date.
+        is_current = ~F.col(PART).startswith(BACKFILL_PREFIX)
         return [
             {"responses": lambda: append_responses(warehouse, feed("api_responses"), batch, labels)},
             {"cutoff": self._set_cutoff},
-            {"teams": lambda: load_teams(warehouse, self._new_documents(), batch)},
+            {"teams": lambda: load_teams(warehouse, self._new_documents().where(is_current), batch)},
             {
                 "players": lambda: load_players(warehouse, feed("player_updates"), batch),
                 "games": lambda: load_games(warehouse, self._game_news(), batch),
-                "snapshots": lambda: load_snapshots(warehouse, self._new_documents(), self.night, batch=batch),
+                "snapshots": lambda: load_snapshots(
+                    warehouse, self._new_documents().where(is_current), self.night, batch=batch
+                ),
             },
             {
                 "seasons": lambda: load_seasons(warehouse),
-                "player_facts": lambda: load_player_facts(warehouse, feed("boxscore_lines"), batch),
-                "team_facts": lambda: load_team_facts(warehouse, feed("boxscore_lines"), batch),
+                "facts": lambda: refresh_facts(warehouse, feed("boxscore_lines"), batch),
             },
         ]
 
@@ -88,7 +92,7 @@ class NightlyRefresh:
         """The raw documents between the previous night's cutoff and this night's, whichever job stored them."""
         names = [name for name in self._marks.names("*.cutoff") if name <= f"{self.night}.cutoff"]
         *_, previous, current = [None, *(json.loads(self._marks.read_text(name)) for name in names[-2:])]
-        documents = self.warehouse.read("raw_api_payloads").where(F.col("id") <= current)
+        documents = self.warehouse.table("raw_api_payloads").read().where(F.col("id") <= current)
         return over_all_cores(documents if previous is None else documents.where(F.col("id") > previous))
 
 

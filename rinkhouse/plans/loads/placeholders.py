@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.operators.constraints import with_defaults
-from rinkhouse.operators.joins import best_per_key, union_all
+from rinkhouse.operators.joins import best_per_key
 from rinkhouse.plans.definitions import with_known
 from rinkhouse.schema import PLAYERS
 from rinkhouse.sources.scratch import materialize
@@ -22,7 +22,7 @@ def add_placeholder_players(warehouse: Warehouse, lines: DataFrame) -> DataFrame
     sightings = sightings.join(warehouse.read("teams"), "team_id", "semi")
     unknown = best_per_key(sightings, ["player_id"], ["recorded_at", "line_id"]).join(table.read(), "player_id", "anti")
     added = materialize(with_defaults(unknown.selectExpr("player_id", "'' AS full_name", "team_id"), PLAYERS))
-    table.replace(union_all([table.read(), added]))
+    table.write(added, f"placeholders-{table.version().number}")
     return added.select(*PLAYERS.columns)
 
 

@@ -1,6 +1,6 @@
 """The warehouse's nine tables and its four feeds, with the rules that loads enforce."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 NOW = "localtimestamp()"
 TODAY = "current_date()"
@@ -8,18 +8,13 @@ TODAY = "current_date()"
 
 @dataclass(frozen=True)
 class Field:
-    """A column.
-
-    `default` is the SQL value of an omitted column, `parent` the table whose key it must be found in,
-    and `stored_as` a wider type to keep it in than the one it arrives in.
-    """
+    """A column. `default` is the SQL value of an omitted one, and `parent` the table whose key it must be found in."""
 
     name: str
     type: str
     required: bool = False
     default: str | None = None
     parent: str | None = None
-    stored_as: str | None = None
 
 
 @dataclass(frozen=True)
@@ -27,14 +22,17 @@ class TableSpec:
     """A table. The first field is its key.
 
     `unique` names a second, composite key. `lineage` are columns kept only in storage, which say where a
-    row came from so that a late update can't displace a newer one. `partition_by` is a SQL expression
-    that splits the table into the parts that a merge rewrites independently.
+    row came from so that a late update can't displace a newer one. A `serial` key comes from the table's own
+    sequence. A merge rewrites only some parts: ranges of the whole-number column `range_key`, or those that the
+    SQL expression `partition_by` names.
     """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[str, ...] = ()
     lineage: tuple[Field, ...] = ()
+    serial: bool = False
+    range_key: str | None = None
     partition_by: str | None = None
 
     @classmethod
@@ -42,6 +40,9 @@ class TableSpec:
         """The spec of a table that is computed from others, and so has no rules to enforce."""
         return cls(name, tuple(Field(*column) for column in types.items()), partition_by=partition_by)
 
+    def in_ranges_of(self, column: str) -> "TableSpec":
+        return replace(self, range_key=column)
+
     @property
     def key(self) -> str:
         return self.fields[0].name
@@ -67,11 +68,6 @@ class TableSpec:
         return self.fields[self.columns.index(name)]
 
 
-def id_range(column: str) -> str:
-    """A partition expression that keeps neighbouring ids together, in at most 1,024 parts."""
-    return f"pmod(shiftright(coalesce({column}, 0), 18), 1024)"
-
-
 def _key(name: str, type_: str = "bigint") -> Field:
     return Field(name, type_, required=True)
 
@@ -85,6 +81,7 @@ _PLAYER_ID = Field("player_id", "bigint", parent="players")
 _TEAM_ID = Field("team_id", "bigint", parent="teams")
 _FROM_FEED = (Field("updated_at", "timestamp_ntz"), Field("update_id", "bigint"))
 _FROM_DOCUMENT = (Field("payload_id", "bigint"), Field("entry_no", "int"))
+_FROM_QUARANTINE = (Field("quarantine_id", "bigint"),)
 
 INGESTION_RUNS = TableSpec(
     "ingestion_runs",
@@ -100,6 +97,7 @@ INGESTION_RUNS = TableSpec(
         Field("error_message", "string"),
     ),
     lineage=(Field("request_id", "bigint"), Field("http_status", "int")),
+    serial=True,
 )
 
 RAW_API_PAYLOADS = TableSpec(
@@ -112,6 +110,7 @@ RAW_API_PAYLOADS = TableSpec(
         Field("payload", "string", required=True),
     ),
     lineage=(Field("records", "int"),),
+    serial=True,
 )
 
 TEAMS = TableSpec(
@@ -156,7 +155,7 @@ GAMES = TableSpec(
         Field("venue", "string"),
     ),
     lineage=_FROM_FEED + _FROM_DOCUMENT,
-    partition_by=id_range("game_id"),
+    range_key="game_id",
 )
 
 PLAYER_GAME_STATS = TableSpec(
@@ -166,10 +165,12 @@ PLAYER_GAME_STATS = TableSpec(
         _GAME_ID,
         _PLAYER_ID,
         _TEAM_ID,
-        *(Field(name, "int", default="0", stored_as="bigint") for name in PLAYER_MEASURES),
+        *(Field(name, "int", default="0") for name in PLAYER_MEASURES),
     ),
     unique=("game_id", "player_id"),
-    partition_by=id_range("game_id"),
+    lineage=_FROM_QUARANTINE,
+    serial=True,
+    range_key="game_id",
 )
 
 TEAM_GAME_STATS = TableSpec(
@@ -182,7 +183,9 @@ TEAM_GAME_STATS = TableSpec(
         Field("penalty_kill_success", "boolean"),
     ),
     unique=("game_id", "team_id"),
-    partition_by=id_range("game_id"),
+    lineage=_FROM_QUARANTINE,
+    serial=True,
+    range_key="game_id",
 )
 
 SEASONS = TableSpec("seasons", (_key("season", "int"), Field("start_year", "int"), Field("end_year", "int")))
@@ -197,6 +200,7 @@ STANDINGS_SNAPSHOT = TableSpec(
         *(Field(name, "int", default="0") for name in RECORD_MEASURES),
     ),
     lineage=_FROM_DOCUMENT,
+    serial=True,
 )
 
 API_RESPONSES = TableSpec(
@@ -251,6 +255,18 @@ BOXSCORE_LINES = TableSpec(
     ),
 )
 
+
+def _quarantine_of(facts: TableSpec, name: str) -> TableSpec:
+    """Refused facts. Nothing has checked their measures, so those are wide; `outcome` is why the last retry failed."""
+    columns = (Field(field.name, "bigint" if field.type == "int" else field.type) for field in facts.fields[1:])
+    fields = (_key("quarantine_id"), Field("quarantined_at", "timestamp_ntz"), *columns)
+    return TableSpec(name, fields, lineage=(Field("outcome", "string"),))
+
+
+QUARANTINED_PLAYER_FACTS = _quarantine_of(PLAYER_GAME_STATS, "quarantined_player_facts")
+QUARANTINED_TEAM_FACTS = _quarantine_of(TEAM_GAME_STATS, "quarantined_team_facts")
+FACT_QUARANTINES = {spec.name: spec for spec in (QUARANTINED_PLAYER_FACTS, QUARANTINED_TEAM_FACTS)}
+
 # Parents come before the tables that refer to them.
 TABLES = {
     spec.name: spec

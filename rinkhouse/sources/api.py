@@ -1,8 +1,8 @@
 """Transports: ways of answering a table of API calls.
 
 A transport takes calls (`endpoint`, `url` and any other columns) and the number of the attempt, and
-returns the same rows with `http_status` and `body`. Both are null where no answer came. It never raises
-for a single call, so one bad endpoint can't stop the others.
+returns the same rows with `http_status` and `body`. Both are null where no answer came, and a body that isn't
+UTF-8 is null too. It never raises for a single call, so one bad endpoint can't stop the others.
 """
 
 from collections.abc import Callable
@@ -28,6 +28,12 @@ _ANSWERS_HELD = 64
 def http_transport(connections: int = 16, timeout: float = 30.0, open_url: Callable = urlopen) -> Transport:
     """GET every URL from the executors, with at most `connections` requests open at a time."""
 
+    def as_text(body: bytes) -> str | None:
+        try:
+            return body.decode()
+        except UnicodeDecodeError:
+            return None
+
     def get(url: str) -> tuple[int | None, str | None]:
         try:
             try:
@@ -35,7 +41,7 @@ def http_transport(connections: int = 16, timeout: float = 30.0, open_url: Calla
             except HTTPError as refusal:
                 response = refusal
             with response:
-                return response.status or 200, response.read().decode("utf-8", errors="replace")
+                return response.status or 200, as_text(response.read())
         except (OSError, HTTPException, ValueError):
             return None, None
 
@@ -56,16 +62,26 @@ def http_transport(connections: int = 16, timeout: float = 30.0, open_url: Calla
 
 def replay_transport(recorded: DataFrame) -> Transport:
     """Answer the nth call to an endpoint with its nth recorded response, for reruns without a network."""
+    transport = _replay(recorded, ["endpoint"], ["request_id"])
+    return lambda calls, attempt: transport(calls, attempt).drop("request_id")
+
+
+def dated_replay_transport(recorded: DataFrame) -> Transport:
+    """Answer the nth call for an endpoint and `fetch_date` with that day's nth response, and add its `request_id`."""
+    dated = recorded.withColumn("fetch_date", F.to_date("requested_at"))
+    return _replay(dated, ["endpoint", "fetch_date"], ["requested_at", "request_id"])
+
 
+def _replay(recorded: DataFrame, call: list[str], order: list[str]) -> Transport:
     def transport(calls: DataFrame, attempt: int) -> DataFrame:
-        # The filter on the position lets every task drop all but an endpoint's first ids before the shuffle.
+        # The filter on the position lets every task drop all but a call's first ids before the shuffle.
         chosen = (
-            recorded.select("endpoint", "request_id")
+            recorded.select(*call, *order)
             .distinct()
-            .withColumn("position", F.row_number().over(Window.partitionBy("endpoint").orderBy("request_id")))
+            .withColumn("position", F.row_number().over(Window.partitionBy(*call).orderBy(*order)))
             .where(F.col("position") == attempt)
         )
-        answers = recorded.join(chosen.select("request_id"), "request_id", "semi").dropDuplicates(["endpoint"])
-        return calls.join(answers.select("endpoint", "http_status", "body"), "endpoint", "left")
+        answers = recorded.join(chosen.select("request_id"), "request_id", "semi").dropDuplicates(call)
+        return calls.join(answers.select(*call, "request_id", "http_status", "body"), call, "left")
 
     return transport

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkhouse.schema import FEEDS, TABLES
+from rinkhouse.schema import FACT_QUARANTINES, FEEDS, TABLES
 from rinkhouse.session import configure
 from rinkhouse.warehouse.table import Table
 
@@ -13,7 +13,7 @@ from rinkhouse.warehouse.table import Table
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table or feed from a warehouse at `data_dir`, or else from `<data_dir>/<name>.parquet`."""
     configure(spark)
-    spec = TABLES.get(name) or FEEDS[name]
+    spec = (TABLES | FEEDS | FACT_QUARANTINES)[name]
     table = Table(spark, spec, f"{data_dir}/{name}")
     if table.exists():
         return table.read().select(*spec.columns)

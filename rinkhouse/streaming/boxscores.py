@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rinkhouse.functions.clock import seconds_between
 from rinkhouse.operators.joins import union_all
 from rinkhouse.plans.definitions import named, totals, with_known
-from rinkhouse.schema import TableSpec, id_range
+from rinkhouse.schema import TableSpec
 from rinkhouse.sources.tables import read_table, read_tables
 from rinkhouse.streaming.repeats import first_arrivals
 from rinkhouse.streaming.runner import StreamJob, replay, upserting
@@ -16,13 +16,12 @@ _TOTALLED = ("goals", "assists", "shots", "time_on_ice_seconds")
 
 PLAYER_TOTALS = TableSpec.derived(
     "live_player_totals",
-    id_range("player_id"),
     player_id="bigint",
     line_count="bigint",
     games_played="bigint",
     **dict.fromkeys(_TOTALLED, "bigint"),
     last_recorded_at="timestamp_ntz",
-)
+).in_ranges_of("player_id")
 
 # One row without an update for every goal line, and one more for each update that confirms it.
 GOAL_EVIDENCE = TableSpec.derived(
@@ -50,11 +49,14 @@ def track_player_totals(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     return upserting(warehouse, PLAYER_TOTALS, running, ["player_id"])
 
 
-def match_goals(warehouse: Warehouse, lines: DataFrame, updates: DataFrame, within_seconds: int = 3600) -> StreamJob:
+def match_goals(
+    warehouse: Warehouse, lines: DataFrame, updates: DataFrame, within_seconds: int = 3600, salts: int = 8
+) -> StreamJob:
     """Record every goal line, and each earlier update of its game that gave its team at least that many goals.
 
     The streams are joined on game, team and time slot. A line waits in its own slot and the one before, so it is
-    compared only with updates near it in time, however many its game has.
+    compared only with updates near it in time, however many its game has. Nothing splits a stateful join at run
+    time, so lines are dealt to `salts` by their id, and each update is copied to all of them.
     """
 
     def slot(moment: str) -> Column:
@@ -68,15 +70,17 @@ def match_goals(warehouse: Warehouse, lines: DataFrame, updates: DataFrame, with
         nullif(away_team_id, home_team_id), away_score) AS (team_id, score)"""
     scores = updates.selectExpr("update_id", "updated_at", "game_id", each_team).where("score > 0")
     scores = first_arrivals(with_known(scores, "team_id"), ["update_id", "team_id"])
+    copies = scores.withColumn("slot", slot("updated_at")).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     matches = (
         goals.withColumn("slot", F.explode(F.array(slot("recorded_at"), slot("recorded_at") - 1)))
-        .join(scores.withColumn("slot", slot("updated_at")), ["game_id", "team_id", "slot"])
+        .withColumn("salt", F.expr(f"int(pmod(xxhash64(line_id), {salts}))"))
+        .join(copies, ["game_id", "team_id", "slot", "salt"])
         .withColumn("lag_seconds", seconds_between("updated_at", "recorded_at"))
         .where(f"score >= goals AND lag_seconds BETWEEN 0 AND {within_seconds}")
     )
     table = warehouse.table(GOAL_EVIDENCE)
     evidence = union_all([goals, matches]).select(*table.spec.columns)
-    return StreamJob(warehouse, table.spec.name, evidence, table.write)
+    return StreamJob(warehouse, table.spec.name, evidence, table.write, appends_to=[table])
 
 
 def goal_confirmations(warehouse: Warehouse) -> DataFrame:

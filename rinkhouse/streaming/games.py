@@ -1,14 +1,14 @@
 """Streams over the live game feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.constraints import check_rows
 from rinkhouse.operators.joins import union_all
 from rinkhouse.plans.definitions import named, with_known
-from rinkhouse.plans.loads.dimensions import GAME_PRECEDENCE, winners
-from rinkhouse.schema import GAMES, TableSpec, id_range
-from rinkhouse.session import concurrently
+from rinkhouse.plans.loads.dimensions import load_games
+from rinkhouse.schema import GAMES, TableSpec
 from rinkhouse.sources.tables import read_table
 from rinkhouse.streaming.repeats import first_arrivals
 from rinkhouse.streaming.runner import StreamJob, replay
@@ -16,13 +16,12 @@ from rinkhouse.warehouse import Warehouse
 
 FEED_SESSIONS = TableSpec.derived(
     "game_feed_sessions",
-    id_range("game_id"),
     game_id="bigint",
     session_start="timestamp_ntz",
     session_end="timestamp_ntz",
     updates="bigint",
     saw_final="boolean",
-)
+).in_ranges_of("game_id")
 
 _JOINED_SESSIONS = {
     "session_start": "min(session_start)",
@@ -34,17 +33,8 @@ _JOINED_SESSIONS = {
 
 def apply_game_updates(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     """Merge score updates into the games as they arrive. Late and repeated ones lose, so no state is needed."""
-    table = warehouse.table(GAMES)
-
-    def merge(rows: DataFrame, batch: str) -> None:
-        checked = check_rows(rows, GAMES, warehouse.read)
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.refuse(GAMES.name, checked, batch),
-            lambda: table.merge(rows, lambda stored: winners(stored, checked, GAMES.key, GAME_PRECEDENCE)),
-        )
-
-    return StreamJob(warehouse, "game_updates", updates, merge)
+    refused = warehouse.quarantine(GAMES.name)
+    return StreamJob(warehouse, "game_updates", updates, partial(load_games, warehouse), appends_to=[refused])
 
 
 def track_sessions(warehouse: Warehouse, updates: DataFrame, gap_minutes: int = 30) -> StreamJob:
@@ -68,7 +58,7 @@ def track_sessions(warehouse: Warehouse, updates: DataFrame, gap_minutes: int =
             .groupBy("game_id", F.window("session_start", f"{gap_minutes} minutes"))
             .agg(*named(**_JOINED_SESSIONS))
         )
-        table.merge(rows, lambda stored: _join_close(union_all([stored, slots]), gap_minutes), change_id=batch)
+        table.merge(slots, lambda stored: _join_close(union_all([stored, slots]), gap_minutes), change_id=batch)
 
     signals = with_known(updates, "game_id").select("update_id", "updated_at", "game_id", "status")
     return StreamJob(warehouse, FEED_SESSIONS.name, first_arrivals(signals, ["update_id"]), merge)

@@ -1,21 +1,18 @@
 """Streams over the API's responses and the documents stored from them."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.joins import best_per_key
+from rinkhouse.operators.joins import best_per_key, union_all
 from rinkhouse.plans.definitions import named, with_known
-from rinkhouse.plans.ingest.bulk import LEDGER_FIGURES
-from rinkhouse.plans.ingest.ledger import (
-    BatchLoad,
-    RunLabels,
-    not_yet_loaded,
-    runs_with_payload_counts,
-    with_request_keys,
-)
+from rinkhouse.plans.ingest.bulk import LEDGER_FIGURES, append_responses
+from rinkhouse.plans.ingest.ledger import LEDGER_TABLES, RunLabels, runs_with_payload_counts
 from rinkhouse.plans.loads.dimensions import NEWEST_ENTRY
 from rinkhouse.plans.loads.snapshots import standings_entries
-from rinkhouse.schema import TableSpec, id_range
+from rinkhouse.schema import TableSpec
+from rinkhouse.sources.scratch import cached
 from rinkhouse.sources.tables import over_all_cores, read_table
 from rinkhouse.streaming.repeats import first_arrivals
 from rinkhouse.streaming.runner import StreamJob, replay, upserting
@@ -33,7 +30,6 @@ ERROR_WINDOWS = TableSpec.derived(
 
 CURRENT_STANDINGS = TableSpec.derived(
     "current_standings",
-    id_range("team_id"),
     season="int",
     team_id="bigint",
     wins="int",
@@ -41,16 +37,21 @@ CURRENT_STANDINGS = TableSpec.derived(
     ot_losses="int",
     points="int",
     payload_id="bigint",
-)
+).in_ranges_of("team_id")
 
 
-def ingest_responses(warehouse: Warehouse, responses: DataFrame, labels: RunLabels = RunLabels()) -> StreamJob:
-    """Load responses as they land. The ledger itself says which requests are known, so each makes one run."""
+def ingest_responses(
+    warehouse: Warehouse, responses: DataFrame, labels: RunLabels = RunLabels(), now: datetime | None = None
+) -> StreamJob:
+    """Load responses as they land, stamped `now` or else when their batch is stored.
+
+    The ledger itself says which requests are known, so each makes one run, whichever job saw it first.
+    """
 
     def load(rows: DataFrame, batch: str) -> None:
-        BatchLoad(warehouse, with_request_keys(not_yet_loaded(warehouse, rows, batch)), batch, labels).run()
+        append_responses(warehouse, rows, batch, labels, stored_at=now or datetime.now(timezone.utc))
 
-    return StreamJob(warehouse, "response_ingest", responses, load)
+    return StreamJob(warehouse, "response_ingest", responses, load, appends_to=[*map(warehouse.table, LEDGER_TABLES)])
 
 
 def monitor_errors(
@@ -76,10 +77,26 @@ def monitor_errors(
 
 def track_standings(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     """Keep each team's standing at the valid entry of the newest document that has one."""
+    return StreamJob(warehouse, CURRENT_STANDINGS.name, payloads, lambda rows, _: _merge_standings(warehouse, rows))
+
+
+def follow_standings(warehouse: Warehouse) -> StreamJob:
+    """As `track_standings`, from the documents that any job commits to the warehouse's own raw table."""
+    raw = warehouse.table("raw_api_payloads")
+
+    def merge(commits: DataFrame, batch: str) -> None:
+        _merge_standings(warehouse, raw.added_by(commits))
+
+    return StreamJob(warehouse, "committed_standings", raw.commits(), merge)
+
+
+def _merge_standings(warehouse: Warehouse, payloads: DataFrame) -> None:
+    """An older or repeated document loses to the stored row, so the table is all the state there is."""
     team = ["season", "team_id"]
     entries = with_known(standings_entries(payloads).where("reason IS NULL"), *team)
-    newest = best_per_key(entries.select(*CURRENT_STANDINGS.columns, "entry_no"), team, NEWEST_ENTRY)
-    return upserting(warehouse, CURRENT_STANDINGS, newest, team)
+    with cached(best_per_key(entries.select(*CURRENT_STANDINGS.columns, "entry_no"), team, NEWEST_ENTRY)) as newest:
+        table = warehouse.table(CURRENT_STANDINGS)
+        table.merge(newest, lambda stored: best_per_key(union_all([stored, newest]), team, NEWEST_ENTRY))
 
 
 def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rinkhouse.schema import TableSpec
-from rinkhouse.session import concurrently, configure, overriding
+from rinkhouse.session import concurrently, configure, overriding, shuffle_partitions
 from rinkhouse.sources.files import SharedFolder
 from rinkhouse.sources.landing import Landing
 from rinkhouse.sources.scratch import cached, new_location
-from rinkhouse.warehouse import Warehouse
+from rinkhouse.warehouse import Table, Warehouse
 
 # State that no watermark trims must live on disk, and only its changes can be uploaded with each batch.
 STATE_SETTINGS = {
@@ -25,14 +25,18 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# So many parts of one size are fused into one, which keeps their number logarithmic in that of the batches.
+_PARTS_FUSED = 16
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and what to do with each batch of it. Its progress is saved in the warehouse under its name.
 
     `apply` gets the batch's rows and a name that is the same if the batch is repeated after a failure, and
-    that no other batch has, not even after starting over with a new checkpoint. Every batch commits every one
-    of the `state_partitions`, so by default there is one per core; their number is fixed at the first start.
+    that no other batch has, not even after starting over with a new checkpoint. The tables that it
+    `appends_to` under that name have their small parts fused now and then. The `state_partitions` default to the
+    session's shuffle partitions; their number is fixed at the first start and doesn't affect `apply`.
     """
 
     warehouse: Warehouse
@@ -40,6 +44,7 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[DataFrame, str], object]
     output_mode: str = "append"
+    appends_to: Sequence[Table] = ()
     state_partitions: int | None = None
 
     @property
@@ -49,8 +54,9 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job; `trigger` is that of Spark's stream writer, such as `processingTime="1 minute"`."""
         spark = self.warehouse.spark
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
+        partitions = self.state_partitions or shuffle_partitions(spark)
+        apply_batch = partial(self._apply_batch, shuffle_partitions(spark))
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
         with overriding(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
             return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.checkpoint)
 
@@ -58,12 +64,23 @@ class StreamJob:
         """Work off everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def _apply_batch(self, rows: DataFrame, number: int) -> None:
+    def _apply_batch(self, partitions: int, rows: DataFrame, number: int) -> None:
         query_id = json.loads(SharedFolder(self.warehouse.spark, self.checkpoint).read_text("metadata"))["id"]
-        configure(rows.sparkSession)
+        prefix = f"{self.name}-{query_id}-"
+        self._fuse_earlier_batches(prefix, number)
         # Computing the batch advances the stream's state, so it must happen exactly once, whatever `apply` reads.
         with cached(rows):
-            self.apply(rows, f"{self.name}-{query_id}-{number}")
+            with overriding(configure(rows.sparkSession), {"spark.sql.shuffle.partitions": str(partitions)}):
+                self.apply(rows, f"{prefix}{number}")
+
+    def _fuse_earlier_batches(self, prefix: str, number: int) -> None:
+        """Fuse the last 16 batches' parts at every 16th, the last 256 at every 256th, and so on; none will recur."""
+        span = 1
+        while number and number % (span * _PARTS_FUSED) == 0:
+            span *= _PARTS_FUSED
+        for table in self.appends_to if span > 1 else ():
+            own = sorted(int(name.removeprefix(prefix)) for name in table.version().folders if name.startswith(prefix))
+            table.fuse([f"{prefix}{earlier}" for earlier in own if number - span <= earlier < number])
 
 
 def upserting(warehouse: Warehouse, spec: TableSpec, aggregate: DataFrame, key: Sequence[str]) -> StreamJob:

@@ -1,6 +1,6 @@
 """The stored side of the warehouse: its tables, their quarantines and their catalog entries."""
 
-from rinkhouse.warehouse.table import BASE, PART, Table
+from rinkhouse.warehouse.table import BASE, PART, DuplicateKeyError, Table
 from rinkhouse.warehouse.warehouse import Warehouse, save_dataset
 
-__all__ = ["BASE", "PART", "Table", "Warehouse", "save_dataset"]
+__all__ = ["BASE", "PART", "DuplicateKeyError", "Table", "Warehouse", "save_dataset"]

@@ -1,53 +1,62 @@
-"""The warehouse's tables in Spark's catalog, for those who read them with SQL."""
+"""The warehouse's tables in Spark's catalog, for those who read them with SQL.
+
+A catalog changes a table's partitions one statement at a time, which would show readers a mix. So each table's
+folders are registered in a namespace of their own, and the name that readers use is a view of the current ones.
+One statement switches that view from one version to the next.
+"""
+
+from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.operators.joins import union_all
 from rinkhouse.schema import TABLES
-from rinkhouse.warehouse.table import PART, Table
-from rinkhouse.warehouse.warehouse import Warehouse
-
-
-def create_tables(warehouse: Warehouse, namespace: str) -> None:
-    """Create the namespace and the nine tables, parents first. Whatever exists already is left alone."""
-    spark = warehouse.spark
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(namespace)} LOCATION {_text(warehouse.location)}")
-    for spec in TABLES.values():
-        table = warehouse.table(spec)
-        table.create()
-        rules = {"required": ",".join(spec.required), "version": "0"}
-        rules |= {f"parent.{column}": parent for column, parent in spec.parents.items()}
-        spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {_name(namespace, spec.name)}
-                ({", ".join(f"{column} {table.types[column]}" for column in spec.columns)}, {PART} string)
-            USING parquet PARTITIONED BY ({PART}) LOCATION {_text(table.location)}
-            TBLPROPERTIES ({", ".join(f"'rinkhouse.{name}' = '{value}'" for name, value in rules.items())})""")
-
-
-def publish(warehouse: Warehouse, namespace: str) -> None:
-    """Point the catalog at the current version of every table. Until then SQL readers see the last one published."""
-    for name in TABLES:
-        _publish_table(warehouse.table(name), _name(namespace, name))
-
-
-def _publish_table(table: Table, name: str) -> None:
-    published, current = table.version(int(_rules(table.spark, name)["version"])), table.version()
-    if published.number == current.number:
-        return
-    changes, added = [], []
-    for part, folder in current.folders.items():
-        if part not in published.folders:
-            added.append(f"PARTITION ({PART} = {_text(part)}) LOCATION {_text(folder)}")
-        elif folder != published.folders[part]:
-            changes.append(f"PARTITION ({PART} = {_text(part)}) SET LOCATION {_text(folder)}")
-    if added:
-        changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
-    # The tables are external, so dropping a partition leaves its files in place.
-    for part in published.folders.keys() - current.folders.keys():
-        changes.append(f"DROP IF EXISTS PARTITION ({PART} = {_text(part)})")
-    changes.append(f"SET TBLPROPERTIES ('rinkhouse.version' = '{current.number}')")
-    for change in changes:
-        table.spark.sql(f"ALTER TABLE {name} {change}")
+from rinkhouse.warehouse.table import Table, Version
+
+
+def publish(table: Table, namespace: str) -> None:
+    """Show SQL readers the table's current version, creating the namespace and the table's entry if absent."""
+    spark, spec, version = table.spark, table.spec, table.version()
+    name, storage = _name(namespace, spec.name), _name(_storage(namespace), spec.name)
+    if spark.catalog.tableExists(name):
+        registered = {row[0].removeprefix("folder=") for row in spark.sql(f"SHOW PARTITIONS {storage}").collect()}
+        statement = f"ALTER VIEW {name}"
+    else:
+        _create_storage(table, namespace)
+        rules = {"required": ",".join(spec.required)} | {f"parent.{key}": to for key, to in spec.parents.items()}
+        properties = ", ".join(f"'rinkhouse.{rule}' = '{value}'" for rule, value in rules.items())
+        registered, statement = set(), f"CREATE VIEW {name} TBLPROPERTIES ({properties})"
+
+    current = _by_digest(version)
+    if new := [f"{_partitions([key])} LOCATION {_text(current[key])}" for key in current.keys() - registered]:
+        spark.sql(f"ALTER TABLE {storage} ADD IF NOT EXISTS {' '.join(new)}")
+    is_current = f"folder IN ({', '.join(map(_text, current))})" if current else "false"
+    spark.sql(f"{statement} AS SELECT {', '.join(spec.columns)} FROM {storage} WHERE {is_current}")
+    # Queries that began before the switch still need the version before. Dropping a partition leaves its files.
+    if stale := registered - current.keys() - _by_digest(table.version(max(version.number - 1, 0))).keys():
+        spark.sql(f"ALTER TABLE {storage} DROP IF EXISTS {_partitions(stale)}")
+
+
+def _create_storage(table: Table, namespace: str) -> None:
+    root = table.location.rpartition("/")[0]
+    for name in (namespace, _storage(namespace)):
+        table.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(name)} LOCATION {_text(root)}")
+    table.spark.sql(f"""
+        CREATE TABLE IF NOT EXISTS {_name(_storage(namespace), table.spec.name)} ({table.spec.ddl}, folder string)
+        USING parquet PARTITIONED BY (folder) LOCATION {_text(table.location)}""")
+
+
+def _storage(namespace: str) -> str:
+    return f"{namespace}_folders"
+
+
+def _by_digest(version: Version) -> dict[str, str]:
+    return {sha256(folder.encode()).hexdigest()[:24]: folder for folder in version.folders.values()}
+
+
+def _partitions(digests: Iterable[str]) -> str:
+    return ", ".join(f"PARTITION (folder = '{digest}')" for digest in digests)
 
 
 def describe(spark: SparkSession, namespace: str) -> DataFrame:
@@ -56,7 +65,7 @@ def describe(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def _describe_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
-    rows, rules = spark.table(_name(namespace, name)).drop(PART), _rules(spark, _name(namespace, name))
+    rows, rules = spark.table(_name(namespace, name)), _rules(spark, _name(namespace, name))
     columns = [
         f"""struct(
             '{name}' AS table_name,

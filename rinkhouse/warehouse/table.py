@@ -8,9 +8,9 @@ a job that dies halfway has changed nothing. Nothing is ever deleted. One job wr
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.schema import TableSpec
 from rinkhouse.sources.files import SharedFolder
-from rinkhouse.sources.landing import Landing
+from rinkhouse.warehouse.ranges import LOWEST, range_start, split_outgrown
 
 log = logging.getLogger(__name__)
 
@@ -28,109 +28,195 @@ BASE = "base"
 _PARTITION_PREFIX = "partition-"
 
 
+class DuplicateKeyError(ValueError):
+    """A write was refused because the table already holds one of its keys."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: the folder of each part, and the id of the last named change."""
+    """A state of a table: the folder of each part, those `added` last, and the id of the last named change.
+
+    `last_key` is the greatest key that the table has ever held or reserved. If the last change wrote a named
+    `batch`, `key_before_batch` is what that was before its first try.
+    """
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
+    added: list[str] = field(default_factory=list)
     change_id: str | None = None
+    last_key: int | None = None
+    batch: str | None = None
+    key_before_batch: int | None = None
 
 
 class Table:
     """A table whose rows carry, besides the columns of its spec, their lineage and the name of their part."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, location: str):
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, location: str, on_commit: Callable[["Table"], None] | None = None
+    ):
         self.spark = spark
         self.spec = spec
         self.location = location
-        self.types = {column.name: column.stored_as or column.type for column in spec.fields + spec.lineage}
+        self.types = {column.name: column.type for column in spec.fields + spec.lineage}
         self._versions = SharedFolder(spark, f"{location}/_versions")
+        self._on_commit = on_commit
 
     def exists(self) -> bool:
         return self._versions.has(_version_file(1))
 
     def version(self, number: int | None = None) -> Version:
-        """The current version, or an earlier one."""
-        name = self._versions.last_name("*.json") if number is None else _version_file(number)
-        if name is None or number == 0:
-            return Version()
-        return Version(**json.loads(self._versions.read_text(name)))
-
-    def create(self, folders: dict[str, str] | None = None) -> None:
-        """Create the table if it is absent: empty, or on top of existing Parquet data, which isn't copied."""
+        """The current version, or an earlier one. Versions have no gaps, so the last is found without a listing."""
+        if number is None:
+            absent = 1
+            while self._versions.has(_version_file(absent)):
+                absent *= 2
+            number = bisect_left(range(absent), True, absent // 2 + 1, key=self._lacks_version) - 1
+        return Version(**json.loads(self._versions.read_text(_version_file(number)))) if number else Version()
+
+    def create(self, origin: Version = Version()) -> None:
+        """Create the table if it is absent: empty, or on top of the folders of `origin`, which aren't copied."""
         if not self.exists():
-            self._commit(Version(), folders or {})
+            self._commit(Version(), Version(folders=origin.folders, last_key=self._last_key(origin)))
 
     def read(self, only: Collection[str] | None = None, without: str | None = None) -> DataFrame:
         """The rows as of now, of all parts or some; later changes don't affect the returned DataFrame."""
         folders = self.version().folders
         names = folders.keys() if only is None else folders.keys() & set(only)
-        chosen = [folders[name] for name in sorted(names) if name != without]
-        if not chosen:
-            return self._conform(self.spark.range(1).select().where("false"), F.lit(BASE))
-        schema = ", ".join(f"{name} {type_}" for name, type_ in {**self.types, PART: "string"}.items())
-        return self.spark.read.schema(schema).parquet(*chosen).fillna(BASE, PART)
+        return self._rows(folders[name] for name in sorted(names) if name != without)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those parts that a merge of `rows` would look at."""
+        version = self.version()
+        homes = rows.select(self._home(rows, _range_starts(self.spec, version))).distinct().collect()
+        return self.read(only={name for (name,) in homes} | self.unsorted_parts())
 
-    def stream(self) -> DataFrame:
-        """Every row as it is written to the table's own folder, and again whenever it is rewritten."""
-        schema = ", ".join(f"{name} {self.types[name]}" for name in self.spec.columns)
-        return Landing(self.spark, self.location, schema).stream()
+    def unsorted_parts(self) -> set[str]:
+        """The parts that were appended or attached, and that the next merge will sort into partitions."""
+        partitioned = self.spec.partition_by or self.spec.range_key
+        return {name for name in self.version().folders if partitioned and not name.startswith(_PARTITION_PREFIX)}
+
+    def commits(self) -> DataFrame:
+        """A stream with one row per version, for `added_by`. A folder that was never committed doesn't show in it."""
+        self.create()
+        return self.spark.readStream.schema("added array<string>").json(self._versions.location)
+
+    def added_by(self, commits: DataFrame) -> DataFrame:
+        """The rows that a batch of `commits` attached, wrote or rewrote."""
+        return self._rows(folder for (folder,) in commits.select(F.explode("added")).collect())
+
+    def last_key(self, batch: str | None = None) -> int:
+        """The key that new ones continue from. A `batch` that was the last change gets its own keys again."""
+        return self._last_key(self.version(), batch) or 0
+
+    def reserve_keys(self, up_to: int) -> None:
+        """Move the sequence on, for keys that are recorded elsewhere before they reach this table."""
+        before = self.version()
+        self._commit(before, replace(before, last_key=max(up_to, self.last_key()), batch=None))
 
     def write(self, rows: DataFrame, part: str | Column) -> list[str]:
         """Add the rows as one named part, or as the parts that a column names, and return the names.
 
-        Other parts aren't touched. A part that exists is superseded, so a replayed load doubles nothing.
+        Other parts aren't touched. A part that exists is superseded, so a replayed load doubles nothing. In a table
+        with generated keys, a key that another part holds raises `DuplicateKeyError`, and nothing changes.
         """
-        before = self.version()
-        written = self._write_part(rows, part) if isinstance(part, str) else self._write_parts(rows, part)
-        self._commit(before, before.folders | written)
+        before, batch = self.version(), part if isinstance(part, str) else None
+        written = self._write_part(rows, batch) if batch else self._write_parts(rows, part)
+        self._commit(before, self._changed(before, written, written, batch, check_keys=True))
         return list(written)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be computed from its present content."""
-        before = self.version()
-        self._commit(before, self._write_part(rows, BASE))
+        before, key = self.version(), self.spec.range_key
+        if key and (count := rows.count()):
+            written = self._write_homes(rows, split_outgrown(rows.select(key), [LOWEST], count))
+        else:
+            written = self._write_part(rows, BASE)
+        self._commit(before, self._changed(before, before.folders, written))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None
     ) -> None:
         """Rewrite only the parts that `changes` fall into, with `combine(their stored rows)`.
 
-        Rows that were appended or replaced since the last merge are sorted into their partitions on the way, once.
+        The `unsorted_parts` are sorted into their partitions on the way, and key ranges that have grown are split.
         A change that isn't safe to repeat needs a `change_id`; it is skipped if it was the last one applied.
         """
-        before = self.version()
+        before, loose, key = self.version(), self.unsorted_parts(), self.spec.range_key
         if change_id is not None and change_id == before.change_id:
             return
-        loose = {name for name in before.folders if self.spec.partition_by and not name.startswith(_PARTITION_PREFIX)}
-        homes = self._homes(changes, self.read(only=loose)) if loose else self._homes(changes)
+        starts = _range_starts(self.spec, before)
+        arriving = [rows.select(self._home(rows, starts).alias(PART)) for rows in (changes, self.read(only=loose))]
+        homes = dict(arriving[0].union(arriving[1]).groupBy(PART).count().collect())
         if not homes:
             return
-        merged = combine(self.read(only=homes | loose))
-        if len(homes) == 1:
-            written = self._write_part(merged, *homes)
+        stored, finer = self.read(only=homes.keys() | loose), starts
+        if key:
+            finer = split_outgrown(stored.select(key).union(changes.select(key)), starts, sum(homes.values()))
+        if len(homes) == 1 and finer == starts:
+            written = self._write_part(combine(stored), *homes)
         else:
-            gathered = merged.withColumn(PART, self._home(merged)).hint("rebalance", PART)
-            written = self._write_parts(gathered, F.col(PART))
-        untouched = {name: before.folders[name] for name in before.folders.keys() - homes - loose}
-        self._commit(before, untouched | written, change_id)
+            written = self._write_homes(combine(stored), finer)
+        after = self._changed(before, homes.keys() | loose, written)
+        self._commit(before, replace(after, change_id=change_id or before.change_id))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, in place of all stored rows with the same key."""
         self.merge(rows, lambda stored: stored.join(rows, list(key), "anti").unionByName(rows, True))
 
-    def _home(self, rows: DataFrame) -> Column:
-        """The part that a merge puts each row in: its partition, or else the part it came from."""
+    def fuse(self, parts: Sequence[str]) -> None:
+        """Rewrite several parts as one, under the name of the first; their batches can't be replayed afterwards."""
+        if len(parts) > 1:
+            before = self.version()
+            written = self._write_part(self.read(only=parts).hint("rebalance"), parts[0])
+            self._commit(before, self._changed(before, parts, written))
+
+    def _lacks_version(self, number: int) -> bool:
+        return not self._versions.has(_version_file(number))
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
+            return self._conform(self.spark.range(1).select().where("false"), F.lit(BASE))
+        schema = ", ".join(f"{name} {type_}" for name, type_ in {**self.types, PART: "string"}.items())
+        return self.spark.read.schema(schema).parquet(*folders).fillna(BASE, PART)
+
+    def _last_key(self, version: Version, batch: str | None = None) -> int | None:
+        if batch is not None and batch == version.batch:
+            return version.key_before_batch
+        if self.spec.serial and version.last_key is None and version.folders:
+            return self._rows(version.folders.values()).agg(F.max(self.spec.key)).first()[0]
+        return version.last_key
+
+    def _changed(
+        self,
+        before: Version,
+        dropped: Collection[str],
+        written: dict[str, str],
+        batch: str | None = None,
+        check_keys: bool = False,
+    ) -> Version:
+        """The version in which some parts have made way for the written ones, and the sequence has caught up."""
+        kept = {name: folder for name, folder in before.folders.items() if name not in dropped}
+        after = replace(before, folders=kept | written, batch=batch)
+        if not self.spec.serial:
+            return after
+        key, start, new_rows = self.spec.key, self._last_key(before, batch), self._rows(written.values())
+        low, high = new_rows.agg(F.min(key), F.max(key)).first()
+        if check_keys and kept and None not in (low, start) and low <= start:
+            held = self._rows(kept.values()).where(F.col(key).between(low, high))
+            if clash := held.join(new_rows, key, "semi").select(key).first():
+                raise DuplicateKeyError(f"{self.spec.name} already holds {key} {clash[0]}")
+        last_key = max((value for value in (self._last_key(before), high) if value is not None), default=None)
+        return replace(after, last_key=last_key, key_before_batch=start)
+
+    def _home(self, rows: DataFrame, starts: Sequence[int]) -> Column:
+        """The part that a merge puts each row in: its key range or partition, or else the part it came from."""
+        if self.spec.range_key:
+            return F.concat(F.lit(_PARTITION_PREFIX), range_start(self.spec.range_key, starts))
         if self.spec.partition_by:
             return F.expr(f"concat('{_PARTITION_PREFIX}', {self.spec.partition_by})")
         return F.coalesce(PART, F.lit(BASE)) if PART in rows.columns else F.lit(BASE)
 
-    def _homes(self, *frames: DataFrame) -> set[str]:
-        """The names of the parts that any of the rows belong in."""
-        names = reduce(DataFrame.union, (rows.select(self._home(rows)) for rows in frames))
-        return {name for (name,) in names.distinct().collect()}
-
     def _conform(self, rows: DataFrame, part: Column) -> DataFrame:
         """The rows with exactly the stored columns and types; a column that they lack is null."""
         given = set(rows.columns)
@@ -151,11 +237,23 @@ class Table:
         names = SharedFolder(self.spark, root).names("folder=*")
         return {unquote(name.removeprefix("folder=")): f"{root}/{name}" for name in names}
 
-    def _commit(self, before: Version, folders: dict[str, str], change_id: str | None = None) -> None:
+    def _write_homes(self, rows: DataFrame, starts: Sequence[int]) -> dict[str, str]:
+        return self._write_parts(rows.withColumn(PART, self._home(rows, starts)).hint("rebalance", PART), F.col(PART))
+
+    def _commit(self, before: Version, after: Version) -> None:
         """Publish the next version; raises `FileExistsError` if another writer got there first."""
-        after = Version(before.number + 1, folders, change_id or before.change_id)
+        added = sorted(set(after.folders.values()) - set(before.folders.values()))
+        after = replace(after, number=before.number + 1, added=added)
         self._versions.create_text(_version_file(after.number), json.dumps(asdict(after)))
-        log.info("%s is now at version %d, with %d parts", self.location, after.number, len(folders))
+        log.info("%s is now at version %d, with %d parts", self.location, after.number, len(after.folders))
+        if self._on_commit:
+            self._on_commit(self)
+
+
+def _range_starts(spec: TableSpec, version: Version) -> list[int]:
+    """Where each key range begins, which is what its part is named after."""
+    names = [name for name in version.folders if spec.range_key and name.startswith(_PARTITION_PREFIX)]
+    return sorted({LOWEST, *(int(name.removeprefix(_PARTITION_PREFIX)) for name in names)})
 
 
 def _version_file(number: int) -> str:

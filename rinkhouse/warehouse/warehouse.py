@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.functions.documents import encode
-from rinkhouse.schema import TABLES, Field, TableSpec
+from rinkhouse.schema import FACT_QUARANTINES, TABLES, Field, TableSpec
 from rinkhouse.session import configure
 from rinkhouse.sources.files import SharedFolder
 from rinkhouse.sources.scratch import new_location
-from rinkhouse.warehouse.table import BASE, Table
+from rinkhouse.warehouse import catalog
+from rinkhouse.warehouse.table import BASE, Table, Version
 
 QUARANTINE = TableSpec("quarantine", (Field("reason", "string"), Field("record", "string")))
 
+_NAMESPACE_MARK = "_namespace-"
+
 
 class Warehouse:
     """The nine tables, a quarantine for each, and the datasets derived from them."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
-        self.location = SharedFolder(spark, location).absolute()
+        self._folder = SharedFolder(spark, location)
+        self.location = self._folder.absolute()
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Warehouse":
@@ -31,14 +35,25 @@ class Warehouse:
         origin, warehouse = cls(spark, data_dir), cls.empty(spark)
         for name in names:
             source = origin.table(name)
-            folders = source.version().folders if source.exists() else {BASE: f"{source.location}.parquet"}
-            warehouse.table(name).create(folders)
+            attached = Version(folders={BASE: f"{source.location}.parquet"})
+            warehouse.table(name).create(source.version() if source.exists() else attached)
         return warehouse
 
+    def publish(self, namespace: str) -> None:
+        """Make the nine tables readable by name in SQL, parents first. Every later commit shows there at once."""
+        if not self._folder.has(_NAMESPACE_MARK + namespace):
+            self._folder.create_text(_NAMESPACE_MARK + namespace, "")
+        for name in TABLES:
+            catalog.publish(self.table(name), namespace)
+
+    def _republish(self, table: Table) -> None:
+        for mark in self._folder.names(f"{_NAMESPACE_MARK}*"):
+            catalog.publish(table, mark.removeprefix(_NAMESPACE_MARK))
+
     def table(self, spec: str | TableSpec) -> Table:
-        """One of the nine tables by name, or any other by its spec."""
-        spec = TABLES[spec] if isinstance(spec, str) else spec
-        return Table(self.spark, spec, f"{self.location}/{spec.name}")
+        """A table of the schema by name, or any other by its spec."""
+        spec = (TABLES | FACT_QUARANTINES)[spec] if isinstance(spec, str) else spec
+        return Table(self.spark, spec, f"{self.location}/{spec.name}", self._republish if spec.name in TABLES else None)
 
     def read(self, spec: str | TableSpec, *lineage: str) -> DataFrame:
         """A table's declared columns, followed by the named lineage columns."""

@@ -11,6 +11,7 @@ from random import Random
 from rinkhouse.schema import PLAYER_MEASURES, RECORD_MEASURES, TEAM_MEASURES
 
 INT_MAX = 2**31 - 1
+WIDE_MEASURES = [0, 1, 2, 3, None, INT_MAX, INT_MAX + 1, -INT_MAX - 1, -INT_MAX - 2]
 FAR_MOMENTS = [datetime(1, 1, 5), datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59), datetime(9999, 12, 20)]
 
 # The last few of each aren't stored.
@@ -231,4 +232,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 for _ in range(600)
             ),
         ),
+        "quarantined_player_facts": [
+            make.fact(PLAYER_MEASURES) | {"player_id": make.player(), "shots": make.choice(WIDE_MEASURES)}
+            for _ in range(300)
+        ],
+        "quarantined_team_facts": [
+            make.fact(TEAM_MEASURES) | {"hits": make.choice(WIDE_MEASURES), "penalty_kill_success": make.maybe(True)}
+            for _ in range(200)
+        ],
     }

@@ -11,13 +11,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rinkhouse.schema import FEEDS, TABLES
+from rinkhouse.schema import FACT_QUARANTINES, FEEDS, TABLES
 
-SPECS = {name: spec for name, spec in (TABLES | FEEDS).items() if name != "seasons"}
+SPECS = {name: spec for name, spec in (TABLES | FEEDS | FACT_QUARANTINES).items() if name != "seasons"}
 INVALID = object()
 
 _ARROW_TYPES = {
@@ -34,6 +35,8 @@ _FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoforma
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables of a scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

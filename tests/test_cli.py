@@ -6,7 +6,7 @@ from rinkhouse.cli import main
 from rinkhouse.jobs import find_jobs
 from rinkhouse.streaming.responses import CURRENT_STANDINGS
 from rinkhouse.warehouse import Warehouse
-from tests.support import rows_of, tuples, write_tables
+from tests.support import frame, rows_of, tuples, write_tables
 
 
 @pytest.fixture
@@ -25,13 +25,15 @@ def test_from_an_empty_folder_to_a_report(spark, run, api, tmp_path, capsys):
     warehouse = tmp_path / "warehouse"
     run("bootstrap", warehouse, "from_cli", "--data", write_tables(tmp_path / "stored", teams=[{}]))
     run("daily", warehouse, api)
+    latest = spark.sql("SELECT payload FROM from_cli.raw_api_payloads ORDER BY id DESC LIMIT 1")
+    assert tuples(latest) == [('{"standings":[{"points":4,"season":2025,"team_id":1}]}',)]
     run("refresh", warehouse, write_tables(tmp_path / "feeds"))
     run("recover", warehouse)
+    run("readmit", warehouse)
     run("archive", warehouse, "2020-01-01")
     run("job", warehouse, "standings_movement", "--out", tmp_path / "report")
     assert tuples(spark.read.parquet(str(tmp_path / "report")), "season", "team_id", "points") == [(2025, 1, 4)]
 
-    run("bootstrap", warehouse, "from_cli")
     assert tuples(spark.table("from_cli.ingestion_runs"), "status", "records_fetched") == [("success", 1)]
     run("show-run", warehouse, 1)
     assert "daily_standings" in capsys.readouterr().out
@@ -60,3 +62,11 @@ def test_the_help_lists_every_job(run, capsys):
         run("job", "--help")
     listed = capsys.readouterr().out
     assert all(f"  {name}: " in listed for name in find_jobs())
+
+
+def test_a_backfill_fetches_each_missing_day_from_its_own_path(spark, run, api, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.table("ingestion_runs").replace(frame(spark, "ingestion_runs", {"endpoint": "/standings"}))
+    (tmp_path / "api/standings/2024-05-02").write_text('{"standings": [{"points": 9}]}')
+    run("backfill", warehouse.location, api, "2024-05-01", "2024-05-02", "--path", "endpoint || '/' || fetch_date")
+    assert tuples(warehouse.read("standings_snapshot"), "string(snapshot_date)", "points") == [("2024-05-02", 9)]

@@ -8,14 +8,17 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.sql import functions as F
 
+from rinkhouse.plans.ingest.backfill import run_backfill
 from rinkhouse.plans.ingest.bulk import append_responses, load_by_day, raw_payload_append
 from rinkhouse.plans.ingest.daily import load_daily_standings
 from rinkhouse.plans.ingest.export import export_ledger, ledger_database_export
 from rinkhouse.plans.ingest.fetch import fetch
 from rinkhouse.plans.ingest.ledger import BatchLoad, RunLabels, close_where, with_request_keys
 from rinkhouse.plans.ingest.recovery import recover_runs
+from rinkhouse.plans.ingest.shared import shared_warehouse_ingest
+from rinkhouse.plans.loads.snapshots import standings_entries
 from rinkhouse.schema import API_RESPONSES
-from rinkhouse.sources.api import http_transport
+from rinkhouse.sources.api import dated_replay_transport, http_transport
 from rinkhouse.sources.jdbc import Database
 from rinkhouse.sources.landing import Landing
 from rinkhouse.sources.tables import read_table
@@ -185,3 +188,64 @@ def test_exporting_again_adds_only_what_is_missing(spark):
     export_ledger(runs.where("run_id = 1"), payloads, database)
     assert tuples(export_ledger(runs, payloads, database), "run_id", "payloads") == [(1, 1), (2, 0)]
     assert database.read("raw_api_payloads", "id").count() == 2
+
+
+def test_a_body_that_is_not_utf8_is_refused_and_not_altered(spark):
+    transport = http_transport(1, open_url=lambda url, timeout: addinfourl(BytesIO(b'"\xe9"'), {}, url, 200))
+    answers = fetch(rows_of(spark, "endpoint string", [("/latin",)]), "https://host.invalid", transport)
+    assert tuples(answers, "http_status", "body", "ok") == [(200, None, False)]
+
+
+def test_documents_beyond_the_parsers_limits_are_stored_counted_and_flattened(spark, warehouse):
+    long_text, long_name, long_number = "é" * 20_000_001, "n" * 50_001, "7" * 1001
+    bodies = [
+        f'{{"standings":"{long_text}"}}',
+        f'{{"standings":{{"{long_name}a":1,"{long_name}b":2}}}}',
+        f'{{"standings":[{{"points":3}},{{"points":{long_number}}}]}}',
+        f'{{"deep":{"[" * 5000}{"]" * 5000},"standings":[{{"points":4}}]}}',
+    ]
+    sent = responses(spark, *({"body": f" {body}"} for body in bodies), {"body": bodies[2] + "]"})
+    BatchLoad(warehouse, with_request_keys(sent), "large").run()
+    outcomes = tuples(warehouse.read("ingestion_runs"), "run_id", "records_fetched", "error_message")
+    assert outcomes == [(1, 20_000_001, None), (2, 2, None), (3, 2, None), (4, 1, None), (5, 0, "invalid_json")]
+    raw = warehouse.read("raw_api_payloads")
+    assert [stored == body for (_, stored), body in zip(tuples(raw, "id", "payload"), bodies)] == [True] * 4
+    entries = tuples(standings_entries(raw), "payload_id", "entry_no", "points", "reason")
+    assert entries == [(3, 0, 3, None), (3, 1, None, "bad_type"), (4, 0, 4, None)]
+
+
+def test_three_loaders_share_the_key_sequences_and_stamp_their_clocks(spark, awkward):
+    rows = shared_warehouse_ingest(spark, awkward).toArrow().to_pylist()
+    assert len({row["request_id"] for row in rows}) == len(rows)
+    others = {row["request_id"] for row in stored_rows(awkward, "api_responses") if row["endpoint"] != "/standings/now"}
+    assert {row["request_id"] for row in rows if row["load_no"] != 2} == others
+    for table, key, column, visible in [
+        ("ingestion_runs", "run_id", "run_id", "visible_runs"),
+        ("raw_api_payloads", "id", "payload_id", "visible_payloads"),
+    ]:
+        held = [row[key] for row in stored_rows(awkward, table)]
+        for number in (1, 2, 3):
+            loaded = [row for row in rows if row["load_no"] == number and row[column] is not None]
+            assert min(row[column] for row in loaded) > max(held)
+            held += [row[column] for row in loaded]
+            assert {row[visible] for row in loaded} == {len(held)} == {len(set(held))}
+    assert all(row["fetched_at"] == (row["payload_id"] and datetime(2025, 3, 16, row["load_no"])) for row in rows)
+
+
+def test_a_backfilled_day_dates_its_snapshots_and_leaves_the_next_plan_even_after_a_crash(spark, warehouse, monkeypatch):
+    def die(*_):
+        raise InterruptedError
+
+    def backfill():
+        days, transport = (date(2024, 5, 1), date(2024, 5, 2)), dated_replay_transport(recorded)
+        return tuples(run_backfill(spark, warehouse.location, *days, "", transport), "day(fetch_date)", "outcome")
+
+    recorded = responses(spark, {"requested_at": "2024-05-02T23:59", "body": '{"standings": [{"points": 9}]}'})
+    warehouse.table("ingestion_runs").replace(frame(spark, "ingestion_runs", {"endpoint": "/standings/now"}))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchLoad, "close_runs", die)
+        backfill()
+    assert backfill() == [(1, "unavailable"), (2, "filled")]
+    assert backfill() == [(1, "unavailable")]
+    assert tuples(warehouse.read("standings_snapshot"), "snapshot_date", "points") == [(date(2024, 5, 2), 9)]
+    assert tuples(warehouse.read("ingestion_runs"), "status") == [(None,), ("success",)]

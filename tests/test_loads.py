@@ -1,4 +1,5 @@
 import json
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -10,9 +11,11 @@ from rinkhouse.plans.loads.corrections import merge_box_scores
 from rinkhouse.plans.loads.deletes import delete_unless_referred_to
 from rinkhouse.plans.loads.dimensions import load_games, load_players, load_teams
 from rinkhouse.plans.loads.facts import load_player_facts, load_whole_games
+from rinkhouse.plans.loads.lines import refresh_facts
+from rinkhouse.plans.loads.readmission import readmit_facts
 from rinkhouse.plans.loads.snapshots import load_snapshots
 from rinkhouse.schema import TABLES
-from rinkhouse.warehouse import Warehouse
+from rinkhouse.warehouse import Table, Warehouse
 from tests.support import frame, stored_rows, tuples, write_tables
 
 
@@ -142,18 +145,18 @@ def night_feeds(folder, number):
         api_responses=[{"request_id": number, "http_status": 200, "body": json.dumps(body)}],
         player_updates=[{"player_id": number, "full_name": "New", "team_id": number}],
         game_updates=[game],
-        boxscore_lines=[line(number, number, number)],
+        boxscore_lines=[line(number, number, number) | {"line_id": number}],
     )
 
 
 def test_the_nightly_refresh_resumes_after_a_failure_and_loads_each_document_once(league, tmp_path, monkeypatch):
     def fail_after_writing(*arguments):
-        load_player_facts(*arguments)
+        refresh_facts(*arguments)
         raise InterruptedError
 
     first = nightly.NightlyRefresh(league, night_feeds(tmp_path, 7), date(2025, 10, 2))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(nightly, "load_player_facts", fail_after_writing)
+        patch.setattr(nightly, "refresh_facts", fail_after_writing)
         first.run()
     in_between = {"request_id": 99, "http_status": 200, "body": '{"standings": [{"team_id": 1}]}'}
     append_responses(league, frame(league.spark, "api_responses", in_between), "another job")
@@ -188,3 +191,59 @@ def test_updates_that_omit_a_column_take_its_default_or_are_refused(spark, leagu
     load_players(league, updates.drop("active"), "flagless")
     assert tuples(league.read("players").where("player_id = 4"), "active") == [(True,)]
     assert refusals(league, "players", "player_id") == [("missing_value", 4)]
+
+
+@contextmanager
+def stopped_before_commit(monkeypatch, name):
+    """Makes the job in the block die just before the named table would change."""
+    commit = Table._commit
+
+    def commit_or_die(table, before, after):
+        if table.spec.name == name and before.folders != after.folders:
+            raise InterruptedError
+        commit(table, before, after)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_commit", commit_or_die)
+        yield
+
+
+def test_late_and_repeated_lines_revise_facts_under_their_ids_even_across_a_crash(spark, league, monkeypatch):
+    def facts():
+        players, teams = (league.read(name).where("game_id = 2") for name in ("player_game_stats", "team_game_stats"))
+        return tuples(players, "id", "player_id", "goals"), tuples(teams, "id", "team_id", "goals")
+
+    early = [line(2, 1), line(2, None, goals=5), line(2, 2), line(2, 9)]
+    refresh_facts(league, frame(spark, "boxscore_lines", *early), "first")
+    assert facts() == ([(21, None, 5), (22, 1, 1), (23, 2, 1)], [(1, 1, 8)])
+
+    feed = frame(spark, "boxscore_lines", *early, line(2, 1, goals=2), line(2, 2, team_id=2), line(2, 3))
+    with stopped_before_commit(monkeypatch, "player_game_stats"):
+        refresh_facts(league, feed, "second")
+    for _ in range(2):
+        refresh_facts(league, feed.union(feed), "second")
+        assert facts() == ([(21, None, 5), (22, 1, 3), (24, 3, 1)], [(1, 1, 11), (2, 2, 1)])
+
+    league.table("players").write(frame(spark, "players", {"player_id": 9}), "arrival")
+    refresh_facts(league, feed, "third")
+    assert facts()[0] == [(21, None, 5), (22, 1, 3), (24, 3, 1), (25, 9, 1)]
+
+
+def test_the_id_of_a_deleted_fact_is_never_given_to_another(spark, league):
+    merge_box_scores(league, frame(spark, "boxscore_lines", line(1, 1)), "drops the second player")
+    merge_box_scores(league, frame(spark, "boxscore_lines", line(2, 3)), "adds a game")
+    assert tuples(league.read("player_game_stats"), "id", "game_id") == [(10, 1), (21, 2)]
+
+
+def test_a_quarantined_fact_loads_exactly_once_after_its_parent_arrives(spark, league, monkeypatch):
+    held = league.table("quarantined_player_facts")
+    held.replace(frame(spark, "quarantined_player_facts", line(2, None), line(2, 9), line(1, 1)))
+    with stopped_before_commit(monkeypatch, "quarantined_player_facts"):
+        readmit_facts(league)
+    outcomes = tuples(readmit_facts(league), "quarantine_id", "id", "outcome")
+    assert outcomes == [(1, 21, "loaded"), (2, None, "unknown_reference"), (3, None, "already_stored")]
+
+    league.table("players").write(frame(spark, "players", {"player_id": 9}), "arrival")
+    readmit_facts(league)
+    assert tuples(league.read("player_game_stats"), "id", "player_id") == [(10, 1), (20, 2), (21, None), (22, 9)]
+    assert tuples(held.read(), "quarantine_id", "outcome") == [(3, "already_stored")]

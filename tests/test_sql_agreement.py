@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
-import rinkhouse
+from rinkhouse import plans, streaming
 from rinkhouse.jobs import find_jobs
 from rinkhouse.plans.ingest.bulk import response_batch_ingest
-from tests.support import assert_same_rows, sql_result
+from rinkhouse.plans.loads.lines import late_line_fact_refresh
+from tests.support import assert_same_rows, sql_result, tuples
 
 JOBS = find_jobs()
-SQL_FILES = {file.stem: file for file in sorted(Path(rinkhouse.__file__).parent.rglob("*.sql"))}
+SQL_FILES = {file.stem: file for package in (plans, streaming) for file in Path(*package.__path__).rglob("*.sql")}
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def expected(name, data_dir):
     return sql_result(SQL_FILES[name].read_text(), data_dir)
 
 
-@pytest.mark.parametrize("name", sorted(SQL_FILES.keys() - {"response_outcomes"}))
+@pytest.mark.parametrize("name", sorted(SQL_FILES.keys() - {"response_outcomes", "facts_by_night"}))
 def test_job_agrees_with_its_sql(results, name, data_dir):
     assert_same_rows(results[name, data_dir].result(), expected(name, data_dir))
 
@@ -61,3 +62,10 @@ def test_bulk_ingest_agrees_with_its_sql(spark, data_dir):
     ledger = response_batch_ingest(spark, data_dir).toArrow()
     assert ledger["finished_at"].null_count == 0
     assert_same_rows(ledger.drop_columns("finished_at"), expected("response_outcomes", data_dir))
+
+
+def test_each_nights_facts_are_those_of_one_load_of_all_lines_so_far_and_keep_their_ids(spark, data_dir):
+    facts = late_line_fact_refresh(spark, data_dir).toArrow()
+    assert_same_rows(facts.drop_columns("id"), expected("facts_by_night", data_dir))
+    named = set(tuples(facts.select(["id", "fact_table", "game_id", "player_id", "team_id"])))
+    assert len(named) == len({row[:2] for row in named}) == len({row[1:] for row in named})

@@ -1,14 +1,17 @@
+import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rinkhouse.session import overriding, shuffle_partitions
 from rinkhouse.sources.landing import Landing
 from rinkhouse.sources.tables import read_table
-from rinkhouse.streaming import boxscores, games, responses
+from rinkhouse.streaming import boxscores, games, responses, runner
 from rinkhouse.warehouse import Table, Warehouse
-from tests.support import SPECS, frame, tuples
+from tests.support import SPECS, frame, tuples, write_tables
 
 
 class Rig:
@@ -52,12 +55,12 @@ def test_each_request_makes_one_run_across_crashes_and_an_idle_restart_writes_no
     rig.resume(api_responses=calls(5, 5, 6))
     rig.crash_after_first_commit(monkeypatch, api_responses=calls(5, 1))
     rig.resume()
-    assert tuples(rig.warehouse.read("ingestion_runs"), "run_id", "status") == [
-        (1, "success"),
-        (5, "success"),
-        (6, "success"),
+    assert tuples(rig.warehouse.read("ingestion_runs", "request_id"), "request_id", "run_id", "status") == [
+        (1, 3, "success"),
+        (5, 1, "success"),
+        (6, 2, "success"),
     ]
-    assert tuples(rig.warehouse.read("raw_api_payloads"), "run_id") == [(1,), (5,), (6,)]
+    assert tuples(rig.warehouse.read("raw_api_payloads"), "run_id") == [(1,), (2,), (3,)]
     files = set(tmp_path.rglob("*"))
     rig.resume()
     assert set(tmp_path.rglob("*")) == files
@@ -125,3 +128,43 @@ def test_a_backlog_in_many_batches_gives_what_one_batch_gives(spark, awkward, tm
         batches.append(warehouse.table(responses.ERROR_WINDOWS).version().number)
     assert batches == [1, 3]
     assert results[0] == results[1]
+
+
+def test_a_burst_of_goals_in_one_game_is_spread_over_tasks(spark, warehouse, as_if_large):
+    goal = {"game_id": 1, "team_id": 1, "goals": 1, "recorded_at": at("03:30")}
+    update = {"game_id": 1, "home_team_id": 1, "home_score": 1, "updated_at": at("03:10")}
+    job = boxscores.match_goals(warehouse, frame(spark, "boxscore_lines", *[goal] * 400), frame(spark, "game_updates", update))
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(tuples(job.rows.where("update_id IS NOT NULL"), "spark_partition_id()"))
+    assert tasks.total() == 400 and max(tasks.values()) < 200
+
+
+def test_small_parts_are_fused_and_batches_use_the_sessions_partitions(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_PARTS_FUSED", 3)
+    landing, table, partitions = Landing(spark, str(tmp_path), "season int"), warehouse.table("seasons"), set()
+    landing.deliver(spark.range(0, 14, numPartitions=14).selectExpr("int(id) AS season"))
+
+    def append(rows, batch):
+        partitions.add(shuffle_partitions(rows.sparkSession))
+        table.write(rows, batch)
+
+    rows = landing.stream(max_bytes_per_batch=1)
+    runner.StreamJob(warehouse, "seasons", rows, append, appends_to=[table], state_partitions=2).catch_up()
+    assert tuples(table.read(), "season") == [(season,) for season in range(14)]
+    assert tuples(table.read().groupBy("part").count(), "count") == [(1,), (1,), (3,), (9,)]
+    assert partitions == {shuffle_partitions(spark)}
+
+
+def test_standings_follow_attached_and_committed_documents_but_not_uncommitted_ones(spark, tmp_path, monkeypatch):
+    def document(number):
+        return {"id": number, "payload": json.dumps({"standings": [{"team_id": number, "season": 2025}]})}
+
+    warehouse = Warehouse.branch(spark, write_tables(tmp_path, raw_api_payloads=[document(1)]), "raw_api_payloads")
+    raw = warehouse.table("raw_api_payloads")
+    responses.follow_standings(warehouse).catch_up()
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_commit", lambda *_: None)
+        raw.write(frame(spark, "raw_api_payloads", document(2)), "lost")
+    raw.write(frame(spark, "raw_api_payloads", document(3)), "kept")
+    responses.follow_standings(warehouse).catch_up()
+    assert tuples(warehouse.read(responses.CURRENT_STANDINGS), "team_id") == [(1,), (3,)]

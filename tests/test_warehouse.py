@@ -6,11 +6,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rinkhouse.plans.loads.bootstrap import set_up_warehouse, warehouse_bootstrap
+from rinkhouse.plans.loads.corrections import merge_box_scores
+from rinkhouse.plans.loads.dimensions import load_games
 from rinkhouse.schema import TABLES, TableSpec
 from rinkhouse.sources.scratch import materialize, shared_root
 from rinkhouse.sources.tables import read_table
-from rinkhouse.warehouse import Table, Warehouse, catalog
-from tests.support import frame, rows_of, stored_rows, tuples, write_tables
+from rinkhouse.warehouse import DuplicateKeyError, Table, Warehouse
+from tests.support import frame, rows_of, sample_dir, stored_rows, tuples, write_tables
 
 NOTES = TableSpec.derived("notes", "id DIV 10", id="bigint", note="string")
 
@@ -107,22 +109,76 @@ def test_bootstrap_describes_every_column_as_stored(spark, data_dir):
     assert tuples(warehouse_bootstrap(spark, data_dir)) == sorted(expected)
 
 
-def test_sql_readers_see_what_was_last_published(spark, tmp_path):
-    data_dir, location = write_tables(tmp_path / "data", teams=[{"name": "a"}]), str(tmp_path / "warehouse")
-    warehouse = set_up_warehouse(spark, "published", location, data_dir)
+def test_sql_readers_see_every_commit_at_once_with_the_declared_types(spark, tmp_path):
+    data_dir, location = write_tables(tmp_path / "data", teams=[{"name": "a"}]), str(tmp_path / "ware house")
+    set_up_warehouse(spark, "published", location, data_dir)
     files = set(Path(location).rglob("*"))
     set_up_warehouse(spark, "published", location, data_dir)
     assert set(Path(location).rglob("*")) == files
+    for name, spec in TABLES.items():
+        declared = [(field.name, field.type) for field in spec.fields]
+        assert spark.table(f"published.{name}").dtypes == read_table(spark, location, name).dtypes == declared
 
-    warehouse.table("teams").write(frame(spark, "teams", {"name": "b"}), "more")
-    assert tuples(spark.table("published.teams"), "name") == [("a",)]
-    catalog.publish(warehouse, "published")
+    teams = Warehouse(spark, location).table("teams")
+    teams.write(frame(spark, "teams", {"name": "b"}), "more")
     assert tuples(spark.table("published.teams"), "name") == [("a",), ("b",)]
-    warehouse.table("teams").replace(frame(spark, "teams", {"name": "c"}))
-    files = set(Path(location).rglob("*"))
-    catalog.publish(warehouse, "published")
-    assert tuples(spark.table("published.teams"), "name") == [("c",)]
-    assert set(Path(location).rglob("*")) == files
+    for name in "cd":
+        teams.replace(frame(spark, "teams", {"name": name}))
+        assert tuples(spark.table("published.teams"), "name") == [(name,)]
+    assert set(Path(location).rglob("*")) >= files
+
+
+def test_no_step_of_publishing_shows_a_mix_of_two_versions(spark, warehouse, monkeypatch):
+    teams, run_statement, seen = warehouse.table("teams"), spark.sql, []
+    teams.write(frame(spark, "teams", {"name": "old"}), "first")
+    warehouse.publish("switched")
+
+    def look_then_run(statement):
+        seen.append(tuples(spark.table("switched.teams"), "name"))
+        return run_statement(statement)
+
+    monkeypatch.setattr(spark, "sql", look_then_run)
+    teams.replace(frame(spark, "teams", {"name": "new"}))
+    look_then_run("SELECT 1")
+    assert len(seen) > 2 and seen == [[("old",)]] * (len(seen) - 1) + [[("new",)]]
+
+
+def test_a_key_that_the_table_holds_is_refused_and_a_deleted_one_is_not_handed_out_again(spark, warehouse):
+    ledger = warehouse.table("ingestion_runs")
+    ledger.write(frame(spark, "ingestion_runs", {"run_id": 5}, {"run_id": 11}), "first")
+    with pytest.raises(DuplicateKeyError, match="run_id 11"):
+        ledger.write(frame(spark, "ingestion_runs", {"run_id": 11}, {"run_id": 12}), "second")
+    ledger.write(frame(spark, "ingestion_runs", {"run_id": 7}), "third")
+    assert tuples(ledger.read(), "run_id") == [(5,), (7,), (11,)]
+    ledger.replace(ledger.read().where("run_id < 11"))
+    assert ledger.last_key() == ledger.last_key("first") == 11
+
+
+def test_the_current_version_is_found_whatever_its_number(warehouse):
+    ledger = warehouse.table("ingestion_runs")
+    for number in range(20):
+        assert (ledger.version().number, ledger.last_key()) == (number, number)
+        ledger.reserve_keys(number + 1)
+
+
+def test_key_ranges_split_as_they_grow_and_lose_no_row(spark, warehouse):
+    table = warehouse.table(TableSpec.derived("ranged", id="bigint").in_ranges_of("id"))
+    extremes = rows_of(spark, "id bigint", [(None,), (-(2**63),), (2**63 - 1,)])
+    for rows in (extremes, spark.range(-5000, 5000), spark.range(4000, 60_000)):
+        table.upsert(rows, ["id"])
+    sizes = [size for _, size in tuples(table.read().groupBy("part").count())]
+    assert sum(sizes) == 65_003 and max(sizes) < 13_000
+    assert len(tuples(table.read_around(extremes).join(extremes, "id"))) == 2
+
+
+def test_a_change_to_one_game_rewrites_a_small_share_of_the_games_and_facts(spark, tmp_path):
+    warehouse = set_up_warehouse(spark, "laid_out", str(tmp_path), sample_dir("sf0.1"))
+    fact = warehouse.read("player_game_stats").dropna().select("game_id", "player_id", "team_id").first().asDict()
+    load_games(warehouse, frame(spark, "game_updates", {"game_id": fact["game_id"], "status": "final"}))
+    merge_box_scores(warehouse, frame(spark, "boxscore_lines", fact), "correction")
+    for name, share in (("games", 0.2), ("player_game_stats", 0.05)):
+        version = warehouse.table(name).version()
+        assert version.number == 2 and spark.read.parquet(*version.added).count() < share * warehouse.read(name).count()
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
