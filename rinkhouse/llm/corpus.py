@@ -48,8 +48,8 @@ def beside_texts(ids: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Each document that `rejected` doesn't name, once and with all its columns."""
-    kept = one_row_per_id(docs).join(beside_texts(rejected.select("doc_id")), "doc_id", "anti")
-    return kept.to(docs.schema)
+    docs, rejected = one_row_per_id(docs), beside_texts(rejected.select("doc_id"))
+    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "anti")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
