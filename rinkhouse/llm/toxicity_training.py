@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.corpus import beside_texts, checkpoint, document_texts, read_corpus
-from rinkhouse.llm.lexicon import Spelling
+from rinkhouse.llm.lexicon import Lexicon, Spelling
 from rinkhouse.llm.tasks import Columns, map_texts
 from rinkhouse.llm.toxicity import TOXIC_SCORE, UNTRAINED, ToxicityModel, features, score_toxicity
 from rinkhouse.llm.words import ALPHANUMERIC, Words, gram_hashes
@@ -43,13 +43,14 @@ def train_toxicity(
         return UNTRAINED
     base_rate = sizes[True] / sum(sizes.values())
     candidates = _suspicious_words(examples, base_rate, _CANDIDATES_PER_TERM * max_terms)
-    learned = _explaining_words(examples.where("toxic"), candidates)[:max_terms]
+    learned = _with_variants(_explaining_words(examples.where("toxic"), candidates), list(candidates))[:max_terms]
     draft = replace(UNTRAINED, weights=dict.fromkeys(sorted(learned), (0.0, 0.0, 0.0)) | UNTRAINED.weights)
 
     scanned = checkpoint(score_toxicity(examples, draft).join(examples.select("doc_id", "toxic"), "doc_id"))
     ordinary = _ordinary_words(scanned, _ORDINARY_PER_TERM * max_terms)
     unusual = scanned.select("doc_id", F.inline("hits")).join(ordinary, "word", "anti")
-    hits = unusual.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(position, term, edits, context))) hits"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term", "edits", "context")))
+    hits = unusual.groupBy("doc_id").agg(in_order.alias("hits"))
     evidence = scanned.drop("hits", "score").join(hits, "doc_id", "left").toArrow().sort_by("doc_id").to_pylist()
     return _fit(replace(draft, ordinary=draft.ordinary | {row.word for row in ordinary.collect()}), evidence, base_rate)
 
@@ -120,6 +121,12 @@ def _explaining_words(toxic: DataFrame, candidates: dict[str, int]) -> list[str]
     return [word for strength, word in sorted(zip(-effect, candidates)) if -strength >= _LEAST_EFFECT]
 
 
+def _with_variants(terms: list[str], candidates: list[str]) -> list[str]:
+    """The terms, and after them the candidates that are spelled like one, such as its inflected forms."""
+    close = Lexicon(terms).find(Spelling([" ".join(candidates).encode()]))
+    return list(dict.fromkeys([*terms, *(candidates[number] for number, _, _ in close)]))
+
+
 def _ordinary_words(scanned: DataFrame, limit: int) -> DataFrame:
     """The neighbours of terms that are words in their own right, since clean documents keep using them."""
     return checkpoint(
