@@ -38,7 +38,8 @@ class RandomnessModel:
         table = F.from_json(F.lit(json.dumps(self.ratios)), "array<double>")
 
         def step(path: Column, state: Column) -> Column:
-            return F.struct(state.alias("state"), (path.bits + F.get(table, path.state * _STATES + state)).alias("bits"))
+            bits = path.bits + F.get(table, path.state * _STATES + state)
+            return F.struct(state.alias("state"), bits.alias("bits"))
 
         start = F.struct(F.lit(0).alias("state"), F.lit(0.0).alias("bits"))
         return F.aggregate(_states(token), start, step).bits
@@ -66,7 +67,9 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
         seen = F.col(kind) + _SMOOTHING
         return F.log2(seen / F.sum(seen).over(from_state))
 
-    counts = cells.groupBy("id").agg(F.expr("count_if(is_random) AS random"), F.expr("count_if(NOT is_random) AS plain"))
+    counts = cells.groupBy("id").agg(
+        F.expr("count_if(is_random) AS random"), F.expr("count_if(NOT is_random) AS plain")
+    )
     table = counts.select("id", F.round(log_chance("random") - log_chance("plain"), 2))
     return RandomnessModel(tuple(ratio for _, ratio in sorted(table.collect())))
 

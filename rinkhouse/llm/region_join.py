@@ -107,12 +107,12 @@ def _tiles(members: DataFrame, task_load: int) -> DataFrame:
         f"ceil(least(outer_load, host_load) / {task_load}) AS height",
         f"ceil(all_load / {task_load}) AS width",
     )
-    members = join_summary(members, grids, ["region"], "inner")
+    members = join_summary(members, grids, ["region"], "inner").withColumn("lot", F.xxhash64("doc_id"))
     seeking = members.where("IF(by_outer, NOT central, host)").selectExpr(
-        "region", "doc_id", "true AS host", "pmod(xxhash64(doc_id), height) AS y", "explode(sequence(0, width - 1)) AS x"
+        "region", "doc_id", "true AS host", "pmod(lot, height) AS y", "explode(sequence(0, width - 1)) AS x"
     )
     sought = members.selectExpr(
-        "region", "doc_id", "false AS host", "explode(sequence(0, height - 1)) AS y", "pmod(xxhash64(doc_id), width) AS x"
+        "region", "doc_id", "false AS host", "explode(sequence(0, height - 1)) AS y", "pmod(lot, width) AS x"
     )
     return seeking.unionByName(sought).selectExpr("xxhash64(region, y, x) AS region", "doc_id", "host")
 

@@ -45,7 +45,7 @@ def test_replaceable_wording_may_change_but_mandatory_wording_may_not():
     # The holder and the altered wordings are made up for the test.
     text = re.sub(r'<<var;name="holder"[^>]*>>', "EXAMPLE LTD OR ITS AUTHORS", template)
     text = re.sub(r"<<beginOptional>>.*?<<endOptional>>", "", re.sub("<<var[^>]*>>", "non-infringement", text))
-    altered = [text.replace("free of charge", "for a fee"), text.replace("merge, ", ""), text.replace("sell", "not sell")]
+    altered = [text.replace(*pair) for pair in [("free of charge", "for a fee"), ("merge, ", ""), ("sell", "not sell")]]
     assert [found[0] for found in matches([template], text, text.replace("\n", "\n# ").upper(), *altered)] == [0, 1]
 
 

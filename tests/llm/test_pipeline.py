@@ -9,7 +9,8 @@ def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, tmp_path,
     rng = random.Random(1)
     clean, item = [prose(rng, 300) for _ in range(5)] + [prose(rng, 100_000)], prose(rng, 25)
     # The insults are made up for the test.
-    planted = ["you stupid, worthless idiot", clean[0].replace(" ", "\n"), edited(rng, clean[1], 3), f"{prose(rng, 80)} {item}"]
+    planted = ["you stupid, worthless idiot", clean[0].replace(" ", "\n")]
+    planted += [edited(rng, clean[1], 3), f"{prose(rng, 80)} {item}"]
     documents(spark, clean + planted).write.parquet(f"{tmp_path}/documents.parquet")
     rows_of(spark, "item_id bigint, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     rows_of(spark, "doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")

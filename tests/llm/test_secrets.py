@@ -43,11 +43,13 @@ def spans_of(spark, texts, model) -> list[list[tuple]]:
 
 def test_known_shapes_are_located_in_code_points(spark, model):
     rng = random.Random(1)
-    parts = ["Token", "api_key", "paſſword", "=", ": ", "'", " ", "\n", "😀", "AKIA", "Q7Q7Q7Q7", "0a1b2c3d4e5f", "abc"]
+    parts = ["Token", "api_key", "paſſword", "=", ": ", "'", " ", "\n", "😀"]
+    parts += ["AKIA", "Q7Q7Q7Q7", "0a1b2c3d4e5f", "abc"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 120))) for _ in range(300)]
     texts += [None, "secret=token: abcdefgh", "é " * 500_000 + "passwd=hunter22", ("f" * 24 + " ") * 5000]
     found = [[span for span in spans if span[0] != "random"] for spans in spans_of(spark, texts, model)]
-    assert found == list(map(shaped_spans, texts)) and {span[0] for own in found for span in own} == {*next(zip(*RULES))}
+    assert found == list(map(shaped_spans, texts))
+    assert {span[0] for own in found for span in own} == {"assign", "access", "hex"}
 
 
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):

@@ -37,7 +37,8 @@ def test_places_depend_neither_on_partitioning_nor_on_the_size_of_ranges(spark,
 
 def test_null_and_repeated_keys_are_kept_and_clashing_columns_replaced(spark, tmp_path):
     rows = [(key, "old", "old", 7, 7) for key in (None, None, "a", "a", "", "b" * 1_000_000)]
-    assigned = assign_shards(rows_of(spark, "k string, shard string, slot string, order int, count int", rows), "k", {1: 1, 2: 1})
+    records = rows_of(spark, "k string, shard string, slot string, order int, count int", rows)
+    assigned = assign_shards(records, "k", {1: 1, 2: 1})
     assert assigned.columns == ["k", "shard", "slot", "order", "count"] and tuples(assigned, "order") == [(7,)] * 6
     assert len(set(tuples(assigned, "k", "shard"))) == 4
     write_shards(assigned, f"{tmp_path}/shards")

@@ -44,7 +44,8 @@ def test_the_automaton_agrees_with_edit_distances(terms, rng):
 
 # The insults in these tests are made up for them.
 def test_misspelled_and_masked_insults_are_caught(spark):
-    abusive = ["You stupid idiot!", "you stuppid idoit", "what a w0rthl3ss l0ser", "ST*PID MORRON", "so *disgustng*, scum"]
+    abusive = ["You stupid idiot!", "you stuppid idoit", "what a w0rthl3ss l0ser", "ST*PID MORRON"]
+    abusive += ["so *disgustng*, scum"]
     innocent = ["Come closer to the lower crown.", "An idiom for the crash", "a scam", "", None, "?!"]
     found = scores(spark, abusive + innocent)
     assert min(found[: len(abusive)]) >= TOXIC_SCORE and 0 <= max(found[len(abusive) :]) < 0.05

@@ -58,7 +58,8 @@ def test_pages_survive_a_round_trip_and_single_records_can_be_fetched(spark, tmp
     assert [found[number]["payload"].decode() for number in sorted(found)] == htmls
     assert [found[0]["url"], found[1]["url"]] == ["about:blank", "http://example.com/%C3%A9%0D%0AWARC-Type:%20x"]
     bundles = [decompressed(path.read_bytes()) for path in (location / "bundles").iterdir()]
-    assert len(bundles) > 2 and sum(bundle.count(b"\r\nWARC-Date: 2025-01-02T00:00:00Z\r\n") for bundle in bundles) == 63
+    assert len(bundles) > 2
+    assert sum(bundle.count(b"\r\nWARC-Date: 2025-01-02T00:00:00Z\r\n") for bundle in bundles) == 63
     assert tuples(read_records(spark, str(location), index.where("page_id IN (7, 40)")), "page_id") == [(7,), (40,)]
 
 
@@ -74,7 +75,8 @@ def test_the_job_on_odd_pages_and_on_none(spark, tmp_path):
     def digest(html: str) -> str:
         return b32encode(sha1(html.encode()).digest()).decode()
 
-    rows = [(5, "u", "é"), (3, None, "é"), (3, None, "é"), (9, "u", "é"), (1, "u", None), (2, "", ""), (None, "u", "x")]
+    rows = [(5, "u", "é"), (3, None, "é"), (3, None, "é"), (9, "u", "é")]
+    rows += [(1, "u", None), (2, "", ""), (None, "u", "x")]
     pages = rows_of(spark, PAGE, rows).selectExpr("*", "1 AS payload", "2 AS original_id", "3 AS record_type")
     pages.write.parquet(f"{tmp_path}/odd/pages.parquet")
     pages.limit(0).write.parquet(f"{tmp_path}/none/pages.parquet")
