@@ -1,3 +1,3 @@
 """A hockey data warehouse on PySpark: API ingestion, checked loads, reports, streams and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -64,7 +64,8 @@ def fetch_manifest(spark: SparkSession, manifest: str, base_url: str, feeds: str
 
 def backfill(spark: SparkSession, warehouse: str, base_url: str, first_day: date, last_day: date, path: str) -> None:
     """Fetch and load every endpoint and day of a range that has no successful run yet."""
-    run_backfill(spark, warehouse, first_day, last_day, base_url, http_transport(), path).groupBy("outcome").count().show()
+    gaps = run_backfill(spark, warehouse, first_day, last_day, base_url, http_transport(), path)
+    gaps.groupBy("outcome").count().show()
 
 
 def readmit(spark: SparkSession, warehouse: str) -> None:

@@ -76,8 +76,9 @@ def frequent_pairs(members: DataFrame, group: Sequence[str], minimum: int, ordin
     crowd = members.join(oversized, list(group)).groupBy(*group, "count", "member")
     crowd = materialize(crowd.agg(F.expr("bool_or(marked) AS marked")))
     candidates = materialize(ordinary.select("a", "b").union(_prefix_candidates(crowd, group, minimum)).distinct())
+    groups_of_a = crowd.selectExpr(*group, "member AS a", "marked AS a_marked")
     in_crowds = (
-        spread_join(candidates, crowd.selectExpr(*group, "member AS a", "marked AS a_marked"), ["a"], "b", ordinary_size)
+        spread_join(candidates, groups_of_a, ["a"], by="b")
         .join(crowd.selectExpr(*group, "member AS b", "marked AS b_marked"), [*group, "b"])
         .selectExpr("a", "b", "1 AS together", "IF(a_marked AND b_marked, 1, 0) AS both_marked")
     )

@@ -41,8 +41,8 @@ def _readmit(warehouse: Warehouse, spec: TableSpec, quarantine: TableSpec) -> Da
     moved = with_known(table.read(), "quarantine_id").selectExpr("quarantine_id", "id AS earlier_id")
     unfit = [f"{field.name} NOT BETWEEN {-(2**31)} AND {2**31 - 1}" for field in spec.fields if field.type == "int"]
 
-    checked = with_unknown_parents(warehouse.read(quarantine).join(moved, "quarantine_id", "left"), spec, warehouse.read)
-    checked = refuse_where(checked, "earlier_id IS NOT NULL", "loaded")
+    held = warehouse.read(quarantine).join(moved, "quarantine_id", "left")
+    checked = refuse_where(with_unknown_parents(held, spec, warehouse.read), "earlier_id IS NOT NULL", "loaded")
     checked = refuse_where(checked, " OR ".join(unfit), "bad_type")
     checked = materialize(refuse_where(checked, "size(unknown) > 0", "unknown_reference"))
     checked = check_unique(checked, table.read_around(checked), spec.unique)

@@ -131,7 +131,8 @@ def test_no_string_is_mistaken_for_a_shielded_literal(spark):
 def test_the_second_reading_is_as_strict_as_the_standard(spark):
     random, tokens = Random(0), [*"[]{}:, ", '"a"', '"\\u0061"', '"\t"', "-0.50e+2", "01", "null", "NaN", "", "1"]
     template = ["{", '"b"', ":", "[", "1", ",", "{", "}", ",", "[", "]", "]", ",", '"a"', ":", '"\\ud83c"', "}"]
-    texts = ["".join(random.choice(tokens) if random.random() < 0.06 else part for part in template) for _ in range(900)]
+    damaged = ([random.choice(tokens) if random.random() < 0.06 else part for part in template] for _ in range(900))
+    texts = list(map("".join, damaged))
     texts += ["".join(random.choices(tokens, k=random.randint(0, 3))) for _ in range(300)]
     readings = evaluate(spark, second_reading(F.col("text"), "b").canonical, texts)
     assert list(map(exact_json, readings)) == list(map(exact_json, texts))

@@ -232,7 +232,7 @@ def test_three_loaders_share_the_key_sequences_and_stamp_their_clocks(spark, awk
     assert all(row["fetched_at"] == (row["payload_id"] and datetime(2025, 3, 16, row["load_no"])) for row in rows)
 
 
-def test_a_backfilled_day_dates_its_snapshots_and_leaves_the_next_plan_even_after_a_crash(spark, warehouse, monkeypatch):
+def test_a_backfilled_day_dates_its_snapshots_and_leaves_the_plan_even_after_a_crash(spark, warehouse, monkeypatch):
     def die(*_):
         raise InterruptedError
 

@@ -137,7 +137,8 @@ def test_playoff_odds_are_close_to_those_of_every_way_the_season_can_end(spark,
     result = {"season": 2, "status": "final", "home_score": 1, "away_score": 0}
     games = [result | {"home_team_id": home, "away_team_id": away} for home, away in played]
     games += [{"season": 2, "status": "scheduled", "home_team_id": home, "away_team_id": away} for home, away in coming]
-    games += [games[0] | change for change in ({"season": 1}, {"away_score": 1}, {"status": "FINAL"}, {"away_team_id": 1})]
+    not_counted = [{"season": 1}, {"away_score": 1}, {"status": "FINAL"}, {"away_team_id": 1}]
+    games += [games[0] | change for change in not_counted]
     wins, losses = (Counter(side) for side in zip(*played))
     odds = {team: (wins[team] + 1) / (losses[team] + 1) for team in (1, 2, 3, 9)}
     chances = {team: np.zeros(2) for team in (1, 2, 3)}

@@ -66,7 +66,9 @@ def test_only_an_exact_success_closes_the_day_on_which_it_started(run):
 
 
 def test_the_wide_table_keeps_every_fact_and_names_the_team_played_for(run):
-    facts = table("game_id player_id team_id", (1, 1, 2), (2, 1, 1), (3, 9, 2), (3, None, None), (1, 1, 9), (None, 1, 1))
+    facts = table(
+        "game_id player_id team_id", (1, 1, 2), (2, 1, 1), (3, 9, 2), (3, None, None), (1, 1, 9), (None, 1, 1)
+    )
     players, teams = [{"full_name": "Ann", "team_id": 1}], [{"name": "One"}, {"name": "Two"}]
     wide = run(player_game_wide, player_game_stats=facts, games=GAMES, players=players, teams=teams)
     assert tuples(wide, "id", "game_status", "full_name", "team_name", "is_home", "opponent_id", "opponent_name") == [
@@ -162,7 +164,9 @@ def test_the_audit_reports_each_fault_of_a_run_and_of_a_document(run):
     )
     # The broken document is made up for the test.
     counted_twice = '{"standings": [], "standings": "é🏒"}'
-    documents = table("run_id payload", (1, counted_twice), (3, "{}"), (3, "7"), (4, "{}"), (5, "{"), (9, "{}"), (None, "{}"))
+    documents = table(
+        "run_id payload", (1, counted_twice), (3, "{}"), (3, "7"), (4, "{}"), (5, "{"), (9, "{}"), (None, "{}")
+    )
     assert tuples(run(payload_lineage_audit, ingestion_runs=runs, raw_api_payloads=documents)) == [
         ("count_mismatch", 4, 4),
         ("count_mismatch", 5, 5),

@@ -133,7 +133,8 @@ def test_a_backlog_in_many_batches_gives_what_one_batch_gives(spark, awkward, tm
 def test_a_burst_of_goals_in_one_game_is_spread_over_tasks(spark, warehouse, as_if_large):
     goal = {"game_id": 1, "team_id": 1, "goals": 1, "recorded_at": at("03:30")}
     update = {"game_id": 1, "home_team_id": 1, "home_score": 1, "updated_at": at("03:10")}
-    job = boxscores.match_goals(warehouse, frame(spark, "boxscore_lines", *[goal] * 400), frame(spark, "game_updates", update))
+    lines, updates = frame(spark, "boxscore_lines", *[goal] * 400), frame(spark, "game_updates", update)
+    job = boxscores.match_goals(warehouse, lines, updates)
     with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = Counter(tuples(job.rows.where("update_id IS NOT NULL"), "spark_partition_id()"))
     assert tasks.total() == 400 and max(tasks.values()) < 200
