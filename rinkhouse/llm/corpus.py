@@ -40,10 +40,14 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts)
 
 
-def beside_texts(ids: DataFrame) -> DataFrame:
-    """Prepare a few numeric columns for a join with wide rows: broadcast up to a counted size, shuffled beyond."""
+def beside_texts(ids: DataFrame, entries: str = "1") -> DataFrame:
+    """Prepare a few numeric columns for a join with wide rows: broadcast up to a counted size, shuffled beyond.
+
+    A row that holds an array counts as its `entries`, a SQL expression.
+    """
     ids = checkpoint(ids)
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
+    size = ids.agg(F.sum(F.expr(entries))).first()[0] or 0
+    return F.broadcast(ids) if size <= MAX_BROADCAST_ROWS else ids
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rinkhouse.llm.corpus import NO_SPANS, checkpoint, document_texts, merge_spans, read_corpus
+from rinkhouse.llm.corpus import NO_SPANS, beside_texts, checkpoint, document_texts, merge_spans, read_corpus
 from rinkhouse.llm.suffix_runs import Run, Suffix, common_prefix, decode_run, encode_run, merge_runs
 from rinkhouse.llm.tasks import Columns, columns_of, map_batches, map_groups, map_texts
 from rinkhouse.llm.words import GOLDEN_RATIO, eight_bytes, window_minima
@@ -69,7 +69,7 @@ def find_repeats(docs: DataFrame, length: int = 400, crowd: int = 20_000) -> Dat
     runs = map_batches(routed.toDF("core", "bucket", *routed.columns[2:]), _sort, "core int, bucket bigint, run binary")
     found = map_groups(runs, ["core", "bucket"], partial(_merge, length=length), "doc_id bigint, start int, end int")
     periodic = segments.where("periodic_until > 0").selectExpr("doc_id", "start", "periodic_until AS end")
-    return checkpoint(merge_spans(found.unionByName(periodic)))
+    return merge_spans(found.unionByName(periodic))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 20_000) -> DataFrame:
@@ -82,7 +82,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 20_000) -> D
     return (
         document_texts(docs)
         .selectExpr("doc_id", "binary(text) AS content")
-        .join(find_repeats(docs, length, crowd), "doc_id", "left")
+        .join(beside_texts(find_repeats(docs, length, crowd), "1 + size(spans)"), "doc_id", "left")
         .selectExpr("doc_id", "content", "bigint(length(content)) AS n_bytes", f"coalesce(spans, {NO_SPANS}) AS spans")
         .selectExpr("doc_id", "n_bytes", "spans", f"binary(array_join({pieces}, '')) AS kept")
     )
@@ -128,7 +128,8 @@ def _with_bodies(texts: DataFrame, segments: DataFrame, crowd: int) -> DataFrame
         .agg(F.expr(f"sort_array(collect_list(struct(start, size, anchor, count > {crowd} AS crowded))) AS wanted"))
     )
     segment = "struct(s.start, s.anchor, s.crowded, substring(content, s.start + 1, s.size) AS body)"
-    contents = texts.selectExpr("doc_id", "binary(text) AS content")
+    needed = texts.join(beside_texts(wanted.select("doc_id")), "doc_id", "semi")
+    contents = needed.selectExpr("doc_id", "binary(text) AS content")
     return contents.join(wanted, "doc_id").selectExpr("doc_id", f"inline(transform(wanted, s -> {segment}))")
 
 
