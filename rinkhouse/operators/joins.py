@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.session import shuffle_partitions
+from rinkhouse.sources.scratch import materialize
 
 # The most rows of a few numeric columns that are ever broadcast on request: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -27,6 +28,19 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     return rows.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One of each set of wide rows that share a numeric key.
+
+    The repeated keys are found in that column alone. Up to `MAX_BROADCAST_ROWS` of them are broadcast, and only
+    their rows are shuffled; beyond that all rows are.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.count() > MAX_BROADCAST_ROWS:
+        return rows.dropDuplicates([key])
+    single, several = (rows.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
+    return single.union(several.dropDuplicates([key]))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to an aggregate over the same keys; a key that contains a null matches nothing.
 

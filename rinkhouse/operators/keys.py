@@ -14,18 +14,19 @@ def highest_key(rows: DataFrame, key: str) -> int:
 
 
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str], after: int = 0, where: str | None = None
+    rows: DataFrame, name: str, order: Sequence[str], after: int = 0, where: str | None = None, in_ranges: bool = False
 ) -> DataFrame:
     """Add a column that counts `after + 1`, `after + 2`, ... in the given order, which must be total.
 
     With `where`, only the rows that satisfy it are counted and the others get null.
 
     The rows are sorted into ranges and written out with their position in their range. Only the size of each
-    range is collected, to shift the positions by, so no task sees more than its share of the rows.
+    range is collected, to shift the positions by, so no task sees more than its share of the rows. Rows whose
+    partitions are `in_ranges` of that order already aren't shuffled.
     """
     counted = f"({where or 'true'}) IS TRUE"
     placed = materialize(
-        rows.repartitionByRange(*order)
+        (rows if in_ranges else rows.repartitionByRange(*order))
         .sortWithinPartitions(F.expr(f"NOT {counted}"), *order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
     )

@@ -20,8 +20,8 @@ from rinkhouse.plans.ingest.ledger import (
 )
 from rinkhouse.schema import API_RESPONSES
 from rinkhouse.sources.landing import Landing
-from rinkhouse.sources.scratch import new_location
-from rinkhouse.sources.tables import read_table
+from rinkhouse.sources.scratch import materialize, new_location
+from rinkhouse.sources.tables import over_all_cores, read_table
 from rinkhouse.warehouse import Warehouse
 
 LEDGER_FIGURES = {
@@ -83,9 +83,10 @@ def response_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     `uncountable`, whichever applies first, and the batch goes on. An uncountable document is stored all the same.
     """
     landing = Landing(spark, new_location(spark, "landing"), API_RESPONSES.ddl, "json")
-    landing.deliver(read_table(spark, data_dir, "api_responses"))
+    landing.deliver(over_all_cores(read_table(spark, data_dir, "api_responses")))
     warehouse = Warehouse.empty(spark)
-    BatchLoad(warehouse, with_request_keys(landing.read()), "landed").run()
+    # JSON lines must be parsed whole for any column, so they are parsed once and the steps read a columnar copy.
+    BatchLoad(warehouse, with_request_keys(materialize(landing.read())), "landed").run()
     return runs_with_payload_counts(warehouse).drop("dag_id", "source", "request_id")
 
 

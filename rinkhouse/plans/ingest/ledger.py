@@ -11,6 +11,7 @@ from rinkhouse.functions.clock import timestamp
 from rinkhouse.functions.documents import is_valid
 from rinkhouse.functions.http import call_error, call_succeeded
 from rinkhouse.operators.constraints import with_defaults
+from rinkhouse.operators.joins import without_repeats
 from rinkhouse.operators.keys import number_rows
 from rinkhouse.operators.records import HAS_DOCUMENT, canonical_text, standings_count, with_document
 from rinkhouse.plans.definitions import named
@@ -37,7 +38,7 @@ def is_usable() -> Column:
 
 def with_request_keys(responses: DataFrame) -> DataFrame:
     """Each request once, with its own id as `run_id` and `payload_id`; for ledgers that are only keyed this way."""
-    return responses.dropDuplicates(["request_id"]).selectExpr("*", "request_id AS run_id", "request_id AS payload_id")
+    return without_repeats(responses, "request_id").selectExpr("*", "request_id AS run_id", "request_id AS payload_id")
 
 
 def with_next_keys(

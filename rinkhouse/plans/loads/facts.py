@@ -44,14 +44,14 @@ def team_facts(lines: DataFrame) -> DataFrame:
 
 
 def append_checked(
-    warehouse: Warehouse, spec: TableSpec, checked: DataFrame, order: Sequence[str], batch: str
+    warehouse: Warehouse, spec: TableSpec, checked: DataFrame, order: Sequence[str], batch: str, in_ranges: bool = False
 ) -> DataFrame:
     """Append the rows without a `reason` under the table's next ids, and quarantine the others.
 
     Returns all rows with `id` and `outcome`. Loading the same `batch` again supersedes the first try.
     """
     table = warehouse.table(spec)
-    numbered = number_rows(checked, spec.key, order, after=table.last_key(batch), where="reason IS NULL")
+    numbered = number_rows(checked, spec.key, order, table.last_key(batch), "reason IS NULL", in_ranges)
     concurrently(
         warehouse.spark,
         lambda: table.write(numbered.where("reason IS NULL"), batch),

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.constraints import refuse_where, with_defaults, with_unknown_parents
+from rinkhouse.operators.joins import MAX_BROADCAST_ROWS
 from rinkhouse.operators.records import array_records
 from rinkhouse.plans.loads.facts import append_checked
 from rinkhouse.schema import RECORD_MEASURES, STANDINGS_SNAPSHOT
-from rinkhouse.sources.scratch import cached
-from rinkhouse.sources.tables import over_all_cores, read_table
+from rinkhouse.session import shuffle_partitions
+from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import Warehouse
 
 STANDINGS_PATHS = {column: column for column in ("season", "team_id", *RECORD_MEASURES)}
@@ -33,13 +34,17 @@ def load_snapshots(
 
     Snapshots have no natural key, so nothing is de-duplicated. Returns all entries with their `outcome`.
     """
+    spec, position = STANDINGS_SNAPSHOT, ["payload_id", "entry_no"]
     snapshot_date = F.coalesce(F.to_date("fetched_at"), F.lit(load_day))
-    entries = standings_entries(payloads, paths).withColumn("snapshot_date", snapshot_date)
-    entries = with_unknown_parents(with_defaults(entries, STANDINGS_SNAPSHOT), STANDINGS_SNAPSHOT, warehouse.read)
-    position = ["payload_id", "entry_no"]
-    with cached(refuse_where(entries, "size(unknown) > 0", "unknown_team").drop("unknown")) as checked:
-        outcomes = append_checked(warehouse, STANDINGS_SNAPSHOT, checked, position, batch or str(load_day))
-    return outcomes.select(*position, *STANDINGS_SNAPSHOT.columns, "outcome")
+    # Documents are far fewer than their entries, which stay in the documents' order unless the teams are shuffled.
+    payloads = payloads.repartitionByRange(shuffle_partitions(warehouse.spark), "id")
+    teams = warehouse.read("teams")
+    few_teams = teams.count() <= MAX_BROADCAST_ROWS
+    entries = with_defaults(standings_entries(payloads, paths).withColumn("snapshot_date", snapshot_date), spec)
+    entries = with_unknown_parents(entries, spec, lambda _: F.broadcast(teams) if few_teams else teams)
+    checked = refuse_where(entries, "size(unknown) > 0", "unknown_team").drop("unknown")
+    outcomes = append_checked(warehouse, spec, checked, position, batch or str(load_day), in_ranges=few_teams)
+    return outcomes.select(*position, *spec.columns, "outcome")
 
 
 def standings_snapshot_load(spark: SparkSession, data_dir: str, load_day: date = date(2025, 3, 16)) -> DataFrame:
@@ -49,4 +54,4 @@ def standings_snapshot_load(spark: SparkSession, data_dir: str, load_day: date =
     only loaded rows get an id, which continues the stored ones in document order.
     """
     warehouse = Warehouse.branch(spark, data_dir, "teams", "standings_snapshot")
-    return load_snapshots(warehouse, over_all_cores(read_table(spark, data_dir, "raw_api_payloads")), load_day)
+    return load_snapshots(warehouse, read_table(spark, data_dir, "raw_api_payloads"), load_day)
