@@ -23,7 +23,7 @@ from rinkhouse.sources.scratch import materialize
 from rinkhouse.warehouse import Warehouse
 
 _QUARANTINES = ((PLAYER_GAME_STATS, QUARANTINED_PLAYER_FACTS), (TEAM_GAME_STATS, QUARANTINED_TEAM_FACTS))
-_VERDICT = ("missing_parents", "outcome")
+_FINDINGS = ("missing_parents", "outcome")
 
 
 def readmit_facts(warehouse: Warehouse) -> DataFrame:
@@ -33,7 +33,7 @@ def readmit_facts(warehouse: Warehouse) -> DataFrame:
     loses nothing, and the next run loads nothing twice. Returns all quarantined rows, with `id` and `outcome`.
     """
     tried = union_all(concurrently(warehouse.spark, *(partial(_readmit, warehouse, *pair) for pair in _QUARANTINES)))
-    return tried.select(*tried.drop(*_VERDICT).columns, *_VERDICT)
+    return tried.select(*tried.drop(*_FINDINGS).columns, *_FINDINGS)
 
 
 def _readmit(warehouse: Warehouse, spec: TableSpec, quarantine: TableSpec) -> DataFrame:

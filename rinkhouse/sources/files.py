@@ -23,15 +23,14 @@ class SharedFolder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def is_file(self) -> bool:
+        """Whether the location is in fact a single file."""
+        return self._fs.getFileStatus(self._new_path(self.location)).isFile()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        entries = self._fs.globStatus(self._path(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

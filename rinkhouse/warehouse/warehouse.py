@@ -41,10 +41,14 @@ class Warehouse:
 
     def publish(self, namespace: str) -> None:
         """Make the nine tables readable by name in SQL, parents first. Every later commit shows there at once."""
+        for table in map(self.table, TABLES):
+            # A catalog can only point at folders, so a single file that was attached is copied in first.
+            base = table.version().folders.get(BASE)
+            if base and SharedFolder(self.spark, base).is_file():
+                table.write(table.read(only=[BASE]), F.lit(BASE))
+            catalog.publish(table, namespace)
         if not self._folder.has(_NAMESPACE_MARK + namespace):
             self._folder.create_text(_NAMESPACE_MARK + namespace, "")
-        for name in TABLES:
-            catalog.publish(self.table(name), namespace)
 
     def _republish(self, table: Table) -> None:
         for mark in self._folder.names(f"{_NAMESPACE_MARK}*"):
