@@ -24,14 +24,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a key, and of rows that share one keep that with the greatest content.
 
-    Repeats are looked for in the key column alone, so a table that has none is not shuffled.
+    Repeats are looked for in the key column alone, so that the other rows' content needn't be shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.select(key).groupBy(key).count().where("count > 1").count() == 0:
+    repeated = rows.select(key).groupBy(key).count().where("count > 1").select(key)
+    if repeated.count() == 0:
         return rows
-    whole = F.struct("*")
+    repeated, whole = beside_texts(repeated), F.struct("*")
+    single, several = (rows.join(repeated, rows[key] == repeated[key], how) for how in ("anti", "semi"))
     best = F.max_by(whole, F.struct(content, F.to_json(whole)))
-    return rows.groupBy(key).agg(best.alias("best")).select("best.*")
+    return single.union(several.groupBy(key).agg(best.alias("best")).select("best.*"))
 
 
 def document_texts(docs: DataFrame) -> DataFrame:

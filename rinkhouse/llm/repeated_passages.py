@@ -91,7 +91,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 20_000) -> D
 def _segments(doc_ids: pa.Array, texts: list[bytes], length: int, core: int) -> Columns:
     """Cut texts into segments. In periodic text a segment is followed by copies of itself, which it stands for."""
     joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-    steps = [_anchored(joined, bounds, at, length, core) for at in range(0, len(joined) - length + 1, _WINDOWS_PER_STEP)]
+    windows = len(joined) - length + 1
+    steps = [_anchored(joined, bounds, at, length, core) for at in range(0, windows, _WINDOWS_PER_STEP)]
     if not steps:
         return []
     owner, start, end, anchor, fingerprint, periodic_until = map(np.concatenate, zip(*steps))

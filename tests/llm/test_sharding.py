@@ -61,3 +61,10 @@ def test_the_job_on_the_sample_runs_no_python(spark, medium):
     assert all(row["grown_shard"] in (row["shard"], 8) and 0 <= row["shard"] < 8 for row in found.values())
     assert_gapless(assigned)
     assert not re.search("Python|Pandas|Arrow|SinglePartition", final_plan(assigned))
+
+
+def test_the_job_gives_null_and_empty_texts_a_size_of_one_and_repeated_rows_one_slot(spark, tmp_path):
+    rows = [(1, None, "x"), (2, "", "x"), (3, "é", "x"), (3, "é", "x"), (None, "a", "x")]
+    rows_of(spark, "doc_id bigint, text string, size string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(document_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32", "law")
+    assert found == [(1, 1, 0, "key"), (2, 1, 0, "key"), (3, 3, crc32("é".encode()), "key")]
