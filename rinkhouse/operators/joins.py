@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.session import shuffle_partitions
+from rinkhouse.session import overriding, shuffle_partitions
 from rinkhouse.sources.scratch import materialize
 
 # The most rows of a few numeric columns that are ever broadcast on request: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_LINKS_PER_TASK = 25_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
@@ -64,6 +66,18 @@ def join_links(state: DataFrame, links: DataFrame, key: str, link_count: int) ->
     return join_summary(links, state, [key], "inner")
 
 
+def run_steps(chain: DataFrame, link_count: int) -> DataFrame:
+    """Compute a chain of `join_links` steps, and continue from the written result.
+
+    Adaptive execution plans the rest of a chain anew after every step. Where the links are broadcast there is no
+    join to split and the size is known, so the chain is planned once.
+    """
+    tasks = link_count // _LINKS_PER_TASK + 1
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with overriding(chain.sparkSession, settings if link_count <= MAX_BROADCAST_ROWS else {}):
+        return materialize(chain)
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str, block: int = 1000) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.operators.joins import join_links
+from rinkhouse.operators.joins import join_links, run_steps
 from rinkhouse.sources.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def solve_fixed_point(
     for _ in range(max_cycles):
         for step in range(steps):
             state = _with_next_power(join_links(state, links, "id", link_count), step)
-        state = materialize(state)
+        state = run_steps(state, link_count)
         products = _inner_products(state, steps + 1)
         gain, left = _best_mix(products)
         state = state.selectExpr("id", f"value + {_mixed(gain)} AS value", f"{_mixed(left)} AS power_0")

@@ -5,7 +5,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkhouse.operators.joins import join_links, union_all
+from rinkhouse.operators.joins import join_links, run_steps, union_all
 from rinkhouse.plans.definitions import OUTCOME, named, result_sides
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_table
@@ -39,7 +39,7 @@ def elo_history(games: DataFrame) -> DataFrame:
             # Every team also has a row without an opponent, on which its rating carries over an idle month.
             rows = union_all([meetings.where(f"month_start = DATE '{month}'"), teams])
             ratings = _rate_month(join_links(ratings, rows, "team_id", meeting_count + team_count), month)
-        editions.append(materialize(ratings))
+        editions.append(run_steps(ratings, max(count for _, count in stretch) + team_count))
     return union_all(editions).selectExpr("team_id", "inline(history)")
 
 
