@@ -19,7 +19,7 @@ END_OF_DOCUMENT = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 _ID_BYTES = 4
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 class OpenWindows:

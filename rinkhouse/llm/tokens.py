@@ -1,5 +1,6 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer only once."""
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -7,8 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 2000
+_REMEMBERED_BYTES = 40 << 20
+_WORDS_PER_STEP = 10_000
+
+# Most words are Latin letters, perhaps followed by a punctuation mark.
+_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 
 
 class Encoder:
@@ -18,13 +24,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._mark_ids = {mark: self._ids_of(mark) for mark in ("", *_MARKS)}
+        self._spelling = self._spelling_for_model()
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, without special tokens added."""
-        encodings = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return [np.array(self._ids_of(text.decode(errors="replace")), np.uint32) for text in texts]
 
     def encode_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
         """As `encode` but many times faster, for a tokenizer that splits at white space and drops it."""
@@ -33,8 +41,8 @@ class Encoder:
         # Words are numbered as they first appear, so the known ones keep their numbers.
         numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
         self._words, numbers = numbered.dictionary, numbered.indices[known:]
-        starts = range(known, len(self._words), _WORDS_PER_CALL)
-        learned = [self._encode_words(self._words[start : start + _WORDS_PER_CALL]) for start in starts]
+        starts = range(known, len(self._words), _WORDS_PER_STEP)
+        learned = [self._encode_words(self._words[start : start + _WORDS_PER_STEP]) for start in starts]
         self._ids = pa.concat_arrays([self._ids, *learned])
 
         per_word = self._ids.take(numbers)
@@ -44,10 +52,25 @@ class Encoder:
         return np.split(per_word.values.to_numpy(), per_word.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        spelled = [word.decode(errors="replace") for word in words.view(pa.large_binary()).to_pylist()]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        spelled = (word.decode(errors="replace") for word in words.view(pa.large_binary()).to_pylist())
+        return pa.array([self._ids_of(word, self._spelling) for word in spelled], self._ids.type)
+
+    def _ids_of(self, text: str, spelling: list[str] | None = None) -> list[int]:
+        """With a `spelling`, a plain word goes straight to the model, past the far slower normaliser and splitter."""
+        if spelling and (plain := _PLAIN_WORD.fullmatch(text)):
+            return [token.id for token in self._model.tokenize(plain[1].translate(spelling))] + self._mark_ids[plain[2]]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _spelling_for_model(self) -> list[str] | None:
+        """What each letter has become when it reaches the model; None if trials show that more happens to a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return None
+        normalized = (normalizer.normalize_str(chr(point)) for point in range(ord(_LETTERS[-1]) + 1))
+        spelling = ["".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) for letter in normalized]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trials = [word + mark for word in (_LETTERS, _LETTERS[::-1], "Word", *added) for mark in self._mark_ids]
+        return spelling if all(self._ids_of(word, spelling) == self._ids_of(word) for word in trials) else None
 
 
 @lru_cache(maxsize=1)
