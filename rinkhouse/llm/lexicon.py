@@ -7,8 +7,10 @@ so that matching soon costs one table lookup per letter, whatever the size of th
 
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache
+from itertools import batched, chain
 
 import numpy as np
 
@@ -118,11 +120,11 @@ class Lexicon:
             return states
         for cell in np.unique(cells[states == _UNKNOWN]).tolist():
             state, letter = divmod(cell, self._width)
-            target = self._state_of(list(self._moves(self._states[state], letter)))
+            target = self._state_of(list(self._moves(batched(array("i", self._states[state]), 3), letter)))
             self._table[cell] = target
         return self._table[cells]
 
-    def _moves(self, positions: Sequence[_Position], letter: int) -> Iterator[_Position]:
+    def _moves(self, positions: Iterator[_Position], letter: int) -> Iterator[_Position]:
         for node, edits, owed in positions:
             children = self._children[node]
             if owed:
@@ -146,23 +148,18 @@ class Lexicon:
                 fewest[node, owed] = edits
                 if not owed and edits < self._budget[node]:
                     reached += [(child, edits + 1, 0) for child in self._children[node].values()]
-        positions = tuple(sorted((node, edits, owed) for (node, owed), edits in fewest.items()))
-        if positions not in self._numbers:
-            self._add_state(positions)
-        return self._numbers[positions]
-
-    def _add_state(self, positions: tuple[_Position, ...]) -> None:
-        state = self._numbers[positions] = len(self._states)
-        self._states.append(positions)
+        positions = sorted((node, edits, owed) for (node, owed), edits in fewest.items())
+        packed = array("i", chain.from_iterable(positions)).tobytes()
+        if packed not in self._numbers:
+            self._add_state(packed, positions)
+        return self._numbers[packed]
+
+    def _add_state(self, packed: bytes, positions: list[_Position]) -> None:
+        state = self._numbers[packed] = len(self._states)
+        self._states.append(packed)
         if state == len(self._accepting):
             self._table = np.concatenate([self._table, np.full_like(self._table, _UNKNOWN)])
             self._accepting = np.concatenate([self._accepting, np.zeros_like(self._accepting)])
         ends = [(edits, *self._endings[node]) for node, edits, owed in positions if not owed and node in self._endings]
         if close := [(edits, term) for edits, term, allowed in ends if edits <= allowed]:
             self._accepting[state], self._matches[state] = True, min(close)[::-1]
-
-
-@lru_cache(maxsize=1)
-def load_lexicon(terms: tuple[str, ...]) -> Lexicon:
-    """The automaton of some terms, kept with the states it has met from one task of a worker to the next."""
-    return Lexicon(terms)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.corpus import checkpoint, document_texts, read_corpus
-from rinkhouse.llm.tasks import Columns, columns_of, map_groups, map_texts
-from rinkhouse.llm.tokens import load_encoder
+from rinkhouse.llm.tasks import Columns, columns_of, kept_by_worker, map_groups, map_texts
+from rinkhouse.llm.tokens import Encoder
 from rinkhouse.sources.tables import over_all_cores
 
 WINDOW = 4096
@@ -19,7 +19,7 @@ END_OF_DOCUMENT = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 _ID_BYTES = 4
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 
 
 class OpenWindows:
@@ -93,7 +93,7 @@ def cut_pieces(
             yield doc_id, start, length, total, ids[_ID_BYTES * start : _ID_BYTES * (start + length)]
 
     def cut(doc_ids: pa.Array, texts: list[bytes]) -> Columns:
-        encoder = load_encoder(tokenizer_path)
+        encoder = kept_by_worker(Encoder, tokenizer_path)
         encoded = encoder.encode_by_word(texts) if by_word else encoder.encode(texts)
         return columns_of(piece for pair in zip(doc_ids.to_pylist(), encoded) for piece in pieces(*pair))
 

@@ -2,8 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,7 +27,14 @@ def map_batches(
 ) -> DataFrame:
     """Stream each partition through `work`, which yields its output as lists of columns."""
     to_batch = _batch_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(to_batch, work(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(to_batch, work(batches))
+        # A worker outlives its task, and would otherwise hold on to the most that any operator ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -54,6 +61,12 @@ def map_texts(
     return map_batches(texts.select(texts.columns[0], F.col("text").cast("binary")), in_chunks, schema)
 
 
+@lru_cache(maxsize=1)
+def kept_by_worker[Tool](make: Callable[..., Tool], *arguments: Hashable) -> Tool:
+    """Something costly to build that learns as it is used. A worker keeps only the last one from task to task."""
+    return make(*arguments)
+
+
 def columns_of(rows: Iterable[tuple]) -> Columns:
     """Rows turned into columns."""
     return list(zip(*rows))

@@ -1,14 +1,13 @@
 """Token ids of many texts, with each distinct word sent through the tokenizer only once."""
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_BYTES = 40 << 20
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_STEP = 10_000
 
 # Most words are Latin letters, perhaps followed by a punctuation mark.
@@ -27,8 +26,9 @@ class Encoder:
         self._model = self._tokenizer.model
         self._mark_ids = {mark: self._ids_of(mark) for mark in ("", *_MARKS)}
         self._spelling = self._spelling_for_model()
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        id_type = pa.from_numpy_dtype(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(id_type))
+        self._met_again = np.zeros(0, bool)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, without special tokens added."""
@@ -36,23 +36,32 @@ class Encoder:
 
     def encode_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
         """As `encode` but many times faster, for a tokenizer that splits at white space and drops it."""
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
-        known = len(self._words)
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        self._words, numbers = numbered.dictionary, numbered.indices[known:]
-        starts = range(known, len(self._words), _WORDS_PER_STEP)
-        learned = [self._encode_words(self._words[start : start + _WORDS_PER_STEP]) for start in starts]
-        self._ids = pa.concat_arrays([self._ids, *learned])
-
-        per_word = self._ids.take(numbers)
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        numbered = split.flatten().dictionary_encode()
+        places = self._places_of(numbered.dictionary)
+        per_word = self._ids.take(places[numbered.indices])
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            frequent = np.flatnonzero(np.bincount(numbers.to_numpy()) > 1)
-            self._words, self._ids = self._words.take(frequent), self._ids.take(frequent)
+            kept = np.flatnonzero(self._met_again)
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._met_again = np.zeros(len(kept), bool)
         return np.split(per_word.values.to_numpy(), per_word.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]])
 
+    def _places_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, after learning those that weren't."""
+        # Looking up the many in the few keeps the hash table small.
+        found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        learned = (self._encode_words(new[at : at + _WORDS_PER_STEP]) for at in range(0, len(new), _WORDS_PER_STEP))
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._words = pa.concat_arrays([self._words, new])
+        self._met_again = np.concatenate([self._met_again | (found >= 0), np.zeros(len(new), bool)])
+        return places
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        spelled = (word.decode(errors="replace") for word in words.view(pa.large_binary()).to_pylist())
+        spelled = (word.decode(errors="replace") for word in words.view(pa.binary()).to_pylist())
         return pa.array([self._ids_of(word, self._spelling) for word in spelled], self._ids.type)
 
     def _ids_of(self, text: str, spelling: list[str] | None = None) -> list[int]:
@@ -71,9 +80,3 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         trials = [word + mark for word in (_LETTERS, _LETTERS[::-1], "Word", *added) for mark in self._mark_ids]
         return spelling if all(self._ids_of(word, spelling) == self._ids_of(word) for word in trials) else None
-
-
-@lru_cache(maxsize=1)
-def load_encoder(path: str) -> Encoder:
-    """The encoder of a file, kept from one task of a worker to the next."""
-    return Encoder(path)

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rinkhouse.llm.corpus import document_texts, without_documents
-from rinkhouse.llm.lexicon import Spelling, load_lexicon
-from rinkhouse.llm.tasks import Columns, map_texts
+from rinkhouse.llm.lexicon import Lexicon, Spelling
+from rinkhouse.llm.tasks import Columns, kept_by_worker, map_texts
 
 TOXIC_SCORE = 0.7
 
@@ -94,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = UNTRAINED) -> DataFra
 
 def _hits(spelling: Spelling, model: ToxicityModel) -> Iterator[tuple]:
     terms, first = tuple(model.weights), spelling.first.tolist()
-    for number, term, edits in load_lexicon(terms).find(spelling):
+    for number, term, edits in kept_by_worker(Lexicon, terms).find(spelling):
         start = spelling.starts[number]
         word = spelling.folded[start : spelling.ends[number]]
         if not edits or word not in model.ordinary:

@@ -1,6 +1,7 @@
 """Learning a toxicity lexicon, its weights and its calibration from labelled documents."""
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -18,7 +19,7 @@ from rinkhouse.sources.tables import over_all_cores
 _TERM_LENGTHS = (3, 40)
 _CANDIDATES_PER_TERM = 10
 _ORDINARY_PER_TERM = 25
-_COUNTING_BYTES = 4 << 20
+_COUNTING_BYTES = 2 << 20
 # Imagined documents that every estimate starts from, so that a word seen twice proves little.
 _PRIOR_DOCUMENTS = 1.5
 _EXPLAINING_ROUNDS, _LEAST_EFFECT = 12, 0.1
@@ -71,9 +72,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return checkpoint(texts.join(beside_texts(distinct.drop("signature")), "doc_id"))
 
 
-def _vocabularies(texts: list[bytes]) -> list[set[str]]:
-    spelling = Spelling(texts)
-    return [set(spelling.words(start, end)) for start, end in zip(spelling.first, spelling.first[1:])]
+def _vocabularies(texts: list[bytes]) -> Iterator[set[str]]:
+    return (set(Spelling([text]).folded.split()) for text in texts)
 
 
 def _suspicious_words(examples: DataFrame, base_rate: float, limit: int) -> dict[str, int]:

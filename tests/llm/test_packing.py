@@ -12,10 +12,12 @@ from tokenizers import Tokenizer
 
 from rinkhouse.llm import tokens
 from rinkhouse.llm.packing import WORD_TOKENIZER, assemble, best_fit, cut_pieces, pack, packed_pieces
+from rinkhouse.llm.tasks import kept_by_worker
 from tests.llm.support import documents, prose, stored_texts
 from tests.support import tuples
 
 FRAGMENTS = [" ", "\n", "\v", "\x1c", " ", "́", "'s", "Σ", "İ", "12", "<|endoftext|>", "e", "...", "漢", "\0"]
+FRAGMENT = st.sampled_from(FRAGMENTS) | st.text(max_size=3) | st.from_regex(" [A-Za-zª-ſ]+[.,!]? ", fullmatch=True)
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +42,9 @@ def test_each_length_goes_into_the_tightest_sequence(case):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.lists(FRAGMENT).map("".join), min_size=1, max_size=4))
 def test_tokenising_by_word_changes_no_id(tokenizer_path, texts):
-    encoder, encoded = tokens.load_encoder(tokenizer_path), [text.encode() for text in texts]
+    encoder, encoded = kept_by_worker(tokens.Encoder, tokenizer_path), [text.encode() for text in texts]
     assert list(map(list, encoder.encode_by_word(encoded))) == list(map(list, encoder.encode(encoded)))
 
 
