@@ -9,6 +9,12 @@ from rinkhouse.sources.scratch import materialize
 
 NO_SPANS = "CAST(array() AS array<struct<start: bigint, end: bigint>>)"
 
+_CHECKPOINT_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches live outside the heap, once in the executor and once in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read `<data_dir>/<name>.parquet`."""
@@ -17,7 +23,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Continue from a copy in the shared folder, and let Spark release the shuffle files that led up to it."""
-    with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with overriding(rows.sparkSession, _CHECKPOINT_SETTINGS):
         return materialize(rows)
 
 
