@@ -10,7 +10,6 @@ Links are never listed pair by pair; a task reports only which documents it foun
 by 64-bit hashes.
 """
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -23,14 +22,16 @@ from xxhash import xxh3_128_digest
 
 from rinkhouse.llm.corpus import beside_texts, checkpoint, document_texts, read_corpus, without_documents
 from rinkhouse.llm.region_join import join_regions
-from rinkhouse.llm.tasks import Columns, columns_of, map_texts
+from rinkhouse.llm.tasks import Columns, columns_of, map_batches, map_texts
 from rinkhouse.llm.words import BETWEEN_SPACES, Words, gram_hashes
 from rinkhouse.operators.components import connected_components
-from rinkhouse.operators.joins import join_summary
+from rinkhouse.operators.joins import join_summary, union_all
 from rinkhouse.sources.tables import over_all_cores
 
 # A set is probed with one in this many of its shingles more than it must be, so that a shared line isn't enough.
 _PROBE_MARGIN = 16
+# What a link between two groups weighs in a task, in shingles.
+_BRIDGE_LOAD = 100
 
 
 def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, task_load: int = 1_000_000) -> DataFrame:
@@ -48,19 +49,18 @@ def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, ta
     if words < 1 or not 0 < least <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1")
     texts = document_texts(docs)
-    schema = "doc_id bigint, n_shingles bigint, spare bigint, probes array<bigint>"
-    outlines = checkpoint(map_texts(texts, partial(_outlines, words=words, least=least), schema))
-    related = texts.join(beside_texts(_not_isolated(outlines)), "doc_id", "semi")
+    isolated = checkpoint(_isolated(texts, words, least))
+    related = texts.join(beside_texts(texts.select("doc_id").join(isolated, "doc_id", "anti")), "doc_id", "semi")
     schema = "doc_id bigint, digest binary, n_shingles bigint, shingles array<bigint>"
     sets = checkpoint(map_texts(related, partial(_whole_sets, words=words), schema))
 
-    firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    classes = checkpoint(join_summary(sets, firsts, ["digest"], "inner").select("doc_id", "first_id"))
+    firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    classes = checkpoint(join_summary(sets, firsts, ["digest"]).select("doc_id", "n_shingles", "first_id"))
     distinct = sets.join(beside_texts(classes.where("doc_id = first_id").select("doc_id")), "doc_id", "semi")
     ranked = checkpoint(_rarest_first(distinct, least))
-    roots = _smallest_connected(join_regions(_starting_regions(ranked), ranked, least, task_load))
+    roots = _smallest_connected(join_regions(_starting_regions(ranked), ranked, least, task_load), task_load)
     members = classes.join(roots.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-    return outlines.join(members, "doc_id", "left").selectExpr(
+    return union_all([members, isolated]).selectExpr(
         "doc_id", "n_shingles", "coalesce(root, first_id, doc_id) AS component_id"
     )
 
@@ -77,37 +77,44 @@ def _shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
             yield ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
 
-def _outlines(doc_ids: pa.Array, texts: list[bytes], words: int, least: Fraction) -> Columns:
-    """Each set's size, its lowest hashes as `probes`, and how many of those can be its own if it has any link.
+def _isolated(texts: DataFrame, words: int, least: Fraction) -> DataFrame:
+    """The documents that can't have a link, with their `n_shingles`. Most of a corpus is settled here.
 
-    Linked sets share at least `overlap` shingles, so the `k` lowest that they share are among the lowest
-    `size - overlap + k` of either. A partner is no smaller than `overlap`, which bounds its margin from below.
+    Linked sets share at least `overlap` shingles, so the `k` lowest hashes that they share are among the lowest
+    `size - overlap + k` of either, their probes. A partner is no smaller than `overlap`, which bounds its margin
+    from below. That leaves a number of probes to `spare`, and a set with more of its own is isolated.
     """
-    rows = []
-    for doc_id, shingles in zip(doc_ids.to_pylist(), _shingle_sets(texts, words)):
-        size = len(shingles)
-        overlap = math.ceil(size * least)
-        probes = shingles[: size - overlap + 1 + size // _PROBE_MARGIN]
-        rows.append((doc_id, size, len(probes) - 1 - overlap // _PROBE_MARGIN, probes))
-    return columns_of(rows)
 
+    def probes(doc_ids: pa.Array, chunk: list[bytes]) -> Columns:
+        rows = []
+        for doc_id, shingles in zip(doc_ids.to_pylist(), _shingle_sets(chunk, words)):
+            size = len(shingles)
+            rows.append((doc_id, size, shingles[: int(size * (1 - least)) + 1 + size // _PROBE_MARGIN]))
+        return columns_of(rows)
 
-def _whole_sets(doc_ids: pa.Array, texts: list[bytes], words: int) -> Columns:
-    sets = list(_shingle_sets(texts, words))
-    return [doc_ids, [xxh3_128_digest(shingles) for shingles in sets], list(map(len, sets)), sets]
-
-
-def _not_isolated(outlines: DataFrame) -> DataFrame:
-    """The documents that enough of their probes connect to others. Most of a corpus is settled here."""
-    unshared = (
-        outlines.select("doc_id", F.explode("probes").alias("probe"))
+    overlap = _least_overlap(least)
+    spare = f"n_shingles - {overlap} + n_shingles DIV {_PROBE_MARGIN} - {overlap} DIV {_PROBE_MARGIN}"
+    return (
+        map_texts(texts, probes, "doc_id bigint, n_shingles bigint, probes array<bigint>")
+        .select("doc_id", "n_shingles", F.explode("probes").alias("probe"))
         .groupBy("probe")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.count("*").alias("sets"))
         .where("sets = 1")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "n_shingles")
         .count()
+        .where(f"count > {spare}")
+        .drop("count")
     )
-    return outlines.join(unshared, "doc_id", "left").where("coalesce(count, 0) <= spare").select("doc_id")
+
+
+def _least_overlap(share: Fraction) -> str:
+    """SQL for a share of `n_shingles`, rounded up."""
+    return f"((n_shingles * {share.numerator} + {share.denominator - 1}) DIV {share.denominator})"
+
+
+def _whole_sets(doc_ids: pa.Array, texts: list[bytes], words: int) -> Columns:
+    sets = list(_shingle_sets(texts, words))
+    return [doc_ids, [xxh3_128_digest(shingles) for shingles in sets], list(map(len, sets)), sets]
 
 
 def _rarest_first(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -118,8 +125,7 @@ def _rarest_first(sets: DataFrame, least: Fraction) -> DataFrame:
     """
 
     def reach(share: Fraction) -> str:
-        overlap = f"(n_shingles * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-        return f"int(size(shingles) - {overlap} + 1)"
+        return f"int(size(shingles) - {_least_overlap(share)} + 1)"
 
     shingles = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").count().where("count > 1")
@@ -151,14 +157,38 @@ def _starting_regions(ranked: DataFrame) -> DataFrame:
     return members.agg(F.bool_or("host").alias("host"))
 
 
-def _smallest_connected(stars: DataFrame) -> DataFrame:
-    """From the least id that tasks found for each document (`doc_id`, `root`) to the least of its whole group."""
+def _smallest_connected(stars: DataFrame, task_load: int) -> DataFrame:
+    """From the least id that tasks found for each document (`doc_id`, `root`) to the least of its whole group.
+
+    What is left to do are the bridges: pairs of roots that different tasks gave to one document. A counted few are
+    joined in a task, and more by rounds of contraction.
+    """
     nearest = checkpoint(stars.groupBy("doc_id").agg(F.min("root").alias("node")))
-    labels = checkpoint(connected_components(stars.join(nearest, "doc_id").selectExpr("root AS a", "node AS b")))
-    roots = join_summary(labels, labels.groupBy("component").agg(F.min("node").alias("root")), ["component"], "inner")
+    bridges = stars.join(nearest, "doc_id").where("root <> node").selectExpr("root AS a", "node AS b")
+    bridges = checkpoint(bridges.distinct())
+    if bridges.count() * _BRIDGE_LOAD <= task_load:
+        roots = map_batches(bridges.coalesce(1), _union_find, "node bigint, root bigint")
+    else:
+        labels = checkpoint(connected_components(bridges))
+        roots = join_summary(labels, labels.groupBy("component").agg(F.min("node").alias("root")), ["component"])
     return nearest.join(roots, "node", "left").selectExpr("doc_id", "coalesce(root, node) AS root")
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    parents = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = node = parents[parents[node]]
+        return node
+
+    for batch in batches:
+        for pair in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted(map(root, pair))
+            parents[high] = low
+    yield [list(parents), list(map(root, parents))]
+
+
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each group of `find_near_copies`, with all its columns."""
     return without_documents(docs, find_near_copies(docs, words, threshold).where("doc_id <> component_id"))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rinkhouse.llm import near_copies
 from rinkhouse.llm.near_copies import drop_near_copies, find_near_copies, near_copy_groups
 from rinkhouse.llm.region_join import join_regions
 from rinkhouse.llm.voronoi import Region
@@ -77,7 +78,8 @@ def test_a_region_too_large_for_a_task_is_split_in_rounds(spark):
 
 
 @pytest.mark.parametrize(("size", "threshold", "task_load"), [(4, 0.85, 10**6), (5, 0.8, 3000), (1, 0.5, 10**6)])
-def test_groups_chains_and_shared_templates(spark, as_if_large, size, threshold, task_load):
+def test_groups_chains_and_shared_templates(spark, as_if_large, monkeypatch, size, threshold, task_load):
+    monkeypatch.setattr(near_copies, "_BRIDGE_LOAD", 2000)
     rng = random.Random(size)
     original, template, chain = prose(rng, 150), prose(rng, 90), [prose(rng, 120)]
     for _ in range(25):
@@ -86,7 +88,8 @@ def test_groups_chains_and_shared_templates(spark, as_if_large, size, threshold,
     texts += [f"{template} {prose(rng, rng.randint(5, 25))}" for _ in range(40)]
     texts += [prose(rng, rng.randint(1, 9)) for _ in range(40)]
     rng.shuffle(texts)
-    assert_like_brute_force(find_near_copies(documents(spark, texts), size, threshold, task_load), texts, size, threshold)
+    found = find_near_copies(documents(spark, texts), size, threshold, task_load)
+    assert_like_brute_force(found, texts, size, threshold)
 
 
 def test_the_threshold_itself_links_and_empty_texts_never_do(spark):
