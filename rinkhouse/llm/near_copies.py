@@ -6,8 +6,8 @@ that shares one of its rarest shingles. From there on it is metric. Pivots cut a
 near a boundary are copied across it, and the cells are joined in the same way, by further rounds of tasks while
 they are large and within one task once they fit.
 
-Links are never listed pair by pair; a task reports only which documents it found connected. Shingles are compared
-by 64-bit hashes.
+To form groups, links aren't listed pair by pair; a task reports only which documents it found connected. Shingles
+are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rinkhouse.llm.corpus import beside_texts, checkpoint, document_texts, read_corpus, without_documents
-from rinkhouse.llm.region_join import join_regions
+from rinkhouse.llm.region_join import RegionJoin
 from rinkhouse.llm.tasks import Columns, columns_of, map_batches, map_texts
 from rinkhouse.llm.words import BETWEEN_SPACES, Words, gram_hashes
 from rinkhouse.operators.components import connected_components
@@ -45,6 +45,27 @@ def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, ta
     not even to another such. Rows without an id are left out, rows with the same id count once, other columns are
     ignored, and no rows give no rows.
     """
+    classes, regions, join = _prepare(docs, words, threshold, task_load)
+    roots = _smallest_connected(join.roots(regions), task_load).withColumnRenamed("doc_id", "class_id")
+    return classes.join(roots, "class_id", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(root, class_id) AS component_id"
+    )
+
+
+def find_links(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, task_load: int = 1_000_000
+) -> tuple[DataFrame, DataFrame]:
+    """The join behind `find_near_copies`, link by link, for when the groups aren't enough.
+
+    Returns each document's `class_id`, the smallest id with the same set, and every link between two such ids as
+    (`doc_id`, `other_id`, `similarity`). Unlike the groups, the links grow with the square of a group's size.
+    """
+    classes, regions, join = _prepare(docs, words, threshold, task_load)
+    return classes, join.links(regions)
+
+
+def _prepare(docs: DataFrame, words: int, threshold: float, task_load: int) -> tuple[DataFrame, DataFrame, RegionJoin]:
+    """Each document's class of equal sets, the regions that the classes start in, and the join to run on those."""
     least = Fraction(threshold).limit_denominator(1_000_000)
     if words < 1 or not 0 < least <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1")
@@ -54,15 +75,12 @@ def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, ta
     schema = "doc_id bigint, digest binary, n_shingles bigint, shingles array<bigint>"
     sets = checkpoint(map_texts(related, partial(_whole_sets, words=words), schema))
 
-    firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    classes = checkpoint(join_summary(sets, firsts, ["digest"]).select("doc_id", "n_shingles", "first_id"))
-    distinct = sets.join(beside_texts(classes.where("doc_id = first_id").select("doc_id")), "doc_id", "semi")
+    firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    classes = checkpoint(join_summary(sets, firsts, ["digest"]).select("doc_id", "n_shingles", "class_id"))
+    distinct = sets.join(beside_texts(classes.where("doc_id = class_id").select("doc_id")), "doc_id", "semi")
     ranked = checkpoint(_rarest_first(distinct, least))
-    roots = _smallest_connected(join_regions(_starting_regions(ranked), ranked, least, task_load), task_load)
-    members = classes.join(roots.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-    return union_all([members, isolated]).selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, first_id, doc_id) AS component_id"
-    )
+    classes = union_all([classes, isolated]).withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    return classes, _starting_regions(ranked), RegionJoin(ranked, least, task_load)
 
 
 def _shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:

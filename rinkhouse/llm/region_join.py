@@ -1,5 +1,7 @@
 """The part of the Jaccard join that spreads regions over tasks, splitting those that one task can't hold."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -15,41 +17,53 @@ from rinkhouse.operators.joins import join_summary, union_all
 
 # What a member weighs in a task: its listed shingles, and a surcharge that limits the number of small sets.
 _LOAD = "(listed + 256)"
+_PAIRS = "double(count_if(host)) * count(*)"
 _MEMBER = "region bigint, doc_id bigint, listed int, typical double, host boolean"
 _MEMBER_COLUMNS = [field.split()[0] for field in _MEMBER.split(", ")]
 
 
-def join_regions(members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """Connect the members of each region; return (`doc_id`, `root`), the least id that some task connected it to.
+@dataclass(frozen=True)
+class RegionJoin:
+    """Joins the members of regions; `sets` has each document's `n_shingles` and `shingles`.
 
-    `members` says whether a document is a `host` of a `region`, how many shingles `sets` has `listed` for it, and
-    how `typical` it is, which makes it a likelier pivot. `sets` has each one's `n_shingles` and `shingles`.
+    A member says whether its document is a `host` of a `region`, how many shingles are `listed` for it, and how
+    `typical` it is, which makes it a likelier pivot.
     """
 
-    def in_tasks(rows: DataFrame, keys: list[str], work, schema: str) -> DataFrame:
-        loaded = sets.select("doc_id", "n_shingles", "shingles").join(beside_texts(rows), "doc_id")
-        return checkpoint(map_groups(loaded, keys, partial(work, threshold=threshold), schema))
-
-    fitting, stars = [], []
-    while True:
-        members = checkpoint(members)
-        large = checkpoint(
-            members.groupBy("region")
-            .agg(F.expr(f"ceil(sum({_LOAD}) / {task_load}) AS blocks"), F.expr("count_if(host) * 1D * count(*) AS pairs"))
-            .where("blocks > 1")
-        )
-        if large.isEmpty():
-            fitting.append(members)
-            break
-        fitting.append(members.join(large, "region", "anti"))
-        schema = f"{_MEMBER}, home int, cells array<int>, root bigint, central boolean"
-        routed = in_tasks(_blocks(members.join(large, "region")), ["region", "block"], _route, schema)
-        stars.append(routed.select("doc_id", "root"))
-        members, unsplit = _split(routed, large)
-        fitting.append(_tiles(unsplit, task_load))
-
-    regions = union_all(rows.select("region", "doc_id", "host") for rows in fitting)
-    return union_all([*stars, in_tasks(regions, ["region"], _connect, "doc_id bigint, root bigint")])
+    sets: DataFrame
+    threshold: Fraction
+    task_load: int
+
+    def roots(self, members: DataFrame) -> DataFrame:
+        """(`doc_id`, `root`): the least id that some task connected a document to."""
+        regions, stars = self._fitting(members, every_link=False)
+        return union_all([*stars, self._in_tasks(regions, ["region"], _connect, "doc_id bigint, root bigint")])
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """(`doc_id`, `other_id`, `similarity`): each link once, from its smaller id."""
+        regions, _ = self._fitting(members, every_link=True)
+        found = self._in_tasks(regions, ["region"], _list_links, "doc_id bigint, other_id bigint, similarity double")
+        return found.distinct()
+
+    def _fitting(self, members: DataFrame, every_link: bool) -> tuple[DataFrame, list[DataFrame]]:
+        """Split regions until each fits a task; also return the roots that were found on the way."""
+        fitting, stars = [], []
+        sizes = F.expr(f"ceil(sum({_LOAD}) / {self.task_load}) AS blocks"), F.expr(f"{_PAIRS} AS pairs")
+        while True:
+            members = checkpoint(members)
+            large = checkpoint(members.groupBy("region").agg(*sizes).where("blocks > 1"))
+            if large.isEmpty():
+                return union_all(rows.select("region", "doc_id", "host") for rows in [*fitting, members]), stars
+            fitting.append(members.join(large, "region", "anti"))
+            schema = f"{_MEMBER}, home int, cells array<int>, root bigint, central boolean"
+            routed = self._in_tasks(_blocks(members.join(large, "region")), ["region", "block"], _route, schema)
+            stars.append(routed.select("doc_id", "root"))
+            members, unsplit = _split(routed, large)
+            fitting.append(_tiles(unsplit.withColumn("central", F.col("central") & (not every_link)), self.task_load))
+
+    def _in_tasks(self, rows: DataFrame, keys: list[str], work: Callable[..., Columns], schema: str) -> DataFrame:
+        loaded = self.sets.select("doc_id", "n_shingles", "shingles").join(beside_texts(rows), "doc_id")
+        return checkpoint(map_groups(loaded, keys, partial(work, threshold=self.threshold), schema))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -79,7 +93,7 @@ def _split(routed: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
     in_cells = routed.withColumn("cell", F.explode("cells")).withColumn("host", F.expr("host AND cell = home"))
     worthwhile = checkpoint(
         in_cells.groupBy("region", "cell")
-        .agg(F.expr("count_if(host) * 1D * count(*) AS cell_pairs"))
+        .agg(F.expr(f"{_PAIRS} AS cell_pairs"))
         .groupBy("region")
         .agg(F.sum("cell_pairs").alias("cell_pairs"))
         .join(large, "region")
@@ -123,6 +137,14 @@ def _connect(members: pa.Table, threshold: Fraction) -> Columns:
     return [members["doc_id"].to_numpy()[linked], _roots(members, labels)[linked]]
 
 
+def _list_links(members: pa.Table, threshold: Fraction) -> Columns:
+    ids, found = members["doc_id"].to_numpy(), []
+    for host, others, similarities in _region(members, threshold).links():
+        low, high = np.minimum(ids[host], ids[others]), np.maximum(ids[host], ids[others])
+        found.append((low[low < high], high[low < high], similarities[low < high]))
+    return list(map(np.concatenate, zip(*found)))
+
+
 def _region(members: pa.Table, threshold: Fraction) -> Region:
     sizes, hosts = members["n_shingles"].to_numpy(), members["host"].to_numpy()
     return Region(sizes, hosts, members["shingles"].combine_chunks(), threshold)

@@ -3,6 +3,7 @@
 Jaccard distance is a metric, so the recursion of Quickjoin (Jacox and Samet, 2008) loses no pair.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -79,25 +80,41 @@ class Region:
         in_window = distances - nearest <= 2 * self.radius
         return home, in_window & (~self.hosts | (np.arange(len(distances))[:, None] <= home))
 
-    def components(self) -> np.ndarray:
-        """Label the sets so that exactly those share a label that are connected by links with a host."""
-        labels = np.arange(len(self))
+    def leaves(self) -> Iterator[tuple[np.ndarray, "Region"]]:
+        """Split into cells for as long as that saves comparisons; yield each final cell and its members' numbers."""
         if len(self) < 2 or not self.hosts.any():
-            return labels
+            return
         if len(self) > _LEAF_SIZE:
             home, needed = self.cells(np.flatnonzero(self.hosts))
             pairs = np.bincount(home[self.hosts], minlength=len(needed)) @ needed.sum(axis=1)
             if pairs <= WORTHWHILE_SHARE * self.hosts.sum() * len(self):
-                for cell, members in enumerate(map(np.flatnonzero, needed)):
-                    hosts = (self.hosts & (home == cell))[members]
-                    found = Region(self.sizes[members], hosts, self.shingles.take(members), self.threshold).components()
-                    for label in np.flatnonzero(np.bincount(found) > 1):
-                        _unite(labels, members[found == label])
-                return labels
-        return self._sweep(labels)
-
-    def _sweep(self, labels: np.ndarray) -> np.ndarray:
+                for number, members in enumerate(map(np.flatnonzero, needed)):
+                    hosts = (self.hosts & (home == number))[members]
+                    cell = Region(self.sizes[members], hosts, self.shingles.take(members), self.threshold)
+                    yield from ((members[inner], leaf) for inner, leaf in cell.leaves())
+                return
+        yield np.arange(len(self)), self
+
+    def links(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each link with a host once: a host, some sets that are linked to it, and their similarities."""
+        for members, leaf in self.leaves():
+            for host in np.flatnonzero(leaf.hosts):
+                distances, linked = leaf.compare(host)
+                linked &= ~leaf.hosts | (members > members[host])
+                yield members[host], members[linked], 1 - distances[linked]
+
+    def components(self) -> np.ndarray:
+        """Label the sets so that exactly those share a label that the `links` connect, without finding them all."""
+        labels = np.arange(len(self))
+        for members, leaf in self.leaves():
+            found = leaf._sweep()
+            for label in np.flatnonzero(np.bincount(found) > 1):
+                _unite(labels, members[found == label])
+        return labels
+
+    def _sweep(self) -> np.ndarray:
         """Join around a single pivot: a host is compared only if some unconnected set lies about as far from it."""
+        labels = np.arange(len(self))
         hosts = np.flatnonzero(self.hosts)
         from_pivot, linked = self.compare(hosts[0])
         _unite(labels, linked)

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from rinkhouse.llm import near_copies
-from rinkhouse.llm.near_copies import drop_near_copies, find_near_copies, near_copy_groups
-from rinkhouse.llm.region_join import join_regions
+from rinkhouse.llm.near_copies import drop_near_copies, find_links, find_near_copies, near_copy_groups
+from rinkhouse.llm.region_join import RegionJoin
 from rinkhouse.llm.voronoi import Region
 from tests.llm.support import documents, edited, prose, stored_texts
 from tests.support import rows_of, tuples
@@ -28,10 +28,13 @@ def smallest_connected(count: int, links) -> list[int]:
     return roots
 
 
-def brute_force(sets: list[set], threshold: Fraction, hosts=None) -> list[int]:
+def all_links(sets: list[set], threshold: Fraction, hosts=None) -> list[tuple[int, int]]:
     pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if hosts is None or hosts[a] or hosts[b]]
-    links = [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
-    return smallest_connected(len(sets), links)
+    return [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+
+
+def brute_force(sets: list[set], threshold: Fraction, hosts=None) -> list[int]:
+    return smallest_connected(len(sets), all_links(sets, threshold, hosts))
 
 
 def assert_like_brute_force(found, texts, size, threshold):
@@ -56,7 +59,10 @@ def test_the_recursive_join_finds_every_link_with_a_host(seed):
     rng, threshold = random.Random(seed), Fraction(17, 20)
     sets = drifting_sets(rng, rng.randint(1, 5), 40)
     hosts = np.array([rng.random() < (0.3, 1)[seed % 2] for _ in sets])
-    labels = Region(np.array(list(map(len, sets))), hosts, pa.array(map(sorted, sets)), threshold).components().tolist()
+    region = Region(np.array(list(map(len, sets))), hosts, pa.array(map(sorted, sets)), threshold)
+    links = sorted(tuple(sorted((host, other))) for host, others, _ in region.links() for other in others)
+    assert links == all_links(sets, threshold, hosts)
+    labels = region.components().tolist()
     assert [labels.index(label) for label in labels] == brute_force(sets, threshold, hosts)
 
 
@@ -73,8 +79,15 @@ def test_a_region_too_large_for_a_task_is_split_in_rounds(spark):
     schema = "doc_id bigint, n_shingles bigint, shingles array<bigint>"
     stored = rows_of(spark, schema, [(number, len(own), sorted(own)) for number, own in enumerate(sets)])
     members = stored.selectExpr("0L AS region", "doc_id", "size(shingles) AS listed", "1D AS typical", "true AS host")
-    stars = tuples(join_regions(members, stored, threshold, task_load=4000))
-    assert smallest_connected(len(sets), stars) == brute_force(sets, threshold)
+    join = RegionJoin(stored, threshold, task_load=4000)
+    assert smallest_connected(len(sets), tuples(join.roots(members))) == brute_force(sets, threshold)
+    assert tuples(join.links(members), "doc_id", "other_id") == all_links(sets, threshold)
+
+
+def test_links_are_listed_between_classes_of_equal_sets(spark):
+    classes, links = find_links(documents(spark, ["a b c d", "A  b c d", "a b c", "b c d", "x", None]), 1, 0.75)
+    assert tuples(classes, "doc_id", "class_id") == list(enumerate([0, 0, 2, 3, 4, 5]))
+    assert tuples(links) == [(0, 2, 0.75), (0, 3, 0.75)]
 
 
 @pytest.mark.parametrize(("size", "threshold", "task_load"), [(4, 0.85, 10**6), (5, 0.8, 3000), (1, 0.5, 10**6)])
