@@ -1,5 +1,7 @@
 """Listings and small text files on any file system that Spark can write to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,3 +60,12 @@ class SharedFolder:
         self._fs.mkdirs(self._path(name))
         self._fs.deleteOnExit(self._path(name))
         return f"{self.location}/{name}"
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """The location of a new subfolder that goes away, with all that it holds, when the `with` block ends."""
+        location = self.make_temporary_folder()
+        try:
+            yield location
+        finally:
+            self._fs.delete(self._new_path(location), True)

@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkhouse.sources.files import SharedFolder
 
+# Where `materialize` writes while `materialize_only` is building a result.
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -37,14 +41,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the written copy.
 
     This cuts the lineage, pins values that depend on partitioning, and gives the optimizer a true size
-    to choose joins by. The copy lasts until the application ends.
+    to choose joins by. The copy lasts until the application ends, or until an enclosing `materialize_only` does.
     """
     spark = rows.sparkSession
-    location = f"{_temporary_folder(spark, shared_root(spark))}/{uuid4().hex}"
+    location = f"{_workspace.get() or _temporary_folder(spark, shared_root(spark))}/{uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and then remove the copies that it made on the way, even if it failed.
+
+    Calls may be nested: the result of an inner one is just another copy to the outer one.
+    """
+    with SharedFolder(spark, shared_root(spark)).temporary_folder() as workspace:
+        outer = _workspace.set(workspace)
+        try:
+            rows = build()
+        finally:
+            _workspace.reset(outer)
+        return materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute reproducible rows now, and keep them at hand for the several actions of a `with` block."""

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -98,6 +99,11 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def files_of(rows: DataFrame) -> list[Path]:
+    """The local files that the rows are read from."""
+    return [Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()]
+
+
 def sql_result(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
