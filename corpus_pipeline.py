@@ -15,7 +15,7 @@ from rinkhouse.llm.near_copies import drop_near_copies
 from rinkhouse.llm.packing import packing_plan
 from rinkhouse.llm.toxicity import drop_toxic
 from rinkhouse.llm.toxicity_training import model_from_labels
-from rinkhouse.sources.scratch import materialize
+from rinkhouse.sources.scratch import materialize_only
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, writing each one's result as Parquet to the shared folder for the next."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents, writing each one's result as Parquet to the shared folder for the next.
+
+    Once a result is written, the one before it and the stage's own working tables are removed, so the folder never
+    holds more than two stages' results.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus(spark, sf_dir)
+        *earlier, (_, last) = stages
+        return materialize_only(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)

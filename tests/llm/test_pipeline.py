@@ -1,8 +1,9 @@
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose
-from tests.support import rows_of, tuples
+from tests.support import files_of, rows_of, tuples
 
 
 def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, tmp_path, monkeypatch):
@@ -14,11 +15,13 @@ def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, tmp_path,
     documents(spark, clean + planted).write.parquet(f"{tmp_path}/documents.parquet")
     rows_of(spark, "item_id bigint, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     rows_of(spark, "doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
-    received = []
+    received, inputs, still_stored = [], [], []
 
     def watched(stage):
         def run(spark, docs, data_dir):
             received.append([doc_id for (doc_id,) in tuples(docs, "doc_id")])
+            inputs.append(files_of(docs))
+            still_stored.append([number for number, files in enumerate(inputs) if all(map(Path.exists, files))])
             return stage(spark, docs, data_dir)
 
         return run
@@ -26,5 +29,6 @@ def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, tmp_path,
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert received == [[*range(6), *range(first, 10)] for first in range(6, 11)]
+    assert still_stored == [[0], [0, 1], [0, 2], [0, 3], [0, 4]]
     totals = tuples(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
     assert [(doc_id, tokens == placed) for doc_id, tokens, placed in totals] == [(number, True) for number in range(6)]
