@@ -95,6 +95,8 @@ def cut_pieces(
     def cut(doc_ids: pa.Array, texts: list[bytes]) -> Columns:
         encoder = kept_by_worker(Encoder, tokenizer_path)
         encoded = encoder.encode_by_word(texts) if by_word else encoder.encode(texts)
+        # The encoder's arrays grow with each chunk, so the pool can't reuse the blocks that they leave behind.
+        pa.default_memory_pool().release_unused()
         return columns_of(piece for pair in zip(doc_ids.to_pylist(), encoded) for piece in pieces(*pair))
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
