@@ -108,7 +108,9 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
     words = found(r"(?<![A-Za-z0-9])[A-Z]?[a-z]{2,40}(?![A-Za-z0-9])", "word")
     seeds = docs.sparkSession.range(max_documents, numPartitions=1).toDF("seed")
     numbers = seeds.select(F.col("seed").cast("string").alias("word"))
-    return union_all([keys, random_samples(seeds), identifier_samples(words.unionByName(numbers))])
+    # A word is a few bytes but dozens of steps of a chain, so adaptive execution would give them too few tasks.
+    words = words.unionByName(numbers).repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
+    return union_all([keys, random_samples(seeds), identifier_samples(words)])
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
