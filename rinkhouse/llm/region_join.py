@@ -55,10 +55,10 @@ class RegionJoin:
             if large.isEmpty():
                 return union_all(rows.select("region", "doc_id", "host") for rows in [*fitting, members]), stars
             fitting.append(members.join(large, "region", "anti"))
-            schema = f"{_MEMBER}, home int, cells array<int>, root bigint, central boolean"
+            schema = f"{_MEMBER}, candidate boolean, home int, cells array<int>, root bigint, central boolean"
             routed = self._in_tasks(_blocks(members.join(large, "region")), ["region", "block"], _route, schema)
             stars.append(routed.select("doc_id", "root"))
-            members, unsplit = _split(routed, large)
+            members, unsplit = _split(routed.where("NOT candidate"), large)
             fitting.append(_tiles(unsplit.withColumn("central", F.col("central") & (not every_link)), self.task_load))
 
     def _in_tasks(self, rows: DataFrame, keys: list[str], work: Callable[..., Columns], schema: str) -> DataFrame:
@@ -79,13 +79,16 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 
 def _route(block: pa.Table, threshold: Fraction) -> Columns:
-    """Find the cells of a block's members, their roots within the block, and who is connected to the first pivot."""
+    """Find the cells of a block's members, their roots within the block, and who is connected to the first pivot.
+
+    The candidates are returned too: they are in every block, so their roots are what connects one block to another.
+    """
     block = block.sort_by([("candidate", "descending"), ("typical", "descending"), ("doc_id", "ascending")])
     region, candidates = _region(block, threshold), np.flatnonzero(block["candidate"].to_numpy())
     home, needed = region.cells(candidates)
     roots = _roots(block, region.components())
     found = [home, [np.flatnonzero(cells).tolist() for cells in needed.T], roots, roots == roots[0]]
-    return [column[len(candidates) :] for column in (*(block[name].to_numpy() for name in _MEMBER_COLUMNS), *found)]
+    return [*(block[name].to_numpy() for name in (*_MEMBER_COLUMNS, "candidate")), *found]
 
 
 def _split(routed: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -84,6 +84,12 @@ def test_a_region_too_large_for_a_task_is_split_in_rounds(spark):
     assert tuples(join.links(members), "doc_id", "other_id") == all_links(sets, threshold)
 
 
+def test_a_group_dealt_into_several_blocks_stays_one_group(spark):
+    shared = prose(random.Random(7), 60)
+    texts = [f"{shared} own{number}" for number in range(400)]
+    assert_like_brute_force(find_near_copies(documents(spark, texts), 4, 0.85, task_load=32_000), texts, 4, 0.85)
+
+
 def test_links_are_listed_between_classes_of_equal_sets(spark):
     classes, links = find_links(documents(spark, ["a b c d", "A  b c d", "a b c", "b c d", "x", None]), 1, 0.75)
     assert tuples(classes, "doc_id", "class_id") == list(enumerate([0, 0, 2, 3, 4, 5]))
