@@ -1,11 +1,13 @@
 """Licence wordings in the markup of the SPDX License List.
 
 `<<beginOptional>> ... <<endOptional>>` may be left out. `<<var;name="...";match="...">>` is replaceable: by one of
-the phrases in `match="a|b c"`, or by any words up to a number, as in `match=".{0,12}"`.
+the phrases in `match="a|b c"`, by any words up to a number, as in `match=".{0,12}"`, or by any number of words,
+as in `match=".*"` or, for at least one, `match=".+"`.
 """
 
 _LICENSE = '<<var;name="license";match="license|licence">>'
 _VERSION = '<<var;name="version";match="version|v|">>'
+_HOLDER = '<<var;name="holder";match=".*">>'
 
 # The names of licence families, which say that a licence is mentioned but not that it is granted.
 MENTIONS = (("mit", "MIT License"), ("apache", "Apache License"), ("gpl", "General Public License"))
@@ -32,12 +34,12 @@ def _bsd(third_clause: str) -> str:
         above copyright notice, this list of conditions and the following disclaimer. {_any("bullet", 1)}
         Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
         following disclaimer in the documentation and/or other materials provided with the distribution.
-        {third_clause} THIS SOFTWARE IS PROVIDED {_any("holder", 12)} "AS IS" AND ANY
+        {third_clause} THIS SOFTWARE IS PROVIDED {_HOLDER} "AS IS" AND ANY
         <<var;name="express";match="EXPRESS|EXPRESSED">> OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
         IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
 
 
-_ENDORSEMENT = f"""{_any("bullet", 1)} Neither the name of {_any("holder", 12)} nor the names of its contributors may
+_ENDORSEMENT = f"""{_any("bullet", 1)} Neither the name of {_HOLDER} nor the names of its contributors may
     be used to endorse or promote products derived from this software without specific prior written permission."""
 
 _MIT = f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -48,7 +50,7 @@ _MIT = f"""Permission is hereby granted, free of charge, to any person obtaining
     shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
     WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS
     FOR A PARTICULAR PURPOSE AND <<var;name="infringement";match="NONINFRINGEMENT|NON-INFRINGEMENT">>. IN NO EVENT
-    SHALL {_any("holder", 12)} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+    SHALL {_HOLDER} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
     TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
     SOFTWARE."""
 

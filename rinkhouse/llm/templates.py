@@ -11,7 +11,6 @@ from rinkhouse.llm.words import ALPHANUMERIC, Words
 _TAG = re.compile(r'<<(beginOptional|endOptional|var)((?:;\w+="[^"]*")*)>>')
 _MATCH = re.compile(r';match="([^"]*)"')
 _ANY_WORDS = re.compile(r"\.(?:[*+]|\{\d*,(\d+)\})")
-_UNSTATED_LIMIT = 20
 _ANY = None
 _SIEVE = (1 << 16) - 1
 
@@ -19,14 +18,23 @@ _SIEVE = (1 << 16) - 1
 class TemplateAutomaton:
     """A nondeterministic automaton that accepts a template's mandatory words exactly, and in order.
 
-    Case, punctuation and layout don't count. A match begins with a stated word, never with a replaceable one.
+    Case, punctuation and layout don't count. A match begins with a stated word, never with a replaceable one. An
+    unbounded region takes any number of words, but no more than a match needs, so repeated wordings match one by one.
     """
 
     def __init__(self, templates: Sequence[str]):
         self._edges: list[dict[int | None, list[int]]] = [defaultdict(list)]
         self._accepts: dict[int, int] = {}
+        # Each template's looping states that wait for more wording, and all its states from the first of those on.
+        self._loops: list[list[int]] = []
+        self._unbounded: set[int] = set()
         for number, template in enumerate(templates):
+            first = len(self._edges)
             self._accepts |= dict.fromkeys(self._compile(template), number)
+            waiting = (state for state in range(first, len(self._edges)) if state not in self._accepts)
+            self._loops.append(loops := [state for state in waiting if state in self._edges[state].get(_ANY, ())])
+            if loops:
+                self._unbounded.update(range(loops[0], len(self._edges)))
 
         # Where a match can begin is sieved out for all words at once, by the low bits of two consecutive hashes.
         self._opens, self._follows = np.zeros((2, _SIEVE + 1), np.uint64)
@@ -54,14 +62,21 @@ class TemplateAutomaton:
         for position in range(start, end):
             word, advanced = int(hashes[position]), {}
             # Attempts are in the order in which they began, so the earliest one keeps a state that several reach.
+            # From an unbounded region on it is the latest, or a wording that broke off would swallow the next one.
             for state, began in (attempts | {0: position}).items():
                 for target in (*self._edges[state].get(word, ()), *self._edges[state].get(_ANY, ())):
+                    if target in self._unbounded:
+                        advanced.pop(target, None)
                     advanced.setdefault(target, began)
             attempts = advanced
             if not attempts:
                 return matches, position + 1
             for state in attempts.keys() & self._accepts.keys():
-                matches[attempts[state], self._accepts[state]] = position + 1
+                began, template = attempts[state], self._accepts[state]
+                matches[began, template] = position + 1
+                for loop in self._loops[template]:
+                    if attempts.get(loop, end) <= began:
+                        del attempts[loop]
         return matches, end
 
     def _compile(self, template: str) -> set[int]:
@@ -86,7 +101,11 @@ class TemplateAutomaton:
         if not (anything := _ANY_WORDS.fullmatch(pattern)):
             return set().union(*(self._phrase(ends, phrase) for phrase in pattern.split("|")))
         latest = ends - {0}
-        for _ in range(int(anything[1] or _UNSTATED_LIMIT)):
+        if anything[1] is None:
+            (loop,) = self._step(latest, _ANY)
+            self._edges[loop][_ANY].append(loop)
+            return {loop} | (ends if pattern == ".*" else ends - latest)
+        for _ in range(int(anything[1])):
             latest = self._step(latest, _ANY)
             ends = ends | latest
         return ends

@@ -49,6 +49,41 @@ def test_replaceable_wording_may_change_but_mandatory_wording_may_not():
     assert [found[0] for found in matches([template], text, text.replace("\n", "\n# ").upper(), *altered)] == [0, 1]
 
 
+def notice(label: str, holder: str) -> str:
+    """The first notice with the label, naming the holder, without bullets and with the first of any alternatives."""
+    template = next(markup for name, markup in NOTICES if name == label)
+    text = re.sub(r'<<var;name="holder"[^>]*>>', holder, template)
+    return re.sub("<<[^>]*>>", "", re.sub(r'<<var[^>]*match="(\w+)[^>]*>>', r"\1", text))
+
+
+@pytest.mark.parametrize("label", ["mit", "bsd-2-clause", "bsd-3-clause"])
+@pytest.mark.parametrize("words", [0, 13, 5000])
+def test_a_holder_may_have_any_number_of_words(label, words):
+    # The holder is made up for the test.
+    found = matches([markup for _, markup in NOTICES], notice(label, "Example " * words))
+    assert [NOTICES[template][0] for _, template, *_ in found] == [label]
+
+
+@pytest.mark.parametrize("region", [".*", ".+"])
+@given(st.lists(st.sampled_from(["a", "b", "c", "d" * 25]), max_size=12).map("".join))
+def test_unbounded_regions_accept_what_the_equivalent_expression_does(region, text):
+    pattern = re.compile(f"a{region}bc{region}b")
+    found = matches([f'a <<var;match="{region}">> b c <<var;match="{region}">> b'], " ".join(text))
+    assert bool(found) == bool(pattern.search(text))
+    assert all(pattern.fullmatch(text[start:end]) for *_, start, end in found)
+
+
+@pytest.mark.parametrize("label", ["mit", "bsd-2-clause", "bsd-3-clause"])
+@pytest.mark.parametrize("words", [0, 30])
+def test_a_holder_does_not_swallow_the_next_copy_of_a_notice(label, words):
+    # The holder and the copy that breaks off are made up for the test.
+    whole = re.findall(r"\w+", notice(label, "Example " * words))
+    broken = whole[:-5]
+    found = matches([markup for _, markup in NOTICES], " ".join(broken + whole + whole))
+    starts = len(broken), len(broken) + len(whole)
+    assert [(start, end) for *_, start, end in found] == [(start, start + len(whole)) for start in starts]
+
+
 def test_notices_get_their_labels_wherever_they_stand(spark):
     texts = [
         "word " * 500_000 + "Licensed under the Apache License, Version 2.0.",
