@@ -51,10 +51,11 @@ def run_backfill(
 
     runs = ledger.read(only=[batch]).withColumn("fetch_date", F.to_date("started_at"))
     missing = missing_loads(ledger.read(), first_day, last_day).selectExpr(*_GAP, "true AS planned_again")
+    # Spark sizes a plan by its endpoints, not by their days, and would otherwise collect and broadcast it.
     return (
         answers.select(*_GAP, "attempts")
-        .join(runs, _GAP, "left")
-        .join(missing, _GAP, "left")
+        .join(runs.hint("merge"), _GAP, "left")
+        .join(missing.hint("merge"), _GAP, "left")
         .selectExpr(
             *_GAP,
             "attempts",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rinkhouse.functions.clock import timestamp
 from rinkhouse.plans.definitions import named
 from rinkhouse.plans.ingest.daily import SCHEDULE_START
+from rinkhouse.session import shuffle_partitions
 from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import save_dataset
 
@@ -34,8 +35,10 @@ def missing_loads(runs: DataFrame, first_day: date, last_day: date) -> DataFrame
     return (
         runs.select("endpoint")
         .distinct()
+        # The endpoints are few until each gets its days, so they would be coalesced into one task.
+        .repartition(shuffle_partitions(runs.sparkSession))
         .selectExpr("endpoint", days)
-        .join(attempts, ["endpoint", "fetch_date"], "left")
+        .join(attempts.hint("merge"), ["endpoint", "fetch_date"], "left")
         .where("loaded IS NOT TRUE")
         .selectExpr("endpoint", "fetch_date", "coalesce(attempts, 0) AS earlier_attempts")
     )

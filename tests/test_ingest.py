@@ -22,7 +22,7 @@ from rinkhouse.sources.api import dated_replay_transport, http_transport
 from rinkhouse.sources.jdbc import Database
 from rinkhouse.sources.landing import Landing
 from rinkhouse.sources.tables import read_table
-from tests.support import INVALID, exact_json, frame, rows_of, stored_rows, tuples
+from tests.support import INVALID, exact_json, final_plan, frame, rows_of, stored_rows, tuples
 
 NOW = datetime(2025, 3, 16, 8)
 
@@ -249,3 +249,12 @@ def test_a_backfilled_day_dates_its_snapshots_and_leaves_the_plan_even_after_a_c
     assert backfill() == [(1, "unavailable")]
     assert tuples(warehouse.read("standings_snapshot"), "snapshot_date", "points") == [(date(2024, 5, 2), 9)]
     assert tuples(warehouse.read("ingestion_runs"), "status") == [(None,), ("success",)]
+
+
+def test_a_backfill_broadcasts_neither_its_gaps_nor_the_ledger(spark, warehouse):
+    warehouse.table("ingestion_runs").replace(frame(spark, "ingestion_runs", {"endpoint": "/standings/now"}))
+    transport = dated_replay_transport(responses(spark, {"requested_at": "2024-05-02T12:00", "body": "{}"}))
+    gaps = run_backfill(spark, warehouse.location, date(2024, 1, 1), date(2024, 12, 31), "", transport)
+    assert "Broadcast" not in final_plan(gaps)
+    outcomes = gaps.groupBy("outcome", "still_missing").count()
+    assert tuples(outcomes) == [("filled", False, 1), ("unavailable", True, 365)]
