@@ -29,18 +29,18 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.select("line_id", *columns).distinct()
 
 
-def player_facts(lines: DataFrame) -> DataFrame:
+def player_facts(lines: DataFrame, may_repeat: bool = True) -> DataFrame:
     """The measures of each player, for each team they were listed under, in each game."""
-    return distinct_lines(lines, *PLAYER_GRAIN, *PLAYER_MEASURES).groupBy(*PLAYER_GRAIN).agg(*sums(PLAYER_MEASURES))
+    if may_repeat:
+        lines = distinct_lines(lines, *PLAYER_GRAIN, *PLAYER_MEASURES)
+    return lines.groupBy(*PLAYER_GRAIN).agg(*sums(PLAYER_MEASURES))
 
 
-def team_facts(lines: DataFrame) -> DataFrame:
+def team_facts(lines: DataFrame, may_repeat: bool = True) -> DataFrame:
     """The measures of each team in each game; it killed its penalties if it killed every one."""
-    return (
-        distinct_lines(lines, *TEAM_GRAIN, *TEAM_MEASURES, "penalty_killed")
-        .groupBy(*TEAM_GRAIN)
-        .agg(*sums(TEAM_MEASURES), *named(penalty_kill_success="bool_and(penalty_killed)"))
-    )
+    if may_repeat:
+        lines = distinct_lines(lines, *TEAM_GRAIN, *TEAM_MEASURES, "penalty_killed")
+    return lines.groupBy(*TEAM_GRAIN).agg(*sums(TEAM_MEASURES), *named(penalty_kill_success="bool_and(penalty_killed)"))
 
 
 def append_checked(

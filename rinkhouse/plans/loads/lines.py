@@ -20,10 +20,11 @@ from rinkhouse.operators.joins import restrict, union_all
 from rinkhouse.operators.keys import number_rows
 from rinkhouse.plans.loads.facts import PLAYER_GRAIN, TEAM_GRAIN, player_facts, team_facts
 from rinkhouse.schema import BOXSCORE_LINES, PLAYER_GAME_STATS, TEAM_GAME_STATS, TableSpec
-from rinkhouse.session import concurrently
+from rinkhouse.session import concurrently, overriding, partitions_for
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import Table, Warehouse
+from rinkhouse.warehouse.table import BASE
 
 LINE_HISTORY = replace(BOXSCORE_LINES, name="boxscore_history").in_ranges_of("game_id")
 
@@ -32,7 +33,7 @@ LINE_HISTORY = replace(BOXSCORE_LINES, name="boxscore_history").in_ranges_of("ga
 class _RollUp:
     spec: TableSpec
     grain: Sequence[str]
-    of_lines: Callable[[DataFrame], DataFrame]
+    of_lines: Callable[..., DataFrame]
 
     @property
     def register(self) -> TableSpec:
@@ -50,18 +51,26 @@ def refresh_facts(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
     come from lines are never changed. New lines count as pending until both tables have them, so a refresh that
     died is completed by the next one.
     """
-    history = warehouse.table(LINE_HISTORY)
-    new = materialize(lines.join(history.read_around(lines), "line_id", "anti").dropDuplicates(["line_id"]))
-    if not new.isEmpty():
-        history.write(new, f"pending-{uuid4().hex}")
-    pending = history.read(only=history.unsorted_parts())
-    unblocked = [_no_longer_orphaned(warehouse, roll_up) for roll_up in _ROLL_UPS]
-    games = materialize(union_all(rows.select("game_id") for rows in [pending, *unblocked]).distinct())
-    if games.isEmpty():
-        return
-    all_lines, label = _of_games(history, games), f"{batch}-{history.version().number}"
-    concurrently(warehouse.spark, *(partial(_rebuild, warehouse, each, games, all_lines, label) for each in _ROLL_UPS))
-    history.merge(games.limit(0), lambda stored: stored)
+    spark, history = warehouse.spark, warehouse.table(LINE_HISTORY)
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions_for(lines))}):
+        _take_in(history, lines)
+        pending = history.read(only=history.unsorted_parts())
+        unblocked = [_no_longer_orphaned(warehouse, roll_up) for roll_up in _ROLL_UPS]
+        games = materialize(union_all(rows.select("game_id") for rows in [pending, *unblocked]).distinct())
+        if games.isEmpty():
+            return
+        all_lines, label = _of_games(history.read_around(games), games), f"{batch}-{history.version().number}"
+        concurrently(spark, *(partial(_rebuild, warehouse, each, games, all_lines, label) for each in _ROLL_UPS))
+        history.merge(games.limit(0), lambda stored: stored)
+
+
+def _take_in(history: Table, lines: DataFrame) -> None:
+    """Add each line that the history lacks, as pending. Of games without such a line, only ids are shuffled."""
+    seen = history.read_around(lines.select("game_id").distinct()).select("line_id")
+    games = materialize(lines.join(seen, "line_id", "anti").select("game_id").distinct())
+    if not games.isEmpty():
+        new = _of_games(lines, games).dropDuplicates(["line_id"]).join(seen, "line_id", "anti")
+        history.write(new.sortWithinPartitions(*PLAYER_GRAIN), f"pending-{uuid4().hex}")
 
 
 def _no_longer_orphaned(warehouse: Warehouse, roll_up: _RollUp) -> DataFrame:
@@ -69,9 +78,9 @@ def _no_longer_orphaned(warehouse: Warehouse, roll_up: _RollUp) -> DataFrame:
     return with_unknown_parents(orphans, roll_up.spec, warehouse.read).where("size(unknown) = 0")
 
 
-def _of_games(table: Table, games: DataFrame) -> DataFrame:
-    """A table's rows of some games, where the rows without a game form one too."""
-    return restrict(_packed(table.read_around(games), ["game_id"]), _packed(games, ["game_id"]), "key").drop("key")
+def _of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows of some games, where the rows without a game form one too."""
+    return restrict(_packed(rows, ["game_id"]), _packed(games, ["game_id"]), "key").drop("key")
 
 
 def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,22 +91,28 @@ def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _rebuild(warehouse: Warehouse, roll_up: _RollUp, games: DataFrame, lines: DataFrame, batch: str) -> None:
     spec, grain = roll_up.spec, roll_up.grain
     table, register = warehouse.table(spec), warehouse.table(roll_up.register)
-    known = _packed(register.read_around(games), grain).select("key", "id")
-    others = table.read_around(games).join(known.dropna(), "id", "anti")
-    checked = materialize(check_rows(roll_up.of_lines(lines), spec, warehouse.read))
-    checked = materialize(_packed(check_unique(checked, others, spec.unique), grain).join(known, "key", "left"))
-    numbered = number_rows(checked, "new_id", grain, table.last_key(), where="reason IS NULL AND id IS NULL")
+    known = materialize(_of_games(register.read_around(games), games).select(*grain, "id"))
+    known_keys, known_ids = _packed(known, grain).select("key", "id"), known.select("id").dropna()
+    others = _of_games(table.read_around(games), games).join(known_ids, "id", "anti")
+    checked = materialize(check_rows(roll_up.of_lines(lines, may_repeat=False), spec, warehouse.read))
+    checked = _packed(check_unique(checked, others, spec.unique), grain).join(known_keys, "key", "left").drop("key")
+    numbered = number_rows(materialize(checked), "new_id", grain, table.last_key(), "reason IS NULL AND id IS NULL")
     facts = numbered.withColumn("id", F.coalesce("id", "new_id")).drop("new_id")
 
     # In this order, an id is out of other jobs' reach before it is registered, and registered before it is seen.
     if (highest := numbered.agg(F.max("new_id")).first()[0]) is not None:
         table.reserve_keys(highest)
-    register.merge(facts, lambda stored: union_all([_packed(stored, grain).join(facts, "key", "anti"), facts]))
-    accepted, rebuilt = facts.where("reason IS NULL"), facts.select("id").dropna()
+    # No line is ever removed, so the known facts are exactly the stored rows that the rebuilt ones supersede.
+    register.merge(facts, lambda stored: union_all([_packed(stored, grain).join(known_keys, "key", "anti"), facts]))
+
+    def revised(stored: DataFrame) -> DataFrame:
+        return union_all([stored.join(known_ids, "id", "anti"), facts.where("reason IS NULL")])
+
     concurrently(
         warehouse.spark,
-        lambda: table.merge(facts, lambda stored: union_all([stored.join(rebuilt, "id", "anti"), accepted])),
-        lambda: warehouse.refuse(spec.name, facts.drop("id", "key"), batch),
+        # Facts from lines only ever go to key ranges, so an attached table holds none.
+        lambda: table.merge(facts, revised, leaving=[BASE]),
+        lambda: warehouse.refuse(spec.name, facts.drop("id"), batch),
     )
 
 

@@ -135,14 +135,19 @@ class Table:
         self._commit(before, self._changed(before, before.folders, written))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        change_id: str | None = None,
+        leaving: Collection[str] = (),
     ) -> None:
         """Rewrite only the parts that `changes` fall into, with `combine(their stored rows)`.
 
         The `unsorted_parts` are sorted into their partitions on the way, and key ranges that have grown are split.
+        `leaving` names unsorted parts that hold none of the changed rows, and that are neither read nor rewritten.
         A change that isn't safe to repeat needs a `change_id`; it is skipped if it was the last one applied.
         """
-        before, loose, key = self.version(), self.unsorted_parts(), self.spec.range_key
+        before, loose, key = self.version(), self.unsorted_parts() - set(leaving), self.spec.range_key
         if change_id is not None and change_id == before.change_id:
             return
         starts = _range_starts(self.spec, before)

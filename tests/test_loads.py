@@ -247,3 +247,14 @@ def test_a_quarantined_fact_loads_exactly_once_after_its_parent_arrives(spark, l
     readmit_facts(league)
     assert tuples(league.read("player_game_stats"), "id", "player_id") == [(10, 1), (20, 2), (21, None), (22, 9)]
     assert tuples(held.read(), "quarantine_id", "outcome") == [(3, "already_stored")]
+
+
+def test_refreshing_facts_respects_an_attached_table_without_rewriting_it(spark, league):
+    table, lines = league.table("player_game_stats"), [line(1, 1), line(1, 3), line(1, 3, goals=4)]
+    attached = table.version().folders
+    for arrived in (2, 3):
+        refresh_facts(league, frame(spark, "boxscore_lines", *lines[:arrived]), "night")
+    assert attached.items() < table.version().folders.items()
+    assert tuples(spark.read.parquet(*table.version().added), "id", "goals") == [(21, 5)]
+    assert tuples(table.read(), "id", "player_id") == [(10, 1), (20, 2), (21, 3)]
+    assert set(refusals(league, "player_game_stats", "player_id")) == {("already_stored", 1)}
