@@ -1,13 +1,31 @@
 """Each team's chances in its conference, from playing out the rest of the season many times."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkhouse.functions import hashing
+from rinkhouse.operators.joins import join_summary
 from rinkhouse.plans.definitions import named, sides, with_known
 from rinkhouse.session import shuffle_partitions
 from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import read_tables
 
+# The tasks carry their code with them, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(hashing)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A conference's trials are ranked in blocks of about so many win totals, so a large one is spread over tasks.
+_TOTALS_PER_BLOCK = 1_000_000
+
 
 def finishing_chances(games: DataFrame, teams: DataFrame, places: int = 4, trials: int = 8000) -> DataFrame:
     """Each team's record in the latest season, and its chances of finishing first and among the first `places`.
@@ -34,23 +52,55 @@ def finishing_chances(games: DataFrame, teams: DataFrame, places: int = 4, trial
         .selectExpr("conference", "team_id", "game_id", "side = 'home' AS at_home", "own / (own + other) AS chance")
     )
 
-    draw = "(shiftrightunsigned(xxhash64(game_id, trial), 12) + 0.5D) / pow(2, 52)"
-    by_wins = Window.partitionBy("conference", "trial").orderBy(F.desc("total"), F.xxhash64("trial", "team_id"))
+    widths = contenders.groupBy("conference").agg(*named(width=f"greatest({_TOTALS_PER_BLOCK} DIV count(*), 1)"))
+    entries = coming.unionByName(contenders.select("conference", "team_id", "wins"), allowMissingColumns=True)
     finishes = (
-        coming.unionByName(contenders.select("conference", "team_id", "wins"), allowMissingColumns=True)
+        join_summary(entries, widths, ["conference"], "inner")
         # Ranges keep a team's games in one task, which adds them up before the shuffle, unless they are too many.
         .repartitionByRange(shuffle_partitions(games.sparkSession), "conference", "team_id", "game_id")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-        .groupBy("conference", "team_id", "trial")
-        .agg(*named(total=f"sum(coalesce(wins, bigint(IF(at_home, {draw}, 1 - {draw}) < chance)))"))
-        .withColumn("place", F.row_number().over(by_wins))
-        .where(f"place <= {places}")
+        .sortWithinPartitions("team_id")
+        .withColumn("seed", F.xxhash64("game_id"))
+        .mapInArrow(partial(_play, trials=trials), "conference string, team_id bigint, first_trial bigint, wins binary")
+        .groupBy("conference", "first_trial")
+        .applyInArrow(lambda block: _rank(block, places), "team_id bigint, first bigint, placed bigint")
         .groupBy("team_id")
-        .agg(*named(first_place_chance=f"count_if(place = 1) / {trials}", playoff_chance=f"count(*) / {trials}"))
+        .agg(*named(first_place_chance=f"sum(first) / {trials}", playoff_chance=f"sum(placed) / {trials}"))
     )
     return contenders.join(finishes, "team_id", "left").fillna(0.0, ["first_place_chance", "playoff_chance"])
 
 
+def _play(batches: Iterator[pa.RecordBatch], trials: int) -> Iterator[pa.RecordBatch]:
+    """Add up each team's past and drawn wins in all trials at once; one row per team and block of `width` trials."""
+    numbers = np.arange(1, trials + 1)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (conference, team_id, width), entries in groupby(rows, itemgetter("conference", "team_id", "width")):
+        wins = np.zeros(trials, "<i4")
+        for entry in entries:
+            if entry["wins"] is None:
+                draws = ((hashing.hash_int(numbers, entry["seed"]) >> 12) + 0.5) / 2**52
+                wins += (draws if entry["at_home"] else 1 - draws) < entry["chance"]
+            else:
+                wins += entry["wins"]
+        team = {"conference": conference, "team_id": team_id}
+        yield pa.RecordBatch.from_pylist(
+            [team | {"first_trial": at + 1, "wins": wins[at : at + width].tobytes()} for at in range(0, trials, width)]
+        )
+
+
+def _rank(block: pa.Table, places: int) -> pa.Table:
+    """In how many of a block's trials each team of its conference came `first`, and was `placed`."""
+    teams, owners = np.unique(block["team_id"].to_numpy(), return_inverse=True)
+    shares = [np.frombuffer(wins, "<i4") for wins in block["wins"].to_pylist()]
+    totals = np.zeros((len(shares[0]), len(teams)), np.int64)
+    for owner, wins in zip(owners, shares):
+        totals[:, owner] += wins
+    numbers = block["first_trial"][0].as_py() + np.arange(len(totals))
+    lots = hashing.hash_long(teams, hashing.hash_int(numbers)[:, None]).view(np.int64)
+    leaders = np.lexsort((lots, -totals))[:, :places]
+    first, placed = (np.bincount(top.ravel(), minlength=len(teams)) for top in (leaders[:, :1], leaders))
+    return pa.table({"team_id": teams, "first": first, "placed": placed})
+
+
 def playoff_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's chance of finishing first in its conference, and among the four that reach the playoffs.
 

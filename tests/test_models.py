@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rinkhouse.functions.hashing import hash_int, hash_long
+from rinkhouse.plans.models import playoffs
 from rinkhouse.plans.models.forecast import forecast_points, player_points_forecast
 from rinkhouse.plans.models.games import (
     calibration,
@@ -21,7 +23,7 @@ from rinkhouse.plans.models.games import (
 from rinkhouse.plans.models.live import live_win_probability, predict_live
 from rinkhouse.plans.models.playoffs import finishing_chances
 from rinkhouse.sources.tables import read_table, read_tables
-from tests.support import frame, rows_of, sql_result, tuples, write_tables
+from tests.support import final_plan, frame, rows_of, sql_result, tuples, write_tables
 
 FIXTURES = """
     WITH fixtures AS (
@@ -156,6 +158,19 @@ def test_playoff_odds_are_close_to_those_of_every_way_the_season_can_end(spark,
     assert tuples(finishing_chances(frame(spark, "games"), teams)) == []
 
 
+def test_playoff_trials_make_no_rows_and_do_not_depend_on_their_blocks(spark, small, monkeypatch):
+    chances = playoffs.playoff_odds(spark, small)
+    assert "explode" not in final_plan(chances)
+    monkeypatch.setattr(playoffs, "_TOTALS_PER_BLOCK", 7000)
+    assert tuples(playoffs.playoff_odds(spark, small)) == tuples(chances) != []
+
+
+def test_draws_have_the_bits_of_the_sql_hash(spark):
+    pairs = rows_of(spark, "small int, large bigint", [(-(2**31), 2**63 - 1), (-1, -(2**63)), (0, 0), (8000, -7)])
+    small, large, expected = map(np.array, zip(*tuples(pairs, "small", "large", "xxhash64(small, large)")))
+    assert hash_long(large, hash_int(small)).view(np.int64).tolist() == expected.tolist()
+
+
 def assert_same_last_column(first, second):
     values = [[row[-1] for row in tuples(rows)] for rows in (first, second)]
     assert values[0] and values[0] == pytest.approx(values[1], abs=1e-7)
