@@ -29,7 +29,9 @@ def from_json_value(column: str, type_: str) -> Column:
     """Convert a decoded JSON value of the matching kind; an integer may also come as a string of digits."""
     kind, text = f"schema_of_variant({column})", f"string({column})"
     if type_ in ("int", "bigint"):
+        # Casting a variant is far slower than printing it, so plain whole numbers are settled first.
         return F.expr(rf"""CASE
+            WHEN to_json({column}) RLIKE r'^-?\d+\z' THEN try_cast(to_json({column}) AS {type_})
             WHEN {text} RLIKE r'^\d+\z' OR ({text} RLIKE r'^-\d+\z' AND {kind} <> 'STRING')
             THEN try_cast({text} AS {type_}) END""")
     if type_ == "date":

@@ -78,7 +78,8 @@ def _member_count(document: Column | str, path: str) -> Column:
 
 def is_object(value: Column | str) -> Column:
     """Whether the value is a JSON object; false for SQL null."""
-    return F.isnotnull(_member_count(value, "$"))
+    # Any object converts to a struct, and the members that the struct doesn't name are skipped unread.
+    return F.isnotnull(F.try_variant_get(value, "$", "struct<_: boolean>"))
 
 
 def record_count(document: Column | str, name: str = "standings") -> Column:

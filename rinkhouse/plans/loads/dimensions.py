@@ -14,7 +14,7 @@ from rinkhouse.operators.records import array_records
 from rinkhouse.plans.definitions import named, with_known
 from rinkhouse.schema import GAMES, PLAYERS, TEAMS, TableSpec
 from rinkhouse.session import concurrently
-from rinkhouse.sources.scratch import cached
+from rinkhouse.sources.scratch import materialize
 from rinkhouse.sources.tables import over_all_cores, read_table
 from rinkhouse.warehouse import PART, Warehouse
 
@@ -43,6 +43,8 @@ def winners(stored: DataFrame, checked: DataFrame, key: str, precedence: Sequenc
 def upsert(warehouse: Warehouse, spec: TableSpec, updates: DataFrame, precedence: Sequence[str], batch: str) -> None:
     """Check the updates, quarantine the invalid ones, and merge the others, by key range if the table has those."""
     table = warehouse.table(spec)
+    # Updates may come from documents, which are too costly to parse again for each of the steps below.
+    checked = materialize(check_rows(with_defaults(updates, spec), spec, warehouse.read))
 
     def merge() -> None:
         if spec.range_key:
@@ -51,8 +53,7 @@ def upsert(warehouse: Warehouse, spec: TableSpec, updates: DataFrame, precedence
         else:
             table.replace(winners(table.read(), checked, spec.key, precedence))
 
-    with cached(check_rows(with_defaults(updates, spec), spec, warehouse.read)) as checked:
-        concurrently(warehouse.spark, merge, lambda: warehouse.refuse(spec.name, checked, batch))
+    concurrently(warehouse.spark, merge, lambda: warehouse.refuse(spec.name, checked, batch))
 
 
 def load_teams(warehouse: Warehouse, payloads: DataFrame, batch: str = "documents") -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.plans.loads.bootstrap import set_up_warehouse, warehouse_bootstrap
 from rinkhouse.plans.loads.corrections import merge_box_scores
-from rinkhouse.plans.loads.dimensions import load_games
+from rinkhouse.plans.loads.dimensions import load_games, scheduled_games
 from rinkhouse.schema import TABLES, TableSpec
 from rinkhouse.sources.scratch import materialize, shared_root
 from rinkhouse.sources.tables import read_table
@@ -189,3 +189,19 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
+
+
+def test_merging_scheduled_games_reads_each_document_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    payloads = frame(spark, "raw_api_payloads", {"payload": '{"games": [{"game_id": 1}, {"game_id": "x"}]}'})
+    scheduled = scheduled_games(payloads.mapInArrow(counted, payloads.schema))
+    load_games(warehouse, frame(spark, "game_updates", {"game_id": 2}).unionByName(scheduled, True))
+    assert reads.value == 1
+    assert tuples(warehouse.read("games"), "game_id") == [(1,), (2,)]
+    assert tuples(warehouse.quarantine("games").read(), "reason") == [("bad_type",)]
