@@ -1,5 +1,9 @@
 """Streams over the box-score feed."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,14 +53,34 @@ def track_player_totals(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     return upserting(warehouse, PLAYER_TOTALS, running, ["player_id"])
 
 
+def _bundled(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The `keys`, whole numbers that aren't null, with `bundle`s of up to `size` rows that share them."""
+    others = [column for column in rows.columns if column not in keys]
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ordered = batch.sort_by([(key, "ascending") for key in keys])
+            changes = np.any([np.diff(ordered[key].to_numpy()) != 0 for key in keys], axis=0)
+            positions = np.arange(len(ordered))
+            within_key = positions - np.maximum.accumulate(positions * np.append(True, changes))
+            starts = np.flatnonzero(within_key % size == 0)
+            bundles = pa.ListArray.from_arrays([*starts, len(ordered)], ordered.select(others).to_struct_array())
+            yield ordered.select(keys).take(starts).append_column("bundle", bundles)
+
+    types = dict(rows.dtypes)
+    outer, inner = (", ".join(f"{name} {types[name]}" for name in names) for names in (keys, others))
+    return rows.mapInArrow(bundle, f"{outer}, bundle array<struct<{inner}>>")
+
+
 def match_goals(
-    warehouse: Warehouse, lines: DataFrame, updates: DataFrame, within_seconds: int = 3600, salts: int = 8
+    warehouse: Warehouse, lines: DataFrame, updates: DataFrame, within_seconds: int = 3600, bundle_size: int = 32
 ) -> StreamJob:
     """Record every goal line, and each earlier update of its game that gave its team at least that many goals.
 
-    The streams are joined on game, team and time slot. A line waits in its own slot and the one before, so it is
-    compared only with updates near it in time, however many its game has. Nothing splits a stateful join at run
-    time, so lines are dealt to `salts` by their id, and each update is copied to all of them.
+    The streams are joined on game and time slot. A line waits in its own slot and the one before, so it is compared
+    only with updates near it in time, however many its game has, and the join keeps each update once. Nothing splits
+    a stateful join at run time, so a burst of lines passes it in bundles of `bundle_size`. The pairs of a bundle and
+    an update are then dealt to all tasks, which open them and compare the single lines.
     """
 
     def slot(moment: str) -> Column:
@@ -64,19 +88,20 @@ def match_goals(
 
     goals = lines.where("goals > 0").select("line_id", "recorded_at", "game_id", "team_id", "goals")
     goals = first_arrivals(goals, ["line_id"])
-    # A team that is on both sides gets one row, with the higher score.
-    each_team = """stack(2,
-        home_team_id, IF(home_team_id = away_team_id, greatest(home_score, away_score), home_score),
-        nullif(away_team_id, home_team_id), away_score) AS (team_id, score)"""
-    scores = updates.selectExpr("update_id", "updated_at", "game_id", each_team).where("score > 0")
-    scores = first_arrivals(with_known(scores, "team_id"), ["update_id", "team_id"])
-    copies = scores.withColumn("slot", slot("updated_at")).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    both_slots = F.explode(F.array(slot("recorded_at"), slot("recorded_at") - 1))
+    waiting = with_known(goals, "recorded_at", "game_id", "team_id").withColumn("slot", both_slots)
+    scores = updates.where("home_score > 0 OR away_score > 0").select(
+        "update_id", "updated_at", "game_id", "home_team_id", "home_score", "away_team_id", "away_score"
+    )
+    scores = first_arrivals(scores, ["update_id"]).withColumn("slot", slot("updated_at"))
     matches = (
-        goals.withColumn("slot", F.explode(F.array(slot("recorded_at"), slot("recorded_at") - 1)))
-        .withColumn("salt", F.expr(f"int(pmod(xxhash64(line_id), {salts}))"))
-        .join(copies, ["game_id", "team_id", "slot", "salt"])
+        _bundled(waiting, ["game_id", "slot"], bundle_size)
+        .join(scores, ["game_id", "slot"])
+        .repartition("update_id", F.expr("bundle[0].line_id"))
+        .selectExpr("*", "inline(bundle)")
+        .where("team_id = home_team_id AND home_score >= goals OR team_id = away_team_id AND away_score >= goals")
         .withColumn("lag_seconds", seconds_between("updated_at", "recorded_at"))
-        .where(f"score >= goals AND lag_seconds BETWEEN 0 AND {within_seconds}")
+        .where(f"lag_seconds BETWEEN 0 AND {within_seconds}")
     )
     table = warehouse.table(GOAL_EVIDENCE)
     evidence = union_all([goals, matches]).select(*table.spec.columns)

@@ -169,3 +169,14 @@ def test_standings_follow_attached_and_committed_documents_but_not_uncommitted_o
     raw.write(frame(spark, "raw_api_payloads", document(3)), "kept")
     responses.follow_standings(warehouse).catch_up()
     assert tuples(warehouse.read(responses.CURRENT_STANDINGS), "team_id") == [(1,), (3,)]
+
+
+def test_the_goal_join_keeps_each_update_once(spark, tmp_path):
+    update = {"game_id": 1, "home_team_id": 1, "away_team_id": 2, "home_score": 1, "away_score": 1}
+    rig = Rig(spark, tmp_path, boxscores.match_goals, "boxscore_lines", "game_updates")
+    rig.landings["game_updates"].deliver(frame(spark, "game_updates", *[update] * 50))
+    job = boxscores.match_goals(rig.warehouse, *(landing.stream() for landing in rig.landings.values()))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert sum(state.numRowsUpdated for state in states if state.operatorName == "symmetricHashJoin") == 50
