@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkhouse.operators.ordered import in_order
 from rinkhouse.plans.definitions import IS_FINAL, POINTS, in_final_games, named, totals, with_known
 from rinkhouse.schema import PLAYER_MEASURES
+from rinkhouse.session import partitions_for
 from rinkhouse.sources.tables import read_tables
 
 
 def season_totals(facts: DataFrame, games: DataFrame) -> DataFrame:
-    """Each player's totals and shooting rate per season, across all the teams they played for."""
+    """Each player's totals and shooting rate per season, across all the teams they played for.
+
+    Counting distinct games holds an entry for nearly every fact. So the facts pass the join unsorted, and are then
+    dealt by player and game to a number of tasks that grows with them.
+    """
     return (
-        in_final_games(with_known(facts, "player_id"), games, "season")
+        in_final_games(with_known(facts, "player_id"), games.hint("shuffle_hash"), "season")
+        .repartition(partitions_for(facts), "player_id", "game_id")
         .groupBy("season", "player_id")
         .agg(*named(games_played="count(DISTINCT game_id)"), *totals(*PLAYER_MEASURES))
         .selectExpr("*", "goals + assists AS points", "try_divide(goals, shots) AS shooting_rate")

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from rinkhouse import session
 from rinkhouse.plans.documents.latest import latest_payload
 from rinkhouse.plans.loads.snapshots import standings_entries
 from rinkhouse.plans.players.scoring import player_season_totals, scoring_leaders
 from rinkhouse.plans.players.wide import widen_facts
 from rinkhouse.session import overriding
 from rinkhouse.sources.tables import read_table, read_tables
-from tests.support import final_plan
+from tests.support import final_plan, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -54,3 +55,13 @@ def test_the_wide_table_needs_no_broadcast_and_splits_a_hot_team(spark, medium,
         plan = final_plan(widen_facts(skewed, *dimensions))
     assert "Broadcast" not in plan
     assert "SortMergeJoin(skew=true) [team_id" in plan
+
+
+def test_season_totals_sort_nothing_and_take_more_tasks_for_more_facts(spark, small, as_if_large, monkeypatch):
+    expected = tuples(player_season_totals(spark, small))
+    assert "Sort" not in final_plan(player_season_totals(spark, small))
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 100)
+    totals = player_season_totals(spark, small)
+    tasks = re.search(r"hashpartitioning\(player_id#\w+, game_id#\w+, (\d+)\)", final_plan(totals))
+    assert int(tasks[1]) >= read_table(spark, small, "player_game_stats").count() / 100 > 8
+    assert tuples(totals) == expected
