@@ -191,7 +191,9 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(cluster)
 
 
-def test_merging_scheduled_games_reads_each_document_once(spark, warehouse):
+def test_merging_scheduled_games_reads_each_document_once(spark, warehouse, monkeypatch):
+    # As if every lookup missed Spark's cache, which the merge mustn't depend on.
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):
