late_line_fact_refresh: stop rereading the feed and the attached facts

Symptom: A refresh scanned its feed four times a night, and reading the facts back shuffled the whole attached fact table for each night, although that holds no fact made from lines.
Evidence: With 2.6 million lines and 5.5 million attached facts the job read 113,565,276 rows and shuffled 992 MB; the read-back alone took 20.2 million rows and 500 MB.
Fix: Drop the reads whose answer is known: one count per game sizes the shuffles and picks the key ranges, a first load doesn't search for new lines, lines just taken in aren't reread for their games, checked facts aren't copied twice, and the read-back skips the attached part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2266 -> 1976 s, shuffle 8.93 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 5.11 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 776 -> 776 MB; at 6 GB of input CPU 8704 -> 7273 s, shuffle 70.31 -> 40.67 GB, spill 2.46 -> 2.46 GB, read 44.07 -> 31.89 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1796 -> 1796 MB; with hot keys, at 1 GB of input CPU 2402 -> 2139 s, shuffle 9.18 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 5.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -52,11 +52,12 @@ def refresh_facts(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
     died is completed by the next one.
     """
     spark, history = warehouse.spark, warehouse.table(LINE_HISTORY)
-    with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions_for(lines))}):
-        _take_in(history, lines)
-        pending = history.read(only=history.unsorted_parts())
+    delivered = materialize(lines.groupBy("game_id").count())
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions_for(delivered, "count"))}):
+        left_pending = history.read(only=history.unsorted_parts())
+        news = _take_in(history, lines, delivered)
         unblocked = [_no_longer_orphaned(warehouse, roll_up) for roll_up in _ROLL_UPS]
-        games = materialize(union_all(rows.select("game_id") for rows in [pending, *unblocked]).distinct())
+        games = materialize(union_all(rows.select("game_id") for rows in [left_pending, news, *unblocked]).distinct())
         if games.isEmpty():
             return
         all_lines, label = _of_games(history.read_around(games), games), f"{batch}-{history.version().number}"
@@ -64,13 +65,18 @@ def refresh_facts(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
         history.merge(games.limit(0), lambda stored: stored)
 
 
-def _take_in(history: Table, lines: DataFrame) -> None:
-    """Add each line that the history lacks, as pending. Of games without such a line, only ids are shuffled."""
-    seen = history.read_around(lines.select("game_id").distinct()).select("line_id")
-    games = materialize(lines.join(seen, "line_id", "anti").select("game_id").distinct())
+def _take_in(history: Table, lines: DataFrame, games: DataFrame) -> DataFrame:
+    """Add each line that the history lacks, as pending, and return those of the lines' `games` that have such a line.
+
+    Of the other games, only ids are shuffled.
+    """
+    seen = history.read_around(games).select("line_id")
+    if history.exists():
+        games = materialize(lines.join(seen, "line_id", "anti").select("game_id").distinct())
     if not games.isEmpty():
         new = _of_games(lines, games).dropDuplicates(["line_id"]).join(seen, "line_id", "anti")
         history.write(new.sortWithinPartitions(*PLAYER_GRAIN), f"pending-{uuid4().hex}")
+    return games
 
 
 def _no_longer_orphaned(warehouse: Warehouse, roll_up: _RollUp) -> DataFrame:
@@ -96,7 +102,7 @@ def _rebuild(warehouse: Warehouse, roll_up: _RollUp, games: DataFrame, lines: Da
     others = _of_games(table.read_around(games), games).join(known_ids, "id", "anti")
     checked = materialize(check_rows(roll_up.of_lines(lines, may_repeat=False), spec, warehouse.read))
     checked = _packed(check_unique(checked, others, spec.unique), grain).join(known_keys, "key", "left").drop("key")
-    numbered = number_rows(materialize(checked), "new_id", grain, table.last_key(), "reason IS NULL AND id IS NULL")
+    numbered = number_rows(checked, "new_id", grain, table.last_key(), "reason IS NULL AND id IS NULL")
     facts = numbered.withColumn("id", F.coalesce("id", "new_id")).drop("new_id")
 
     # In this order, an id is out of other jobs' reach before it is registered, and registered before it is seen.
@@ -117,9 +123,13 @@ def _rebuild(warehouse: Warehouse, roll_up: _RollUp, games: DataFrame, lines: Da
 
 
 def facts_from_lines(warehouse: Warehouse) -> DataFrame:
-    """The rows of both fact tables that `refresh_facts` has made, each with its `fact_table`."""
+    """The rows of both fact tables that `refresh_facts` has made, each with its `fact_table`.
+
+    An attached table holds none of them, so it isn't read.
+    """
     return union_all(
-        warehouse.read(each.spec)
+        warehouse.table(each.spec)
+        .read(without=BASE)
         .join(warehouse.read(each.register).select("id").dropna(), "id", "semi")
         .selectExpr(f"'{each.spec.name}' AS fact_table", *each.grain, "id", *each.spec.columns[1 + len(each.grain) :])
         for each in _ROLL_UPS

@@ -50,9 +50,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or more if that many would leave a task too large a share of the rows."""
-    return max(shuffle_partitions(rows.sparkSession), rows.count() // _ROWS_PER_TASK + 1)
+def partitions_for(rows: DataFrame, counted: str | None = None) -> int:
+    """The session's shuffle partitions, or more if that many would leave a task too large a share of the rows.
+
+    Where the rows have been counted in groups already, those groups can be given, with the column `counted`.
+    """
+    count = (rows.groupBy().sum(counted).first()[0] or 0) if counted else rows.count()
+    return max(shuffle_partitions(rows.sparkSession), count // _ROWS_PER_TASK + 1)
 
 
 @contextmanager

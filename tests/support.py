@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -99,6 +100,17 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def counting(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, which add their number to `reads` whenever they are computed."""
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
 def files_of(rows: DataFrame) -> list[Path]:
     """The local files that the rows are read from."""
     return [Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()]

@@ -11,12 +11,12 @@ from rinkhouse.plans.loads.corrections import merge_box_scores
 from rinkhouse.plans.loads.deletes import delete_unless_referred_to
 from rinkhouse.plans.loads.dimensions import load_games, load_players, load_teams
 from rinkhouse.plans.loads.facts import load_player_facts, load_whole_games
-from rinkhouse.plans.loads.lines import refresh_facts
+from rinkhouse.plans.loads.lines import facts_from_lines, refresh_facts
 from rinkhouse.plans.loads.readmission import readmit_facts
 from rinkhouse.plans.loads.snapshots import load_snapshots
 from rinkhouse.schema import TABLES
 from rinkhouse.warehouse import Table, Warehouse
-from tests.support import frame, stored_rows, tuples, write_tables
+from tests.support import counting, files_of, frame, stored_rows, tuples, write_tables
 
 
 @pytest.fixture
@@ -258,3 +258,23 @@ def test_refreshing_facts_respects_an_attached_table_without_rewriting_it(spark,
     assert tuples(spark.read.parquet(*table.version().added), "id", "goals") == [(21, 5)]
     assert tuples(table.read(), "id", "player_id") == [(10, 1), (20, 2), (21, 3)]
     assert set(refusals(league, "player_game_stats", "player_id")) == {("already_stored", 1)}
+
+
+def test_a_refresh_rereads_neither_its_feed_for_sizes_nor_an_attached_table_for_its_own_facts(spark, league):
+    attached, lines = files_of(league.read("player_game_stats")), [line(2, 1), line(2, 2), line(3, 1)]
+    for arrived, passes in ((2, 2), (3, 3)):
+        reads = spark.sparkContext.accumulator(0)
+        refresh_facts(league, counting(frame(spark, "boxscore_lines", *lines[:arrived]), reads), "night")
+        assert reads.value == passes * arrived
+    facts = facts_from_lines(league)
+    assert not set(attached) & set(files_of(facts))
+    assert tuples(facts, "id", "game_id") == [(1, 2), (2, 3), (21, 2), (22, 2), (23, 3)]
+
+
+def test_a_refresh_takes_empty_deliveries_null_keys_and_repeated_ids(spark, league, as_if_large):
+    nameless, once = line(None, None, None) | {"line_id": 1}, line(2, 1) | {"line_id": 2}
+    late = [once | {"game_id": 3}, line(3, 2) | {"line_id": 3}, nameless | {"line_id": 4}]
+    for delivery in ([], [nameless, nameless, once, once], late):
+        refresh_facts(league, frame(spark, "boxscore_lines", *delivery), "night")
+    players = facts_from_lines(league).where("fact_table = 'player_game_stats'")
+    assert tuples(players, "id", "game_id", "player_id", "goals") == [(21, None, None, 2), (22, 2, 1, 1), (23, 3, 2, 1)]
