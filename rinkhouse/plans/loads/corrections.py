@@ -28,7 +28,7 @@ def merge_box_scores(warehouse: Warehouse, lines: DataFrame, batch: str) -> Data
     facts = usable.groupBy(*_PAIR).agg(*named(team_id="max_by(team_id, line_id)"), *sums(PLAYER_MEASURES))
     unfit = " OR ".join(f"{measure} NOT BETWEEN {-(2**31)} AND {2**31 - 1}" for measure in PLAYER_MEASURES)
     sent = materialize(refuse_where(facts, unfit, "bad_type"))
-    accepted, refused = sent.where("reason IS NULL").drop("reason"), sent.where("reason IS NOT NULL")
+    accepted, refused = sent.where("reason IS NULL").drop("reason"), materialize(sent.where("reason IS NOT NULL"))
     sent_games, last_id = materialize(sent.select("game_id").distinct()), table.last_key()
 
     def replace_sent_games(stored: DataFrame) -> DataFrame:
@@ -42,11 +42,16 @@ def merge_box_scores(warehouse: Warehouse, lines: DataFrame, batch: str) -> Data
         lambda: table.merge(sent, replace_sent_games),
         lambda: warehouse.refuse(table.spec.name, union_all([checked, refused]), batch),
     )
-    merged = warehouse.read(PLAYER_GAME_STATS).join(accepted.selectExpr(*_PAIR, "true AS sent"), _PAIR, "left")
+    # An old fact that is left in a sent game was either updated or refused, so the accepted pairs aren't needed.
+    merged = (
+        warehouse.read(PLAYER_GAME_STATS)
+        .join(sent_games.selectExpr("game_id", "true AS sent"), "game_id", "left")
+        .join(refused.select(*_PAIR, "reason"), _PAIR, "left")
+    )
     return merged.selectExpr(
         f"IF(id > {last_id}, NULL, id) AS stored_id",
         *accepted.columns,
-        f"CASE WHEN id > {last_id} THEN 'inserted' WHEN sent THEN 'updated' ELSE 'kept' END AS merge_action",
+        f"IF(id > {last_id}, 'inserted', IF(sent AND reason IS NULL, 'updated', 'kept')) AS merge_action",
     )
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Where the first range starts. It also takes the rows without a key.
 LOWEST = -(2**63)
 
+# The column that says how many rows a key stands for.
+WEIGHT = "_weight"
+
 _ROWS_PER_RANGE_PER_RANGE = 256
 _SAMPLES_PER_RANGE = 20
 
@@ -28,9 +31,14 @@ def range_start(key: str, starts: Sequence[int]) -> Column:
 
 
 def split_outgrown(keys: DataFrame, starts: Sequence[int], new_rows: int) -> list[int]:
-    """The `starts`, and further ones within each range in which `keys` has more than twice the rows it should."""
+    """The `starts`, and further ones within each range in which `keys` has more than twice the rows it should.
+
+    `keys` has two columns: the key, and its `WEIGHT`.
+    """
     size = math.sqrt(_ROWS_PER_RANGE_PER_RANGE * (_ROWS_PER_RANGE_PER_RANGE * len(starts) ** 2 + new_rows))
-    sample = sorted(key for (key,) in keys.dropna().sample(_SAMPLES_PER_RANGE / size, seed=0).collect())
+    draws = F.floor(F.col(WEIGHT) * (_SAMPLES_PER_RANGE / size) + F.rand(seed=0))
+    drawn = keys.dropna().withColumn(WEIGHT, draws).where(F.col(WEIGHT) > 0).collect()
+    sample = sorted(key for key, times in drawn for _ in range(times))
     cuts = set(starts)
     for _, (*inside,) in groupby(sample, lambda key: bisect_right(starts, key)):
         if len(inside) > 2 * _SAMPLES_PER_RANGE:

@@ -14,12 +14,14 @@ from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rinkhouse.operators.joins import union_all
 from rinkhouse.schema import TableSpec
 from rinkhouse.sources.files import SharedFolder
-from rinkhouse.warehouse.ranges import LOWEST, range_start, split_outgrown
+from rinkhouse.sources.scratch import materialize
+from rinkhouse.warehouse.ranges import LOWEST, WEIGHT, range_start, split_outgrown
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +51,14 @@ class Version:
     key_before_batch: int | None = None
 
 
+@dataclass(frozen=True)
+class _Written:
+    """The folders of new parts and, in a table with generated keys, the `low` and `high` key seen while writing."""
+
+    folders: dict[str, str]
+    keys: Observation
+
+
 class Table:
     """A table whose rows carry, besides the columns of its spec, their lineage and the name of their part."""
 
@@ -122,14 +132,14 @@ class Table:
         """
         before, batch = self.version(), part if isinstance(part, str) else None
         written = self._write_part(rows, batch) if batch else self._write_parts(rows, part)
-        self._commit(before, self._changed(before, written, written, batch, check_keys=True))
-        return list(written)
+        self._commit(before, self._changed(before, written.folders, written, batch, check_keys=True))
+        return list(written.folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be computed from its present content."""
         before, key = self.version(), self.spec.range_key
         if key and (count := rows.count()):
-            written = self._write_homes(rows, split_outgrown(rows.select(key), [LOWEST], count))
+            written = self._write_homes(rows, split_outgrown(_singly(rows.select(key)), [LOWEST], count))
         else:
             written = self._write_part(rows, BASE)
         self._commit(before, self._changed(before, before.folders, written))
@@ -150,14 +160,15 @@ class Table:
         before, loose, key = self.version(), self.unsorted_parts() - set(leaving), self.spec.range_key
         if change_id is not None and change_id == before.change_id:
             return
-        starts = _range_starts(self.spec, before)
-        arriving = [rows.select(self._home(rows, starts).alias(PART)) for rows in (changes, self.read(only=loose))]
-        homes = dict(arriving[0].union(arriving[1]).groupBy(PART).count().collect())
+        starts, arriving = _range_starts(self.spec, before), self._arriving(changes, loose)
+        placed = union_all(rows.select(self._home(rows, starts).alias(PART), WEIGHT) for rows in arriving)
+        homes = dict(placed.groupBy(PART).sum(WEIGHT).collect())
         if not homes:
             return
         stored, finer = self.read(only=homes.keys() | loose), starts
         if key:
-            finer = split_outgrown(stored.select(key).union(changes.select(key)), starts, sum(homes.values()))
+            keys = union_all(rows.select(key, WEIGHT) for rows in [_singly(self.read(only=homes)), *arriving])
+            finer = split_outgrown(keys, starts, sum(homes.values()))
         if len(homes) == 1 and finer == starts:
             written = self._write_part(combine(stored), *homes)
         else:
@@ -176,6 +187,17 @@ class Table:
             written = self._write_part(self.read(only=parts).hint("rebalance"), parts[0])
             self._commit(before, self._changed(before, parts, written))
 
+    def _arriving(self, changes: DataFrame, loose: Collection[str]) -> list[DataFrame]:
+        """The rows that a merge has to find a place for, with their `WEIGHT`.
+
+        Unsorted parts can be large. Where many rows share a range key, they are read once and counted per key.
+        """
+        sources, key = [changes, self.read(only=loose)], self.spec.range_key
+        if not loose or key in (None, self.spec.key):
+            return [_singly(rows) for rows in sources]
+        keys = union_all(rows.select(key) for rows in sources)
+        return [materialize(keys.groupBy(key).agg(F.count("*").alias(WEIGHT)))]
+
     def _lacks_version(self, number: int) -> bool:
         return not self._versions.has(_version_file(number))
 
@@ -196,20 +218,20 @@ class Table:
         self,
         before: Version,
         dropped: Collection[str],
-        written: dict[str, str],
+        written: _Written,
         batch: str | None = None,
         check_keys: bool = False,
     ) -> Version:
         """The version in which some parts have made way for the written ones, and the sequence has caught up."""
         kept = {name: folder for name, folder in before.folders.items() if name not in dropped}
-        after = replace(before, folders=kept | written, batch=batch)
+        after = replace(before, folders=kept | written.folders, batch=batch)
         if not self.spec.serial:
             return after
-        key, start, new_rows = self.spec.key, self._last_key(before, batch), self._rows(written.values())
-        low, high = new_rows.agg(F.min(key), F.max(key)).first()
+        key, start, seen = self.spec.key, self._last_key(before, batch), written.keys.get
+        low, high = seen["low"], seen["high"]
         if check_keys and kept and None not in (low, start) and low <= start:
             held = self._rows(kept.values()).where(F.col(key).between(low, high))
-            if clash := held.join(new_rows, key, "semi").select(key).first():
+            if clash := held.join(self._rows(written.folders.values()), key, "semi").select(key).first():
                 raise DuplicateKeyError(f"{self.spec.name} already holds {key} {clash[0]}")
         last_key = max((value for value in (self._last_key(before), high) if value is not None), default=None)
         return replace(after, last_key=last_key, key_before_batch=start)
@@ -231,18 +253,23 @@ class Table:
         ]
         return rows.select(*columns, part.cast("string").alias(PART))
 
-    def _write_part(self, rows: DataFrame, part: str) -> dict[str, str]:
-        folder = f"{self.location}/{uuid4().hex}"
-        self._conform(rows, F.lit(part)).write.parquet(folder)
-        return {part: folder}
+    def _to_store(self, rows: DataFrame, part: Column, keys: Observation) -> DataFrame:
+        """The conformed rows, which report their generated keys' extremes, so that these needn't be read back."""
+        rows, key = self._conform(rows, part), self.spec.key
+        return rows.observe(keys, F.min(key).alias("low"), F.max(key).alias("high")) if self.spec.serial else rows
+
+    def _write_part(self, rows: DataFrame, part: str) -> _Written:
+        folder, keys = f"{self.location}/{uuid4().hex}", Observation()
+        self._to_store(rows, F.lit(part), keys).write.parquet(folder)
+        return _Written({part: folder}, keys)
 
-    def _write_parts(self, rows: DataFrame, part: Column) -> dict[str, str]:
-        root = f"{self.location}/{uuid4().hex}"
-        self._conform(rows, part).withColumn("folder", F.col(PART)).write.partitionBy("folder").parquet(root)
+    def _write_parts(self, rows: DataFrame, part: Column) -> _Written:
+        root, keys = f"{self.location}/{uuid4().hex}", Observation()
+        self._to_store(rows, part, keys).withColumn("folder", F.col(PART)).write.partitionBy("folder").parquet(root)
         names = SharedFolder(self.spark, root).names("folder=*")
-        return {unquote(name.removeprefix("folder=")): f"{root}/{name}" for name in names}
+        return _Written({unquote(name.removeprefix("folder=")): f"{root}/{name}" for name in names}, keys)
 
-    def _write_homes(self, rows: DataFrame, starts: Sequence[int]) -> dict[str, str]:
+    def _write_homes(self, rows: DataFrame, starts: Sequence[int]) -> _Written:
         return self._write_parts(rows.withColumn(PART, self._home(rows, starts)).hint("rebalance", PART), F.col(PART))
 
     def _commit(self, before: Version, after: Version) -> None:
@@ -255,6 +282,10 @@ class Table:
             self._on_commit(self)
 
 
+def _singly(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(WEIGHT, F.lit(1))
+
+
 def _range_starts(spec: TableSpec, version: Version) -> list[int]:
     """Where each key range begins, which is what its part is named after."""
     names = [name for name in version.folders if spec.range_key and name.startswith(_PARTITION_PREFIX)]

@@ -129,6 +129,23 @@ def test_corrections_keep_ids_and_a_second_merge_changes_nothing(spark, league):
         assert refusals(league, "player_game_stats", "line_id") == [("missing_value", 3), ("unknown_reference", 4)]
 
 
+def test_corrections_tell_updated_from_kept_among_null_keys_repeats_and_refused_sums(spark, league, as_if_large):
+    odd = [line(1, 1), line(1, None), line(None, 1), line(2, 1), line(2, None)]
+    stored = frame(spark, "player_game_stats", *(row | {"id": number} for number, row in enumerate(odd, 21)))
+    league.table("player_game_stats").write(stored, "odd")
+    lines = frame(spark, "boxscore_lines", line(1, 1, goals=5), line(1, 3), *[line(1, 2, goals=2**31 - 1)] * 2)
+    merged = merge_box_scores(league, lines.union(lines), "tonight")
+    assert tuples(merged, "stored_id", "goals", "merge_action") == [
+        (None, 1, "inserted"),
+        (10, 5, "updated"),
+        (20, 1, "kept"),
+        (21, 5, "updated"),
+        (23, 1, "kept"),
+        (24, 1, "kept"),
+        (25, 1, "kept"),
+    ]
+
+
 def test_only_rows_that_nothing_refers_to_are_deleted(league):
     delete_unless_referred_to(league, {"teams": "true", "players": "player_id > 1"})
     assert tuples(league.read("teams"), "team_id") == [(1,)]

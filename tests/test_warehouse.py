@@ -12,7 +12,7 @@ from rinkhouse.schema import TABLES, TableSpec
 from rinkhouse.sources.scratch import materialize, shared_root
 from rinkhouse.sources.tables import read_table
 from rinkhouse.warehouse import DuplicateKeyError, Table, Warehouse
-from tests.support import frame, rows_of, sample_dir, stored_rows, tuples, write_tables
+from tests.support import counting, frame, rows_of, sample_dir, stored_rows, tuples, write_tables
 
 NOTES = TableSpec.derived("notes", "id DIV 10", id="bigint", note="string")
 
@@ -171,6 +171,28 @@ def test_key_ranges_split_as_they_grow_and_lose_no_row(spark, warehouse):
     assert len(tuples(table.read_around(extremes).join(extremes, "id"))) == 2
 
 
+def test_a_merge_reads_unsorted_rows_once_to_plan_its_ranges_and_reads_nothing_back(spark, warehouse, monkeypatch):
+    table, read = warehouse.table("player_game_stats"), Table._rows
+    games = "CASE WHEN id < 5 THEN NULL WHEN id % 5 = 0 THEN 7 ELSE id DIV 20 END AS game_id"
+    table.write(spark.range(20_000).selectExpr("id", games), "appended")
+    reads, change = spark.sparkContext.accumulator(0), frame(spark, "player_game_stats", {"id": 50_000, "game_id": 3})
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_rows", lambda *arguments: counting(read(*arguments), reads))
+        table.merge(change, lambda stored: stored.unionByName(change, True))
+    assert reads.value == 2 * 20_000
+    sizes = [size for _, size in tuples(table.read().groupBy("part").count())]
+    assert sum(sizes) == 20_001 and max(sizes) < 8000 and table.last_key() == 50_000
+
+
+def test_writing_no_rows_leaves_the_key_sequence_where_it_is(spark, warehouse):
+    table, nothing = warehouse.table("player_game_stats"), frame(spark, "player_game_stats")
+    table.write(frame(spark, "player_game_stats", {"id": 4}), "first")
+    table.write(nothing, "empty")
+    table.write(nothing, F.col("game_id"))
+    table.merge(nothing, lambda stored: stored.join(nothing, "id", "semi"))
+    assert table.read().isEmpty() and table.last_key() == 4
+
+
 def test_a_change_to_one_game_rewrites_a_small_share_of_the_games_and_facts(spark, tmp_path):
     warehouse = set_up_warehouse(spark, "laid_out", str(tmp_path), sample_dir("sf0.1"))
     fact = warehouse.read("player_game_stats").dropna().select("game_id", "player_id", "team_id").first().asDict()
