@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions.http import call_succeeded
 from rinkhouse.operators.records import HAS_DOCUMENT, standings_count, with_document
-from rinkhouse.plans.definitions import named
+from rinkhouse.plans.definitions import named, with_known
 from rinkhouse.plans.ingest.ledger import (
     BatchLoad,
     RunLabels,
@@ -47,11 +47,12 @@ def append_responses(
     With `usable_only`, a request that brought no document leaves no run either. Documents are dated `stored_at`,
     or else by their request, which suits a feed that spans many days.
     """
-    fresh = not_yet_loaded(warehouse, responses.where(is_usable()) if usable_only else responses, batch)
-    # Only the ids are sorted and numbered; the bodies join them afterwards.
-    keys = with_next_keys(warehouse, fresh, batch)
+    requests = materialize(responses.where(is_usable()).drop("body")) if usable_only else responses.drop("body")
+    # The requests are sorted and numbered without their bodies, which join them only to be stored.
+    fresh = with_known(with_next_keys(warehouse, not_yet_loaded(warehouse, requests, batch), batch), "request_id")
+    keys = fresh.select("request_id", "run_id", "payload_id")
     keyed = responses.dropDuplicates(["request_id"]).join(keys, "request_id")
-    BatchLoad(warehouse, keyed, batch, labels).run(stored_at)
+    BatchLoad(warehouse, keyed, batch, labels, requests=fresh).run(stored_at)
 
 
 def load_by_day(warehouse: Warehouse, responses: DataFrame, labels: RunLabels = RunLabels()) -> BatchLoad:

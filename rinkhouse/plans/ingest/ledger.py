@@ -17,7 +17,6 @@ from rinkhouse.operators.records import HAS_DOCUMENT, canonical_text, standings_
 from rinkhouse.plans.definitions import named
 from rinkhouse.schema import INGESTION_RUNS
 from rinkhouse.session import shuffle_partitions
-from rinkhouse.sources.scratch import materialize
 from rinkhouse.warehouse import PART, Table, Warehouse
 
 LEDGER_TABLES = ("ingestion_runs", "raw_api_payloads")
@@ -53,13 +52,12 @@ def with_next_keys(
     return number_rows(requests, "number", order).select(*requests.columns, *keys)
 
 
-def not_yet_loaded(warehouse: Warehouse, responses: DataFrame, batch: str) -> DataFrame:
-    """The distinct `request_id` of those responses that no other batch has made a run for."""
-    requests = materialize(responses.select("request_id").distinct())
+def not_yet_loaded(warehouse: Warehouse, requests: DataFrame, batch: str) -> DataFrame:
+    """Those requests that no other batch has made a run for, each once."""
     low, high = requests.agg(F.min("request_id"), F.max("request_id")).first()
     # The range lets the Parquet reader skip the ledger's older files.
     loaded = warehouse.table("ingestion_runs").read(without=batch).where(F.col("request_id").between(low, high))
-    return requests.join(loaded, "request_id", "anti")
+    return requests.dropDuplicates(["request_id"]).join(loaded, "request_id", "anti")
 
 
 def run_outcome() -> dict[str, Column]:
@@ -86,15 +84,23 @@ class BatchLoad:
 
     Each step is one atomic write that supersedes only these batches' rows. So a load that died after any step
     is mended by running it again. Bodies are parsed once, and runs are closed from what was really stored.
+    A caller that has the same rows at hand without their bodies passes them as `requests`, to open the runs from.
     """
 
     def __init__(
-        self, warehouse: Warehouse, responses: DataFrame, batch: str | Column, labels: RunLabels = RunLabels()
+        self,
+        warehouse: Warehouse,
+        responses: DataFrame,
+        batch: str | Column,
+        labels: RunLabels = RunLabels(),
+        requests: DataFrame | None = None,
     ):
         self._runs = warehouse.table("ingestion_runs")
         self._payloads = warehouse.table("raw_api_payloads")
         self._name = batch if isinstance(batch, str) else None
-        self._responses = responses.withColumn(PART, F.lit(batch).cast("string"))
+        part = F.lit(batch).cast("string")
+        self._responses = responses.withColumn(PART, part)
+        self._requests = (responses.drop("body") if requests is None else requests).withColumn(PART, part)
         self._labels = labels
         self._opened: list[str] = []
 
@@ -109,7 +115,7 @@ class BatchLoad:
         self._runs.create()
         self._payloads.create()
         constants = {name: F.lit(value) for name, value in {**asdict(self._labels), "status": "running"}.items()}
-        runs = self._responses.drop("body").withColumnRenamed("requested_at", "started_at").withColumns(constants)
+        runs = self._requests.withColumnRenamed("requested_at", "started_at").withColumns(constants)
         self._opened = self._write(self._runs, with_defaults(self._clustered(runs), INGESTION_RUNS))
 
     def store_documents(self, stored_at: datetime | None = None) -> None:

@@ -22,7 +22,7 @@ from rinkhouse.sources.api import dated_replay_transport, http_transport
 from rinkhouse.sources.jdbc import Database
 from rinkhouse.sources.landing import Landing
 from rinkhouse.sources.tables import read_table
-from tests.support import INVALID, exact_json, final_plan, frame, rows_of, stored_rows, tuples
+from tests.support import INVALID, counting, exact_json, final_plan, frame, rows_of, stored_rows, tuples
 
 NOW = datetime(2025, 3, 16, 8)
 
@@ -258,3 +258,29 @@ def test_a_backfill_broadcasts_neither_its_gaps_nor_the_ledger(spark, warehouse)
     assert "Broadcast" not in final_plan(gaps)
     outcomes = gaps.groupBy("outcome", "still_missing").count()
     assert tuples(outcomes) == [("filled", False, 1), ("unavailable", True, 365)]
+
+
+def test_runs_are_opened_without_reading_the_responses_again(spark, warehouse, monkeypatch):
+    reads, open_runs, reads_to_open = spark.sparkContext.accumulator(0), BatchLoad.open_runs, []
+
+    def open_and_count(load):
+        before = reads.value
+        open_runs(load)
+        reads_to_open.append(reads.value - before)
+
+    monkeypatch.setattr(BatchLoad, "open_runs", open_and_count)
+    append_responses(warehouse, counting(responses(spark, {}, {}), reads), "first")
+    assert reads_to_open == [0] and warehouse.read("ingestion_runs").count() == 2
+
+
+def test_appending_takes_empty_batches_null_values_and_repeated_ids(spark, warehouse, as_if_large):
+    odd = [{"request_id": 7}, {"request_id": 7}, {"request_id": 8, "body": None}, {"request_id": None}]
+    late = [{"request_id": 7}, {"request_id": 6, "http_status": None}]
+    for number, rows in enumerate([[], odd, late]):
+        append_responses(warehouse, responses(spark, *rows), f"batch-{number}")
+    assert tuples(warehouse.read("ingestion_runs", "request_id"), "request_id", "run_id", "error_message") == [
+        (6, 4, "transport_error"),
+        (7, 2, None),
+        (8, 3, "invalid_json"),
+    ]
+    assert tuples(warehouse.read("raw_api_payloads"), "id", "run_id") == [(2, 2)]
